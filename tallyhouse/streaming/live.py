@@ -1,0 +1,28 @@
+"""Watermarked streams of staged events, for monitors with a sink of their own.
+
+Their state is bounded and they need no tables, but they drop events that lag behind the watermark.
+The consumers in this package give the complete figures.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import utc_day
+
+DEFAULT_LATENESS = "2 days"
+
+
+def distinct_events(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Each event once, as soon as it arrives."""
+    marked = events.withWatermark("event_created_at", lateness)
+    return marked.dropDuplicatesWithinWatermark(["event_id"])
+
+
+def closed_day_counts(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Events per UTC day and type. In append mode a day is emitted once, when it closes."""
+    return (
+        distinct_events(events, lateness)
+        .groupBy(F.window("event_created_at", "1 day"), "event_type")
+        .agg(F.count("*").alias("events"))
+        .select(utc_day("window.start").alias("event_date"), "event_type", "events")
+    )
