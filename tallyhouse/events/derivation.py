@@ -12,6 +12,7 @@ from tallyhouse.functions.json_objects import compact_json
 from tallyhouse.functions.times import utc_day
 from tallyhouse.models.vocabulary import CANCELED, REQUIRES_ACTION, SUCCEEDED, failed, succeeded
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.sources.layout import in_order
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, Warehouse, days_in
 
@@ -22,6 +23,7 @@ DERIVED_EVENTS = Table(
     "Events derived from payments, refunds and disputes, each once.",
     day_column="event_date",
     sort_by=("event_created_at", "event_id"),
+    layout=in_order,
 )
 
 UNMATCHED_RECORDS = Table(

@@ -33,7 +33,7 @@ class Classifier:
     penalty: float
 
     def train(self, examples: DataFrame, warehouse: Warehouse) -> PipelineModel:
-        """Fit the model and save it in the warehouse, replacing an earlier one."""
+        """Fit the model, save it in the warehouse in place of an earlier one, and load it again."""
         hasher = FeatureHasher(
             inputCols=list(self.features), outputCol="features", numFeatures=HASHED_FEATURES
         )
@@ -49,7 +49,7 @@ class Classifier:
             )
             model = PipelineModel([hasher, regression.fit(training)])
         model.write().overwrite().save(self._path(warehouse))
-        return model
+        return self.load(warehouse)
 
     def load(self, warehouse: Warehouse) -> PipelineModel:
         """The saved model, for scoring later batches."""

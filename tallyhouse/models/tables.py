@@ -1,5 +1,6 @@
 """The stored tables of the mart layer: their layout and the descriptions saved with them."""
 
+from tallyhouse.sources.layout import whole_days
 from tallyhouse.sources.warehouse import Table
 
 _PAYMENT_COLUMNS = {
@@ -41,6 +42,7 @@ CARD_AUTH_RATES = Table(
     "mart_card_auth_rates_daily",
     "Where card authorizations succeed or fail: a row per day, merchant country, brand, currency.",
     day_column="transaction_date",
+    layout=whole_days,
     column_descriptions={
         **_PAYMENT_COLUMNS,
         **_STATUS_COUNTS,
@@ -73,6 +75,7 @@ FAILURE_OPPORTUNITY = Table(
     "mart_payment_failure_opportunity",
     "Which declines are most worth recovering: a row per day, payment segment and failure code.",
     day_column="transaction_date",
+    layout=whole_days,
     column_descriptions={
         **_PAYMENT_COLUMNS,
         "failure_category": "soft_decline or hard_decline; null for an unmapped code.",
@@ -115,6 +118,7 @@ MONETIZATION = Table(
     "mart_payment_monetization_daily",
     "How much the platform processes: a row per day and currency.",
     day_column="metric_date",
+    layout=whole_days,
     column_descriptions={
         **_PAYMENT_COLUMNS,
         **_STATUS_COUNTS,

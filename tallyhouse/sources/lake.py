@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.layout import spread_by_day
+from tallyhouse.sources.layout import by_size, in_order
 from tallyhouse.sources.schemas import DAILY_SOURCES, EVENTS, Source
 from tallyhouse.sources.scratch import scratch_dir
 
 BATCH_DATE = "batch_date"
 
-_ROW_ORDER = {EVENTS: ("event_created_at", "event_id")}
+_EVENT_ORDER = ("event_created_at", "event_id")
 
 
 def batch_folder(source: Source, day: date) -> str:
@@ -44,10 +44,9 @@ class Lake:
 
         Events are put in order of time and id, unless ``keep_order`` asks for a plain copy.
         """
-        order = _ROW_ORDER.get(source)
-        if order and not keep_order:
-            rows = spread_by_day(rows.withColumn(BATCH_DATE, F.lit(day)), BATCH_DATE, order)
-            rows = rows.drop(BATCH_DATE).sortWithinPartitions(*order)
+        if source is EVENTS and not keep_order:
+            dated = rows.withColumn(BATCH_DATE, F.lit(day))
+            rows = in_order(dated, BATCH_DATE, _EVENT_ORDER).drop(BATCH_DATE)
         rows.write.mode("overwrite").parquet(self.root / batch_folder(source, day))
 
     def land_by_day(self, source: Source, rows: DataFrame) -> list[date]:
@@ -57,10 +56,12 @@ class Lake:
         are written aside and then moved to their dated paths. A day that was landed before is
         overwritten in place instead.
         """
-        order = _ROW_ORDER.get(source, ())
         undated = F.raise_error(f"{source.name} has a row without {source.time_column}")
         dated = rows.withColumn(BATCH_DATE, F.coalesce(source.day(rows), undated))
-        arranged = spread_by_day(dated, BATCH_DATE, order).sortWithinPartitions(BATCH_DATE, *order)
+        if source is EVENTS:
+            arranged = in_order(dated, BATCH_DATE, _EVENT_ORDER)
+        else:
+            arranged = by_size(dated, BATCH_DATE)
         prefix = f"{BATCH_DATE}="
 
         with self.root.staging_subfolder() as staging:

@@ -1,22 +1,39 @@
-"""Arranging rows for a write by day."""
+"""Ways to divide rows among the tasks that write them to one folder per day.
 
-from collections.abc import Sequence
+Each takes the rows, their day column and the columns by which a day's files are sorted.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Layout = Callable[[DataFrame, str, Sequence[str]], DataFrame]
+
+
+def by_size(rows: DataFrame, day_column: str, order: Sequence[str] = ()) -> DataFrame:
+    """A small day makes one file, and a large day is split over many tasks by its measured size."""
+    return rows.hint("rebalance", day_column).sortWithinPartitions(day_column, *order)
+
+
+def whole_days(rows: DataFrame, day_column: str, order: Sequence[str] = ()) -> DataFrame:
+    """One file per day, for summaries whose rows per day do not grow with the payments.
+
+    Their cost lies in opening files, so all cores take part however few the rows are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, day_column).sortWithinPartitions(day_column, *order)
+
 
-def spread_by_day(rows: DataFrame, day_column: str, order: Sequence[str] = ()) -> DataFrame:
-    """Shuffle rows so that each day makes few files and a large day is written by many tasks.
+def in_order(rows: DataFrame, day_column: str, order: Sequence[str]) -> DataFrame:
+    """A day's files, taken by name, are in ``order`` from the first row to the last.
 
-    With ``order``, the tasks of a day get consecutive ranges of it. Once each task has sorted its
-    rows, the day's files, taken by name, are in that order from first row to last.
+    The tasks of a day get consecutive ranges, whose bounds cost a pass over the rows.
     """
-    if not order:
-        return rows.hint("rebalance", day_column)
     # The input partition breaks ties, so that even a mass of copies of one row is split.
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(day_column, *order, "_origin")
         .drop("_origin")
+        .sortWithinPartitions(day_column, *order)
     )

@@ -9,13 +9,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.layout import spread_by_day
+from tallyhouse.sources.layout import Layout, by_size
 from tallyhouse.sources.scratch import scratch_dir
 
 _DESCRIPTOR = "_table.json"
@@ -25,8 +25,8 @@ _DESCRIPTOR = "_table.json"
 class Table:
     """How a table is described and laid out.
 
-    A table with a ``day_column`` has one folder per day, divided further by ``split_by``. Within
-    such a folder the rows are ordered by ``sort_by``.
+    A table with a ``day_column`` has one folder per day, whose files are made by ``layout`` and
+    sorted by ``sort_by``. A table that is only appended to may divide its days by ``split_by``.
     """
 
     name: str
@@ -34,8 +34,13 @@ class Table:
     day_column: str | None = None
     split_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    layout: Layout = by_size
     column_descriptions: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (self.day_column, *self.split_by) if self.day_column else ()
+
 
 class MissingTableError(LookupError):
     """A table has not been written, or its replacement was interrupted."""
@@ -103,15 +108,16 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, rows)
             return
-        filled = self._write(table, rows, "overwrite", partition_mode="dynamic")
-        # A dynamic overwrite leaves a day alone when it has no new rows for it.
-        nothing = self._no_rows(rows.schema).drop(table.day_column)
+        before = {folder: self.root.names_in(folder) for folder in self._day_folders(table, days)}
+        self._write(table, rows, "overwrite", partition_mode="dynamic")
+        # A dynamic overwrite skips a day for which it has no rows. Such a day has its old files.
+        skipped = [folder for folder in before if self.root.names_in(folder) == before[folder]]
 
         def clear(folder: str) -> None:
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(*table.split_by).parquet(self.root / folder)
+            nothing = self._no_rows(rows.drop(table.day_column).schema)
+            nothing.write.mode("overwrite").parquet(self.root / folder)
 
-        run_concurrently(self.spark, clear, self._day_folders(table, set(days) - filled))
+        run_concurrently(self.spark, clear, skipped)
 
     def rewrite_days(
         self, table: Table, rows: DataFrame, days: Collection[date], change_id: str | None = None
@@ -154,7 +160,7 @@ class Warehouse:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         if not catalog.tableExists(name):
             schema = StructType.fromJson(descriptor["schema"])
-            partitions = ", ".join((table.day_column, *table.split_by)) if table.day_column else ""
+            partitions = ", ".join(table.folder_columns)
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
                 + (f"PARTITIONED BY ({partitions}) " if partitions else "")
@@ -167,25 +173,12 @@ class Warehouse:
 
     def _write(
         self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"
-    ) -> set[date]:
-        """Write rows in the table's layout and return the days among them."""
+    ) -> None:
         rows = rows.to(self._described(table, rows.schema))
-        path = self.root / table.name
-        if not table.day_column:
-            rows.write.mode(mode).parquet(path)
-            return set()
-        written = Observation()
-        order = (*table.split_by, *table.sort_by)
-        (
-            spread_by_day(rows, table.day_column, order if table.sort_by else ())
-            .observe(written, F.collect_set(table.day_column).alias("days"))
-            .sortWithinPartitions(table.day_column, *order)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", partition_mode)
-            .partitionBy(table.day_column, *table.split_by)
-            .parquet(path)
-        )
-        return set(written.get["days"])
+        if table.day_column:
+            rows = table.layout(rows, table.day_column, (*table.split_by, *table.sort_by))
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
+        writer.partitionBy(*table.folder_columns).parquet(self.root / table.name)
 
     def _day_folders(self, table: Table, days: Collection[date]) -> list[str]:
         stored = set(days).intersection(self.days(table)) if days else ()
@@ -195,13 +188,14 @@ class Warehouse:
         self.root.write_text(f"{table.name}/{_DESCRIPTOR}", json.dumps(descriptor, indent=2))
 
     def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select().to(schema)
+        return self.spark.range(0).select().to(schema.toNullable()).limit(0)
 
     @staticmethod
     def _described(table: Table, schema: StructType) -> StructType:
         def commented(column: StructField) -> StructField:
             comment = table.column_descriptions.get(column.name)
-            return StructField(column.name, column.dataType, True, comment and {"comment": comment})
+            metadata = {"comment": comment} if comment else None
+            return StructField(column.name, column.dataType, metadata=metadata)
 
         return StructType([commented(column) for column in schema.toNullable()])
 

@@ -11,6 +11,7 @@ from tallyhouse.plans.payment_versions import (
     merged_days,
     newest_versions,
 )
+from tallyhouse.sources.layout import whole_days
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.consumer import Consumer
@@ -26,6 +27,7 @@ class DailyTotals(Consumer):
         "daily_payment_totals",
         "Number and sum of payments in their newest version, per day, currency and status.",
         day_column="transaction_date",
+        layout=whole_days,
     )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between
+from tallyhouse.sources.layout import whole_days
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.consumer import Consumer, append_unseen
 
@@ -23,7 +24,10 @@ class DailyEventCounts(Consumer):
     """Events per day and type, with those recorded more than 48 hours late counted apart."""
 
     table = Table(
-        "daily_event_counts", "Punctual and late events per day and type.", day_column="event_date"
+        "daily_event_counts",
+        "Punctual and late events per day and type.",
+        day_column="event_date",
+        layout=whole_days,
     )
     seen = Table("counted_events", "The events behind daily_event_counts.", day_column="event_date")
 
