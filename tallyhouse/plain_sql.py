@@ -3,15 +3,17 @@
 The statements lie in an ``sql`` folder beside the code that they restate, and the tests compare the
 two. They favor being obviously right over being fast, and no job uses them. A file may start with
 lines ``-- uses: a, b`` that name other files, which it can then read like tables.
+``$white_space`` stands for the characters that trimming strips.
 """
 
 from collections.abc import Mapping
 from pathlib import Path
 
+from tallyhouse.functions.text import WHITE_SPACE
+
 PACKAGE_ROOT = Path(__file__).parent
 
 _USES = "-- uses:"
-_PLACEHOLDERS = {"$padding": r"'^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$'"}
 
 
 def sql_files(*roots: Path) -> dict[str, Path]:
@@ -34,7 +36,4 @@ def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    query = f"WITH {tables}\nSELECT * FROM {name}"
-    for placeholder, value in _PLACEHOLDERS.items():
-        query = query.replace(placeholder, value)
-    return query
+    return f"WITH {tables}\nSELECT * FROM {name}".replace("$white_space", f"'{WHITE_SPACE}'")
