@@ -15,8 +15,9 @@ from tallyhouse.functions.times import (
     quotient,
 )
 from tallyhouse.models.vocabulary import LOST, NEEDS_RESPONSE, UNDER_REVIEW, WON, by_card, succeeded
-from tallyhouse.operators.joins import flag_matches, lookup, stack
+from tallyhouse.operators.joins import join_groups, lookup, lookup_in_larger, stack
 from tallyhouse.operators.ordered import previous, scan_groups
+from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.operators.statistics import exact_median
 from tallyhouse.sources.scratch import materialize
 
@@ -30,7 +31,6 @@ def refundable(payments: DataFrame, refunds: DataFrame, run_date: date) -> DataF
         payments.where(succeeded() & (F.col("transaction_date") < run_date))
         .withColumn("is_disputable", F.coalesce(by_card(), F.lit(False)))
         .select("transaction_id", "merchant_id", "currency", "amount_minor", "is_disputable")
-        .distinct()
     )
     returned = (
         refunds.where(~lower_code("refund_status").eqNullSafe("failed"))
@@ -40,7 +40,7 @@ def refundable(payments: DataFrame, refunds: DataFrame, run_date: date) -> DataF
         .agg(F.sum("amount_minor").alias("refunded_minor"))
     )
     refunded = F.coalesce("refunded_minor", F.lit(0))
-    return lookup(paid, returned, "transaction_id").select(
+    return once_per_key(paid, "transaction_id").join(returned, "transaction_id", "left").select(
         "transaction_id",
         "merchant_id",
         "currency",
@@ -66,10 +66,10 @@ def double_charges(payments: DataFrame, refunds: DataFrame, max_gap_seconds: int
         .where(gap <= max_gap_seconds * MICROS_PER_SECOND)
         .withColumn("previous_transaction_id", F.col("earlier.transaction_id"))
     )
-    for column in ("transaction_id", "previous_transaction_id"):
-        refunded = refunds.select(F.col("transaction_id").alias(column))
-        repeats = flag_matches(repeats, refunded, column, f"{column}_refunded")
-    either = F.col("transaction_id_refunded") | F.col("previous_transaction_id_refunded")
+    refunded = refunds.groupBy("transaction_id").agg(F.lit(True))
+    for payment, flag in (("transaction_id", "this"), ("previous_transaction_id", "previous")):
+        repeats = repeats.join(refunded.toDF(payment, f"{flag}_refunded"), payment, "left")
+    either = F.coalesce("this_refunded", "previous_refunded", F.lit(False))
     return repeats.select(
         "transaction_id",
         "previous_transaction_id",
@@ -94,9 +94,9 @@ def dispute_results(
         "evidence_due_at",
         micros_between("dispute_created_at", "closed_at").alias("micros_open"),
     ).distinct()
-    payees = payments.select("transaction_id", "merchant_id").distinct()
-    with_tier = lookup(lookup(distinct_cases, payees, "transaction_id"), merchants, "merchant_id")
-    cases = materialize(with_tier.select(*group, "status", "evidence_due_at", "micros_open"))
+    payees = payments.select("transaction_id", "merchant_id")
+    with_payee = materialize(lookup_in_larger(distinct_cases, payees, "transaction_id", disputes))
+    cases = lookup(with_payee, merchants.select("merchant_id", "merchant_tier"), "merchant_id")
 
     status = F.col("status")
     won, lost = F.count_if(status == WON), F.count_if(status == LOST)
@@ -111,7 +111,7 @@ def dispute_results(
     medians = exact_median(cases.where(status.isin(WON, LOST)), group, "micros_open").select(
         *group, (F.col("median") / MICROS_PER_DAY).alias("median_days_to_close")
     )
-    return lookup(counts, medians, group, match_nulls=True)
+    return join_groups(counts, medians, group)
 
 
 def weekly_cohorts(
@@ -125,7 +125,8 @@ def weekly_cohorts(
 
     def full_weeks_until(first: str) -> Column:
         waited = F.greatest(micros_between("transaction_created_at", first), F.lit(0))
-        return F.when(F.col(first).isNotNull(), F.least(quotient(waited, MICROS_PER_WEEK), F.lit(weeks)))
+        full_weeks = F.least(quotient(waited, MICROS_PER_WEEK), F.lit(weeks))
+        return F.when(F.col(first).isNotNull(), full_weeks)
 
     firsts = (
         stack([refunds, disputes])
@@ -140,7 +141,8 @@ def weekly_cohorts(
         "transaction_id", "transaction_created_at", monday.alias("cohort_week")
     )
     waits = (
-        lookup(paid.distinct(), firsts, "transaction_id")
+        once_per_key(paid, "transaction_id")
+        .join(firsts, "transaction_id", "left")
         .groupBy(
             "cohort_week",
             full_weeks_until("refunded_at").alias("refund_wait"),

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
+from tallyhouse.models.intermediate import disputes_per_payment
 from tallyhouse.models.vocabulary import failed, resolved
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.operators.statistics import score_separation
 
 BASELINE_DAYS = 28
@@ -14,7 +15,7 @@ ANOMALY_Z_SCORE = -3
 
 
 def baseline_window(*segment: str) -> WindowSpec:
-    """A segment's four weeks before a day, in a frame with one row per segment and ``day_number``."""
+    """A segment's four weeks before a day, given one row per segment and ``day_number``."""
     return Window.partitionBy(*segment).orderBy("day_number").rangeBetween(-BASELINE_DAYS, -1)
 
 
@@ -50,15 +51,15 @@ def risk_score_quality(payments: DataFrame, disputes: DataFrame) -> DataFrame:
 
     Only scores from 0 to 1 are judged, and copies count once.
     """
-    scored = (
-        payments.where(resolved() & F.col("risk_score").between(0, 1))
-        .select("transaction_id", "payment_method_type", "risk_score", failed().alias("failure"))
-        .distinct()
+    judged = ["payment_method_type", "risk_score"]
+    scored = payments.where(resolved() & F.col("risk_score").between(0, 1)).select(
+        "transaction_id", *judged, failed().alias("failure")
     )
     cases = (
-        flag_matches(scored, disputes, "transaction_id", "is_disputed")
-        .withColumn("dispute", F.when(~F.col("failure"), F.col("is_disputed")))
-        .unpivot(["payment_method_type", "risk_score"], ["failure", "dispute"], "target", "positive")
+        once_per_key(scored, "transaction_id")
+        .join(disputes_per_payment(disputes), "transaction_id", "left")
+        .withColumn("dispute", F.when(~F.col("failure"), F.col("has_dispute").isNotNull()))
+        .unpivot(judged, ["failure", "dispute"], "target", "positive")
         .dropna(subset="positive")
     )
     return score_separation(cases, ["target", "payment_method_type"], "risk_score", "positive")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.marts import REPEAT_FAILURES, ROLLING_DAYS
 from tallyhouse.models.vocabulary import active_account, failed, resolved, succeeded
-from tallyhouse.operators.joins import lookup, unkeyed
+from tallyhouse.operators.joins import lookup
 
 
 def methods_of_active_customers(methods: DataFrame, customers: DataFrame) -> DataFrame:
@@ -21,13 +21,9 @@ def method_lists(methods: DataFrame) -> DataFrame:
 
     A customer's list has to fit in one row. Where it may not, use the methods as rows.
     """
-    return (
-        unkeyed(methods)
-        .groupBy("customer_id")
-        .agg(
-            F.sort_array(F.collect_list("payment_method_id")).alias("payment_method_ids"),
-            F.count("*").alias("method_count"),
-        )
+    return methods.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list("payment_method_id")).alias("payment_method_ids"),
+        F.count("*").alias("method_count"),
     )
 
 
@@ -54,10 +50,10 @@ def watchlist(payments: DataFrame, customers: DataFrame, as_of: date) -> DataFra
     )
     since_success = F.isnull("last_success_at") | (at > F.col("last_success_at"))
     streaks = (
-        unkeyed(lookup(attempts.where(failed()), listed, "customer_id", "inner"))
+        lookup(attempts.where(failed()), listed, "customer_id", "inner")
         .groupBy(*listed.columns)
         .agg(F.count_if(since_success).alias("failure_streak"))
     )
-    return lookup(streaks, customers, "customer_id").select(
+    return streaks.join(customers, "customer_id", "left").select(
         "customer_id", "customer_segment", "account_status", *streaks.columns[1:]
     )

@@ -55,7 +55,8 @@ def merchant_deterioration(
     spark: SparkSession, data_dir: str, *, as_of: date = date(2026, 9, 30)
 ) -> DataFrame:
     """Compare each merchant's authorization rate of the last 30 days with its own history."""
-    return merchants.authorization_trends(Models.from_files(spark, data_dir).stg_transactions, as_of)
+    payments = Models.from_files(spark, data_dir).stg_transactions
+    return merchants.authorization_trends(payments, as_of)
 
 
 def usable_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def failure_recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def auth_rate_anomalies(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Flag days on which a card segment's authorization rate falls far below its last four weeks."""
+    """Flag days on which a card segment's authorization rate is far below its last four weeks."""
     read = mart_reader(spark, data_dir, warehouse_dir)
     return authorization.card_segment_anomalies(read(CARD_AUTH_RATES))
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.text import lower_code
 from tallyhouse.functions.times import month_label
 from tallyhouse.models.marts import ROLLING_DAYS
 from tallyhouse.models.vocabulary import LOST, SUCCEEDED, resolved, succeeded
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.ranking import once_per_key
 
 
 def net_revenue(
@@ -22,10 +22,8 @@ def net_revenue(
     Everything is booked on the payment's month and currency, and copies count once. A lost dispute
     costs the payment's whole amount, once. An unknown fee counts as 0.
     """
-    paid = (
-        payments.where(succeeded())
-        .select("transaction_id", "merchant_id", "transaction_date", "currency", "amount")
-        .distinct()
+    paid = payments.where(succeeded()).select(
+        "transaction_id", "merchant_id", "transaction_date", "currency", "amount"
     )
     refunded = (
         refunds.where(lower_code("refund_status") == SUCCEEDED)
@@ -34,9 +32,13 @@ def net_revenue(
         .groupBy("transaction_id")
         .agg(F.sum("refund_amount").alias("refunded"))
     )
-    lost = disputes.where(lower_code("dispute_status") == LOST)
+    lost = disputes.groupBy("transaction_id").agg(
+        F.bool_or(lower_code("dispute_status") == LOST).alias("is_lost")
+    )
     months = (
-        flag_matches(lookup(paid, refunded, "transaction_id"), lost, "transaction_id", "is_lost")
+        once_per_key(paid, "transaction_id")
+        .join(refunded, "transaction_id", "left")
+        .join(lost, "transaction_id", "left")
         .groupBy("merchant_id", F.trunc("transaction_date", "month").alias("month"), "currency")
         .agg(
             F.count("*").alias("payments"),
@@ -48,7 +50,7 @@ def net_revenue(
     gross = F.col("gross_value")
     fee = times_rate(gross, F.coalesce("processing_fee_pct", F.lit(0)))
     net = gross - fee - F.col("refund_value") - F.col("lost_dispute_value")
-    return lookup(months, merchants, "merchant_id").select(
+    return months.join(merchants, "merchant_id", "left").select(
         "merchant_id",
         month_label("month").alias("period"),
         "currency",

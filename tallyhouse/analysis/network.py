@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import lower_code
 from tallyhouse.models.vocabulary import LOST, failed, succeeded
 from tallyhouse.operators.graphs import connected_components, personalized_page_rank
-from tallyhouse.operators.joins import flag_matches, lookup, stack
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.scratch import materialize
 
 EXPOSURE_STEPS = 10
@@ -27,7 +27,7 @@ def linked_groups(customers: DataFrame, methods: DataFrame, payments: DataFrame)
 
     ids = customers.select("customer_id")
     cards = lookup(ties(methods, "card_fingerprint_token"), ids, "customer_id", "left_semi")
-    held = stack([ties(customers, "customer_unique_id"), cards])
+    held = materialize(stack([ties(customers, "customer_unique_id"), cards]))
     first_holders = (
         held.groupBy("kind", "value")
         .agg(F.min("customer_id").alias("b"), F.count("*").alias("holders"))
@@ -41,9 +41,9 @@ def linked_groups(customers: DataFrame, methods: DataFrame, payments: DataFrame)
         .groupBy("customer_id")
         .agg(F.count_distinct("transaction_id").alias("failures"))
     )
-    labeled = lookup(ids, components.withColumnRenamed("node", "customer_id"), "customer_id")
+    labeled = ids.join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
     members = materialize(
-        lookup(labeled, failures, "customer_id").select(
+        labeled.join(failures, "customer_id", "left").select(
             "customer_id",
             F.coalesce("label", "customer_id").alias("label"),
             F.coalesce("failures", F.lit(0)).alias("failures"),
@@ -75,13 +75,8 @@ def dispute_exposure(payments: DataFrame, disputes: DataFrame) -> DataFrame:
         .select(node("customer").alias("a"), node("merchant").alias("b"), "weight")
     )
     lost = disputes.where(lower_code("dispute_status") == LOST).select("transaction_id").distinct()
-    sources = materialize(
-        lookup(paid, lost, "transaction_id", "left_semi")
-        .select(node("customer").alias("node"))
-        .distinct()
-    )
-    scores = personalized_page_rank(edges, sources, EXPOSURE_STEPS, EXPOSURE_DAMPING)
-    return flag_matches(scores, sources, "node", "is_source").select(
+    sources = lookup(paid, lost, "transaction_id", "left_semi").withColumn("node", node("customer"))
+    return personalized_page_rank(edges, sources, EXPOSURE_STEPS, EXPOSURE_DAMPING).select(
         F.when(F.col("node").startswith("c"), "customer").otherwise("merchant").alias("node_type"),
         F.substr("node", F.lit(2)).alias("node_id"),
         "is_source",

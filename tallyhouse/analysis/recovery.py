@@ -44,7 +44,7 @@ def with_recovery(failures: DataFrame, payments: DataFrame, *carried: str) -> Da
 
 
 def recovery_by_code(failures: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per currency and failure code, how much is recovered and how fast, beside what is expected."""
+    """Per currency and failure code, how much is recovered and how fast, beside its class."""
     group = ["currency", "failure_code", "failure_recoverability"]
     recovered = F.count_if("is_recovered")
     return (

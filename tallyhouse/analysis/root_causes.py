@@ -7,8 +7,10 @@ cause is the one whose excess failures are least likely by chance. Its cells are
 the search is repeated, so that causes never explain the same payments twice.
 """
 
+import operator
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -63,18 +65,18 @@ def explain_falls(
         causes.append(strongest.withColumn("position", F.lit(position)))
         unexplained = (
             lookup(unexplained, strongest.select(_DAY, "cause"), _DAY, "inner")
-            .where(~F.array_contains(_causes_of_cell(), F.col("cause")))
+            .where(~_cause_covers_cell())
             .drop("cause")
         )
 
     lost = F.col("failures") - F.col("expected")
-    named = lookup(stack(causes).select("*", "cause.*"), merchants, "merchant_id")
-    return lookup(named, falls, _DAY).select(
+    named = stack(causes).select("*", "cause.merchant_id").join(merchants, "merchant_id", "left")
+    return named.join(falls, _DAY).select(
         _DAY,
         "day_rate",
         "day_baseline_rate",
         "position",
-        "dimensions",
+        F.array_join("cause.dimensions", ", ").alias("dimensions"),
         "merchant_id",
         "merchant_name_token",
         *(f"cause.{name}" for name in SEGMENT),
@@ -125,25 +127,27 @@ def _with_expected_failures(cells: DataFrame, falls: DataFrame) -> DataFrame:
     blended = (F.col("past_failures") + PRIOR_ATTEMPTS * F.col("usual")) / (
         F.col("past_attempts") + PRIOR_ATTEMPTS
     )
-    segments = lookup(_with_history(_totals(cells, *SEGMENT), *SEGMENT), falls, _DAY, "inner")
-    segment_rates = segments.select(_DAY, *SEGMENT, blended.alias("usual"))
+    segment_day = F.struct(_DAY, *SEGMENT).alias("segment_day")
+    segments = _with_history(_totals(cells, *SEGMENT), *SEGMENT).join(falls, _DAY)
     judged = lookup(
-        _with_history(cells, *DIMENSIONS), segment_rates, [_DAY, *SEGMENT], "inner", match_nulls=True
+        _with_history(cells, *DIMENSIONS).select("*", segment_day),
+        segments.select(segment_day, blended.alias("usual")),
+        "segment_day",
+        "inner",
+        sizes_from=cells.select(segment_day),
     )
-    # A decimal sums the same in any order, so causes that cover the same cells tie exactly.
-    expected = (F.col("attempts") * blended).cast("decimal(28,12)")
-    return judged.select(_DAY, *DIMENSIONS, "attempts", "failures", expected.alias("expected"))
+    # Whole numbers sum the same in any order, so causes that cover the same cells tie exactly.
+    rate = F.least(F.ceil(blended * 1e6), F.lit(999_999))
+    expected = (F.col("attempts") * rate).alias("expected_millionths")
+    return judged.select(_DAY, *DIMENSIONS, "attempts", "failures", expected)
 
 
-def _causes_of_cell() -> Column:
-    """The 16 combinations to which a cell belongs."""
+def _cause_covers_cell() -> Column:
+    def fits(name: str) -> Column:
+        is_used = F.array_contains("cause.dimensions", name)
+        return ~is_used | F.col(f"cause.{name}").eqNullSafe(F.col(name))
 
-    def cause(used: tuple[str, ...]) -> str:
-        values = (name if name in used else f"string(NULL) AS {name}" for name in DIMENSIONS)
-        return f"struct({-len(used)} AS breadth, '{', '.join(used)}' AS dimensions, {', '.join(values)})"
-
-    sizes = range(len(DIMENSIONS) + 1)
-    return F.array(*(F.expr(cause(used)) for n in sizes for used in combinations(DIMENSIONS, n)))
+    return reduce(operator.and_, map(fits, DIMENSIONS))
 
 
 def _strongest_causes(cells: DataFrame, min_evidence: float) -> DataFrame:
@@ -152,18 +156,25 @@ def _strongest_causes(cells: DataFrame, min_evidence: float) -> DataFrame:
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    candidates = (
-        cells.withColumn("cause", F.explode(_causes_of_cell()))
-        .groupBy(_DAY, "cause")
-        .agg(
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-            F.sum("expected").cast("double").alias("expected"),
-        )
+    used = F.array(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
+    sizes = range(len(DIMENSIONS) + 1)
+    subsets = [[_DAY, *subset] for size in sizes for subset in combinations(DIMENSIONS, size)]
+    candidates = cells.groupingSets(subsets, _DAY, *DIMENSIONS).agg(
+        used.alias("used"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        (F.sum("expected_millionths") / 1e6).alias("expected"),
     )
     attempts, failures, expected = F.col("attempts"), F.col("failures"), F.col("expected")
     evidence = surprise(failures, expected) + surprise(attempts - failures, attempts - expected)
-    supported = candidates.withColumn("evidence", F.when(failures > expected, evidence)).where(
-        F.col("evidence") >= min_evidence
-    )
+    dimensions = F.array_compact("used")
+    cause = F.struct(-F.size(dimensions), dimensions.alias("dimensions"), *DIMENSIONS)
+    supported = candidates.select(
+        _DAY,
+        cause.alias("cause"),
+        attempts,
+        failures,
+        expected,
+        F.when(failures > expected, evidence).alias("evidence"),
+    ).where(F.col("evidence") >= min_evidence)
     return greatest_per_key(supported, [_DAY], ["evidence", "cause"])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.joins import lookup
 
 
 def daily_friction(customer_mart: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def friction_by_segment(customer_mart: DataFrame, dim_customer: DataFrame) -> Da
         F.bool_or("no_recent_success_flag").alias("unsuccessful"),
     )
     segments = (
-        lookup(flagged, dim_customer, "customer_id")
+        flagged.join(dim_customer, "customer_id", "left")
         .groupBy("customer_segment", "customer_value_segment")
         .agg(
             F.count("*").alias("customers"),

@@ -25,7 +25,7 @@ def drill_down(
     )
     bands = dim_merchant.select("merchant_id", "processing_fee_band")
     per_customer = (
-        lookup(lookup(facts, months, "transaction_date"), bands, "merchant_id")
+        lookup(lookup(facts, months, "transaction_date"), bands, "merchant_id", sizes_from=facts)
         .groupBy("currency", "period", "processing_fee_band", "customer_id")
         .agg(
             F.count("*").alias("attempts"),
@@ -35,7 +35,7 @@ def drill_down(
     )
     depths = [list(_LEVELS[:depth]) for depth in range(1, len(_LEVELS) + 1)]
     totals = (
-        lookup(per_customer, dim_customer, "customer_id")
+        per_customer.join(dim_customer, "customer_id", "left")
         .groupingSets(depths, *_LEVELS)
         .agg(
             (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -57,7 +57,7 @@ def activity_calendar(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"), F.sum("is_successful").alias("successful_transactions")
     )
     return (
-        lookup(dim_date, days, "calendar_date")
+        dim_date.join(days, "calendar_date", "left")
         .fillna(0, ["attempts", "successful_transactions"])
         .withColumn("authorization_rate", ratio("successful_transactions", "attempts"))
     )

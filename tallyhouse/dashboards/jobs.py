@@ -103,7 +103,7 @@ def refund_dispute_rates_by_class(
 def repeat_failure_rate_daily(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Per day, the customers who fail repeatedly or lack a recent success, and the success trend."""
+    """Per day, the customers who fail repeatedly or lack a recent success, with the trend."""
     read = mart_reader(spark, data_dir, warehouse_dir)
     return customers.daily_friction(read(CUSTOMER_HEALTH))
 

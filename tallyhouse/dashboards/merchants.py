@@ -47,6 +47,7 @@ def aftermath_rates_by_class(merchant_mart: DataFrame) -> DataFrame:
         .groupBy("dimension", "segment")
         .agg(*(F.sum(count).alias(count) for count in counts))
     )
+    successes = F.col("successful_transactions")
     return totals.withColumns(
-        {rate: ratio(100 * F.col(count), "successful_transactions") for rate, count in rates.items()}
+        {rate: ratio(100 * F.col(count), successes) for rate, count in rates.items()}
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import MONEY, money_sum, ratio, times_rate
 from tallyhouse.functions.times import month_label
 from tallyhouse.models.vocabulary import PAYMENT_STATUSES, SUCCEEDED, succeeded
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import greatest_per_key
 
 MAX_RATE_AGE_DAYS = 7
@@ -31,10 +30,8 @@ def headline_figures(monetization: DataFrame) -> DataFrame:
 
 def status_composition(monetization: DataFrame) -> DataFrame:
     """Each status's count and share per day, in long form. ``other`` holds unknown statuses."""
-    counts = {
-        status: F.sum("successful_transactions" if status == SUCCEEDED else f"{status}_transactions")
-        for status in PAYMENT_STATUSES
-    }
+    counts = {status: F.sum(f"{status}_transactions") for status in PAYMENT_STATUSES}
+    counts[SUCCEEDED] = F.sum("successful_transactions")
     total = F.sum("total_transactions")
     counts["other"] = total - sum(counts.values())
     return (
@@ -77,7 +74,7 @@ def volume_in_euros(
     rates = greatest_per_key(usable, ["metric_date", "currency"], ["rate_date", "published_at"])
     is_euro = F.col("currency") == "EUR"
     rate = F.when(is_euro, 1).otherwise(F.col("eur_per_unit")).cast("decimal(18,8)")
-    converted = lookup(monetization, rates, ["metric_date", "currency"]).select(
+    converted = monetization.join(rates, ["metric_date", "currency"], "left").select(
         "metric_date",
         "currency",
         "successful_payment_volume",

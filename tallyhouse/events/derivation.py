@@ -11,7 +11,7 @@ from tallyhouse.functions.ids import named_id
 from tallyhouse.functions.json_objects import compact_json
 from tallyhouse.functions.times import utc_day
 from tallyhouse.models.vocabulary import CANCELED, REQUIRES_ACTION, SUCCEEDED, failed, succeeded
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup_in_larger, stack
 from tallyhouse.sources.layout import in_order
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, Warehouse, days_in
@@ -76,9 +76,10 @@ def lifecycle_events(payments: DataFrame) -> DataFrame:
     stage = F.col("stage")
     status = stages.status_ranked(stages.rank_of(stage))
     opening = {"amount_minor": F.col("amount_minor"), "currency": F.col("currency")}
+    decline = {"failure_code": F.col("failure_code")}
     payload = (
         F.when(stage == stages.CREATED, compact_json(**opening, status=status))
-        .when(stage == stages.FAILED, compact_json(status=status, failure_code=F.col("failure_code")))
+        .when(stage == stages.FAILED, compact_json(status=status, **decline))
         .otherwise(compact_json(status=status))
     )
     once = payments.select(
@@ -128,9 +129,11 @@ def records_with_parties(refunds: DataFrame, disputes: DataFrame, payments: Data
             records(disputes, "dispute", "charge.dispute.created"),
         ]
     )
-    parties = payments.select("transaction_id", "customer_id", "merchant_id").distinct()
-    known = parties.withColumn("has_payment", F.lit(True))
-    return lookup(both.distinct(), known, "transaction_id").fillna(False, ["has_payment"])
+    parties = payments.select(
+        "transaction_id", "customer_id", "merchant_id", F.lit(True).alias("has_payment")
+    )
+    matched = lookup_in_larger(both.distinct(), parties, "transaction_id", both)
+    return matched.fillna(False, ["has_payment"])
 
 
 def record_events(records: DataFrame) -> DataFrame:

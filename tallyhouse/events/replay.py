@@ -15,6 +15,7 @@ from tallyhouse.events.stages import (
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import micros_between
 from tallyhouse.operators.ordered import following, scan_groups
+from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.sources.warehouse import Table
 
 REPLAYED_STATES = Table("replayed_payment_states", "Each payment's latest state by the event log.")
@@ -48,10 +49,10 @@ def latest_states(events: DataFrame) -> DataFrame:
 
 
 def disagreements(states: DataFrame, payments: DataFrame) -> DataFrame:
-    """The payments on which ``latest_states`` and the staged table differ, with the first finding."""
+    """The payments on which ``latest_states`` and the staged table differ, and how."""
     table = payments.select(
         "transaction_id", F.col("status").alias("table_status"), F.lit(True).alias("in_table")
-    ).distinct()
+    )
     log = states.select("transaction_id", F.col("status").alias("log_status"), "has_created")
     finding = (
         F.when(F.isnull("log_status"), "no_events")
@@ -60,7 +61,8 @@ def disagreements(states: DataFrame, payments: DataFrame) -> DataFrame:
         .when(~F.col("has_created"), "no_created_event")
     )
     return (
-        table.join(log, "transaction_id", "full")
+        once_per_key(table, "transaction_id")
+        .join(log, "transaction_id", "full")
         .select("transaction_id", finding.alias("finding"), "table_status", "log_status")
         .where(F.col("finding").isNotNull())
     )

@@ -70,6 +70,12 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def epoch_nanos(instant: datetime) -> int:
+    """An instant as the source writes it. One without a time zone is read as UTC."""
+    aware = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    return (aware - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1) * 1000
+
+
 def date_range(first: date, last: date) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
     if last < first:

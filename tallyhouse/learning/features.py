@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_SECOND, micros_between
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.joins import lookup
 
 PAYMENT_ATTRIBUTES = (
     "currency",
@@ -57,10 +56,12 @@ def describe_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_accounts(rows: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add ``CUSTOMER_FEATURES`` and ``MERCHANT_FEATURES``; null for unknown accounts."""
-    rows = lookup(rows, customers.select("customer_id", *CUSTOMER_FEATURES), "customer_id")
-    return lookup(rows, merchants.select("merchant_id", *MERCHANT_FEATURES), "merchant_id")
+def account_features(customers: DataFrame, merchants: DataFrame) -> dict[str, DataFrame]:
+    """``CUSTOMER_FEATURES`` and ``MERCHANT_FEATURES``, by the payment column that leads to them."""
+    return {
+        "customer_id": customers.select("customer_id", *CUSTOMER_FEATURES),
+        "merchant_id": merchants.select("merchant_id", *MERCHANT_FEATURES),
+    }
 
 
 def with_pace(rows: DataFrame, payments: DataFrame) -> DataFrame:

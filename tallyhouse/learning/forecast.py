@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 HISTORY_DAYS = 112
@@ -24,51 +23,66 @@ def forecast_attempts(payments: DataFrame, first_day: date, horizon_days: int) -
     result also has the ``actual`` count and, as ``baseline``, the mean of the last four weeks.
     Copies count once. After the first aggregation there is one row per currency and day.
     """
+    series = _with_platform_shape(_daily_series(payments, first_day, horizon_days))
+    currency, offset = Window.partitionBy("currency"), F.col("offset")
+
+    def recent_sum(column: str) -> Column:
+        recency = F.pow(2.0, offset / SHARE_HALF_LIFE_DAYS)
+        return F.sum(recency * _learned(column)).over(currency)
+
+    share = ratio(recent_sum("actual"), recent_sum("shape"))
+    baseline = F.avg(F.when(offset.between(-BASELINE_DAYS, -1), F.col("actual"))).over(currency)
+    forecasts = series.select(
+        "currency",
+        "forecast_date",
+        "actual",
+        baseline.alias("baseline"),
+        F.coalesce(share * F.col("shape"), F.lit(0.0)).alias("forecast"),
+    )
+    return forecasts.where(F.col("forecast_date") >= first_day)
+
+
+def _daily_series(payments: DataFrame, first_day: date, horizon_days: int) -> DataFrame:
+    """Each known currency's ``actual`` count on every day, by its ``offset`` from ``first_day``."""
     counts = materialize(
         payments.groupBy("currency", F.col("transaction_date").alias("forecast_date")).agg(
             F.count_distinct("transaction_id").alias("actual")
         )
     )
-    day, actual = F.col("forecast_date"), F.col("actual")
-    span = F.sequence(
-        F.lit(first_day - timedelta(HISTORY_DAYS)), F.lit(first_day + timedelta(horizon_days - 1))
+    return (
+        counts.where(F.col("forecast_date") < first_day)
+        .select("currency")
+        .distinct()
+        .withColumn("offset", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(horizon_days - 1))))
+        .withColumn("forecast_date", F.date_add(F.lit(first_day), "offset"))
+        .join(counts, ["currency", "forecast_date"], "left")
+        .fillna(0, ["actual"])
     )
-    currencies = counts.where(day < first_day).select("currency").distinct()
-    grid = currencies.withColumn("forecast_date", F.explode(span))
-    series = lookup(grid, counts, ["currency", "forecast_date"]).fillna(0, ["actual"])
 
-    offset, total, trend, shape = F.datediff(day, F.lit(first_day)), *map(F.col, ("total", "trend", "shape"))
-    currency = Window.partitionBy("currency")
-    weekday = Window.partitionBy("currency", F.weekday(day))
 
-    def learned(value: Column) -> Column:
-        return F.when(F.col("is_history"), value)
+def _learned(column: str) -> Column:
+    """A column's value on the days that may be learned from; null on the others."""
+    return F.when(F.col("is_history"), F.col(column))
 
-    slope = F.coalesce(F.regr_slope(learned(total), offset).over(currency), F.lit(0.0))
-    centered = offset - F.avg(learned(offset)).over(currency)
-    weekday_effect = (F.sum(learned(total)).over(weekday) + WEEKDAY_PRIOR_PAYMENTS) / (
-        F.sum(learned(trend)).over(weekday) + WEEKDAY_PRIOR_PAYMENTS
-    )
-    recency = F.pow(2.0, offset / SHARE_HALF_LIFE_DAYS)
-    share = ratio(
-        F.sum(learned(recency * actual)).over(currency), F.sum(learned(recency * shape)).over(currency)
-    )
-    baseline = F.avg(F.when(offset.between(-BASELINE_DAYS, -1), actual)).over(currency)
+
+def _with_platform_shape(series: DataFrame) -> DataFrame:
+    """Add the platform's expected total as ``shape``. Each currency's rows span all the days."""
+    all_days = Window.partitionBy("currency")
+    same_weekday = Window.partitionBy("currency", F.weekday("forecast_date"))
     # Days before the platform's first payment are not history, or its start would pass for growth.
-    has_started = F.sum(total).over(currency.orderBy(day)) > 0
+    has_started = F.sum("total").over(all_days.orderBy("offset")) > 0
+
+    slope = F.coalesce(F.regr_slope(_learned("total"), "offset").over(all_days), F.lit(0.0))
+    from_middle = F.col("offset") - F.avg(_learned("offset")).over(all_days)
+    trend = F.avg(_learned("total")).over(all_days) + slope * from_middle
+
+    def weekday_sum(column: str) -> Column:
+        return F.sum(_learned(column)).over(same_weekday) + WEEKDAY_PRIOR_PAYMENTS
+
+    weekday_effect = F.coalesce(weekday_sum("total") / weekday_sum("trend"), F.lit(1.0))
     return (
-        series.withColumn("total", F.sum(actual).over(Window.partitionBy(day)))
-        .withColumn("is_history", (offset < 0) & has_started)
-        .withColumn(
-            "trend", F.greatest(F.avg(learned(total)).over(currency) + slope * centered, F.lit(0.0))
-        )
-        .withColumn("shape", trend * F.coalesce(weekday_effect, F.lit(1.0)))
-        .select(
-            "currency",
-            day,
-            actual,
-            baseline.alias("baseline"),
-            F.coalesce(share * shape, F.lit(0.0)).alias("forecast"),
-        )
-        .where(day >= first_day)
+        series.withColumn("total", F.sum("actual").over(Window.partitionBy("offset")))
+        .withColumn("is_history", (F.col("offset") < 0) & has_started)
+        .withColumn("trend", F.greatest(trend, F.lit(0.0)))
+        .withColumn("shape", F.col("trend") * weekday_effect)
     )

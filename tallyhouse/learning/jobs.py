@@ -72,7 +72,8 @@ def dispute_risk_model(
     examples = risk_models.dispute_examples(
         models.stg_transactions, models.stg_disputes, models.stg_customers, models.stg_merchants
     )
-    warehouse, is_scored = Warehouse(spark, warehouse_dir), _day().between(train_before, score_until)
+    warehouse = Warehouse(spark, warehouse_dir)
+    is_scored = _day().between(train_before, score_until)
     return _train_and_score(risk_models.DISPUTE_MODEL, examples, warehouse, train_before, is_scored)
 
 

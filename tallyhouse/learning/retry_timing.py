@@ -43,7 +43,7 @@ RETRY_POLICY = Table(
 
 
 def observed_retries(failures: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each recoverable failure once, with the ``window`` and outcome of its retry, if it had one."""
+    """Each recoverable failure once, with the ``window`` and outcome of its retry, if any."""
     carried = ("transaction_date", "failure_code", "failure_recoverability")
     retried = with_next_attempt(failures.where(recoverable()), payments.where(resolved()), *carried)
     seconds = [int(wait.total_seconds()) for wait in WAITS]
@@ -95,7 +95,8 @@ def schedule_retries(failures: DataFrame, policy: DataFrame) -> DataFrame:
     """
 
     def advice(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.select(key, F.struct("window", "success_probability", "retries_seen").alias(name))
+        advised = F.struct("window", "success_probability", "retries_seen")
+        return rows.select(key, advised.alias(name))
 
     def after(seconds: Column) -> Column:
         return F.col("transaction_created_at") + F.make_dt_interval(secs=seconds)

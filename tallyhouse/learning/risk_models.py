@@ -15,11 +15,13 @@ from tallyhouse.learning.classifier import Classifier
 from tallyhouse.learning.features import CUSTOMER_FEATURES, MERCHANT_FEATURES, PAYMENT_FEATURES
 from tallyhouse.models.vocabulary import by_card, failed, resolved, succeeded
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.sources.scratch import materialize
 
 DISPUTE_HOURS = 720
 
 _SHARED_FEATURES = (*PAYMENT_FEATURES, *CUSTOMER_FEATURES, *MERCHANT_FEATURES)
+_HISTORY_FEATURES = ("pace", "customer_id_record", "merchant_id_record")
 _DECLINE_FEATURES = (
     "failure_code",
     "failure_category",
@@ -33,7 +35,7 @@ FAILURE_MODEL = Classifier(
     "payment_failure",
     label="is_failed",
     probability="failure_probability",
-    features=(*_SHARED_FEATURES, "method_status", "pace", "customer_id_record", "merchant_id_record"),
+    features=(*_SHARED_FEATURES, "method_status", *_HISTORY_FEATURES),
     penalty=5.0,
 )
 
@@ -68,12 +70,10 @@ def failure_examples(
     )
     states = methods.select("payment_method_id", "method_status")
     examples = lookup(attempts, states, "payment_method_id")
-    for account, attributes in (
-        ("customer_id", customers.select("customer_id", *CUSTOMER_FEATURES)),
-        ("merchant_id", merchants.select("merchant_id", *MERCHANT_FEATURES)),
-    ):
-        days = lookup(features.failure_records(attempts, account, known_before), attributes, account)
-        examples = lookup(examples, days, [account, "transaction_date"])
+    for account, attributes in features.account_features(customers, merchants).items():
+        records = features.failure_records(attempts, account, known_before)
+        days = records.join(attributes, account, "left")
+        examples = lookup(examples, days, [account, "transaction_date"], sizes_from=attempts)
     return examples
 
 
@@ -81,13 +81,18 @@ def dispute_examples(
     payments: DataFrame, disputes: DataFrame, customers: DataFrame, merchants: DataFrame
 ) -> DataFrame:
     """Successful card payments with ``is_disputed``: a case was opened in under 30 days."""
-    paid = features.describe_payments(payments.where(succeeded() & by_card())).distinct()
+    paid = features.describe_payments(payments.where(succeeded() & by_card()))
     firsts = disputes.groupBy("transaction_id").agg(F.min("dispute_created_at").alias("opened_at"))
-    in_time = micros_between("transaction_created_at", "opened_at") < DISPUTE_HOURS * MICROS_PER_HOUR
-    labeled = lookup(paid, firsts, "transaction_id").select(
-        *paid.columns, F.when(in_time, 1).otherwise(0).alias("is_disputed")
+    waited = micros_between("transaction_created_at", "opened_at")
+    labeled = (
+        once_per_key(paid, "transaction_id")
+        .join(firsts, "transaction_id", "left")
+        .withColumn("is_disputed", F.when(waited < DISPUTE_HOURS * MICROS_PER_HOUR, 1).otherwise(0))
+        .drop("opened_at")
     )
-    return features.with_accounts(labeled, customers, merchants)
+    for account, attributes in features.account_features(customers, merchants).items():
+        labeled = lookup(labeled, attributes, account, sizes_from=payments)
+    return labeled
 
 
 def recovery_examples(failures: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -98,4 +103,5 @@ def recovery_examples(failures: DataFrame, payments: DataFrame, customers: DataF
             "amount_band": features.amount_band(F.col("amount")),
         }
     )
-    return lookup(labeled, customers.select("customer_id", *CUSTOMER_FEATURES), "customer_id")
+    attributes = customers.select("customer_id", *CUSTOMER_FEATURES)
+    return lookup(labeled, attributes, "customer_id", sizes_from=failures)

@@ -11,6 +11,7 @@ from tallyhouse.sources.scratch import materialize
 
 MIN_SUCCESSES = 10
 STARTS = 3
+RATES = ("authorization_rate", "refund_rate", "dispute_rate")
 
 
 def merchant_profiles(merchant_mart: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def segment_merchants(profiles: DataFrame, segments: int) -> DataFrame:
     K-means can settle in a poor solution, so the best of a few starts is kept.
     """
     profiles = materialize(profiles)
-    measures = [F.log("attempts"), *map(F.col, ("authorization_rate", "refund_rate", "dispute_rate"))]
+    measures = [F.log("attempts"), *map(F.col, RATES)]
     moments = profiles.agg(
         F.count("*"),
         *(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures),
@@ -47,7 +48,8 @@ def segment_merchants(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+        means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+        return means.fit(points)
 
     fits = run_concurrently(profiles.sparkSession, fit, range(STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)

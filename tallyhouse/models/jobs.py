@@ -15,7 +15,9 @@ def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Models.from_files(spark, data_dir).publish_view(name)
 
 
-def _table(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table) -> DataFrame:
+def _table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
+) -> DataFrame:
     rows = Models.from_files(spark, data_dir).named(table.name)
     return Warehouse(spark, warehouse_dir).publish(table, rows)
 

@@ -1,18 +1,26 @@
 """How the models derive from the source tables and from each other."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import epoch_nanos
 from tallyhouse.models import intermediate, marts, staging, star
 from tallyhouse.sources import schemas
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.schemas import Source
 
-STAGING_VIEWS = ("stg_transactions", "stg_refunds", "stg_disputes", "stg_merchants", "stg_customers")
+STAGING_VIEWS = (
+    "stg_transactions",
+    "stg_refunds",
+    "stg_disputes",
+    "stg_merchants",
+    "stg_customers",
+)
 INTERMEDIATE_VIEWS = (
     "int_transactions_failure",
     "int_transactions_customer_daily",
@@ -38,7 +46,7 @@ class Models:
 
     @classmethod
     def from_files(cls, spark: SparkSession, data_dir: str) -> "Models":
-        """The models over a folder of delivered source files."""
+        """The models over a folder of delivered source files, or over a warehouse's folder."""
         return cls(spark, Delivery(spark, data_dir).read)
 
     def source(self, table: Source) -> DataFrame:
@@ -53,6 +61,17 @@ class Models:
         narrowed._sources = {**self._sources, schemas.TRANSACTIONS: payments}
         return narrowed
 
+    def recorded_since(self, cutoff: datetime) -> "Models":
+        """The models over those rows of the daily tables that arrived at or after ``cutoff``."""
+
+        def read(source: Source, days: Collection[date] | None = None) -> DataFrame:
+            rows = self._read(source, days)
+            if source not in schemas.DAILY_SOURCES:
+                return rows
+            return rows.where(F.col("record_created_at") >= epoch_nanos(cutoff))
+
+        return Models(self.spark, read)
+
     def named(self, name: str) -> DataFrame:
         """A source table or model by its name."""
         if name in schemas.SOURCES:

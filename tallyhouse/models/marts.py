@@ -29,6 +29,8 @@ from tallyhouse.operators.joins import lookup, stack
 ROLLING_DAYS = 30
 REPEAT_FAILURES = 2
 
+CARD_SEGMENT = ("merchant_country", "payment_method_type", "card_brand", "currency")
+
 FAILURE_SEGMENT = (
     "merchant_country",
     "payment_method_type",
@@ -38,6 +40,7 @@ FAILURE_SEGMENT = (
     "failure_code",
 )
 
+MERCHANT_GRAIN = ("metric_date", "merchant_id", "currency")
 MERCHANT_ATTRIBUTES = (
     "merchant_name_token",
     "mcc",
@@ -57,7 +60,7 @@ def _has_status(status: str) -> Column:
 
 def card_auth_rates(attempts: DataFrame) -> DataFrame:
     """Card authorization counts, rate and volume per day, merchant country, brand and currency."""
-    grain = ["transaction_date", "merchant_country", "payment_method_type", "card_brand", "currency"]
+    grain = ["transaction_date", *CARD_SEGMENT]
     totals = (
         attempts.where(by_card())
         .groupBy(*grain)
@@ -189,7 +192,7 @@ def merchant_health(
         .groupBy(F.col("transaction_date").alias("metric_date"), "merchant_id", "currency")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    return lookup(merchant_days, merchants, "merchant_id").select(
+    return merchant_days.join(merchants, "merchant_id", "left").select(
         "metric_date",
         "merchant_id",
         *MERCHANT_ATTRIBUTES,

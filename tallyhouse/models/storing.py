@@ -27,7 +27,7 @@ def store_tables(
 def mart_reader(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> Callable[[Table], DataFrame]:
-    """Read mart-layer tables from a warehouse if one is given, else derive them from the sources."""
+    """Read mart-layer tables from a warehouse if one is given, else derive them afresh."""
     if warehouse_dir is not None:
         return Warehouse(spark, warehouse_dir).read
     models = Models.from_files(spark, data_dir)

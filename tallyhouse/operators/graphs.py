@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, salted_join
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.scratch import materialize
 
 _STEPS_BETWEEN_CHECKPOINTS = 5
@@ -16,10 +17,14 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)), *edges.drop("a", "b").columns)
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels; a node without a label stays."""
-    side = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    return lookup(rows, side, column).withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their labels; a node without a label stays."""
+    labeled = rows
+    for column in columns:
+        side = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+        labeled = lookup(labeled, side, column, sizes_from=rows)
+        labeled = labeled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return labeled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,11 +54,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.least(own, F.min(neighbor))["node"]
         labels = materialize(_both_directions(edges).groupBy("a").agg(lowest).toDF("node", "label"))
         passes.append(labels)
-        edges = _relabel(_relabel(edges, "a", labels), "b", labels)
+        edges = _relabel(edges, labels, "a", "b")
 
     final = passes.pop()
     for labels in reversed(passes):
-        final = _relabel(labels, "label", final)
+        final = _relabel(labels, final, "label")
     return final.select("node", "label")
 
 
@@ -62,33 +67,50 @@ def personalized_page_rank(
 ) -> DataFrame:
     """Spread a total score of 1 from the ``sources`` over undirected edges ``(a, b, weight)``.
 
-    ``sources`` has a column ``node`` with distinct nodes of the graph. In each step every node
-    passes its score to its neighbors in proportion to edge weight. Its new score is ``damping``
-    times what it receives, plus the remainder times its start score. Returns ``(node, score)``
-    for every node; all scores are 0 without sources.
+    ``sources`` has a column ``node``. In each step every node passes its score to its neighbors in
+    proportion to edge weight. Its new score is ``damping`` times what it receives, plus the
+    remainder times its start score. Returns ``(node, is_source, score)`` for every node; all
+    scores are 0 without sources.
+
+    Nodes are numbered first, so that the steps shuffle nothing but numbers.
     """
-    links = materialize(_both_directions(edges))
-    strengths = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
-    sources = materialize(lookup(sources, strengths, "node", "inner"))
-    start = sources.withColumn("score", F.lit(1 / max(sources.count(), 1)))
-    restart = start.select("node", (F.col("score") * (1 - damping)).alias("score"))
+    nodes, links = _numbered(materialize(edges), sources)
+    is_hub = hot_keys(links, ["number"])
+    starters = nodes.where("is_source").select("number")
+    start_score = 1 / max(starters.count(), 1)
+    restart = starters.withColumn("score", F.lit(start_score * (1 - damping)))
 
-    scores = start
+    scores = starters.withColumn("score", F.lit(start_score))
     for step in range(steps):
         if step and step % _STEPS_BETWEEN_CHECKPOINTS == 0:
             scores = materialize(scores)
-        offered = scores.select(
-            F.col("node").alias("a"), (F.col("score") / F.col("strength")).alias("per_weight")
-        )
-        # Summing the weights along with the scores saves a join with the strengths in every step.
-        received = lookup(links, offered, "a").select(
-            F.col("b").alias("node"),
-            F.col("weight").alias("strength"),
-            (F.coalesce("per_weight", F.lit(0.0)) * F.col("weight") * damping).alias("score"),
-        )
-        scores = (
-            stack([received, restart])
-            .groupBy("node")
-            .agg(F.sum("strength").alias("strength"), F.sum("score").alias("score"))
+        received = salted_join(links, scores, ["number"], "inner", is_hub).select(
+            F.col("neighbor").alias("number"),
+            (damping * F.col("score") * F.col("share")).alias("score"),
         )
-    return scores.select("node", "score")
+        scores = received.union(restart).groupBy("number").agg(F.sum("score").alias("score"))
+    return nodes.join(scores, "number", "left").select(
+        "node", "is_source", F.coalesce("score", F.lit(0.0)).alias("score")
+    )
+
+
+def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with a ``number`` each, and for each number its neighbors and their ``share``."""
+    nodes = materialize(
+        _both_directions(edges)
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.sum("weight").alias("strength"))
+        .join(sources.groupBy("node").agg(F.lit(True).alias("is_source")), "node", "left")
+        .fillna(False, ["is_source"])
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    links, ends = edges, nodes.select("node", F.struct("number", "strength").alias("end"))
+    for end in "ab":
+        links = lookup(links, ends.withColumnRenamed("node", end), end, sizes_from=edges)
+        links = links.drop(end).withColumnRenamed("end", end)
+    shares = _both_directions(links).select(
+        F.col("a.number").alias("number"),
+        F.col("b.number").alias("neighbor"),
+        (F.col("weight") / F.col("a.strength")).alias("share"),
+    )
+    return nodes, materialize(shares)

@@ -1,22 +1,17 @@
-"""Many-to-one joins and unions."""
+"""Many-to-one joins that stay balanced when one key is very frequent, and unions.
+
+Where both inputs have a bounded number of rows per key, a plain join will do.
+"""
 
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ALL_PARTITIONS = 2**31 - 1
-
-
-def unkeyed(rows: DataFrame) -> DataFrame:
-    """Keep the partitions as they are, but make Spark forget by which key they are divided.
-
-    Adaptive execution splits a hot join key over several tasks only if each input comes straight
-    from a shuffle of its own, and only if no later step relies on the join's partitioning.
-    """
-    return rows.coalesce(_ALL_PARTITIONS)
+from tallyhouse.operators.ranking import once_per_key
+from tallyhouse.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
 
 
 def lookup(
@@ -24,26 +19,62 @@ def lookup(
     side: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    match_nulls: bool = False,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``side`` with one row per key.
 
-    Nothing is broadcast on trust. Spark broadcasts ``side`` when its measured size allows, and
-    otherwise shuffles both inputs and splits the hot keys of ``rows``. With ``match_nulls``, null
-    is a key like any other, as it is in a grouping.
+    ``side`` is broadcast if its size allows. Otherwise both inputs are shuffled, and the hot keys
+    of ``rows`` are looked for at once, in order to be salted. If ``rows`` are expensive to compute,
+    give as ``sizes_from`` a cheaper frame with the same hot keys, such as the table behind them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not match_nulls:
-        return rows.join(unkeyed(side), keys, how)
-    aliases = {key: f"_side_{key}" for key in keys}
-    same_keys = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(a)) for k, a in aliases.items()))
-    return rows.join(side.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    if fits_broadcast(side):
+        return rows.join(F.broadcast(side), keys, how)
+    is_hot = hot_keys(rows if sizes_from is None else sizes_from, keys)
+    return salted_join(rows, side, keys, how, is_hot)
+
 
+def salted_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the rows of ``hot_keys`` over all tasks.
+
+    The salt is a row's input partition. Unlike a random number or a hash of the row, that both
+    splits exact copies and is the same when a lost task is run again.
+    """
+    if is_hot is None:
+        return rows.join(side, list(keys), how)
+    if rows.select(*keys).dtypes != side.select(*keys).dtypes:
+        raise TypeError(f"hot keys are known by their hash, so {keys} need one type on both sides")
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
-def flag_matches(rows: DataFrame, side: DataFrame, on: str, flag: str) -> DataFrame:
+
+def lookup_in_larger(rows: DataFrame, side: DataFrame, on: str, keys_from: DataFrame) -> DataFrame:
+    """Like ``lookup``, for a ``side`` that is far larger than ``rows`` and holds copies.
+
+    ``side`` is first cut down to the keys in ``keys_from``, which is ``rows`` or the table behind
+    them. So it is shuffled once at most, and only what is left of it has its copies removed.
+    """
+    wanted = lookup(side, keys_from.select(on).distinct(), on, "left_semi")
+    return lookup(rows, once_per_key(wanted, on), on, sizes_from=keys_from)
+
+
+def flag_matches(
+    rows: DataFrame, side: DataFrame, on: str, flag: str, sizes_from: DataFrame | None = None
+) -> DataFrame:
     """Add a boolean column that says whether a row's key occurs in ``side``, however often."""
     keys = side.select(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, keys, on).fillna(False, [flag])
+    return lookup(rows, keys, on, sizes_from=sizes_from).fillna(False, [flag])
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A plain left join in which null is a key like any other, as it is in a grouping."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_keys = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(a)) for k, a in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), same_keys, "left").drop(*aliases.values())
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

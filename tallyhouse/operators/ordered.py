@@ -12,14 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.scratch import materialize
 
-HOT_GROUP_SETTING = "spark.tallyhouse.hotGroupRows"
-HOT_GROUP_ROWS = 100_000
-
-_SAMPLED_ROWS_PER_HOT_GROUP = 50
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -98,33 +94,14 @@ def scan_groups(
     called. If ``rows`` are expensive to compute, give as ``sizes_from`` a cheaper frame with
     groups of about the same sizes, such as the table they come from.
     """
-    group = F.xxhash64(*keys)
-    hot_groups = _hot_groups(rows if sizes_from is None else sizes_from, group)
-    if not hot_groups:
+    is_hot = hot_keys(rows if sizes_from is None else sizes_from, keys)
+    if is_hot is None:
         return _scan_whole(rows, keys, order, scans, drop_copies)
-    is_hot = group.isin(hot_groups)
     ordinary = _scan_whole(rows.where(~is_hot), keys, order, scans, drop_copies)
     hot = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
     return ordinary.unionByName(_scan_sliced(hot, keys, order, scans))
 
 
-def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    """The hashes of the largest groups above the threshold, at most one per shuffle partition.
-
-    A group that is not among that many largest holds no more than one partition's fair share.
-    """
-    settings = rows.sparkSession.conf
-    threshold = int(settings.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / threshold)
-    sizes = rows.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
-    largest = (
-        sizes.where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(int(settings.get("spark.sql.shuffle.partitions")))
-    )
-    return [row.group for row in largest.collect()]
-
-
 def _scan_whole(
     rows: DataFrame,
     keys: Sequence[str],
@@ -159,7 +136,7 @@ def _scan_sliced(
         *(scan.across(F.col(name), slices).alias(f"_from_{name}") for name, scan in scans.items()),
     )
     within = _scan_whole(sliced, slice_keys, order, scans)
-    return lookup(within, carried, slice_keys, match_nulls=True).select(
+    return join_groups(within, carried, slice_keys).select(
         *rows.columns,
         *(
             scan.complete(F.col(name), F.col(f"_from_{name}")).alias(name)

@@ -1,19 +1,36 @@
 """Picking the first rows of each group without moving a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], *also: Column
+) -> DataFrame:
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    picked = rows.groupBy(*keys).agg(pick(others).alias("_row"), *also)
+    extra = picked.columns[len(keys) + 1 :]
+    return picked.select("*", "_row.*").select(*rows.columns, *extra)
+
+
+def once_per_key(rows: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
+    """Keep one of the copies that share ``key``, optionally with their number.
+
+    Unlike ``distinct``, this leaves the rows partitioned and sorted by the key alone, so a join on
+    it needs no further shuffle. Each task forwards at most one row per key.
+    """
+    counts = [F.count("*").alias(count_as)] if count_as else []
+    return _pick_per_key(rows, [key], F.first, *counts)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Keep for each key the row that is greatest in the columns ``by``; null is lowest.
 
     This is an aggregation, so each task forwards at most one row per key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    greatest = F.max_by(F.struct(*others), F.struct(*by)).alias("_row")
-    return rows.groupBy(*keys).agg(greatest).select(*keys, "_row.*").select(*rows.columns)
+    return _pick_per_key(rows, keys, lambda row: F.max_by(row, F.struct(*by)))
 
 
 def top_per_group(

@@ -19,14 +19,15 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Null values are left out, and a group without other values gets no row.
     """
-    histogram = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
-    ranked = scan_groups(histogram, keys, [value], {"through": running_sum(F.col("count"))})
+    known = rows.where(F.col(value).isNotNull())
+    histogram = materialize(known.groupBy(F.struct(*keys).alias("group"), value).count())
+    sizes = histogram.groupBy("group").agg(F.sum("count").alias("size"))
+    ranked = scan_groups(histogram, ["group"], [value], {"through": running_sum(F.col("count"))})
     below, size = F.col("through") - F.col("count"), F.col("size")
-    middle = lookup(ranked, sizes, keys, match_nulls=True).where(
+    middle = lookup(ranked, sizes, "group", sizes_from=histogram).where(
         (2 * below <= size) & (2 * F.col("through") >= size)
     )
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    return middle.groupBy("group").agg(F.avg(value).alias("median")).select("group.*", "median")
 
 
 def score_separation(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:

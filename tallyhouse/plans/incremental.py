@@ -1,16 +1,18 @@
 """Refreshing single marts from newly arrived rows, with a report of what changed.
 
-Each function takes the models over ``everything``, the new rows included, the models over the
-``new`` rows alone, and the warehouse with the marts as they were before those arrived. It returns
-every row of the refreshed mart with a ``change_type`` of ``new``, ``changed`` or ``same``.
+Each function takes the ``models`` over all rows and a warehouse whose marts were built from the
+rows recorded before ``cutoff``. It returns every row of the refreshed mart with a ``change_type``
+of ``new``, ``changed`` or ``same``.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.lineage import Models
+from tallyhouse.models.marts import MERCHANT_GRAIN
 from tallyhouse.models.tables import (
     CARD_AUTH_RATES,
     CUSTOMER_HEALTH,
@@ -19,20 +21,20 @@ from tallyhouse.models.tables import (
     MONETIZATION,
 )
 from tallyhouse.models.vocabulary import resolved
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.plans.refresh import StaleDays, find_stale_days, refresh_marts
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
-def refresh_merchant_health(everything: Models, new: Models, warehouse: Warehouse) -> DataFrame:
+def refresh_merchant_health(models: Models, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Restate the days of new payments, and of the payments that new refunds and disputes name."""
+    new = models.recorded_since(cutoff)
     stale = find_stale_days(
-        everything.stg_transactions, new.stg_transactions, new.stg_refunds, new.stg_disputes
+        models.stg_transactions, new.stg_transactions, new.stg_refunds, new.stg_disputes
     )
-    grain = ["metric_date", "merchant_id", "currency"]
-    return _refresh_and_compare(everything, warehouse, [MERCHANT_HEALTH], stale, grain).select(
-        *grain,
+    return _refresh_and_compare(models, warehouse, [MERCHANT_HEALTH], stale, MERCHANT_GRAIN).select(
+        *MERCHANT_GRAIN,
         "total_transactions",
         "successful_transactions",
         "failed_transactions",
@@ -45,11 +47,12 @@ def refresh_merchant_health(everything: Models, new: Models, warehouse: Warehous
     )
 
 
-def refresh_daily_marts(everything: Models, new: Models, warehouse: Warehouse) -> DataFrame:
+def refresh_daily_marts(models: Models, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Restate the monetization, card and failure marts, and report on the first of them."""
-    stale = find_stale_days(everything.stg_transactions, new.stg_transactions, new.stg_refunds)
+    new = models.recorded_since(cutoff)
+    stale = find_stale_days(models.stg_transactions, new.stg_transactions, new.stg_refunds)
     marts, grain = [MONETIZATION, CARD_AUTH_RATES, FAILURE_OPPORTUNITY], ["metric_date", "currency"]
-    return _refresh_and_compare(everything, warehouse, marts, stale, grain).select(
+    return _refresh_and_compare(models, warehouse, marts, stale, grain).select(
         *grain,
         "total_transactions",
         "successful_transactions",
@@ -60,11 +63,12 @@ def refresh_daily_marts(everything: Models, new: Models, warehouse: Warehouse) -
     )
 
 
-def refresh_customer_health(everything: Models, new: Models, warehouse: Warehouse) -> DataFrame:
+def refresh_customer_health(models: Models, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Restate the days of new resolved payments and the 29 days after each."""
-    stale = find_stale_days(everything.stg_transactions, new.stg_transactions.where(resolved()))
+    new = models.recorded_since(cutoff)
+    stale = find_stale_days(models.stg_transactions, new.stg_transactions.where(resolved()))
     grain = ["customer_id", "transaction_date"]
-    return _refresh_and_compare(everything, warehouse, [CUSTOMER_HEALTH], stale, grain).drop("before")
+    return _refresh_and_compare(models, warehouse, [CUSTOMER_HEALTH], stale, grain).drop("before")
 
 
 def _refresh_and_compare(
@@ -87,12 +91,8 @@ def _refresh_and_compare(
     stored = warehouse.read(mart)
     values = F.struct(*(name for name in stored.columns if name not in grain))
     was_rewritten = F.col(mart.day_column).isin(days)
-    rewritten = lookup(
-        stored.where(was_rewritten),
-        earlier.select(*grain, values.alias("before")),
-        grain,
-        match_nulls=True,
-    )
+    earlier = earlier.select(*grain, values.alias("before"))
+    rewritten = join_groups(stored.where(was_rewritten), earlier, grain)
     untouched = stored.where(~was_rewritten).withColumn("before", values)
     before = F.col("before")
     change = F.when(before.isNull(), "new").when(before == values, "same").otherwise("changed")

@@ -1,7 +1,7 @@
 """Jobs that load and build a warehouse from a folder of source files.
 
-``lake_dir`` and ``warehouse_dir`` say where the results are kept. Without them a job works in
-scratch space, which is useful for a trial run.
+``lake_dir`` and ``warehouse_dir`` say where the results are kept. Where they may be left out, the
+job then works in scratch space, which is useful for a trial run.
 """
 
 from datetime import UTC, date, datetime
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.lineage import Models
+from tallyhouse.models.tables import MART_LAYER
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans import layers, loading, payment_versions, runs
+from tallyhouse.plans import incremental, layers, loading, payment_versions, runs
 from tallyhouse.plans.payment_versions import CURRENT_PAYMENTS, as_versions, newest_versions
 from tallyhouse.quality.suites import WHOLE_ROW
 from tallyhouse.session import run_concurrently
@@ -43,7 +44,37 @@ def baseline_build(
 ) -> DataFrame:
     """Land, load, stage, derive, publish and check everything; report each model's rows."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    return runs.build_baseline(Delivery(spark, data_dir), lake, warehouse, load_date or _utc_today())
+    delivery = Delivery(spark, data_dir)
+    return runs.build_baseline(delivery, lake, warehouse, load_date or _utc_today())
+
+
+def daily_run(
+    spark: SparkSession, data_dir: str, *, lake_dir: str, warehouse_dir: str, run_date: date
+) -> DataFrame:
+    """Land and load one date's rows, then update and check all models; report the row counts."""
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+    return runs.run_day(Delivery(spark, data_dir), lake, warehouse, run_date)
+
+
+def backfill_range(
+    spark: SparkSession, *, lake_dir: str, warehouse_dir: str, first: date, last: date
+) -> DataFrame:
+    """Replace a range of days by their batches in the lake, then update and check all models."""
+    return runs.backfill(Lake(spark, lake_dir), Warehouse(spark, warehouse_dir), first, last)
+
+
+def daily_load(
+    spark: SparkSession, *, lake_dir: str, warehouse_dir: str, run_date: date
+) -> DataFrame:
+    """Replace one day of the four daily tables by its batches in the lake; models are left."""
+    return loading.load_day(Lake(spark, lake_dir), Warehouse(spark, warehouse_dir), run_date)
+
+
+def failure_mapping_load(
+    spark: SparkSession, csv_path: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the hand-kept failure lookup in a CSV file and replace its stored version."""
+    return loading.load_failure_lookup(Warehouse(spark, warehouse_dir), csv_path)
 
 
 def raw_full_load(
@@ -104,6 +135,38 @@ def strict_build(
     return layers.build_until_failure(models, warehouse, layers.MODEL_LAYERS[start_at])
 
 
+def incremental_merchant_health(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str, cutoff: datetime
+) -> DataFrame:
+    """Restate the days of the merchant mart that rows recorded since the cutoff affect."""
+    models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return incremental.refresh_merchant_health(models, warehouse, cutoff)
+
+
+def incremental_daily_marts(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str, cutoff: datetime
+) -> DataFrame:
+    """Restate the days of the monetization, card and failure marts that new rows affect."""
+    models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return incremental.refresh_daily_marts(models, warehouse, cutoff)
+
+
+def incremental_customer_health(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str, cutoff: datetime
+) -> DataFrame:
+    """Restate the 30-day counts of the customer mart that newly recorded payments reach."""
+    models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return incremental.refresh_customer_health(models, warehouse, cutoff)
+
+
+def register_marts(spark: SparkSession, *, warehouse_dir: str, database: str) -> DataFrame:
+    """Show the stored marts and star schema in a catalog database, for SQL and BI tools."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for table in MART_LAYER:
+        warehouse.register(table, database)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database})
+
+
 def transaction_upsert(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -72,9 +72,7 @@ def check_layer(layer: Layer, models: Models, warehouse: Warehouse) -> LayerOutc
     warehouse.replace(layer.results_table, run_checks(layer.checks, read).hint("rebalance"))
     outcome = recorded_outcome(layer, warehouse)
     if not outcome.passed:
-        log.warning(
-            "%s layer: %d of %d checks failed", layer.name, outcome.checks_failed, outcome.checks_run
-        )
+        log.warning("%d checks of the %s layer failed", outcome.checks_failed, layer.name)
     return outcome
 
 

@@ -94,6 +94,12 @@ def profile_raw(warehouse: Warehouse, sources: Iterable[Source]) -> DataFrame:
     return stack(run_concurrently(warehouse.spark, profile, sources))
 
 
+def rows_per_load_day(source: Source, rows: DataFrame) -> DataFrame:
+    """Count a delivery's rows by the day they will be loaded into, whatever its time type."""
+    by_day = rows.groupBy(source.day(rows).alias(LOAD_DATE))
+    return by_day.agg(F.count("*").alias("row_count"))
+
+
 def load_batches(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> None:
     """Replace ``days`` in the four daily tables by their batches; a day without one is cleared.
 

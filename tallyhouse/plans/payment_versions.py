@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import greatest_per_key
 from tallyhouse.sources.warehouse import Table, Warehouse, days_in
 
@@ -40,8 +39,6 @@ def find_changes(warehouse: Warehouse, newest: DataFrame) -> DataFrame:
     ``stored_date`` is the day of the row to be replaced, and null for a new payment. A correction
     can move a payment to any day, so ids and versions are looked up in the whole table.
     """
-    if not warehouse.exists(CURRENT_PAYMENTS):
-        return newest.withColumn("stored_date", F.lit(None).cast("date"))
     warehouse.finish_rewrite(CURRENT_PAYMENTS)
     # The semi join lets Spark broadcast a small batch, so that the table is scanned, not shuffled.
     stored = (
@@ -64,11 +61,8 @@ def days_changed(changes: DataFrame) -> list[date]:
 
 def merged_days(warehouse: Warehouse, changes: DataFrame, days: list[date]) -> DataFrame:
     """What the changed days hold once the changes are applied."""
-    incoming = changes.drop("stored_date")
-    if not warehouse.exists(CURRENT_PAYMENTS):
-        return incoming
     kept = warehouse.read(CURRENT_PAYMENTS, days).join(changes, "transaction_id", "left_anti")
-    return kept.unionByName(incoming)
+    return kept.unionByName(changes.drop("stored_date"))
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -81,4 +75,4 @@ def with_merge_actions(payments: DataFrame, changes: DataFrame) -> DataFrame:
     """Add to merged payments whether the changes ``inserted``, ``updated`` or ``kept`` each."""
     action = F.when(F.isnull("stored_date"), "inserted").otherwise("updated")
     actions = changes.select("transaction_id", action.alias("merge_action"))
-    return lookup(payments, actions, "transaction_id").fillna("kept", ["merge_action"])
+    return payments.join(actions, "transaction_id", "left").fillna("kept", ["merge_action"])

@@ -74,7 +74,7 @@ def run_day(delivery: Delivery, lake: Lake, warehouse: Warehouse, day: date) ->
     """
 
     def land(source: Source) -> None:
-        lake.land(source, day, source.on_days(delivery.read_conformed(source), [day]))
+        lake.land(source, day, delivery.read_conformed(source, [day]))
 
     delivery.require(DAILY_SOURCES)
     tables = [*(RAW_TABLES[source] for source in DAILY_SOURCES), *MARTS, FACT_TRANSACTIONS]
@@ -104,7 +104,8 @@ def backfill(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataF
             for s in DAILY_SOURCES
             for day in {*days, *before[s], *after[s]}
         ],
-        "table_name string, load_date date, in_range boolean, rows_before bigint, rows_after bigint",
+        "table_name string, load_date date, in_range boolean, rows_before bigint, "
+        "rows_after bigint",
     )
 
 

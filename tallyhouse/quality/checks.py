@@ -3,6 +3,7 @@
 Nulls violate only ``not_null``.
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -17,16 +18,20 @@ TableReader = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """What names a check in a report."""
 
     model: str
     column_name: str
     check_type: str
 
+    @abstractmethod
     def violations(self, read: TableReader) -> DataFrame:
-        """One row per violation, for counting or for inspection."""
-        raise NotImplementedError
+        """One row per violation, for inspection."""
+
+    def tally(self, read: TableReader) -> tuple[DataFrame, Column]:
+        """Some rows, and the aggregate over them that gives the number of violations."""
+        return self.violations(read), F.count("*")
 
 
 @dataclass(frozen=True)
@@ -58,9 +63,19 @@ class ForeignKeyCheck(Check):
     parent_column: str
 
     def violations(self, read: TableReader) -> DataFrame:
-        key = self.column_name
-        known = read(self.parent).select(F.col(self.parent_column).alias(key)).distinct()
-        return lookup(read(self.model).where(F.col(key).isNotNull()), known, key, "left_anti")
+        return lookup(self._children(read), self._known(read), self.column_name, "left_anti")
+
+    def tally(self, read: TableReader) -> tuple[DataFrame, Column]:
+        """Rows are counted per value first, so a frequent value reaches the join as one row."""
+        values = self._children(read).groupBy(self.column_name).count()
+        orphans = values.join(self._known(read), self.column_name, "left_anti")
+        return orphans, F.coalesce(F.sum("count"), F.lit(0))
+
+    def _children(self, read: TableReader) -> DataFrame:
+        return read(self.model).where(F.col(self.column_name).isNotNull())
+
+    def _known(self, read: TableReader) -> DataFrame:
+        return read(self.parent).select(self.parent_column).toDF(self.column_name).distinct()
 
 
 def not_null(model: str, *columns: str) -> list[Check]:
@@ -121,6 +136,7 @@ def run_checks(checks: Iterable[Check], read: TableReader) -> DataFrame:
         if isinstance(check, RowCheck):
             per_model[check.model].append(result(check, F.count_if(check.is_broken())))
         else:
-            reports.append(report(check.violations(read), [result(check, F.count("*"))]))
+            rows, violations = check.tally(read)
+            reports.append(report(rows, [result(check, violations)]))
     reports += [report(read(model), results) for model, results in per_model.items()]
     return stack(reports).withColumn("passed", F.col("violations") == 0)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import date_range
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import FAILURE_OPPORTUNITY, MARTS, MERCHANT_HEALTH, MONETIZATION
@@ -58,11 +59,11 @@ def daily_batch_check(
 ) -> DataFrame:
     """Report which daily batches of a date range are in the lake, before they are loaded.
 
-    Without ``lake_dir``, the source files are first landed in a scratch lake.
+    Without ``lake_dir``, those dates are first landed from the source files in a scratch lake.
     """
     lake = Lake(spark, lake_dir)
     if lake_dir is None:
-        lake.land_daily_tables(Delivery(spark, data_dir))
+        lake.land_daily_tables(Delivery(spark, data_dir), date_range(first, last))
     inventory = source_audits.batch_inventory(lake, first, last)
     if inventory.missing_folders:
         log.warning("missing batches: %s", ", ".join(inventory.missing_folders))

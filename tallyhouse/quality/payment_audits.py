@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import upper_code
 from tallyhouse.models.vocabulary import SUCCEEDED
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, lookup_in_larger, stack
 from tallyhouse.operators.ordered import running_sum, scan_groups
 
 _MERCHANT_SNAPSHOT = ("mcc", "merchant_country")
@@ -54,7 +54,8 @@ def misfit_refunds_and_disputes(
         "currency",
         "status",
         "payment_method_type",
-    ).distinct()
+        F.lit(True).alias("is_known"),
+    )
     is_card = F.col("payment_method_type").eqNullSafe("card")
     misfits = broken_rules(
         {
@@ -66,7 +67,7 @@ def misfit_refunds_and_disputes(
         }
     )
     findings = F.when(F.col("is_known"), misfits).otherwise(F.lit(["unknown_payment"]))
-    return lookup(audited, paid.withColumn("is_known", F.lit(True)), "transaction_id").select(
+    return lookup_in_larger(audited, paid, "transaction_id", stack([refunds, disputes])).select(
         "record_type", "record_id", F.explode(findings).alias("finding"), "transaction_id"
     )
 
@@ -106,7 +107,8 @@ def snapshot_drift(payments: DataFrame, merchants: DataFrame, methods: DataFrame
     methods = current(
         methods.fillna(_UNKNOWN_ISSUER), "payment_method_id", _METHOD_SNAPSHOT, "method"
     )
-    compared = lookup(lookup(snapshots, merchants, "merchant_id"), methods, "payment_method_id")
+    compared = lookup(snapshots, merchants, "merchant_id", sizes_from=payments)
+    compared = lookup(compared, methods, "payment_method_id", sizes_from=payments)
     merchant, method, country = F.col("merchant"), F.col("method"), F.col("merchant_country")
     tallies = F.array(
         *(tally(name, merchant.isNotNull(), merchant[name]) for name in _MERCHANT_SNAPSHOT),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.star import CALENDAR_END, CALENDAR_START
 from tallyhouse.models.vocabulary import PAYMENT_STATUSES
 from tallyhouse.operators.joins import flag_matches, stack
+from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.quality.payment_audits import broken_rules
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
@@ -24,10 +25,16 @@ QUARANTINE = Table(
 
 
 def screen_payments(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each staged payment once, with its number of ``copies`` and the ``reasons`` against it."""
-    once = payments.groupBy(*payments.columns).agg(F.count("*").alias("copies"))
-    linked = flag_matches(once, customers, "customer_id", "has_customer")
-    linked = flag_matches(linked, merchants, "merchant_id", "has_merchant")
+    """Each staged payment once, with its number of ``copies`` and the ``reasons`` against it.
+
+    Only ids go through the joins with the accounts, so whole rows are shuffled just once.
+    """
+    ids = payments.select("transaction_id", "customer_id", "merchant_id")
+    ids = flag_matches(ids, customers, "customer_id", "has_customer")
+    ids = flag_matches(ids, merchants, "merchant_id", "has_merchant", sizes_from=payments)
+    strays = ids.where("NOT (has_customer AND has_merchant)").drop("customer_id", "merchant_id")
+    once = once_per_key(payments, "transaction_id", count_as="copies")
+    linked = once.join(once_per_key(strays, "transaction_id"), "transaction_id", "left")
     reasons = broken_rules(
         {
             "bad_currency": F.length("currency") != 3,
@@ -55,8 +62,7 @@ def store_screened(warehouse: Warehouse, screened: DataFrame) -> None:
 
 def screening_outcomes(warehouse: Warehouse) -> DataFrame:
     """For each stored payment, whether it is clean and if not, why."""
-    no_reasons = F.array().cast("array<string>")
-    both = stack([warehouse.read(CLEAN).withColumn("reasons", no_reasons), warehouse.read(QUARANTINE)])
-    return both.select(
+    clean = warehouse.read(CLEAN).withColumn("reasons", F.array().cast("array<string>"))
+    return stack([clean, warehouse.read(QUARANTINE)]).select(
         "transaction_id", "copies", "reasons", (F.size("reasons") == 0).alias("is_clean")
     )

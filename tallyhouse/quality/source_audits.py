@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import date_range, day_of
 from tallyhouse.models.lineage import SourceReader
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.lake import BATCH_DATE, Lake, batch_folder
 from tallyhouse.sources.schemas import DAILY_SOURCES, FOREIGN_KEYS, RAW_SOURCES, Source
 
@@ -90,12 +90,6 @@ def arrival_lags(read: SourceReader) -> DataFrame:
     return counts.withColumn("arrived_share", ratio(arrived, with_known_lag.over(table)))
 
 
-def rows_per_day(source: Source, rows: DataFrame) -> DataFrame:
-    """Count a delivery's rows by the day they will be loaded into, whatever its time type."""
-    by_day = rows.groupBy(source.day(rows).alias("load_date"))
-    return by_day.agg(F.count("*").alias("row_count"))
-
-
 def batch_inventory(lake: Lake, first: date, last: date) -> BatchInventory:
     """Which daily batches of a date range are in the lake, and how many rows and ids each has."""
     days = date_range(first, last)
@@ -116,7 +110,7 @@ def batch_inventory(lake: Lake, first: date, last: date) -> BatchInventory:
         F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
     )
     report = (
-        lookup(expected, sizes, ["dataset", BATCH_DATE])
+        expected.join(sizes, ["dataset", BATCH_DATE], "left")
         .fillna(0)
         .select("dataset", BATCH_DATE, "is_present", "row_count", "distinct_ids", "day_complete")
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.models.marts import MERCHANT_GRAIN
 from tallyhouse.models.vocabulary import (
     DISPUTE_STATUSES,
     FAILURE_CATEGORIES,
@@ -131,9 +132,7 @@ def _figures_contradict() -> Column:
 WHOLE_ROW = "*"
 
 MERCHANT_MART_INVARIANTS = (
-    UniqueCheck(
-        "mart_merchant_health", WHOLE_ROW, "unique_grain", ("metric_date", "merchant_id", "currency")
-    ),
+    UniqueCheck("mart_merchant_health", WHOLE_ROW, "unique_grain", MERCHANT_GRAIN),
     RowCheck("mart_merchant_health", WHOLE_ROW, "rate_bounds", _a_rate_is_out_of_bounds),
     RowCheck("mart_merchant_health", WHOLE_ROW, "reconciliation", _figures_contradict),
 )

@@ -20,8 +20,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+}
+
+# On one machine, tables are small and opening files costs more than filling them. So even little
+# data is spread over all cores, and folders are listed without a Spark job.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -30,11 +35,26 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(app_name)
+    """Return a session with ``settings``, and with the recommended ones wherever none is set."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+
+    context, defaults = spark.sparkContext, dict(RECOMMENDED_SETTINGS)
+    if is_single_machine(spark):
+        defaults |= SINGLE_MACHINE_SETTINGS
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    given = {*dict(context.getConf().getAll()), *(settings or {})}
+    for name in defaults.keys() - given:
+        spark.conf.set(name, defaults[name])
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_concurrently(

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
@@ -11,17 +11,26 @@ from tallyhouse.sources.schemas import FAILURE_REASONS, Source
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
+_LOOKUP_CSV = f"{FAILURE_REASONS.name}.csv"
+
 
 class Delivery:
-    """A folder with one Parquet file or folder, ``<table>.parquet``, for each source table."""
+    """A folder with one Parquet file or folder for each source table.
+
+    The table ``raw_refunds`` may be named ``raw_refunds.parquet``, ``refunds.parquet`` or, as in a
+    warehouse, ``raw_refunds``. The failure lookup may also be ``failure_reasons.csv``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    @staticmethod
-    def _file_name(source: Source) -> str:
-        return f"{source.name}.parquet"
+    def _file_name(self, source: Source) -> str:
+        """The name under which a table was delivered, or else its usual one."""
+        names = [f"{source.name}.parquet", f"{source.dataset}.parquet", source.name]
+        if source is FAILURE_REASONS:
+            names.append(_LOOKUP_CSV)
+        return next(filter(self.folder.contains, names), names[0])
 
     def require(self, sources: Iterable[Source]) -> None:
         """Fail, naming every table that has not been delivered."""
@@ -31,13 +40,17 @@ class Delivery:
             raise FileNotFoundError(f"{self.folder.path} lacks the source files {missing}")
 
     def read(self, source: Source, days: Collection[date] | None = None) -> DataFrame:
-        """Read a table, or some days of a daily table, with its declared schema."""
-        rows = self.spark.read.schema(source.schema).parquet(self.folder / self._file_name(source))
+        """Read a table, or some days of a daily table, that has its declared types."""
+        rows = self._load(self.spark.read.schema(source.schema), source)
+        # A warehouse's day folders add a column.
+        if len(rows.columns) > len(source.columns):
+            rows = rows.select(*source.columns)
         return rows if days is None else source.on_days(rows, days)
 
-    def read_conformed(self, source: Source) -> DataFrame:
+    def read_conformed(self, source: Source, days: Collection[date] | None = None) -> DataFrame:
         """Read a table as its producer typed it, check its columns and convert their types."""
-        return source.conform(self.spark.read.parquet(self.folder / self._file_name(source)))
+        rows = source.conform(self._load(self.spark.read, source))
+        return rows if days is None else source.on_days(rows, days)
 
     def stream(self, source: Source, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """Read a table's files as a stream, with its declared schema."""
@@ -46,6 +59,12 @@ class Delivery:
         reader = self.spark.readStream.schema(source.schema)
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
+    def _load(self, reader: DataFrameReader, source: Source) -> DataFrame:
+        name = self._file_name(source)
+        if name == _LOOKUP_CSV:
+            return read_failure_lookup(self.spark, self.folder / name)
+        return reader.parquet(self.folder / name)
+
 
 def read_failure_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-kept failure lookup from a UTF-8 CSV file (RFC 4180) with a header line.

@@ -1,7 +1,7 @@
 """The raw lake: unchanged source rows in one folder per table and day."""
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,12 +84,14 @@ class Lake:
             run_concurrently(self.spark, put_in_place, days)
         return days
 
-    def land_daily_tables(self, delivery: Delivery) -> dict[Source, list[date]]:
-        """Land all rows of the four daily tables by day, and return each table's days."""
+    def land_daily_tables(
+        self, delivery: Delivery, days: Collection[date] | None = None
+    ) -> dict[Source, list[date]]:
+        """Land the four daily tables, or some of their days, and return each table's days."""
         delivery.require(DAILY_SOURCES)
 
         def land(source: Source) -> list[date]:
-            return self.land_by_day(source, delivery.read_conformed(source))
+            return self.land_by_day(source, delivery.read_conformed(source, days))
 
         return dict(zip(DAILY_SOURCES, run_concurrently(self.spark, land, DAILY_SOURCES)))
 

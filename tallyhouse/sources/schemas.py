@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallyhouse.functions.times import day_of, midnight, timestamp_of
+from tallyhouse.functions.times import day_of, epoch_nanos, midnight, timestamp_of
 
 # A time, delivered as a bigint of nanoseconds since 1970 UTC.
 NANOS = "nanos"
@@ -51,8 +51,9 @@ class Source:
         if not days:
             return rows.limit(0)
         # Parquet can skip row groups by a plain range on the stored column, but not by its day.
-        start, end = (int(midnight(day).timestamp()) for day in (min(days), max(days) + timedelta(1)))
-        near = F.col(self.time_column).between((start - 1) * 10**9, end * 10**9)
+        start = midnight(min(days)) - timedelta(microseconds=1)
+        end = midnight(max(days)) + timedelta(days=1)
+        near = F.col(self.time_column).between(epoch_nanos(start), epoch_nanos(end))
         return rows.where(near & self.day(rows).isin(list(days)))
 
     def conform(self, delivered: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_single_machine
 from tallyhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

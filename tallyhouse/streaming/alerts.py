@@ -24,7 +24,7 @@ class FailureSpikeAlerts(Consumer):
         "Sliding hours in which most of a merchant's payments failed.",
         day_column="window_date",
     )
-    seen = Table("resolved_events", "The events behind failure_spike_alerts.", day_column="event_date")
+    seen = Table("resolved_events", "The events behind the alerts.", day_column="event_date")
 
     def __init__(self, warehouse: Warehouse, min_failures: int = 5, min_failure_rate: float = 0.5):
         super().__init__(warehouse)

@@ -12,7 +12,7 @@ from tallyhouse.plans.payment_versions import (
     newest_versions,
 )
 from tallyhouse.sources.layout import whole_days
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.consumer import Consumer
 
@@ -32,15 +32,25 @@ class DailyTotals(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         warehouse = self.warehouse
-        with (
-            cached(newest_versions(batch)) as newest,
-            cached(find_changes(warehouse, newest)) as changes,
-        ):
-            days = days_changed(changes)
-            payments = merged_days(warehouse, changes, days)
-            totals = payments.groupBy("transaction_date", "currency", "status").agg(
-                F.count("*").alias("payments"), money_sum("amount").alias("total_amount")
-            )
-            # Totals go first: once the payments are merged, a repeated batch finds no changes.
-            warehouse.replace_days(self.table, totals, days)
-            warehouse.rewrite_days(CURRENT_PAYMENTS, payments, days)
+        is_first_batch = not warehouse.exists(CURRENT_PAYMENTS)
+        if is_first_batch:
+            warehouse.replace(CURRENT_PAYMENTS, newest_versions(batch))
+        warehouse.finish_rewrite(CURRENT_PAYMENTS)
+        if not warehouse.exists(self.table):
+            warehouse.replace(self.table, _totals(warehouse.read(CURRENT_PAYMENTS)))
+        if not is_first_batch:
+            self._merge(materialize(newest_versions(batch)))
+
+    def _merge(self, newest: DataFrame) -> None:
+        changes = materialize(find_changes(self.warehouse, newest))
+        days = days_changed(changes)
+        payments = merged_days(self.warehouse, changes, days)
+        # Totals go first: once the payments are merged, a repeated batch finds no changes.
+        self.warehouse.replace_days(self.table, _totals(payments), days)
+        self.warehouse.rewrite_days(CURRENT_PAYMENTS, payments, days)
+
+
+def _totals(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("transaction_date", "currency", "status").agg(
+        F.count("*").alias("payments"), money_sum("amount").alias("total_amount")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events.stages import CANCELED, CREATED, FAILED, SUCCEEDED, at_stage, stage_of_event
 from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between, utc_day, widen
-from tallyhouse.operators.joins import lookup, unkeyed
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, days_in
 from tallyhouse.streaming.consumer import Consumer, append_unseen
@@ -20,7 +20,7 @@ class PaymentOutcomes(Consumer):
     """
 
     table = Table(
-        "payment_outcomes", "Each created payment with its first outcome.", day_column="created_date"
+        "payment_outcomes", "Each created payment and its first outcome.", day_column="created_date"
     )
     seen = Table("outcome_events", "The outcomes behind payment_outcomes.", day_column="event_date")
 
@@ -73,8 +73,7 @@ class PaymentOutcomes(Consumer):
             latency.between(0, TIMEOUT_MINUTES * MICROS_PER_MINUTE)
         )
         firsts = (
-            unkeyed(in_time)
-            .groupBy("transaction_id")
+            in_time.groupBy("transaction_id")
             .agg(F.min(F.struct("at", "event_id", "stage")).alias("first"))
             .select("transaction_id", "first.at", "first.stage")
         )
