@@ -6,15 +6,15 @@ valid objects that repeat a key.) Two small changes to the text close both gaps:
 
 * every string, key or value, gets a mark as its first character, so strings can be told from
   other values after parsing;
-* the text is wrapped in an outer object whose last key has no mark. No payload can supply that
-  key, so it is reached only if the payload is exactly one value.
+* the text becomes the first member of an outer object, followed by a key without a mark. No
+  payload can supply that key, so it comes second only if the payload is exactly one value.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 _MARK = "s"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -27,15 +27,16 @@ _STRICT = {
 
 def _parse(text: Column, content: DataType) -> Column:
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit('{"content":'), marked, F.lit(',"complete":true}'))
-    wrapper = (
-        StructType().add("content", content).add("complete", BooleanType()).add("broken", "string")
-    )
-    parsed = F.from_json(wrapped, wrapper, _STRICT)
-    # Binding the result to a lambda variable parses the text once for all three fields.
-    return F.transform(
-        F.array(parsed), lambda it: F.when(it["complete"] & it["broken"].isNull(), it["content"])
-    )[0]
+    wrapped = F.concat(F.lit('{"pair":{"content":'), marked, F.lit(',"end":null}}'))
+    wrapper = StructType().add("pair", MapType(StringType(), content)).add("broken", "string")
+
+    def content_if_whole(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        is_whole = parsed["broken"].isNull() & (F.get(F.map_keys(pair), 1) == "end")
+        return F.when(is_whole, pair["content"])
+
+    # Binding the result to a lambda variable parses the text once for all of its uses.
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), content_if_whole)[0]
 
 
 def _members(keys: Sequence[str]) -> StructType:

@@ -30,21 +30,21 @@ def merchant_profiles(merchant_mart: DataFrame) -> DataFrame:
 def segment_merchants(profiles: DataFrame, segments: int) -> DataFrame:
     """Add a ``segment`` from 0 up, by k-means on the standardized log volume and three rates.
 
-    K-means can settle in a poor solution, so the best of a few starts is kept.
+    A measure in which all merchants agree is left out. K-means can settle in a poor solution, so
+    the best of a few starts is kept.
     """
     profiles = materialize(profiles)
     measures = [F.log("attempts"), *map(F.col, RATES)]
-    moments = profiles.agg(
-        F.count("*"),
-        *(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures),
+    spreads = profiles.agg(
+        *(F.when(F.min(m) < F.max(m), F.struct(F.avg(m), F.stddev_pop(m))) for m in measures)
     ).first()
-    if moments[0] == 0:
+    if not any(spreads):
         return profiles.withColumn("segment", F.lit(0))
 
-    def standardized(measure: Column, mean: float, deviation: float, varies: bool) -> Column:
-        return (measure - mean) / deviation if varies else F.lit(0.0)
+    def standardized(measure: Column, mean: float, deviation: float) -> Column:
+        return (measure - mean) / deviation
 
-    scaled = [standardized(measure, *moment) for measure, moment in zip(measures, moments[1:])]
+    scaled = [standardized(m, *spread) for m, spread in zip(measures, spreads) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:

@@ -9,9 +9,9 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.files import Folder
@@ -41,6 +41,15 @@ class Table:
     def folder_columns(self) -> tuple[str, ...]:
         return (self.day_column, *self.split_by) if self.day_column else ()
 
+    def with_comments(self, rows: DataFrame) -> DataFrame:
+        """Attach the column descriptions, which Spark then saves in every Parquet file."""
+
+        def commented(name: str) -> Column | str:
+            comment = self.column_descriptions.get(name)
+            return F.col(name).alias(name, metadata={"comment": comment}) if comment else name
+
+        return rows.select(*map(commented, rows.columns)) if self.column_descriptions else rows
+
 
 class MissingTableError(LookupError):
     """A table has not been written, or its replacement was interrupted."""
@@ -82,8 +91,8 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace a table in full. The descriptor comes last and marks the table as complete."""
-        self._write(table, rows, "overwrite")
-        schema = self._described(table, rows.schema).jsonValue()
+        written = self._write(table, rows, "overwrite")
+        schema = written.toNullable().jsonValue()
         descriptor = {"description": table.description, "schema": schema, "change_id": change_id}
         self._save_descriptor(table, descriptor)
 
@@ -173,12 +182,13 @@ class Warehouse:
 
     def _write(
         self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"
-    ) -> None:
-        rows = rows.to(self._described(table, rows.schema))
+    ) -> StructType:
+        rows = table.with_comments(rows)
         if table.day_column:
             rows = table.layout(rows, table.day_column, (*table.split_by, *table.sort_by))
         writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
         writer.partitionBy(*table.folder_columns).parquet(self.root / table.name)
+        return rows.schema
 
     def _day_folders(self, table: Table, days: Collection[date]) -> list[str]:
         stored = set(days).intersection(self.days(table)) if days else ()
@@ -190,15 +200,6 @@ class Warehouse:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select().to(schema.toNullable()).limit(0)
 
-    @staticmethod
-    def _described(table: Table, schema: StructType) -> StructType:
-        def commented(column: StructField) -> StructField:
-            comment = table.column_descriptions.get(column.name)
-            metadata = {"comment": comment} if comment else None
-            return StructField(column.name, column.dataType, metadata=metadata)
-
-        return StructType([commented(column) for column in schema.toNullable()])
-
 
 def days_in(rows: DataFrame, *day_columns: str) -> list[date]:
     """The dates that occur in some columns. The calendar bounds their number."""
