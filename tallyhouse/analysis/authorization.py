@@ -1,12 +1,13 @@
 """Watching authorization rates, and the risk score that is meant to foresee them."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import ratio, z_score
 from tallyhouse.models.intermediate import disputes_per_payment
 from tallyhouse.models.vocabulary import failed, resolved
 from tallyhouse.operators.ranking import once_per_key
+from tallyhouse.operators.sessions import Sessions
 from tallyhouse.operators.statistics import score_separation
 
 BASELINE_DAYS = 28
@@ -19,12 +20,6 @@ def baseline_window(*segment: str) -> WindowSpec:
     return Window.partitionBy(*segment).orderBy("day_number").rangeBetween(-BASELINE_DAYS, -1)
 
 
-def z_score(successes: Column, attempts: Column, usual_rate: Column) -> Column:
-    """Standard deviations by which successes differ from the usual; null if that never varies."""
-    expected = attempts * usual_rate
-    return F.try_divide(successes - expected, F.sqrt(expected * (1 - usual_rate)))
-
-
 def card_segment_anomalies(card_mart: DataFrame) -> DataFrame:
     """Each day of each country and brand against its four weeks before, with far falls flagged."""
     segment = ["merchant_country", "card_brand"]
@@ -46,6 +41,26 @@ def card_segment_anomalies(card_mart: DataFrame) -> DataFrame:
     )
 
 
+def failure_bursts(payments: DataFrame, gap_minutes: int, min_failures: int) -> DataFrame:
+    """Quick runs of one customer's attempts at one merchant, of which at least half failed.
+
+    Stolen cards are tried out in this way. Such runs lower the merchant's authorization rate
+    although no sale was lost. Copies count once.
+    """
+    parties, time = ["customer_id", "merchant_id"], "transaction_created_at"
+    attempts = payments.where(resolved()).select(
+        "transaction_id", *parties, time, failed().alias("is_failed")
+    )
+    totals = {"attempts": F.count("*"), "failures": F.count_if("is_failed")}
+    return (
+        Sessions(parties, time, gap_minutes, totals)
+        .of(attempts.distinct())
+        .withColumnsRenamed({"session_start": "burst_start", "session_end": "burst_end"})
+        .withColumn("failure_rate", ratio("failures", "attempts"))
+        .where((F.col("failures") >= min_failures) & (F.col("failure_rate") >= 0.5))
+    )
+
+
 def risk_score_quality(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     """Per payment method, how well the risk score foresees failures, and disputes of successes.
 

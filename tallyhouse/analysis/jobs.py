@@ -138,6 +138,14 @@ def auth_drop_root_causes(
     )
 
 
+def card_testing_bursts(
+    spark: SparkSession, data_dir: str, *, gap_minutes: int = 5, min_failures: int = 5
+) -> DataFrame:
+    """Find quick runs of mostly failed attempts, which distort merchants' authorization rates."""
+    payments = Models.from_files(spark, data_dir).stg_transactions
+    return authorization.failure_bursts(payments, gap_minutes, min_failures)
+
+
 def risk_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the source's risk score foresees failures and disputes."""
     models = Models.from_files(spark, data_dir)

@@ -16,8 +16,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analysis.authorization import MIN_BASELINE_ATTEMPTS, baseline_window, z_score
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.analysis.authorization import MIN_BASELINE_ATTEMPTS, baseline_window
+from tallyhouse.functions.numbers import ratio, z_score
 from tallyhouse.models.vocabulary import failed, resolved
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import greatest_per_key

@@ -92,6 +92,14 @@ def top_failed_value_merchants(
     return merchants.highest_failed_value(read(MERCHANT_HEALTH), top)
 
 
+def merchant_scorecard(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each merchant's rates beside its category's, with warnings where they are clearly worse."""
+    read = mart_reader(spark, data_dir, warehouse_dir)
+    return merchants.scorecard(read(MERCHANT_HEALTH))
+
+
 def refund_dispute_rates_by_class(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,30 @@
 """The merchant health page."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money_sum, ratio
+from tallyhouse.functions.numbers import money_sum, ratio, z_score
+from tallyhouse.functions.text import names_of_true
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.sources.scratch import materialize
+
+# A rate draws a warning when it rests on this many payments and is this many standard deviations
+# worse than that of the merchant's peers.
+WARNING_MIN_PAYMENTS = 20
+WARNING_Z_SCORE = 3
+
+_SCORECARD_COUNTS = {
+    "attempts": "eligible_payment_attempts",
+    "successes": "successful_transactions",
+    "refunded": "refunded_transactions",
+    "disputed": "disputed_transactions",
+}
+_SCORECARD_RATES = {
+    "authorization_rate": ("successes", "attempts"),
+    "refund_rate": ("refunded", "successes"),
+    "dispute_rate": ("disputed", "successes"),
+}
 
 
 def authorization_histogram(merchant_mart: DataFrame) -> DataFrame:
@@ -33,6 +53,39 @@ def highest_failed_value(merchant_mart: DataFrame, top: int) -> DataFrame:
     return ranked.select("currency", "position", *totals.columns[1:])
 
 
+def scorecard(merchant_mart: DataFrame) -> DataFrame:
+    """Each merchant's counts and rates beside those of the other merchants in its category.
+
+    ``warnings`` names the rates that are worse than the peers' by more than chance explains, so a
+    table can highlight them without crying wolf over merchants with a handful of payments.
+    """
+    merchant = ["merchant_name_token", "merchant_category", "merchant_tier", "risk_category"]
+    own = merchant_mart.groupBy("merchant_id", *merchant).agg(
+        *(F.sum(column).alias(count) for count, column in _SCORECARD_COUNTS.items())
+    )
+    own = materialize(own.withColumn("peers", F.struct("merchant_category")))
+    categories = own.groupBy("peers").agg(*(F.sum(n).alias(f"all_{n}") for n in _SCORECARD_COUNTS))
+
+    def others(count: str) -> Column:
+        return F.col(f"all_{count}") - F.col(count)
+
+    rates, deviations = {}, {}
+    for rate, (part, whole) in _SCORECARD_RATES.items():
+        usual = ratio(others(part), others(whole))
+        rates |= {rate: ratio(part, whole), f"peer_{rate}": usual}
+        is_telling = F.col(whole) >= WARNING_MIN_PAYMENTS
+        deviations[rate] = F.when(is_telling, z_score(F.col(part), F.col(whole), usual))
+    warnings = names_of_true(
+        {
+            "low_authorization": deviations["authorization_rate"] < -WARNING_Z_SCORE,
+            "many_refunds": deviations["refund_rate"] > WARNING_Z_SCORE,
+            "many_disputes": deviations["dispute_rate"] > WARNING_Z_SCORE,
+        }
+    )
+    compared = lookup(own, categories, "peers").withColumns({**rates, "warnings": warnings})
+    return compared.drop(*categories.columns)
+
+
 def aftermath_rates_by_class(merchant_mart: DataFrame) -> DataFrame:
     """Refund, dispute and lost-dispute rates by merchant category and by merchant tier."""
     classes = ["merchant_category", "merchant_tier"]

@@ -142,6 +142,11 @@ def record_events(records: DataFrame) -> DataFrame:
     return _events(records.where("has_payment"), compact_json(**members))
 
 
+def unmatched_records(records: DataFrame) -> DataFrame:
+    """Those of the ``records_with_parties`` that give no event."""
+    return records.where("NOT has_payment").select("object_type", "object_id", "transaction_id")
+
+
 def add_to_log(warehouse: Warehouse, events: DataFrame) -> None:
     """Add the events that the log lacks. Their days are rewritten, so that each stays in order."""
     events = events.withColumn("event_date", utc_day("event_created_at"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.events import derivation, payloads, replay
 from tallyhouse.events.derivation import DERIVED_EVENTS, PAYMENT_OBJECT, UNMATCHED_RECORDS
 from tallyhouse.models.lineage import Models
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,16 +29,12 @@ def refund_dispute_events(
 ) -> DataFrame:
     """Add an event per refund and dispute to the event log; set aside those without a payment."""
     models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
-    records = materialize(
-        derivation.records_with_parties(
-            models.stg_refunds_with_minor_units, models.stg_disputes, models.stg_transactions
-        )
-    )
-    derivation.add_to_log(warehouse, derivation.record_events(records))
-    unmatched = records.where(~F.col("has_payment")).select(
-        "object_type", "object_id", "transaction_id"
-    )
-    if count := warehouse.publish(UNMATCHED_RECORDS, unmatched).count():
+    refunds, disputes = models.stg_refunds_with_minor_units, models.stg_disputes
+    with_parties = derivation.records_with_parties(refunds, disputes, models.stg_transactions)
+    with materialized(with_parties) as records:
+        derivation.add_to_log(warehouse, derivation.record_events(records))
+        unmatched = warehouse.publish(UNMATCHED_RECORDS, derivation.unmatched_records(records))
+    if count := unmatched.count():
         log.warning("%d records name an unknown payment; see %s", count, UNMATCHED_RECORDS.name)
     logged = warehouse.read(DERIVED_EVENTS).drop("event_date")
     return logged.where(F.col("object_type") != PAYMENT_OBJECT)

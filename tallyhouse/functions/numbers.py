@@ -41,6 +41,12 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(numerator.cast("double"), whole)
 
 
+def z_score(hits: Column, trials: Column, usual_rate: Column) -> Column:
+    """Standard deviations by which a count differs from the usual; null if that never varies."""
+    expected = trials * usual_rate
+    return F.try_divide(hits - expected, F.sqrt(expected * (1 - usual_rate)))
+
+
 def count_percent(part: str, whole: str) -> Column:
     """One count as a percentage of another, rounded half up to 2 decimals; null over 0.
 

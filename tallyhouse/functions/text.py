@@ -1,4 +1,6 @@
-"""Cleaning of codes and categories."""
+"""Cleaning of codes and categories, and lists of labels."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +41,9 @@ def upper_code(column: str) -> Column:
 def lower_code(column: str) -> Column:
     """The canonical spelling of a status, category or other code."""
     return F.lower(trimmed(column))
+
+
+def names_of_true(conditions: Mapping[str, Column]) -> Column:
+    """An array with the names of the conditions that are true, in alphabetical order."""
+    names = (F.when(conditions[name], name) for name in sorted(conditions))
+    return F.array_compact(F.array(*names))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import tables
 from tallyhouse.models.lineage import Models
+from tallyhouse.models.storing import newest_first, store_tables
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -22,6 +23,14 @@ def _table(
     return Warehouse(spark, warehouse_dir).publish(table, rows)
 
 
+def _newest_first(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
+) -> DataFrame:
+    warehouse = Warehouse(spark, warehouse_dir)
+    store_tables(Models.from_files(spark, data_dir), warehouse, [table])
+    return newest_first(warehouse, table)
+
+
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment attempts with timestamps, amounts in major units and clean codes."""
     return _view(spark, data_dir, "stg_transactions")
@@ -47,6 +56,11 @@ def stg_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir, "stg_disputes")
 
 
+def stg_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards, wallets and bank accounts with timestamps, and codes cleaned as in payments."""
+    return _view(spark, data_dir, "stg_payment_methods")
+
+
 def int_transactions_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authorization attempts with outcome flags, behind the card mart and the fact table."""
     return _view(spark, data_dir, "int_transactions_auth")
@@ -82,15 +96,21 @@ def mart_card_auth_rates_daily(
 def mart_customer_payment_health(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each customer's trailing 30-day counts and warning flags per active day."""
-    return _table(spark, data_dir, warehouse_dir, tables.CUSTOMER_HEALTH)
+    """Store each customer's trailing 30-day counts and warning flags per active day.
+
+    The result shows the newest day first, then goes by customer.
+    """
+    return _newest_first(spark, data_dir, warehouse_dir, tables.CUSTOMER_HEALTH)
 
 
 def mart_payment_failure_opportunity(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store daily failed and recoverable value by segment and code, with Pareto shares."""
-    return _table(spark, data_dir, warehouse_dir, tables.FAILURE_OPPORTUNITY)
+    """Store daily failed and recoverable value by segment and code, with Pareto shares.
+
+    The result shows the newest day first, then the highest failed value.
+    """
+    return _newest_first(spark, data_dir, warehouse_dir, tables.FAILURE_OPPORTUNITY)
 
 
 def mart_merchant_health(

@@ -4,6 +4,7 @@ The daily tables are stored with one folder per ``load_date``. Loading a day swa
 a retry replaces the day instead of doubling it, and no other day is read or written.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial
@@ -11,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import count_sum
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.vocabulary import FAILURE_CATEGORIES, RECOVERABILITIES
 from tallyhouse.operators.joins import stack
@@ -31,6 +33,8 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 
 LOAD_DATE = "load_date"
 
+DayCounts = dict[Source, Counter[date]]
+
 RAW_TABLES = {
     source: Table(source.name, source.description, LOAD_DATE if source.time_column else None)
     for source in WAREHOUSE_SOURCES
@@ -121,40 +125,47 @@ def load_batches(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> No
     run_concurrently(warehouse.spark, load, DAILY_SOURCES)
 
 
-def stored_day_counts(warehouse: Warehouse) -> dict[Source, dict[date, int]]:
-    """The number of stored rows per daily table and day. Only Parquet footers are read."""
+def stored_day_counts(warehouse: Warehouse, days: Collection[date] | None = None) -> DayCounts:
+    """The number of stored rows per daily table on all or some days. Only footers are read."""
 
-    def count(source: Source) -> dict[date, int]:
+    def count(source: Source) -> Counter[date]:
         table = RAW_TABLES[source]
         if not warehouse.exists(table):
-            return {}
-        return dict(warehouse.read(table).groupBy(LOAD_DATE).count().collect())
+            return Counter()
+        return Counter(dict(warehouse.read(table, days).groupBy(LOAD_DATE).count().collect()))
 
     return dict(zip(DAILY_SOURCES, run_concurrently(warehouse.spark, count, DAILY_SOURCES)))
 
 
+def load_report(warehouse: Warehouse, before: DayCounts, days: Collection[date]) -> DataFrame:
+    """Per daily table and day, its stored rows ``before`` the load of ``days`` and now."""
+    loaded = stored_day_counts(warehouse, days)
+
+    def line(source: Source, day: date) -> tuple:
+        after = loaded if day in days else before
+        return source.name, day, day in days, before[source][day], after[source][day]
+
+    return warehouse.spark.createDataFrame(
+        [line(source, day) for source in DAILY_SOURCES for day in {*days, *before[source]}],
+        "table_name string, load_date date, in_range boolean, rows_before long, rows_after long",
+    )
+
+
 def load_day(lake: Lake, warehouse: Warehouse, day: date) -> DataFrame:
     """Load one day's four batches, and report per table the rows before, removed, added and after.
 
-    All four must be in the lake. An empty batch clears the day.
+    All four must be in the lake. An empty batch clears the day. New rows are moved in only after
+    the old ones have been removed, so an error in the removal adds nothing.
     """
     lake.require(DAILY_SOURCES, day)
     before = stored_day_counts(warehouse)
     load_batches(lake, warehouse, [day])
-    after = stored_day_counts(warehouse)
-    return warehouse.spark.createDataFrame(
-        [
-            (
-                source.name,
-                sum(before[source].values()),
-                before[source].get(day, 0),
-                after[source].get(day, 0),
-                sum(after[source].values()),
-            )
-            for source in DAILY_SOURCES
-        ],
-        "table_name string, rows_before bigint, rows_deleted bigint, rows_loaded bigint, "
-        "rows_after bigint",
+    per_table = load_report(warehouse, before, [day]).groupBy("table_name")
+    return per_table.agg(
+        F.sum("rows_before").alias("rows_before"),
+        count_sum("rows_before", F.col("in_range")).alias("rows_deleted"),
+        count_sum("rows_after", F.col("in_range")).alias("rows_loaded"),
+        F.sum("rows_after").alias("rows_after"),
     )
 
 

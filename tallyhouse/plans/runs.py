@@ -21,6 +21,7 @@ from tallyhouse.plans.loading import (
     RAW_TABLES,
     load_batches,
     load_in_full,
+    load_report,
     read_raw,
     stored_day_counts,
     stored_models,
@@ -97,16 +98,7 @@ def backfill(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataF
     days = date_range(first, last)
     before = stored_day_counts(warehouse)
     _catch_up(lake, warehouse, days)
-    after = stored_day_counts(warehouse)
-    return warehouse.spark.createDataFrame(
-        [
-            (s.name, day, day in days, before[s].get(day, 0), after[s].get(day, 0))
-            for s in DAILY_SOURCES
-            for day in {*days, *before[s], *after[s]}
-        ],
-        "table_name string, load_date date, in_range boolean, rows_before bigint, "
-        "rows_after bigint",
-    )
+    return load_report(warehouse, before, days)
 
 
 def _catch_up(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> None:

@@ -1,11 +1,9 @@
 """Audits that hold payments against the records that belong to them. Copies count once."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import upper_code
+from tallyhouse.functions.text import names_of_true, upper_code
 from tallyhouse.models.vocabulary import SUCCEEDED
 from tallyhouse.operators.joins import lookup, lookup_in_larger, stack
 from tallyhouse.operators.ordered import running_sum, scan_groups
@@ -15,11 +13,6 @@ _METHOD_SNAPSHOT = ("payment_method_type", "card_brand", "card_funding", "issuer
 _UNKNOWN_ISSUER = {"issuer_country": "UNKNOWN"}
 
 
-def broken_rules(rules: Mapping[str, Column]) -> Column:
-    """An array with the names of the conditions that are true, in alphabetical order."""
-    return F.array_compact(F.array(*(F.when(rules[name], name) for name in sorted(rules))))
-
-
 def misfit_refunds_and_disputes(
     payments: DataFrame, refunds: DataFrame, disputes: DataFrame
 ) -> DataFrame:
@@ -57,7 +50,7 @@ def misfit_refunds_and_disputes(
         F.lit(True).alias("is_known"),
     )
     is_card = F.col("payment_method_type").eqNullSafe("card")
-    misfits = broken_rules(
+    misfits = names_of_true(
         {
             "payment_not_succeeded": ~F.col("status").eqNullSafe(SUCCEEDED),
             "before_payment": F.col("created_at") < F.col("transaction_created_at"),

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import names_of_true
 from tallyhouse.models.star import CALENDAR_END, CALENDAR_START
 from tallyhouse.models.vocabulary import PAYMENT_STATUSES
 from tallyhouse.operators.joins import flag_matches, stack
 from tallyhouse.operators.ranking import once_per_key
-from tallyhouse.quality.payment_audits import broken_rules
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 CLEAN = Table(
@@ -35,7 +34,7 @@ def screen_payments(payments: DataFrame, customers: DataFrame, merchants: DataFr
     strays = ids.where("NOT (has_customer AND has_merchant)").drop("customer_id", "merchant_id")
     once = once_per_key(payments, "transaction_id", count_as="copies")
     linked = once.join(once_per_key(strays, "transaction_id"), "transaction_id", "left")
-    reasons = broken_rules(
+    reasons = names_of_true(
         {
             "bad_currency": F.length("currency") != 3,
             "bad_status": F.isnull("status") | ~F.col("status").isin(*PAYMENT_STATUSES),
@@ -54,10 +53,10 @@ def screen_payments(payments: DataFrame, customers: DataFrame, merchants: DataFr
 
 def store_screened(warehouse: Warehouse, screened: DataFrame) -> None:
     """Replace the clean table and the quarantine. Each payment goes to exactly one of them."""
-    screened = materialize(screened)
     is_clean = F.size("reasons") == 0
-    parts = {CLEAN: screened.where(is_clean).drop("reasons"), QUARANTINE: screened.where(~is_clean)}
-    run_concurrently(warehouse.spark, lambda table: warehouse.replace(table, parts[table]), parts)
+    with materialized(screened) as rows:
+        warehouse.replace(QUARANTINE, rows.where(~is_clean).hint("rebalance"))
+        warehouse.replace(CLEAN, rows.where(is_clean).drop("reasons"))
 
 
 def screening_outcomes(warehouse: Warehouse) -> DataFrame:

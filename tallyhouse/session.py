@@ -12,6 +12,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# A build compiles several hundred classes, and recording the Python line behind each of its column
+# expressions would cost more than making them.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 # Results do not depend on these settings: days are UTC days in any session time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,12 +44,10 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Return a session with ``settings``, and with the recommended ones wherever none is set."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    # Recording the Python line behind every column expression triples the time to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
     context, defaults = spark.sparkContext, dict(RECOMMENDED_SETTINGS)
     if is_single_machine(spark):

@@ -29,15 +29,26 @@ def scratch_dir(spark: SparkSession) -> str:
     return shared / shared.subfolder_until_exit("tallyhouse")
 
 
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
+    """Write rows to scratch space and read them back. They are kept until the application ends.
 
     This cuts the lineage, freezes the rows against later changes to their sources, and tells the
     optimizer their true size.
     """
-    path = f"{scratch_dir(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, scratch_dir(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that nothing needs after the block, which frees the space."""
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    with shared.staging_subfolder() as name:
+        yield _through_files(rows, shared / name)
 
 
 @contextmanager

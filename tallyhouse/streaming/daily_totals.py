@@ -12,7 +12,7 @@ from tallyhouse.plans.payment_versions import (
     newest_versions,
 )
 from tallyhouse.sources.layout import whole_days
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.consumer import Consumer
 
@@ -39,10 +39,13 @@ class DailyTotals(Consumer):
         if not warehouse.exists(self.table):
             warehouse.replace(self.table, _totals(warehouse.read(CURRENT_PAYMENTS)))
         if not is_first_batch:
-            self._merge(materialize(newest_versions(batch)))
+            with (
+                materialized(newest_versions(batch)) as newest,
+                materialized(find_changes(warehouse, newest)) as changes,
+            ):
+                self._merge(changes)
 
-    def _merge(self, newest: DataFrame) -> None:
-        changes = materialize(find_changes(self.warehouse, newest))
+    def _merge(self, changes: DataFrame) -> None:
         days = days_changed(changes)
         payments = merged_days(self.warehouse, changes, days)
         # Totals go first: once the payments are merged, a repeated batch finds no changes.

@@ -1,25 +1,18 @@
 """Checkout sessions: a customer's payment events with no gap of more than 30 minutes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.events.stages import (
-    CREATED,
-    FAILED,
-    PAYMENT_EVENT_PREFIX,
-    SUCCEEDED,
-    at_stage,
-)
-from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between, utc_day, widen
+from tallyhouse.events.stages import CREATED, FAILED, PAYMENT_EVENT_PREFIX, SUCCEEDED, at_stage
+from tallyhouse.functions.times import utc_day, widen
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sessions import Sessions
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, days_in
 from tallyhouse.streaming.consumer import Consumer, append_unseen
 
 GAP_MINUTES = 30
 
-_COUNTS = ("event_count", "attempts", "failures", "successes")
-
 
 class CheckoutSessions(Consumer):
     """Extends and merges stored sessions with the events that a batch is the first to bring.
@@ -46,9 +39,10 @@ class CheckoutSessions(Consumer):
         if warehouse.finish_rewrite(self.table) == batch_id:
             return
         days = append_unseen(warehouse, self.seen, batch.withColumn("batch_id", F.lit(batch_id)))
-        fresh = _bursts(warehouse.read(self.seen, days).where(F.col("batch_id") == batch_id))
+        brought = warehouse.read(self.seen, days).where(F.col("batch_id") == batch_id)
+        fresh = _checkouts().pieces(brought)
         if not warehouse.exists(self.table):
-            warehouse.replace(self.table, _stored(_merge(fresh)), batch_id)
+            warehouse.replace(self.table, _as_stored(_checkouts().merge(fresh)), batch_id)
         elif days:
             earliest = min(widen(days, before=1))
             within_reach = [day for day in warehouse.days(self.table) if day >= earliest]
@@ -59,65 +53,27 @@ class CheckoutSessions(Consumer):
         customers = fresh.select("customer_id").distinct()
         theirs = sessions.join(customers, "customer_id", "left_semi")
         others = sessions.join(customers, "customer_id", "left_anti")
-        with cached(_merge(stack([fresh, theirs]))) as merged:
-            changed = merged.where("is_fresh").select("end_date", F.explode_outer("stored_dates"))
+        # Stored sessions have an end_date and fresh pieces do not.
+        is_changed = F.bool_or(F.isnull("end_date")).alias("is_changed")
+        stored_dates = F.collect_set("end_date").alias("stored_dates")
+        merged = _as_stored(_checkouts().merge(stack([fresh, theirs]), is_changed, stored_dates))
+        with cached(merged):
+            changed = merged.where("is_changed").select("end_date", F.explode_outer("stored_dates"))
             days = days_in(changed, *changed.columns)
-            rows = others.unionByName(_stored(merged)).where(F.col("end_date").isin(days))
+            rows = others.union(merged.select(*others.columns)).where(F.col("end_date").isin(days))
             self.warehouse.rewrite_days(self.table, rows, days, batch_id)
 
 
-def _bursts(events: DataFrame) -> DataFrame:
-    """Sum up each customer's events per half hour; those of one half hour share a session.
-
-    This leaves at most 48 rows per customer and day for the window that follows.
-    """
-    half_hour = F.window("event_created_at", f"{GAP_MINUTES} minutes")
-    return (
-        events.groupBy("customer_id", half_hour)
-        .agg(
-            F.min("event_created_at").alias("session_start"),
-            F.max("event_created_at").alias("session_end"),
-            F.count("*").alias("event_count"),
-            F.count_if(at_stage(CREATED)).alias("attempts"),
-            F.count_if(at_stage(FAILED)).alias("failures"),
-            F.count_if(at_stage(SUCCEEDED)).alias("successes"),
-            F.lit(None).cast("date").alias("end_date"),
-        )
-        .drop("window")
-    )
-
-
-def _merge(spans: DataFrame) -> DataFrame:
-    """Join bursts and stored sessions that overlap or lie within the gap of each other.
-
-    Only stored sessions come with an ``end_date``. The result says whether a session ``is_fresh``,
-    and under which ``stored_dates`` its parts were kept.
-    """
-    in_order = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = micros_between(reached, "session_start") > GAP_MINUTES * MICROS_PER_MINUTE
-    return (
-        spans.withColumn("opens", opens)
-        .withColumn("number", F.count_if("opens").over(in_order))
-        .groupBy("customer_id", "number")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *(F.sum(count).alias(count) for count in _COUNTS),
-            F.bool_or(F.isnull("end_date")).alias("is_fresh"),
-            F.collect_set("end_date").alias("stored_dates"),
-        )
-        .withColumn("end_date", utc_day("session_end"))
-    )
+def _checkouts() -> Sessions:
+    totals = {
+        "event_count": F.count("*"),
+        "attempts": F.count_if(at_stage(CREATED)),
+        "failures": F.count_if(at_stage(FAILED)),
+        "successes": F.count_if(at_stage(SUCCEEDED)),
+    }
+    return Sessions(["customer_id"], "event_created_at", GAP_MINUTES, totals)
 
 
-def _stored(sessions: DataFrame) -> DataFrame:
+def _as_stored(sessions: DataFrame) -> DataFrame:
     is_abandoned = (F.col("failures") > 0) & (F.col("successes") == 0)
-    return sessions.select(
-        "customer_id",
-        "session_start",
-        "session_end",
-        *_COUNTS,
-        is_abandoned.alias("is_abandoned"),
-        "end_date",
-    )
+    return sessions.withColumns({"is_abandoned": is_abandoned, "end_date": utc_day("session_end")})

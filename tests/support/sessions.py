@@ -27,7 +27,6 @@ def session_for_tests(folder: Path) -> SparkSession:
             CHECKPOINT_SETTING: str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
