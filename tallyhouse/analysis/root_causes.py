@@ -1,7 +1,7 @@
 """Explaining a day's fall in authorization rate by a few combinations of payment attributes.
 
 Payments are counted per cell: a day with one value of each of the four dimensions. Each cell is
-expected to fail as it did in the four weeks before. A cause is a combination of values in any
+expected to fail as it did in the four weeks before. A cause is a combination of values in a
 subset of the dimensions; the empty one stands for a fall across the whole platform. The strongest
 cause is the one whose excess failures are least likely by chance. Its cells are then set aside and
 the search is repeated, so that causes never explain the same payments twice.
@@ -34,6 +34,13 @@ MIN_EVIDENCE = 6.0
 PRIOR_ATTEMPTS = 30
 
 _DAY = "transaction_date"
+# A merchant implies its country, so the two are never combined.
+_SUBSETS = [
+    subset
+    for size in range(len(DIMENSIONS))
+    for subset in combinations(DIMENSIONS, size)
+    if not {"merchant_id", "merchant_country"} <= set(subset)
+]
 
 
 def explain_falls(
@@ -157,8 +164,7 @@ def _strongest_causes(cells: DataFrame, min_evidence: float) -> DataFrame:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
     used = F.array(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
-    sizes = range(len(DIMENSIONS) + 1)
-    subsets = [[_DAY, *subset] for size in sizes for subset in combinations(DIMENSIONS, size)]
+    subsets = [[_DAY, *subset] for subset in _SUBSETS]
     candidates = cells.groupingSets(subsets, _DAY, *DIMENSIONS).agg(
         used.alias("used"),
         F.sum("attempts").alias("attempts"),

@@ -73,15 +73,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.kind is not parameter.KEYWORD_ONLY:
-        command.add_argument(parameter.name)
-        return
+    option = f"--{parameter.name.replace('_', '-')}"
     (kind,) = set(get_args(parameter.annotation)) - {NoneType} or {parameter.annotation}
-    required = parameter.default is parameter.empty
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_FROM_TEXT.get(kind, kind),
-        required=required,
-        default=argparse.SUPPRESS,
-        help=None if required else f"default: {parameter.default}",
-    )
+    from_text = _FROM_TEXT.get(kind, kind)
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        command.add_argument(parameter.name, type=from_text)
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(option, type=from_text, required=True)
+    else:
+        default = parameter.default
+        command.add_argument(option, type=from_text, default=default, help=f"default: {default}")

@@ -49,11 +49,20 @@ def baseline_build(
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, *, lake_dir: str, warehouse_dir: str, run_date: date
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str,
+    warehouse_dir: str,
+    run_date: date,
+    whole_delivery: bool = False,
 ) -> DataFrame:
-    """Land and load one date's rows, then update and check all models; report the row counts."""
+    """Land and load one date's rows, then update and check all models; report the row counts.
+
+    Set ``whole_delivery`` if the files hold that date's batch alone, to keep events past midnight.
+    """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    return runs.run_day(Delivery(spark, data_dir), lake, warehouse, run_date)
+    return runs.run_day(Delivery(spark, data_dir), lake, warehouse, run_date, whole_delivery)
 
 
 def backfill_range(

@@ -5,6 +5,7 @@ a stop at any step, and then leaves the same tables as an undisturbed run.
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterable
 from dataclasses import asdict
 from datetime import date
@@ -40,6 +41,8 @@ from tallyhouse.sources.schemas import (
 )
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 _STALE_DAYS_FILE = "_stale_days.json"
 
 
@@ -67,15 +70,18 @@ def build_baseline(delivery: Delivery, lake: Lake, warehouse: Warehouse, today:
     )
 
 
-def run_day(delivery: Delivery, lake: Lake, warehouse: Warehouse, day: date) -> DataFrame:
-    """Land and load a delivery's rows of one day, then update and check all models.
+def run_day(
+    delivery: Delivery, lake: Lake, warehouse: Warehouse, day: date, whole_delivery: bool = False
+) -> DataFrame:
+    """Land and load one day's batch, then update and check all models.
 
-    Returns the number of stored rows before and after for each daily table, each mart and the
-    fact table.
+    The batch is the delivery's rows of that day. With ``whole_delivery`` it is all of its rows, for
+    producers that deliver one day at a time and whose last events may fall after midnight. Returns
+    the stored rows before and after for each daily table, each mart and the fact table.
     """
 
     def land(source: Source) -> None:
-        lake.land(source, day, delivery.read_conformed(source, [day]))
+        lake.land(source, day, delivery.read_conformed(source, None if whole_delivery else [day]))
 
     delivery.require(DAILY_SOURCES)
     tables = [*(RAW_TABLES[source] for source in DAILY_SOURCES), *MARTS, FACT_TRANSACTIONS]
@@ -96,6 +102,8 @@ def backfill(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataF
     and after per daily table, for every day of the range and every other day that has rows.
     """
     days = date_range(first, last)
+    if missing := lake.missing(DAILY_SOURCES, days):
+        log.warning("clearing the days that have no batch: %s", ", ".join(missing))
     before = stored_day_counts(warehouse)
     _catch_up(lake, warehouse, days)
     return load_report(warehouse, before, days)

@@ -91,10 +91,8 @@ def transaction_quarantine(
 ) -> DataFrame:
     """Split payments into a clean table and a quarantine, and give the reasons for each."""
     models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
-    screened = quarantine.screen_payments(
-        models.stg_transactions, models.stg_customers, models.stg_merchants
-    )
-    quarantine.store_screened(warehouse, screened)
+    faults = quarantine.faults(models.stg_transactions, models.stg_customers, models.stg_merchants)
+    quarantine.split_payments(warehouse, models.stg_transactions, faults)
     return quarantine.screening_outcomes(warehouse)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import names_of_true
 from tallyhouse.models.star import CALENDAR_END, CALENDAR_START
 from tallyhouse.models.vocabulary import PAYMENT_STATUSES
-from tallyhouse.operators.joins import flag_matches, stack
+from tallyhouse.operators.joins import flag_matches, lookup, stack
 from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -23,24 +23,16 @@ QUARANTINE = Table(
 )
 
 
-def screen_payments(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each staged payment once, with its number of ``copies`` and the ``reasons`` against it.
-
-    Only ids go through the joins with the accounts, so whole rows are shuffled just once.
-    """
-    ids = payments.select("transaction_id", "customer_id", "merchant_id")
-    ids = flag_matches(ids, customers, "customer_id", "has_customer")
-    ids = flag_matches(ids, merchants, "merchant_id", "has_merchant", sizes_from=payments)
-    strays = ids.where("NOT (has_customer AND has_merchant)").drop("customer_id", "merchant_id")
-    once = once_per_key(payments, "transaction_id", count_as="copies")
-    linked = once.join(once_per_key(strays, "transaction_id"), "transaction_id", "left")
+def faults(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The id of each staged payment that breaks a rule, with the ``reasons`` against it."""
+    linked = flag_matches(payments, customers, "customer_id", "has_customer")
+    linked = flag_matches(linked, merchants, "merchant_id", "has_merchant", sizes_from=payments)
+    in_calendar = F.col("transaction_date").between(CALENDAR_START, CALENDAR_END)
     reasons = names_of_true(
         {
             "bad_currency": F.length("currency") != 3,
             "bad_status": F.isnull("status") | ~F.col("status").isin(*PAYMENT_STATUSES),
-            "date_outside_calendar": ~F.col("transaction_date").between(
-                CALENDAR_START, CALENDAR_END
-            ),
+            "date_outside_calendar": ~in_calendar,
             "negative_amount": F.col("amount_minor") < 0,
             "negative_processing_time": F.col("processing_time_ms") < 0,
             "risk_out_of_range": ~F.col("risk_score").between(0, 1),
@@ -48,15 +40,21 @@ def screen_payments(payments: DataFrame, customers: DataFrame, merchants: DataFr
             "unknown_merchant": ~F.col("has_merchant"),
         }
     )
-    return linked.select(*once.columns, reasons.alias("reasons"))
+    judged = linked.select("transaction_id", reasons.alias("reasons"))
+    return judged.where(F.size("reasons") > 0).distinct()
 
 
-def store_screened(warehouse: Warehouse, screened: DataFrame) -> None:
-    """Replace the clean table and the quarantine. Each payment goes to exactly one of them."""
-    is_clean = F.size("reasons") == 0
-    with materialized(screened) as rows:
-        warehouse.replace(QUARANTINE, rows.where(~is_clean).hint("rebalance"))
-        warehouse.replace(CLEAN, rows.where(is_clean).drop("reasons"))
+def split_payments(warehouse: Warehouse, payments: DataFrame, found: DataFrame) -> None:
+    """Replace the clean table and the quarantine, given the ``faults`` that were ``found``.
+
+    Each payment goes to exactly one of the two, once, with its number of ``copies``.
+    """
+    key = "transaction_id"
+    with materialized(found) as faulty:
+        held = once_per_key(lookup(payments, faulty, key, "inner"), key, count_as="copies")
+        clean = once_per_key(payments, key, count_as="copies").join(faulty, key, "left_anti")
+        warehouse.replace(QUARANTINE, held)
+        warehouse.replace(CLEAN, clean)
 
 
 def screening_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import date_range, day_of
 from tallyhouse.models.lineage import SourceReader
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.lake import BATCH_DATE, Lake, batch_folder
+from tallyhouse.sources.lake import BATCH_DATE, Lake
 from tallyhouse.sources.schemas import DAILY_SOURCES, FOREIGN_KEYS, RAW_SOURCES, Source
 
 
@@ -114,5 +114,4 @@ def batch_inventory(lake: Lake, first: date, last: date) -> BatchInventory:
         .fillna(0)
         .select("dataset", BATCH_DATE, "is_present", "row_count", "distinct_ids", "day_complete")
     )
-    missing = [batch_folder(source, day) for source, day in batches if day not in present[source]]
-    return BatchInventory(report, missing)
+    return BatchInventory(report, lake.missing(DAILY_SOURCES, days))

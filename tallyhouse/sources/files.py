@@ -27,6 +27,10 @@ class Folder:
     def _at(self, relative: str):
         return self._new_path(self / relative)
 
+    def uri(self, relative: str) -> str:
+        """The absolute address of something inside, with its file system."""
+        return self._files.makeQualified(self._at(relative)).toString()
+
     def contains(self, relative: str) -> bool:
         return self._files.exists(self._at(relative))
 

@@ -102,10 +102,17 @@ class Lake:
         names = {month: self.root.names_in(month) for month in months}
         return [day for day, (month, name) in folders.items() if name in names[month]]
 
+    def missing(self, sources: Iterable[Source], days: Collection[date]) -> list[str]:
+        """The folders of those batches of some tables and days that are not in the lake."""
+        return [
+            batch_folder(source, day)
+            for source in sources
+            for day in sorted(set(days).difference(self.present(source, days)))
+        ]
+
     def require(self, sources: Iterable[Source], day: date) -> None:
         """Fail, naming every batch of a day that is missing."""
-        missing = [batch_folder(s, day) for s in sources if not self.present(s, [day])]
-        if missing:
+        if missing := self.missing(sources, [day]):
             raise FileNotFoundError(f"the lake {self.root.path} lacks the batches {missing}")
 
     def read(self, source: Source, days: Iterable[date]) -> DataFrame:

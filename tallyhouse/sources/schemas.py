@@ -1,5 +1,6 @@
 """The declared shape of every source table."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
@@ -10,6 +11,8 @@ from pyspark.sql.types import LongType
 
 from tallyhouse.functions.times import day_of, epoch_nanos, midnight, timestamp_of
 
+log = logging.getLogger(__name__)
+
 # A time, delivered as a bigint of nanoseconds since 1970 UTC.
 NANOS = "nanos"
 
@@ -66,6 +69,8 @@ class Source:
             raise ValueError(
                 f"{self.name} lacks the columns {missing}; available columns: {delivered.columns}"
             )
+        if undeclared := [name for name in delivered.columns if name not in self.columns]:
+            log.warning("%s has undeclared columns, which are left out: %s", self.name, undeclared)
 
         def declared(name: str, kind: str) -> Column | str:
             actual = delivered.schema[name].dataType

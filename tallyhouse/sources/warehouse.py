@@ -5,6 +5,7 @@ repeating rows.
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -18,6 +19,8 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.layout import Layout, by_size
 from tallyhouse.sources.scratch import scratch_dir
 
+log = logging.getLogger(__name__)
+
 _DESCRIPTOR = "_table.json"
 
 
@@ -76,7 +79,7 @@ class Warehouse:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """Read a table, or some of its days without listing the files of the others."""
-        schema = StructType.fromJson(self.describe(table)["schema"])
+        schema = self._schema(table)
         folders = [table.name] if days is None else self._day_folders(table, days)
         if not folders:
             return self._no_rows(schema)
@@ -95,6 +98,7 @@ class Warehouse:
         schema = written.toNullable().jsonValue()
         descriptor = {"description": table.description, "schema": schema, "change_id": change_id}
         self._save_descriptor(table, descriptor)
+        log.info("replaced %s", table.name)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it as stored."""
@@ -127,6 +131,7 @@ class Warehouse:
             nothing.write.mode("overwrite").parquet(self.root / folder)
 
         run_concurrently(self.spark, clear, skipped)
+        log.info("replaced %d day(s) of %s", len(days), table.name)
 
     def rewrite_days(
         self, table: Table, rows: DataFrame, days: Collection[date], change_id: str | None = None
@@ -141,8 +146,8 @@ class Warehouse:
             self.replace(table, rows, change_id)
         elif days:
             with self.root.staging_subfolder() as staging:
-                rows.write.mode("append").parquet(self.root / staging)
-                pending = {"folder": staging, "days": [day.isoformat() for day in days]}
+                pending = {"folder": f"{staging}/rows", "days": [day.isoformat() for day in days]}
+                rows.write.parquet(self.root / pending["folder"])
                 noted = {**self.describe(table), "pending": pending, "change_id": change_id}
                 self._save_descriptor(table, noted)
                 self.finish_rewrite(table)
@@ -156,29 +161,29 @@ class Warehouse:
             return None
         descriptor = self.describe(table)
         if pending := descriptor.pop("pending", None):
-            schema = StructType.fromJson(descriptor["schema"])
-            rows = self.spark.read.schema(schema).parquet(self.root / pending["folder"])
+            reader = self.spark.read.schema(self._schema(table))
+            rows = reader.parquet(self.root / pending["folder"])
             self.replace_days(table, rows, [date.fromisoformat(day) for day in pending["days"]])
             self._save_descriptor(table, descriptor)
         return descriptor["change_id"]
 
     def register(self, table: Table, database: str) -> None:
         """Show a table, with its descriptions, in the session's catalog for SQL and BI tools."""
-        catalog, name = self.spark.catalog, f"{database}.{table.name}"
-        descriptor = self.describe(table)
+        name = f"{database}.{table.name}"
+        columns = self._schema(table).toDDL()
+        folders = f"PARTITIONED BY ({', '.join(table.folder_columns)})" if table.day_column else ""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        if not catalog.tableExists(name):
-            schema = StructType.fromJson(descriptor["schema"])
-            partitions = ", ".join(table.folder_columns)
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
-                + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-                + "COMMENT :description LOCATION :path",
-                {"name": name, "description": table.description, "path": self.root / table.name},
-            )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {folders} "
+            "COMMENT :description LOCATION :path",
+            {"name": name, "description": table.description, "path": self.root.uri(table.name)},
+        )
         if table.day_column:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-        catalog.refreshTable(name)
+        self.spark.catalog.refreshTable(name)
+
+    def _schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self.describe(table)["schema"])
 
     def _write(
         self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from os.path import relpath
 from pathlib import Path
 from shutil import copytree
 
@@ -126,6 +127,11 @@ class TestBaseline:
             runs.build_baseline(Delivery(spark, tmp_path), site.lake, site.warehouse, RUN_DATE)
         assert data_files(tmp_path) == before
 
+    def test_marts_under_a_relative_path_can_be_queried_in_sql(self, spark, baseline):
+        jobs.register_marts(spark, warehouse_dir=relpath(baseline / "warehouse"), database="marts")
+        joined = "marts.fact_transactions JOIN marts.dim_merchant USING (merchant_id)"
+        assert spark.sql(f"SELECT * FROM {joined}").count() == 6
+
     def test_the_warehouse_can_stand_in_for_the_source_files(self, spark, baseline):
         stored, delivered = (Delivery(spark, baseline / name) for name in ("warehouse", "delivery"))
         assert_same_rows(stored.read(TRANSACTIONS), delivered.read(TRANSACTIONS))
@@ -149,6 +155,12 @@ class TestDailyRun:
         }.items():
             assert days_written_since(root / table, before) == days
 
+    def test_a_delivery_of_one_day_keeps_its_events_past_midnight(self, spark, site, tmp_path):
+        batch = deliver(tmp_path / "batch", raw_events=[event("spilled", time=at("2026-09-02"))])
+        delivery = Delivery(spark, batch)
+        runs.run_day(delivery, site.lake, site.warehouse, RUN_DATE, whole_delivery=True)
+        assert values(loading.read_raw(site.warehouse, EVENTS), "event_id") == [("spilled",)]
+
     @pytest.mark.parametrize("table", [RAW_TABLES[EVENTS], MERCHANT_HEALTH], ids=["load", "marts"])
     def test_a_restart_completes_a_stopped_run(self, spark, site, corrected, table):
         def run():

@@ -1,5 +1,7 @@
 """Every job that has a statement in plain SQL returns exactly that statement's rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -18,25 +20,43 @@ FOREIGN_SETTINGS = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    with settings(spark, FOREIGN_SETTINGS):
-        assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir)
+class AgainstStatements:
+    """Runs the selected jobs side by side on the subclass's ``tables`` with its ``tuning``."""
+
+    tables: str
+    tuning: dict[str, str] = {}
+    unwanted_steps = ("CartesianProduct", "NestedLoop", "EvalPython")
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, spark, request) -> dict[str, Future]:
+        def compare(name):
+            result = JOBS[name](spark, data_dir)
+            plan = physical_plan(result)
+            assert [step for step in cls.unwanted_steps if step in plan] == []
+            assert_matches_statement(result, name, data_dir)
+
+        data_dir = request.getfixturevalue(cls.tables)
+        names = [test.callspec.params["name"] for test in request.session.items if test.cls is cls]
+        with settings(spark, cls.tuning), ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(compare, name) for name in names}
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_job(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnTheSamples(AgainstStatements):
+    tables, tuning = "sample_dir", FOREIGN_SETTINGS
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        result = JOBS[name](spark, awkward_dir)
-        plan = physical_plan(result)
-        assert_matches_statement(result, name, awkward_dir)
-    for slow_step in ("CartesianProduct", "NestedLoop", "EvalPython", "BroadcastExchange"):
-        assert slow_step not in plan
+class TestOnAwkwardRowsWithThePlansForLargeData(AgainstStatements):
+    tables, tuning = "awkward_dir", AS_IF_LARGE
+    unwanted_steps = (*AgainstStatements.unwanted_steps, "BroadcastExchange")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(JOBS[name](spark, empty_dir), name, empty_dir)
+class TestOnEmptyTables(AgainstStatements):
+    tables = "empty_dir"
 
 
 @pytest.mark.parametrize(

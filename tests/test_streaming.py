@@ -2,6 +2,7 @@
 
 from datetime import date
 from random import Random
+from shutil import copytree, ignore_patterns
 
 import pytest
 
@@ -91,6 +92,17 @@ def test_a_late_event_merges_sessions_across_midnight(after_events):
     assert values(after_events(job, bridge, paid), *shown) == [(utc("2026-09-01 23:40"), 3, False)]
 
 
+def test_sessions_count_nothing_twice_after_the_checkpoint_is_lost(
+    spark, sources, warehouse, after_events, tmp_path
+):
+    after_events(jobs.stream_checkout_sessions, event("e1"))
+    checkpoints = ignore_patterns("_checkpoints")
+    restored = copytree(warehouse.root.path, tmp_path / "restored", ignore=checkpoints)
+    add_file(sources, "raw_events", [event("e2")])
+    sessions = jobs.stream_checkout_sessions(spark, sources, warehouse_dir=restored)
+    assert values(sessions, "event_count") == [(2,)]
+
+
 def test_late_successes_withdraw_an_alert(after_events):
     job, time = jobs.stream_failure_spike_alerts, at("2026-09-02 00:00")
     failures = [event(f"f{n}", "payment_failed", time) for n in range(5)]
