@@ -66,15 +66,15 @@ def risk_score_quality(payments: DataFrame, disputes: DataFrame) -> DataFrame:
 
     Only scores from 0 to 1 are judged, and copies count once.
     """
-    judged = ["payment_method_type", "risk_score"]
+    kept = ["payment_method_type", "risk_score"]
     scored = payments.where(resolved() & F.col("risk_score").between(0, 1)).select(
-        "transaction_id", *judged, failed().alias("failure")
+        "transaction_id", *kept, failed().alias("failure")
     )
     cases = (
         once_per_key(scored, "transaction_id")
         .join(disputes_per_payment(disputes), "transaction_id", "left")
         .withColumn("dispute", F.when(~F.col("failure"), F.col("has_dispute").isNotNull()))
-        .unpivot(judged, ["failure", "dispute"], "target", "positive")
+        .unpivot(kept, ["failure", "dispute"], "target", "positive")
         .dropna(subset="positive")
     )
     return score_separation(cases, ["target", "payment_method_type"], "risk_score", "positive")

@@ -40,8 +40,8 @@ def faults(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
             "unknown_merchant": ~F.col("has_merchant"),
         }
     )
-    judged = linked.select("transaction_id", reasons.alias("reasons"))
-    return judged.where(F.size("reasons") > 0).distinct()
+    screened = linked.select("transaction_id", reasons.alias("reasons"))
+    return screened.where(F.size("reasons") > 0).distinct()
 
 
 def split_payments(warehouse: Warehouse, payments: DataFrame, found: DataFrame) -> None:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import cli
@@ -17,6 +19,11 @@ def test_help_lists_every_job(capsys):
     assert [name for name in cli.JOBS if name not in listing] == []
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    lines = (Path(__file__).parents[1] / "docs/jobs.md").read_text().splitlines()
+    assert [line.split("`")[1] for line in lines if line.startswith("| `")] == list(cli.JOBS)
+
+
 def test_options_reach_the_job_and_its_result_is_written(spark, sources, tmp_path):
     output = str(tmp_path / "result")
     status = cli.main(["refundable_payments", sources, "--run-date=2026-09-02", "--output", output])
