@@ -69,8 +69,8 @@ class Delivery:
 def read_failure_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-kept failure lookup from a UTF-8 CSV file (RFC 4180) with a header line.
 
-    Quoted text survives exactly. Empty notes become null. A wrong header or a line with another
-    number of fields is an error.
+    Quoted text survives exactly, but empty notes become null. A wrong header or a line with
+    another number of fields is an error.
     """
     lookup = spark.read.schema(FAILURE_REASONS.schema).csv(
         str(path),
@@ -78,6 +78,8 @@ def read_failure_lookup(spark: SparkSession, path: str) -> DataFrame:
         enforceSchema=False,
         multiLine=True,
         escape='"',
+        # By default Spark would read a quoted empty field as null too.
+        nullValue="\0",
         encoding="UTF-8",
         mode="FAILFAST",
     )
