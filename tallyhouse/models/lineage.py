@@ -54,12 +54,15 @@ class Models:
             self._sources[table] = self._read(table)
         return self._sources[table]
 
-    def for_payment_days(self, days: Collection[date]) -> "Models":
-        """The models over the payments of some days only, with all refunds and disputes."""
-        narrowed = Models(self.spark, self._read)
-        payments = self._read(schemas.TRANSACTIONS, days)
-        narrowed._sources = {**self._sources, schemas.TRANSACTIONS: payments}
-        return narrowed
+    def on_days(self, days: Collection[date], *daily_sources: Source) -> "Models":
+        """The models over some days of the given daily tables, and over all rows of the others."""
+
+        def read(source: Source, among: Collection[date] | None = None) -> DataFrame:
+            if source in daily_sources:
+                among = days if among is None else set(days).intersection(among)
+            return self.source(source) if among is None else self._read(source, among)
+
+        return Models(self.spark, read)
 
     def recorded_since(self, cutoff: datetime) -> "Models":
         """The models over those rows of the daily tables that arrived at or after ``cutoff``."""

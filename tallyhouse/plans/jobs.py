@@ -56,20 +56,33 @@ def daily_run(
     warehouse_dir: str,
     run_date: date,
     whole_delivery: bool = False,
+    quick_checks: bool = False,
 ) -> DataFrame:
     """Land and load one date's rows, then update and check all models; report the row counts.
 
     Set ``whole_delivery`` if the files hold that date's batch alone, to keep events past midnight.
+    Set ``quick_checks`` to check that date alone instead of the whole history.
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    return runs.run_day(Delivery(spark, data_dir), lake, warehouse, run_date, whole_delivery)
+    delivery = Delivery(spark, data_dir)
+    return runs.run_day(delivery, lake, warehouse, run_date, whole_delivery, quick_checks)
 
 
 def backfill_range(
-    spark: SparkSession, *, lake_dir: str, warehouse_dir: str, first: date, last: date
+    spark: SparkSession,
+    *,
+    lake_dir: str,
+    warehouse_dir: str,
+    first: date,
+    last: date,
+    quick_checks: bool = False,
 ) -> DataFrame:
-    """Replace a range of days by their batches in the lake, then update and check all models."""
-    return runs.backfill(Lake(spark, lake_dir), Warehouse(spark, warehouse_dir), first, last)
+    """Replace a range of days by their batches in the lake, then update and check all models.
+
+    Set ``quick_checks`` to check the range alone instead of the whole history.
+    """
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+    return runs.backfill(lake, warehouse, first, last, quick_checks)
 
 
 def daily_load(

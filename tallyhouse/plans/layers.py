@@ -1,7 +1,10 @@
 """Building the warehouse layer by layer, each followed by its checks."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +12,8 @@ from tallyhouse.models.lineage import ATTEMPTS_VIEW, INTERMEDIATE_VIEWS, STAGING
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import MART_LAYER
 from tallyhouse.quality import suites
-from tallyhouse.quality.checks import Check, run_checks
-from tallyhouse.session import run_concurrently
+from tallyhouse.quality.checks import Check, TableReader, run_checks
+from tallyhouse.sources.schemas import DAILY_SOURCES
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,11 @@ class Layer:
     def results_table(self) -> Table:
         return Table(f"checks_{self.name}", f"Latest check results of the {self.name} layer.")
 
+    @property
+    def partial_results_table(self) -> Table:
+        description = f"Check results of the {self.name} layer on the days last loaded."
+        return Table(f"checks_{self.name}_loaded_days", description)
+
 
 RAW = Layer("raw", suites.RAW_CHECKS)
 STAGING = Layer("staging", suites.STAGING_CHECKS, STAGING_VIEWS)
@@ -54,32 +62,57 @@ class LayerOutcome:
         return self.checks_failed == 0
 
 
-def recorded_outcome(layer: Layer, warehouse: Warehouse) -> LayerOutcome:
-    """The outcome of the last time that a layer was checked."""
-    results = warehouse.read(layer.results_table)
+def _outcome_of(results: DataFrame) -> LayerOutcome:
     violations = [row.violations for row in results.collect()]
     return LayerOutcome(results, len(violations), sum(map(bool, violations)), sum(violations))
 
 
-def check_layer(layer: Layer, models: Models, warehouse: Warehouse) -> LayerOutcome:
-    """Run and record all of a layer's checks. Its tables are checked as they are stored."""
-    names = (table.name for table in layer.tables)
-    stored = dict(zip(names, run_concurrently(warehouse.spark, warehouse.read, layer.tables)))
+def recorded_outcome(layer: Layer, warehouse: Warehouse) -> LayerOutcome:
+    """The outcome of the last time that a layer was checked in full."""
+    return _outcome_of(warehouse.read(layer.results_table))
+
+
+def _reader(
+    layer: Layer, models: Models, warehouse: Warehouse, days: Collection[date] | None = None
+) -> TableReader:
+    """Finds the layer's tables as they are stored, and all other models as views."""
+    tables = {table.name: table for table in layer.tables}
+    views = models if days is None else models.on_days(days, *DAILY_SOURCES)
 
+    @cache
     def read(name: str) -> DataFrame:
-        return stored[name] if name in stored else models.named(name)
+        if name not in tables:
+            return views.named(name)
+        return warehouse.read(tables[name], days if tables[name].day_column else None)
+
+    return read
+
 
-    warehouse.replace(layer.results_table, run_checks(layer.checks, read).hint("rebalance"))
-    outcome = recorded_outcome(layer, warehouse)
+def check_layer(
+    layer: Layer, models: Models, warehouse: Warehouse, days: Collection[date] | None = None
+) -> LayerOutcome:
+    """Run and record all of a layer's checks.
+
+    With ``days``, only the rows of those days are checked, and the results are recorded apart.
+    Foreign keys may still point to any day, but a key repeated on another day goes unnoticed.
+    """
+    read = _reader(layer, models, warehouse, days)
+    results = run_checks(layer.checks, read, _reader(layer, models, warehouse))
+    table = layer.results_table if days is None else layer.partial_results_table
+    outcome = _outcome_of(warehouse.publish(table, results.hint("rebalance")))
     if not outcome.passed:
         log.warning("%d checks of the %s layer failed", outcome.checks_failed, layer.name)
     return outcome
 
 
-def build_layer(layer: Layer, models: Models, warehouse: Warehouse) -> LayerOutcome:
-    """Publish a layer's views, replace its tables, and check it."""
+def publish_views(layer: Layer, models: Models) -> None:
     for view in layer.views:
         models.publish_view(view)
+
+
+def build_layer(layer: Layer, models: Models, warehouse: Warehouse) -> LayerOutcome:
+    """Publish a layer's views, replace its tables, and check it."""
+    publish_views(layer, models)
     store_tables(models, warehouse, layer.tables)
     return check_layer(layer, models, warehouse)
 
@@ -102,8 +135,7 @@ def build_until_failure(
             report.append((layer.name, "skipped", 0, 0, 0))
             continue
         if layer in already_checked:
-            for view in layer.views:
-                models.publish_view(view)
+            publish_views(layer, models)
             outcome = recorded_outcome(layer, warehouse)
         else:
             outcome = build_layer(layer, models, warehouse)

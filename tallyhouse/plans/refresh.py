@@ -17,6 +17,7 @@ from tallyhouse.models.marts import ROLLING_DAYS, customer_payment_health
 from tallyhouse.models.tables import CUSTOMER_HEALTH, MERCHANT_HEALTH, MONETIZATION
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -90,7 +91,7 @@ def _refresh(models: Models, warehouse: Warehouse, mart: Table, stale: StaleDays
     elif mart is CUSTOMER_HEALTH:
         _refresh_customer_health(models, warehouse, sorted(stale.payments), days)
     elif mart.day_column and days:
-        warehouse.replace_days(mart, models.for_payment_days(days).named(mart.name), days)
+        warehouse.replace_days(mart, models.on_days(days, TRANSACTIONS).named(mart.name), days)
 
 
 def _refresh_customer_health(
@@ -107,7 +108,7 @@ def _refresh_customer_health(
         successes.alias("daily_success_count"),
         failures.alias("daily_failure_count"),
     )
-    recounted_days = models.for_payment_days(changed).int_transactions_customer_daily
+    recounted_days = models.on_days(changed, TRANSACTIONS).int_transactions_customer_daily
     health = customer_payment_health(stored_days.unionByName(recounted_days))
     rows = health.where(F.col("transaction_date").isin(restated))
     warehouse.rewrite_days(CUSTOMER_HEALTH, rows, restated)

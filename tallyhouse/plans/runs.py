@@ -2,6 +2,9 @@
 
 Failed checks are recorded and logged, but do not stop these runs. Each can be started again after
 a stop at any step, and then leaves the same tables as an undisturbed run.
+
+Checks cover the whole history, which in a large warehouse costs far more than the load itself. With
+``quick_checks``, a daily run or backfill checks only the days that it loaded.
 """
 
 import json
@@ -17,7 +20,8 @@ from tallyhouse.functions.times import date_range
 from tallyhouse.models.lineage import INTERMEDIATE_VIEWS, STAGING_VIEWS
 from tallyhouse.models.tables import FACT_TRANSACTIONS, MART_LAYER, MARTS
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.layers import INTERMEDIATE, MART, RAW, STAGING, build_layer, check_layer
+from tallyhouse.plans import layers
+from tallyhouse.plans.layers import INTERMEDIATE, MART, RAW, STAGING
 from tallyhouse.plans.loading import (
     RAW_TABLES,
     load_batches,
@@ -51,7 +55,7 @@ def build_baseline(delivery: Delivery, lake: Lake, warehouse: Warehouse, today:
     load_in_full(delivery, lake, warehouse, WAREHOUSE_SOURCES, today)
     models = stored_models(warehouse)
     for layer in (RAW, STAGING, INTERMEDIATE, MART):
-        build_layer(layer, models, warehouse)
+        layers.build_layer(layer, models, warehouse)
 
     stored = run_concurrently(warehouse.spark, warehouse.read, MART_LAYER)
     built = [
@@ -71,7 +75,12 @@ def build_baseline(delivery: Delivery, lake: Lake, warehouse: Warehouse, today:
 
 
 def run_day(
-    delivery: Delivery, lake: Lake, warehouse: Warehouse, day: date, whole_delivery: bool = False
+    delivery: Delivery,
+    lake: Lake,
+    warehouse: Warehouse,
+    day: date,
+    whole_delivery: bool = False,
+    quick_checks: bool = False,
 ) -> DataFrame:
     """Land and load one day's batch, then update and check all models.
 
@@ -87,14 +96,16 @@ def run_day(
     tables = [*(RAW_TABLES[source] for source in DAILY_SOURCES), *MARTS, FACT_TRANSACTIONS]
     before = _row_counts(warehouse, tables)
     run_concurrently(warehouse.spark, land, DAILY_SOURCES)
-    _catch_up(lake, warehouse, [day])
+    _catch_up(lake, warehouse, [day], quick_checks)
     return warehouse.spark.createDataFrame(
         list(zip((table.name for table in tables), before, _row_counts(warehouse, tables))),
         "model string, rows_before bigint, rows_after bigint",
     )
 
 
-def backfill(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataFrame:
+def backfill(
+    lake: Lake, warehouse: Warehouse, first: date, last: date, quick_checks: bool = False
+) -> DataFrame:
     """Replace a range of days by their batches in the lake, then update and check all models.
 
     The range is loaded in one write per table, and the models follow once at the end, so checks
@@ -105,23 +116,24 @@ def backfill(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataF
     if missing := lake.missing(DAILY_SOURCES, days):
         log.warning("clearing the days that have no batch: %s", ", ".join(missing))
     before = stored_day_counts(warehouse)
-    _catch_up(lake, warehouse, days)
+    _catch_up(lake, warehouse, days, quick_checks)
     return load_report(warehouse, before, days)
 
 
-def _catch_up(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> None:
+def _catch_up(lake: Lake, warehouse: Warehouse, days: Collection[date], quick_checks: bool) -> None:
     # A load may remove refunds and disputes, after which nothing tells which days they were
     # booked on. So the stale days are noted first, and stay noted until the marts have followed.
     stale = _noted_stale_days(warehouse) | _days_affected_by_load(lake, warehouse, days)
     _note_stale_days(warehouse, stale)
     load_batches(lake, warehouse, days)
 
-    models = stored_models(warehouse)
+    models, checked_days = stored_models(warehouse), days if quick_checks else None
     for layer in (STAGING, INTERMEDIATE):
-        build_layer(layer, models, warehouse)
+        layers.publish_views(layer, models)
+        layers.check_layer(layer, models, warehouse, checked_days)
     refresh_marts(models, warehouse, MART_LAYER, stale)
     _note_stale_days(warehouse, StaleDays())
-    check_layer(MART, models, warehouse)
+    layers.check_layer(MART, models, warehouse, checked_days)
 
 
 def _days_affected_by_load(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> StaleDays:

@@ -26,12 +26,12 @@ class Check(ABC):
     check_type: str
 
     @abstractmethod
-    def violations(self, read: TableReader) -> DataFrame:
-        """One row per violation, for inspection."""
+    def violations(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        """One row per violation among the model's ``rows``. ``read`` finds other tables."""
 
-    def tally(self, read: TableReader) -> tuple[DataFrame, Column]:
+    def tally(self, rows: DataFrame, read: TableReader) -> tuple[DataFrame, Column]:
         """Some rows, and the aggregate over them that gives the number of violations."""
-        return self.violations(read), F.count("*")
+        return self.violations(rows, read), F.count("*")
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class RowCheck(Check):
 
     is_broken: Callable[[], Column]
 
-    def violations(self, read: TableReader) -> DataFrame:
-        return read(self.model).where(self.is_broken())
+    def violations(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        return rows.where(self.is_broken())
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ class UniqueCheck(Check):
 
     keys: tuple[str, ...]
 
-    def violations(self, read: TableReader) -> DataFrame:
-        keyed = read(self.model).dropna(how="all", subset=list(self.keys))
+    def violations(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        keyed = rows.dropna(how="all", subset=list(self.keys))
         return keyed.groupBy(*self.keys).count().where(F.col("count") > 1)
 
 
@@ -62,18 +62,17 @@ class ForeignKeyCheck(Check):
     parent: str
     parent_column: str
 
-    def violations(self, read: TableReader) -> DataFrame:
-        return lookup(self._children(read), self._known(read), self.column_name, "left_anti")
+    def violations(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        key = self.column_name
+        return lookup(rows.dropna(subset=key), self._known(read), key, "left_anti")
 
-    def tally(self, read: TableReader) -> tuple[DataFrame, Column]:
+    def tally(self, rows: DataFrame, read: TableReader) -> tuple[DataFrame, Column]:
         """Rows are counted per value first, so a frequent value reaches the join as one row."""
-        values = self._children(read).groupBy(self.column_name).count()
-        orphans = values.join(self._known(read), self.column_name, "left_anti")
+        key = self.column_name
+        values = rows.dropna(subset=key).groupBy(key).count()
+        orphans = values.join(self._known(read), key, "left_anti")
         return orphans, F.coalesce(F.sum("count"), F.lit(0))
 
-    def _children(self, read: TableReader) -> DataFrame:
-        return read(self.model).where(F.col(self.column_name).isNotNull())
-
     def _known(self, read: TableReader) -> DataFrame:
         return read(self.parent).select(self.parent_column).toDF(self.column_name).distinct()
 
@@ -114,10 +113,13 @@ def foreign_key(model: str, column: str, parent: str, parent_column: str | None
     return ForeignKeyCheck(model, column, "relationships", parent, parent_column or column)
 
 
-def run_checks(checks: Iterable[Check], read: TableReader) -> DataFrame:
+def run_checks(
+    checks: Iterable[Check], read: TableReader, read_parent: TableReader | None = None
+) -> DataFrame:
     """One row per check: ``model, column_name, check_type, violations, passed``.
 
-    All row checks of a table share one scan of it, and only their counts are shuffled.
+    All row checks of a table share one scan of it, and only their counts are shuffled. If ``read``
+    gives just a part of each table, ``read_parent`` must give the whole for the foreign keys.
     """
 
     def result(check: Check, violations: Column) -> Column:
@@ -136,7 +138,7 @@ def run_checks(checks: Iterable[Check], read: TableReader) -> DataFrame:
         if isinstance(check, RowCheck):
             per_model[check.model].append(result(check, F.count_if(check.is_broken())))
         else:
-            rows, violations = check.tally(read)
+            rows, violations = check.tally(read(check.model), read_parent or read)
             reports.append(report(rows, [result(check, violations)]))
     reports += [report(read(model), results) for model, results in per_model.items()]
     return stack(reports).withColumn("passed", F.col("violations") == 0)

@@ -46,7 +46,7 @@ def check_merchant_invariants(warehouse: Warehouse) -> DataFrame:
     """
     mart = warehouse.read(MERCHANT_HEALTH)
     found = stack(
-        check.violations(lambda _: mart).withColumn("check_name", F.lit(check.check_type))
+        check.violations(mart, lambda _: mart).withColumn("check_name", F.lit(check.check_type))
         for check in MERCHANT_MART_INVARIANTS
     )
     violations = warehouse.publish(MERCHANT_VIOLATIONS, found)

@@ -118,6 +118,8 @@ class Warehouse:
         Other days are not touched, and a table that does not exist yet is created. ``rows`` must
         lie within ``days``. If they derive from the table itself, use ``rewrite_days``.
         """
+        if table.split_by:
+            raise ValueError(f"the days of {table.name} are split, so it can only be appended to")
         if not self.exists(table):
             self.replace(table, rows)
             return

@@ -37,7 +37,8 @@ def test_nulls_fail_only_not_null_and_counts_agree_with_the_violating_rows(spark
     }
     counted = dict(values(checks.run_checks(expected, tables.get), "check_type", "violations"))
     for check, violations in expected.items():
-        assert counted[check.check_type] == check.violations(tables.get).count() == violations
+        assert counted[check.check_type] == violations
+        assert check.violations(tables["child"], tables.get).count() == violations
 
 
 def test_broken_invariants_are_counted_and_their_rows_kept(warehouse, models):

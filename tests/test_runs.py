@@ -161,6 +161,28 @@ class TestDailyRun:
         runs.run_day(delivery, site.lake, site.warehouse, RUN_DATE, whole_delivery=True)
         assert values(loading.read_raw(site.warehouse, EVENTS), "event_id") == [("spilled",)]
 
+    def test_quick_checks_see_the_days_rows_but_every_parent(self, spark, site, tmp_path):
+        day, time = date(2026, 9, 2), at("2026-09-02")
+        batch = deliver(
+            tmp_path / "batch",
+            raw_transactions=[payment("t9", time, merchant_id="unknown")],
+            raw_refunds=[refund("r8", "june", time), refund("r9", "unknown", time)],
+        )
+        runs.run_day(Delivery(spark, batch), site.lake, site.warehouse, day, quick_checks=True)
+
+        def failed_checks(table):
+            return values(site.warehouse.read(table).where("NOT passed").drop("passed"))
+
+        assert failed_checks(layers.STAGING.partial_results_table) == [
+            ("stg_refunds", "transaction_id", "relationships", 1)
+        ]
+        assert failed_checks(layers.MART.partial_results_table) == [
+            ("fact_transactions", "merchant_id", "relationships", 1)
+        ]
+        assert failed_checks(layers.STAGING.results_table) == [
+            ("stg_transactions", "transaction_id", "unique", 1)
+        ]
+
     @pytest.mark.parametrize("table", [RAW_TABLES[EVENTS], MERCHANT_HEALTH], ids=["load", "marts"])
     def test_a_restart_completes_a_stopped_run(self, spark, site, corrected, table):
         def run():

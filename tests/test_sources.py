@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -133,6 +134,10 @@ class TestWarehouse:
         assert values(warehouse.read(self.NOTES)) == [(ONE, "x"), (THREE, "c")]
         assert data_files(warehouse.root / "notes/day=2026-09-03") == spared
 
+    def test_days_that_are_split_further_cannot_be_replaced(self, warehouse, notes):
+        with pytest.raises(ValueError, match="only be appended to"):
+            warehouse.replace_days(replace(self.NOTES, split_by=("note",)), notes(), [ONE])
+
     def test_a_failed_write_of_days_keeps_the_old_rows(self, warehouse, notes):
         broken = notes((ONE, "x")).withColumn("note", F.raise_error("broken").cast("string"))
         with pytest.raises(Exception, match="broken"):
