@@ -3,7 +3,10 @@ SELECT
     merchant_id, merchant_name_token, mcc, merchant_category, merchant_country, merchant_tier,
     risk_category, settlement_currency, processing_fee_pct, account_status, onboarding_date,
     account_status IS NOT DISTINCT FROM 'active' AS is_active,
-    ['low', 'medium', 'high'][
-        1 + len([bound FOR bound IN [0.02, 0.03] IF processing_fee_pct >= bound])
-    ] AS processing_fee_band
+    -- The fee bands with their lower bounds.
+    CASE
+        WHEN processing_fee_pct >= 0.03 THEN 'high'
+        WHEN processing_fee_pct >= 0.02 THEN 'medium'
+        ELSE 'low'
+    END AS processing_fee_band
 FROM stg_merchants

@@ -103,7 +103,8 @@ def test_a_fall_of_exactly_a_tenth_is_a_deterioration(spark, tmp_path):
 
 class TestRootCauses:
     @pytest.fixture(scope="class")
-    def outages(self, tmp_path_factory):
+    @classmethod
+    def outages(cls, tmp_path_factory):
         """One payment in ten fails, but on the last day a card segment and a merchant are down."""
         countries = {"m1": "DE", "m2": "DE", "m3": "US", "m4": "US", "m5": None}
         payments = []

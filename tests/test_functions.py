@@ -143,7 +143,8 @@ class TestJson:
         return parsed if isinstance(parsed, dict) else None
 
     @pytest.fixture(scope="class")
-    def payloads(self):
+    @classmethod
+    def payloads(cls):
         """Made-up payloads, and deliberately corrupted versions of them."""
         originals = [
             '{"a": "x\\"y\\\\", "n": -12, "o": {"a": "in", "a": "last"}, "l": [1, "s"], "z": null}',

@@ -141,7 +141,8 @@ def test_staging_jobs_publish_views(spark, awkward_dir):
 
 class TestStoredTables:
     @pytest.fixture(scope="class")
-    def stored(self, spark, awkward_dir):
+    @classmethod
+    def stored(cls, spark, awkward_dir):
         warehouse = Warehouse(spark)
         store_tables(Models.from_files(spark, awkward_dir), warehouse)
         return warehouse
