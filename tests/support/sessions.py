@@ -28,9 +28,6 @@ def session_for_tests(folder: Path) -> SparkSession:
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs never repay the work of the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
-            "-XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
