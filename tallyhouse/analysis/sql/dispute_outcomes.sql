@@ -4,7 +4,7 @@ WITH distinct_cases AS (
         dispute_id, evidence_due_at, merchant_tier,
         lower(trim(dispute_reason, $white_space)) AS reason,
         lower(trim(dispute_status, $white_space)) AS state,
-        (epoch_us(closed_at) - epoch_us(dispute_created_at)) / 86400e6 AS days_open
+        epoch_us(closed_at) - epoch_us(dispute_created_at) AS micros_open
     FROM stg_disputes
     LEFT JOIN distinct_payments USING (transaction_id)
     LEFT JOIN stg_merchants USING (merchant_id)
@@ -16,6 +16,6 @@ SELECT
     count(*) FILTER (state = 'needs_response' AND evidence_due_at < TIMESTAMP '2026-10-01')
         AS overdue,
     won / nullif(won + lost, 0) AS win_rate,
-    median(days_open) FILTER (state IN ('won', 'lost')) AS median_days_to_close
+    median(micros_open) FILTER (state IN ('won', 'lost')) / 86400e6 AS median_days_to_close
 FROM distinct_cases
 GROUP BY 1, 2
