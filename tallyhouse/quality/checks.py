@@ -70,7 +70,9 @@ class ForeignKeyCheck(Check):
         """Rows are counted per value first, so a frequent value reaches the join as one row."""
         key = self.column_name
         values = rows.dropna(subset=key).groupBy(key).count()
-        orphans = values.join(self._known(read), key, "left_anti")
+        # The optimizer may move an anti join ahead of the counting, but not an outer join.
+        known = self._known(read).withColumn("is_known", F.lit(True))
+        orphans = values.join(known, key, "left").where(F.isnull("is_known"))
         return orphans, F.coalesce(F.sum("count"), F.lit(0))
 
     def _known(self, read: TableReader) -> DataFrame:
