@@ -1,15 +1,14 @@
 """Graph algorithms as joins and aggregations. No task ever holds a node's whole neighborhood."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, salted_join
-from tallyhouse.operators.skew import hot_keys
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.skew import hot_keys, size_in_bytes
+from tallyhouse.sources.scratch import Workspace, materialize
 
 _STEPS_BETWEEN_CHECKPOINTS = 5
+_STORED_BYTES_PER_TASK = 4 << 20
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -38,28 +37,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash. Each pass removes a constant share of the nodes, so the number of passes is logarithmic
     even on a long chain, and each is cheaper than the one before.
     """
-    passes = []
-    for seed in count():
-        edges = materialize(
-            edges.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-        if passes and edges.isEmpty():
-            break
-        own, neighbor = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-            for end in "ab"
-        )
-        lowest = F.least(own, F.min(neighbor))["node"]
-        labels = materialize(_both_directions(edges).groupBy("a").agg(lowest).toDF("node", "label"))
-        passes.append(labels)
-        edges = _relabel(edges, labels, "a", "b")
-
-    final = passes.pop()
-    for labels in reversed(passes):
-        final = _relabel(labels, final, "label")
-    return final.select("node", "label")
+    with Workspace(edges.sparkSession) as scratch:
+        passes, edges = [], scratch.keep(_without_repeats(edges))
+        while not passes or not edges.isEmpty():
+            labels = scratch.keep(_sized_like(edges, _lowest_neighbors(edges, seed=len(passes))))
+            passes.append(labels)
+            contracted = _without_repeats(_relabel(edges, labels, "a", "b"))
+            spent, edges = edges, scratch.keep(_sized_like(edges, contracted))
+            scratch.free(spent)
+
+        final = passes.pop()
+        for labels in reversed(passes):
+            spent, final = final, scratch.keep(_sized_like(labels, _relabel(labels, final, "label")))
+            scratch.free(spent, labels)
+        return materialize(final.select("node", "label"))
+
+
+def _without_repeats(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
+
+def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
+    own, neighbor = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in "ab"
+    )
+    lowest = F.least(own, F.min(neighbor))["node"]
+    return _both_directions(edges).groupBy("a").agg(lowest).toDF("node", "label")
+
+
+def _sized_like(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Compute rows in no more tasks than their stored input needs, so that late passes are cheap."""
+    return rows.coalesce(1 + size_in_bytes(stored) // _STORED_BYTES_PER_TASK)
 
 
 def personalized_page_rank(
@@ -74,29 +84,35 @@ def personalized_page_rank(
 
     Nodes are numbered first, so that the steps shuffle nothing but numbers.
     """
-    nodes, links = _numbered(materialize(edges), sources)
-    is_hub = hot_keys(links, ["number"])
-    starters = nodes.where("is_source").select("number")
-    start_score = 1 / max(starters.count(), 1)
-    restart = starters.withColumn("score", F.lit(start_score * (1 - damping)))
-
-    scores = starters.withColumn("score", F.lit(start_score))
-    for step in range(steps):
-        if step and step % _STEPS_BETWEEN_CHECKPOINTS == 0:
-            scores = materialize(scores)
-        received = salted_join(links, scores, ["number"], "inner", is_hub).select(
-            F.col("neighbor").alias("number"),
-            (damping * F.col("score") * F.col("share")).alias("score"),
-        )
-        scores = received.union(restart).groupBy("number").agg(F.sum("score").alias("score"))
-    return nodes.join(scores, "number", "left").select(
-        "node", "is_source", F.coalesce("score", F.lit(0.0)).alias("score")
-    )
-
-
-def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    with Workspace(edges.sparkSession) as scratch:
+        edges = scratch.keep(edges)
+        nodes, links = _numbered(edges, sources, scratch)
+        scratch.free(edges)
+        is_hub = hot_keys(links, ["number"])
+        starters = nodes.where("is_source").select("number")
+        start_score = 1 / max(starters.count(), 1)
+        restart = starters.withColumn("score", F.lit(start_score * (1 - damping)))
+
+        scores = checkpoint = starters.withColumn("score", F.lit(start_score))
+        for step in range(steps):
+            if step and step % _STEPS_BETWEEN_CHECKPOINTS == 0:
+                scores = scratch.keep(scores)
+                scratch.free(checkpoint)
+                checkpoint = scores
+            received = salted_join(links, scores, ["number"], "inner", is_hub).select(
+                F.col("neighbor").alias("number"),
+                (damping * F.col("score") * F.col("share")).alias("score"),
+            )
+            scores = received.union(restart).groupBy("number").agg(F.sum("score").alias("score"))
+        score = F.coalesce("score", F.lit(0.0)).alias("score")
+        return materialize(nodes.join(scores, "number", "left").select("node", "is_source", score))
+
+
+def _numbered(
+    edges: DataFrame, sources: DataFrame, scratch: Workspace
+) -> tuple[DataFrame, DataFrame]:
     """The nodes with a ``number`` each, and for each number its neighbors and their ``share``."""
-    nodes = materialize(
+    nodes = scratch.keep(
         _both_directions(edges)
         .groupBy(F.col("a").alias("node"))
         .agg(F.sum("weight").alias("strength"))
@@ -113,4 +129,4 @@ def _numbered(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFram
         F.col("b.number").alias("neighbor"),
         (F.col("weight") / F.col("a.strength")).alias("share"),
     )
-    return nodes, materialize(shares)
+    return nodes, scratch.keep(shares)

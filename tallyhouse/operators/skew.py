@@ -19,10 +19,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size of the rows by Spark's statistics, which for stored rows is that of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, by Spark's statistics, is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows' size is within the session's broadcast limit."""
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -20,6 +20,7 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def __truediv__(self, relative: str) -> str:
         return posixpath.join(self.path, relative)
@@ -48,19 +49,22 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, relative: str, text: str) -> None:
-        """Write a small file so that readers find its old or its new content, never a part."""
-        draft = self._at(f"{relative}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        stream = self._files.create(self._at(relative))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def write_text(self, relative: str, text: str) -> None:
+        """Write a small file so that readers find its old or its new content, never a part."""
+        draft = f"{relative}.{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
         option = self._hadoop.Options.Rename
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
         files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-        files.rename(draft, self._at(relative), options)
+        files.rename(self._at(draft), self._at(relative), options)
 
     def move(self, source: str, target: str) -> None:
         """Move a subfolder to a place where nothing is yet."""
@@ -73,8 +77,14 @@ class Folder:
         """Create a subfolder with an unused name and return that name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))
+        self._made.add(name)
         return name
 
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that ``new_subfolder`` made. Any other name is a ``KeyError``."""
+        self._made.remove(name)
+        self._files.delete(self._at(name), True)
+
     def subfolder_until_exit(self, prefix: str) -> str:
         """Create a subfolder that is removed when the Spark application ends."""
         name = self.new_subfolder(prefix)
@@ -89,4 +99,4 @@ class Folder:
         """
         name = self.new_subfolder("_staging")
         yield name
-        self._files.delete(self._at(name), True)
+        self.discard(name)

@@ -1,6 +1,5 @@
 """Intermediate results that survive the loss of an executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,20 +11,20 @@ from tallyhouse.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+def _shared_folder(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder, or else its SQL warehouse folder."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
-    if not is_single_machine(spark):
+        return Folder(spark, configured)
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.uri("").startswith("file:") and not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def scratch_dir(spark: SparkSession) -> str:
     """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
-    shared = Folder(spark, _shared_folder(spark))
+    shared = _shared_folder(spark)
     return shared / shared.subfolder_until_exit("tallyhouse")
 
 
@@ -43,12 +42,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_files(rows, scratch_dir(rows.sparkSession))
 
 
+class Workspace:
+    """Scratch tables for one ``with`` block, each of which can be freed as soon as it is spent."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = _shared_folder(spark)
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        for name in self._tables:
+            self._shared.discard(name)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that nothing needs after the block."""
+        name = self._shared.new_subfolder("tallyhouse")
+        self._tables[name] = None
+        self._tables[name] = _through_files(rows, self._shared / name)
+        return self._tables[name]
+
+    def free(self, *spent: DataFrame) -> None:
+        """Remove the files behind frames that ``keep`` returned. Other frames are left alone."""
+        for name, table in list(self._tables.items()):
+            if any(table is frame for frame in spent):
+                self._shared.discard(name)
+                del self._tables[name]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that nothing needs after the block, which frees the space."""
-    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
-    with shared.staging_subfolder() as name:
-        yield _through_files(rows, shared / name)
+    """A workspace of one table."""
+    with Workspace(rows.sparkSession) as scratch:
+        yield scratch.keep(rows)
 
 
 @contextmanager
