@@ -73,7 +73,8 @@ def remove_repeats(
 
 def _repeated_probes(texts: DataFrame, rule: UnitRule, scratch: Workspace) -> DataFrame:
     """For each document that has any, the slots of the ``probes`` that occur more than once."""
-    probes = scratch.keep(map_batches(texts, _probe_digests, "doc_id long, slot long, digest long", rule))
+    schema = "doc_id long, slot long, digest long"
+    probes = scratch.keep(map_batches(texts, _probe_digests, schema, rule))
     repeated = scratch.keep(probes.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = scratch.keep(
         lookup(probes, repeated, "digest", "left_semi")
@@ -103,23 +104,23 @@ def _earliest_units(suspects: DataFrame, rule: UnitRule) -> DataFrame:
 def _probe_digests(batches: Iterator[pa.RecordBatch], rule: UnitRule) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         units = Units(chunk["text"], rule)
-        text, slot, first, end = units.probes()
-        digest = units.words.digests(first, end)
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(text), "slot": slot, "digest": digest})
+        probes = units.probes()
+        doc_id, digest = chunk["doc_id"].take(probes.text), units.digests(probes)
+        yield pa.record_batch({"doc_id": doc_id, "slot": probes.slot, "digest": digest})
 
 
-def _suspect_units(chunk: pa.RecordBatch, rule: UnitRule) -> tuple[Words, Spans]:
+def _suspect_units(chunk: pa.RecordBatch, rule: UnitRule) -> tuple[Units, Spans]:
     units = Units(chunk["text"], rule)
     slots, sizes = from_lists(chunk["probes"])
-    return units.words, units.behind(slot_keys(owners_of(sizes), slots))
+    return units, units.behind(slot_keys(owners_of(sizes), slots))
 
 
 def _unit_digests(batches: Iterator[pa.RecordBatch], rule: UnitRule) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, spans = _suspect_units(chunk, rule)
-        text, slot, first, end = spans.where(np.argsort(spans.text, kind="stable"))
-        units = pa.StructArray.from_arrays([slot, words.digests(first, end)], ["slot", "digest"])
-        lists = as_lists(units, np.bincount(text, minlength=len(chunk)))
+        units, spans = _suspect_units(chunk, rule)
+        spans = spans.where(np.argsort(spans.text, kind="stable"))
+        found = pa.StructArray.from_arrays([spans.slot, units.digests(spans)], ["slot", "digest"])
+        lists = as_lists(found, np.bincount(spans.text, minlength=len(chunk)))
         yield chunk.select(["doc_id", "rank"]).append_column("units", lists)
 
 

@@ -93,6 +93,10 @@ class Units:
         starts, sizes = runs_of(self._cores)
         return self._spans(self._cores[starts], self._cores[starts] + self._core, False), sizes
 
+    def digests(self, spans: Spans) -> np.ndarray:
+        """A line differs from a passage of the same words, or it could lose against itself."""
+        return self.words.digests(spans.first, spans.end) ^ (spans.slot & 1)
+
     def probes(self) -> Spans:
         return Spans(*map(np.concatenate, zip(self._lines, self._core_spans()[0])))
 
