@@ -160,9 +160,11 @@ class ShardSearch:
         skips the block's part of the long lists.
         """
         ranking = _Ranking(self._batch.ids, floors, k)
-        firsts = range(0, len(self._shard.ids), BLOCK_DOCS)
+        firsts = np.arange(0, len(self._shard.ids), BLOCK_DOCS)
         bounds = [*np.searchsorted(self._docs, firsts), len(self._docs)]
-        for first, entries in zip(firsts, map(slice, bounds, bounds[1:])):
+        # In the order of their lengths, the best documents for some queries would all come last.
+        for block in np.random.default_rng(0).permutation(len(firsts)):
+            first, entries = firsts[block], slice(bounds[block], bounds[block + 1])
             doc_ids = self._shard.ids[first : first + BLOCK_DOCS]
             lists, docs = self._lists[entries], self._docs[entries].astype(np.int64) - first
             impacts, is_long = self._impacts(entries), lists < self._long
