@@ -14,7 +14,7 @@ from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -62,6 +62,13 @@ def _frequent_tokens(pages: DataFrame, least_pages: int, least_share: float) ->
 
     They number at most the tokens of a mean page divided by ``least_share``, however large a host.
     """
+
+    def fingerprint(*columns: str) -> Column:
+        return F.xxhash64(*(F.sum(F.hash(F.lit(half), *columns)) for half in range(2)))
+
+    # A token that all its pages have k times plays k roles, each of which occurs once.
+    is_steady = F.min("count") == F.max("count")
+    vector = F.when(is_steady, fingerprint("page")).otherwise(fingerprint("page", "count"))
     schema = (
         "host long, page long, token long, parent long, depth int, is_text boolean, place int, "
         "count int, chars long"
@@ -71,8 +78,7 @@ def _frequent_tokens(pages: DataFrame, least_pages: int, least_share: float) ->
         .groupBy("host", "token", "parent", "depth", "is_text")
         .agg(
             F.count("*").alias("pages"),
-            F.xxhash64(*(F.sum(F.hash(F.lit(n), "page", "count")) for n in (0, 1))).alias("vector"),
-            (F.min("count") == F.max("count")).alias("is_steady"),
+            vector.alias("vector"),
             F.avg("place").alias("place"),
             F.sum("chars").alias("chars"),
         )

@@ -18,35 +18,33 @@ class Template:
 
     ``tokens`` are its frequent tokens in their usual order on a page, each with its ``parent``
     element, its ``vector``, the ``pages`` that have it and the ``chars`` of text in it on all of
-    them. ``is_steady`` says that these pages have it equally often.
+    them.
 
     Tokens with one vector form a class. A class is valid if it has markup, so that copied articles
-    form none, and if it nests: its tokens lie in its own elements or in those of one valid class.
+    form none. It must also nest: a token leaves its class unless it lies in an element of that
+    class or of the one around it.
     """
 
     def __init__(self, tokens: Iterable[Mapping]):
         tokens = {row["token"]: row for row in tokens}
-        classes = defaultdict(list)
-        for row in tokens.values():
-            classes[row["vector"]].append(row)
-
         self._element_classes: dict[int, int] = {}
-        self._texts_by_class: list[list[int]] = []
+        around: dict[int, int] = {}
+        elements = (row for row in tokens.values() if not row["is_text"])
+        for row in sorted(elements, key=lambda element: element["depth"]):
+            own = row["vector"]
+            outer = self._element_classes.get(row["parent"]) if row["depth"] else own
+            if outer is not None and outer in (own, around.setdefault(own, outer)):
+                self._element_classes[row["token"]] = own
+
+        self._texts_by_class: dict[int, list[int]] = defaultdict(list)
         fixed_chars: Counter[int] = Counter()
-        for vector, members in sorted(classes.items(), key=lambda c: min(r["depth"] for r in c[1])):
-            elements = {row["token"]: vector for row in members if not row["is_text"]}
-            outside = {row["parent"] for row in members if row["depth"] and not row["is_text"]}
-            around = {self._element_classes.get(token) for token in outside - elements.keys()}
-            if elements and len(around) <= 1 and None not in around:
-                self._element_classes |= elements
-        for vector in set(self._element_classes.values()):
-            texts = [row for row in classes[vector] if self._is_fixed_text(row, tokens)]
-            self._texts_by_class.append([row["token"] for row in texts])
-            for text in texts:
-                holder = text
+        for row in tokens.values():
+            if row["vector"] in around and self._is_fixed_text(row):
+                self._texts_by_class[row["vector"]].append(row["token"])
+                holder = row
                 while holder["depth"]:
                     holder = tokens[holder["parent"]]
-                    fixed_chars[holder["token"]] += text["chars"]
+                    fixed_chars[holder["token"]] += row["chars"]
 
         # What each element of the template holds on a typical page, beyond the template's own text.
         self.slot_chars = {
@@ -54,18 +52,17 @@ class Template:
             for token in self._element_classes
         }
 
-    def _is_fixed_text(self, row: Mapping, tokens: Mapping[int, Mapping]) -> bool:
+    def _is_fixed_text(self, row: Mapping) -> bool:
         if not row["is_text"] or row["parent"] not in self._element_classes:
             return False
-        holder = tokens[row["parent"]]
-        has_fixed_place = holder["vector"] == row["vector"] or holder["is_steady"]
+        has_fixed_place = self._element_classes[row["parent"]] == row["vector"]
         return has_fixed_place or row["pages"] >= _PAGES_FOR_LOOSE_TEXT
 
     def fixed_texts(self, page: Page) -> set[int]:
         """The text tokens of the classes that the page has whole and in order."""
         place = {text.token: at for at, text in reversed(list(enumerate(page.texts)))}
         fixed = set()
-        for texts in self._texts_by_class:
+        for texts in self._texts_by_class.values():
             places = [place.get(token, -1) for token in texts]
             if -1 not in places and places == sorted(places):
                 fixed.update(texts)
@@ -108,22 +105,16 @@ class Layout:
         return flags
 
     def _furniture(self, unlinked: list[int]) -> list[Element]:
-        """Elements marked as furniture, but for wrappers around the article or most of the page."""
-        totals, wrappers = list(accumulate(unlinked, initial=0)), set()
-        titles = [e for e in self.page.elements if e.tag in ("h1", "main")]
-        for element in titles:
+        """Elements marked as furniture, but for those around the title and most of the rest."""
+        wrappers = set()
+        for element in [e for e in self.page.elements if e.tag in ("h1", "main")]:
             while element and element not in wrappers:
                 wrappers.add(element)
                 element = element.parent
-        return [
-            element
-            for element in self.page.elements
-            if element.is_furniture
-            and not (
-                element in wrappers
-                and 2 * (totals[element.end] - totals[element.first]) > totals[-1]
-            )
-        ]
+        marked = [element for element in self.page.elements if element.is_furniture]
+        certain = self._covered(element for element in marked if element not in wrappers)
+        totals = list(accumulate((0 if out else n for n, out in zip(unlinked, certain)), initial=0))
+        return [e for e in marked if 2 * (totals[e.end] - totals[e.first]) <= totals[-1]]
 
     def _is_record(self, element: Element) -> bool:
         """Whether this is one of several short boxes that open with a label, such as a name."""
@@ -173,8 +164,7 @@ def _swallows_article(layout: Layout, fixed: set[int], weights: list[int]) -> bo
         text.element.tag == "h1" and text.token in fixed for text in layout.page.texts[inside]
     )
     is_mostly_fixed = 2 * sum(weights[inside]) < sum(layout.weights[inside])
-    is_article = slot.is_article or has_fixed_title and slot.parent is not None
-    return not any(weights) or is_article and is_mostly_fixed and has_fixed_title
+    return not any(weights) or (has_fixed_title and is_mostly_fixed and slot.parent is not None)
 
 
 def _is_menu(text: Text, slot: Element) -> bool:
