@@ -11,7 +11,7 @@ from tallyhouse.functions.ids import named_id
 from tallyhouse.functions.json_objects import compact_json
 from tallyhouse.functions.times import utc_day
 from tallyhouse.models.vocabulary import CANCELED, REQUIRES_ACTION, SUCCEEDED, failed, succeeded
-from tallyhouse.operators.joins import lookup_in_larger, stack
+from tallyhouse.operators.joins import lookup_in_larger, rows_with_keys, stack
 from tallyhouse.sources.layout import in_order
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, Warehouse, days_in
@@ -154,7 +154,8 @@ def add_to_log(warehouse: Warehouse, events: DataFrame) -> None:
         warehouse.replace(DERIVED_EVENTS, events)
         return
     warehouse.finish_rewrite(DERIVED_EVENTS)
-    with cached(events.join(warehouse.read(DERIVED_EVENTS), "event_id", "left_anti")) as fresh:
+    logged = rows_with_keys(warehouse.read(DERIVED_EVENTS).select("event_id"), events, "event_id")
+    with cached(events.join(logged, "event_id", "left_anti")) as fresh:
         days = days_in(fresh, "event_date")
         merged = warehouse.read(DERIVED_EVENTS, days).unionByName(fresh)
         warehouse.rewrite_days(DERIVED_EVENTS, merged, days)

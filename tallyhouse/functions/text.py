@@ -47,3 +47,8 @@ def names_of_true(conditions: Mapping[str, Column]) -> Column:
     """An array with the names of the conditions that are true, in alphabetical order."""
     names = (F.when(conditions[name], name) for name in sorted(conditions))
     return F.array_compact(F.array(*names))
+
+
+def quoted(column: str) -> str:
+    """A column name that Spark takes literally, also if it has dots or backticks."""
+    return "`" + column.replace("`", "``") + "`"

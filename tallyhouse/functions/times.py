@@ -86,3 +86,10 @@ def date_range(first: date, last: date) -> list[date]:
 def widen(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
     """The given days together with those up to ``before`` days earlier and ``after`` days later."""
     return sorted({day + timedelta(offset) for day in days for offset in range(-before, after + 1)})
+
+
+def day_runs(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each run of consecutive days, oldest first."""
+    known, one = set(days), timedelta(1)
+    firsts = sorted(day for day in known if day - one not in known)
+    return list(zip(firsts, sorted(day for day in known if day + one not in known)))

@@ -1,6 +1,6 @@
 """How the models derive from the source tables and from each other."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import cached_property
 from typing import Protocol
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_nanos
 from tallyhouse.models import intermediate, marts, staging, star
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.sources import schemas
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.schemas import Source
@@ -54,13 +55,19 @@ class Models:
             self._sources[table] = self._read(table)
         return self._sources[table]
 
-    def on_days(self, days: Collection[date], *daily_sources: Source) -> "Models":
-        """The models over some days of the given daily tables, and over all rows of the others."""
+    def for_payments(
+        self,
+        days: Collection[date] | None,
+        choose: Callable[[DataFrame], DataFrame] = lambda payments: payments,
+    ) -> "Models":
+        """The models over the chosen raw payments of some days, and their refunds and disputes."""
+        payments = choose(self._read(schemas.TRANSACTIONS, days))
 
         def read(source: Source, among: Collection[date] | None = None) -> DataFrame:
-            if source in daily_sources:
-                among = days if among is None else set(days).intersection(among)
-            return self.source(source) if among is None else self._read(source, among)
+            rows = payments if source is schemas.TRANSACTIONS else self.source(source)
+            if source in (schemas.REFUNDS, schemas.DISPUTES):
+                rows = rows_with_keys(rows, payments, "transaction_id")
+            return rows if among is None else source.on_days(rows, among)
 
         return Models(self.spark, read)
 
@@ -68,7 +75,7 @@ class Models:
         """The models over those rows of the daily tables that arrived at or after ``cutoff``."""
 
         def read(source: Source, days: Collection[date] | None = None) -> DataFrame:
-            rows = self._read(source, days)
+            rows = self.source(source) if days is None else self._read(source, days)
             if source not in schemas.DAILY_SOURCES:
                 return rows
             return rows.where(F.col("record_created_at") >= epoch_nanos(cutoff))

@@ -10,9 +10,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
 
+# The size of the Bloom filter in ``rows_with_keys``, in words of 64 bits: 16 MiB of bits at most.
+_FILTER_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -62,6 +66,22 @@ def lookup_in_larger(rows: DataFrame, side: DataFrame, on: str, keys_from: DataF
     return lookup(rows, once_per_key(wanted, on), on, sizes_from=keys_from)
 
 
+def rows_with_keys(history: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """A semi join whose shuffle follows the number of ``keys``, not the length of ``history``.
+
+    The keys are folded into a Bloom filter of bounded size, with three bits per key in one word.
+    History is scanned against that, and only the rows that pass go on to the exact join.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(on), 18), F.lit(_FILTER_WORDS))
+    places = (f"int(shiftright(xxhash64(`{on}`), {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    if history.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0:
+        history = history.join(F.broadcast(bloom), passes, "left_semi")
+    return history.join(keys.select(on), on, "left_semi").select(*map(quoted, history.columns))
+
+
 def flag_matches(
     rows: DataFrame, side: DataFrame, on: str, flag: str, sizes_from: DataFrame | None = None
 ) -> DataFrame:

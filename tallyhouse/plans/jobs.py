@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.lineage import Models
-from tallyhouse.models.tables import MART_LAYER
+from tallyhouse.models.storing import store_tables
+from tallyhouse.models.tables import MART_LAYER, MARTS
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans import incremental, layers, loading, payment_versions, runs
+from tallyhouse.plans import incremental, layers, loading, payment_versions, rechecks, runs
 from tallyhouse.plans.payment_versions import CURRENT_PAYMENTS, as_versions, newest_versions
 from tallyhouse.quality.suites import WHOLE_ROW
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.schemas import RAW_SOURCES
+from tallyhouse.sources.raw_tables import RAW_TABLES
+from tallyhouse.sources.schemas import DAILY_SOURCES, RAW_SOURCES, SOURCES, TRANSACTIONS, Source
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -56,33 +58,22 @@ def daily_run(
     warehouse_dir: str,
     run_date: date,
     whole_delivery: bool = False,
-    quick_checks: bool = False,
 ) -> DataFrame:
     """Land and load one date's rows, then update and check all models; report the row counts.
 
     Set ``whole_delivery`` if the files hold that date's batch alone, to keep events past midnight.
-    Set ``quick_checks`` to check that date alone instead of the whole history.
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     delivery = Delivery(spark, data_dir)
-    return runs.run_day(delivery, lake, warehouse, run_date, whole_delivery, quick_checks)
+    return runs.run_day(delivery, lake, warehouse, run_date, whole_delivery)
 
 
 def backfill_range(
-    spark: SparkSession,
-    *,
-    lake_dir: str,
-    warehouse_dir: str,
-    first: date,
-    last: date,
-    quick_checks: bool = False,
+    spark: SparkSession, *, lake_dir: str, warehouse_dir: str, first: date, last: date
 ) -> DataFrame:
-    """Replace a range of days by their batches in the lake, then update and check all models.
-
-    Set ``quick_checks`` to check the range alone instead of the whole history.
-    """
+    """Replace a range of days by their batches in the lake, then update and check all models."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    return runs.backfill(lake, warehouse, first, last, quick_checks)
+    return runs.backfill(lake, warehouse, first, last)
 
 
 def daily_load(
@@ -119,10 +110,46 @@ def daily_lake_landing(
 ) -> DataFrame:
     """Write the four daily tables to one dated lake folder per day, and count each folder."""
     lake = Lake(spark, lake_dir)
-    landed = lake.land_daily_tables(Delivery(spark, data_dir))
+    landed = loading.land_daily_tables(Delivery(spark, data_dir), lake)
     return stack(run_concurrently(spark, lambda s: lake.folder_sizes(s, landed[s]), landed))
 
 
+def lake_table_load(
+    spark: SparkSession,
+    *,
+    lake_dir: str,
+    daily_from: date,
+    table: str = TRANSACTIONS.name,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Load a daily table from all its batches, whose columns may differ; report each column.
+
+    Batches before ``daily_from`` replace the table, and the others are added as days.
+    """
+    warehouse, source = Warehouse(spark, warehouse_dir), SOURCES[table]
+    loading.reload_table(Lake(spark, lake_dir), warehouse, source, daily_from)
+    return loading.profile_columns(warehouse, source)
+
+
+def load_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each daily table's delivered rows by the day they would be loaded into."""
+    delivery = Delivery(spark, data_dir)
+
+    def preview(source: Source) -> DataFrame:
+        days = loading.rows_per_load_day(source, delivery.read(source))
+        return days.select(F.lit(source.name).alias("table_name"), "*")
+
+    return stack(run_concurrently(spark, preview, DAILY_SOURCES))
+
+
+def payment_tables_replace(spark: SparkSession, data_dir: str, *, warehouse_dir: str) -> DataFrame:
+    """Replace the raw payments and the five marts, each at one stroke; report what is stored."""
+    delivery, warehouse = Delivery(spark, data_dir), Warehouse(spark, warehouse_dir)
+    loading.replace_raw(warehouse, TRANSACTIONS, delivery.read_conformed(TRANSACTIONS))
+    store_tables(Models(spark, delivery.read), warehouse, MARTS)
+    return loading.table_extents(warehouse, [RAW_TABLES[TRANSACTIONS], *MARTS])
+
+
 def staging_layer_build(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -181,6 +208,14 @@ def incremental_customer_health(
     return incremental.refresh_customer_health(models, warehouse, cutoff)
 
 
+def incremental_checks(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str, cutoff: datetime
+) -> DataFrame:
+    """Update the marts and recorded check results for new rows, to the totals of a full check."""
+    models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return rechecks.add_new_rows(models, warehouse, cutoff)
+
+
 def register_marts(spark: SparkSession, *, warehouse_dir: str, database: str) -> DataFrame:
     """Show the stored marts and star schema in a catalog database, for SQL and BI tools."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -1,9 +1,7 @@
 """Building the warehouse layer by layer, each followed by its checks."""
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -11,9 +9,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.models.lineage import ATTEMPTS_VIEW, INTERMEDIATE_VIEWS, STAGING_VIEWS, Models
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import MART_LAYER
-from tallyhouse.quality import suites
-from tallyhouse.quality.checks import Check, TableReader, run_checks
-from tallyhouse.sources.schemas import DAILY_SOURCES
+from tallyhouse.quality import findings, suites
+from tallyhouse.quality.checks import Check, TableReader
+from tallyhouse.quality.findings import Changes
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,9 +31,9 @@ class Layer:
         return Table(f"checks_{self.name}", f"Latest check results of the {self.name} layer.")
 
     @property
-    def partial_results_table(self) -> Table:
-        description = f"Check results of the {self.name} layer on the days last loaded."
-        return Table(f"checks_{self.name}_loaded_days", description)
+    def findings_table(self) -> Table:
+        description = f"The days and ids that have violations in the {self.name} layer."
+        return Table(f"findings_{self.name}", description)
 
 
 RAW = Layer("raw", suites.RAW_CHECKS)
@@ -72,34 +70,33 @@ def recorded_outcome(layer: Layer, warehouse: Warehouse) -> LayerOutcome:
     return _outcome_of(warehouse.read(layer.results_table))
 
 
-def _reader(
-    layer: Layer, models: Models, warehouse: Warehouse, days: Collection[date] | None = None
-) -> TableReader:
+def _reader(layer: Layer, models: Models, warehouse: Warehouse) -> TableReader:
     """Finds the layer's tables as they are stored, and all other models as views."""
     tables = {table.name: table for table in layer.tables}
-    views = models if days is None else models.on_days(days, *DAILY_SOURCES)
 
     @cache
     def read(name: str) -> DataFrame:
-        if name not in tables:
-            return views.named(name)
-        return warehouse.read(tables[name], days if tables[name].day_column else None)
+        return warehouse.read(tables[name]) if name in tables else models.named(name)
 
     return read
 
 
 def check_layer(
-    layer: Layer, models: Models, warehouse: Warehouse, days: Collection[date] | None = None
+    layer: Layer, models: Models, warehouse: Warehouse, changes: Changes | None = None
 ) -> LayerOutcome:
     """Run and record all of a layer's checks.
 
-    With ``days``, only the rows of those days are checked, and the results are recorded apart.
-    Foreign keys may still point to any day, but a key repeated on another day goes unnoticed.
+    Given the ``changes`` since the last time, only these are checked, with the same results.
     """
-    read = _reader(layer, models, warehouse, days)
-    results = run_checks(layer.checks, read, _reader(layer, models, warehouse))
-    table = layer.results_table if days is None else layer.partial_results_table
-    outcome = _outcome_of(warehouse.publish(table, results.hint("rebalance")))
+    read = _reader(layer, models, warehouse)
+    if changes is None:
+        found = findings.find_violations(layer.checks, read)
+    else:
+        stored = warehouse.read(layer.findings_table)
+        found = findings.update_findings(stored, layer.checks, read, changes)
+    found = warehouse.publish(layer.findings_table, found.hint("rebalance"))
+    results = findings.totals(layer.checks, found).coalesce(1)
+    outcome = _outcome_of(warehouse.publish(layer.results_table, results))
     if not outcome.passed:
         log.warning("%d checks of the %s layer failed", outcome.checks_failed, layer.name)
     return outcome

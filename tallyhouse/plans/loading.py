@@ -7,12 +7,13 @@ a retry replaces the day instead of doubling it, and no other day is read or wri
 from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import count_sum
+from tallyhouse.functions.text import quoted
+from tallyhouse.functions.times import date_range
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.vocabulary import FAILURE_CATEGORIES, RECOVERABILITIES
 from tallyhouse.operators.joins import stack
@@ -20,10 +21,13 @@ from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.suites import LOOKUP_CHECKS
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.delivery import Delivery, read_failure_lookup
-from tallyhouse.sources.lake import BATCH_DATE, Lake
+from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.raw_tables import RAW_TABLES, read_raw
 from tallyhouse.sources.schemas import (
+    BATCH_DATE,
     DAILY_SOURCES,
     FAILURE_REASONS,
+    LOAD_DATE,
     TRANSACTIONS,
     WAREHOUSE_SOURCES,
     Source,
@@ -31,26 +35,28 @@ from tallyhouse.sources.schemas import (
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-LOAD_DATE = "load_date"
-
 DayCounts = dict[Source, Counter[date]]
 
-RAW_TABLES = {
-    source: Table(source.name, source.description, LOAD_DATE if source.time_column else None)
-    for source in WAREHOUSE_SOURCES
-}
 
+def stored_models(warehouse: Warehouse) -> Models:
+    """The models over the warehouse's raw tables as they are now."""
+
+    def read(source: Source, days: Collection[date] | None = None) -> DataFrame:
+        return source.as_declared(read_raw(warehouse, source, days))
 
-def read_raw(
-    warehouse: Warehouse, source: Source, days: Collection[date] | None = None
-) -> DataFrame:
-    """A stored raw table, or some of its days, with exactly the source's columns."""
-    return warehouse.read(RAW_TABLES[source], days).drop(LOAD_DATE)
+    return Models(warehouse.spark, read)
 
 
-def stored_models(warehouse: Warehouse) -> Models:
-    """The models over the warehouse's raw tables as they are now."""
-    return Models(warehouse.spark, partial(read_raw, warehouse))
+def land_daily_tables(
+    delivery: Delivery, lake: Lake, days: Collection[date] | None = None
+) -> dict[Source, list[date]]:
+    """Land the four daily tables, or some of their days, and return each table's days."""
+
+    def land(source: Source) -> list[date]:
+        return lake.land_by_day(source, delivery.read_conformed(source, days))
+
+    delivery.require(DAILY_SOURCES)
+    return dict(zip(DAILY_SOURCES, run_concurrently(lake.spark, land, DAILY_SOURCES)))
 
 
 def replace_raw(warehouse: Warehouse, source: Source, rows: DataFrame) -> None:
@@ -65,7 +71,7 @@ def load_in_full(
 ) -> None:
     """Land whole source tables under ``today`` and replace the raw tables from what was landed.
 
-    Nothing is replaced unless every table was delivered with all of its columns.
+    Nothing is replaced unless every table was delivered with its required columns.
     """
     spark, snapshots = warehouse.spark, lake.snapshots
 
@@ -87,7 +93,7 @@ def profile_raw(warehouse: Warehouse, sources: Iterable[Source]) -> DataFrame:
     def profile(source: Source) -> DataFrame:
         rows = read_raw(warehouse, source)
         width = F.lit(len(rows.columns)).cast("bigint")
-        filled_cells = sum(F.count(column) for column in rows.columns)
+        filled_cells = sum(F.count(quoted(column)) for column in rows.columns)
         return rows.agg(
             F.lit(source.name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -98,31 +104,82 @@ def profile_raw(warehouse: Warehouse, sources: Iterable[Source]) -> DataFrame:
     return stack(run_concurrently(warehouse.spark, profile, sources))
 
 
+def profile_columns(warehouse: Warehouse, source: Source) -> DataFrame:
+    """For each column that a stored daily table was ever delivered with, where it is filled."""
+    rows = warehouse.read(RAW_TABLES[source])
+
+    def profile(name: str) -> Column:
+        filled_on = F.when(F.col(quoted(name)).isNotNull(), F.col(LOAD_DATE))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(name in source.columns).alias("is_declared"),
+            F.count("*").alias("row_count"),
+            F.count(quoted(name)).alias("filled_rows"),
+            F.min(filled_on).alias("first_date"),
+            F.max(filled_on).alias("last_date"),
+        )
+
+    columns = F.array(*map(profile, rows.drop(LOAD_DATE).columns))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns")).where("row_count > 0")
+
+
+def table_extents(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """The ``row_count`` and ``last_date`` that a reader finds in tables stored by day just now."""
+
+    def extent(table: Table) -> tuple:
+        return table.name, *warehouse.read(table).agg(F.count("*"), F.max(table.day_column)).first()
+
+    extents = run_concurrently(warehouse.spark, extent, tables)
+    return warehouse.spark.createDataFrame(extents, "model string, row_count long, last_date date")
+
+
 def rows_per_load_day(source: Source, rows: DataFrame) -> DataFrame:
     """Count a delivery's rows by the day they will be loaded into, whatever its time type."""
     by_day = rows.groupBy(source.day(rows).alias(LOAD_DATE))
     return by_day.agg(F.count("*").alias("row_count"))
 
 
-def load_batches(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> None:
-    """Replace ``days`` in the four daily tables by their batches; a day without one is cleared.
+def _as_loaded(lake: Lake, source: Source, days: Collection[date]) -> DataFrame:
+    """Batches with their ``load_date``.
 
     A row is stored under its batch's date, so an event that slipped past midnight is still
     replaced along with its batch. A payment in the batch of another day fails the load, because
     the marts are refreshed by that day.
     """
+    batches, load_date = lake.read(source, days), F.col(BATCH_DATE)
+    if source is TRANSACTIONS:
+        stray = F.format_string("payment %s is in the batch of another day", source.key)
+        is_own_day = source.day(batches) == load_date
+        load_date = F.when(is_own_day, load_date).otherwise(F.raise_error(stray))
+    return batches.withColumn(LOAD_DATE, load_date).drop(BATCH_DATE)
+
+
+def load_batches(
+    lake: Lake,
+    warehouse: Warehouse,
+    days: Collection[date],
+    sources: Collection[Source] = DAILY_SOURCES,
+) -> None:
+    """Replace ``days`` in daily tables by their batches; a day that never had one is cleared.
+
+    If a landing of one of the days is unfinished, nothing is loaded.
+    """
 
     def load(source: Source) -> None:
-        batches = lake.read(source, days)
-        load_date = F.col(BATCH_DATE)
-        if source is TRANSACTIONS:
-            stray = F.format_string("payment %s is in the batch of another day", source.key)
-            is_own_day = source.day(batches) == load_date
-            load_date = F.when(is_own_day, load_date).otherwise(F.raise_error(stray))
-        rows = batches.withColumn(LOAD_DATE, load_date).drop(BATCH_DATE)
-        warehouse.replace_days(RAW_TABLES[source], rows, days)
-
-    run_concurrently(warehouse.spark, load, DAILY_SOURCES)
+        warehouse.replace_days(RAW_TABLES[source], _as_loaded(lake, source, days), days)
+
+    lake.require_finished(sources, days)
+    run_concurrently(warehouse.spark, load, sources)
+
+
+def reload_table(lake: Lake, warehouse: Warehouse, source: Source, daily_from: date) -> None:
+    """Replace a daily table by its batches before ``daily_from``, then add the later days."""
+    days = lake.days(source)
+    earlier = [day for day in days if day < daily_from]
+    if days:
+        lake.require_finished([source], date_range(days[0], days[-1]))
+    warehouse.replace(RAW_TABLES[source], _as_loaded(lake, source, earlier))
+    load_batches(lake, warehouse, days[len(earlier) :], [source])
 
 
 def stored_day_counts(warehouse: Warehouse, days: Collection[date] | None = None) -> DayCounts:

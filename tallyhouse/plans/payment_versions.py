@@ -2,7 +2,7 @@
 
 A higher ``data_version`` wins, and a null version is lowest. At equal versions the original row
 wins over an update. So the outcome does not depend on the order of arrival, and merging the same
-rows again changes nothing.
+rows again changes nothing. If the warehouse has daily totals, every merge brings them along.
 """
 
 from datetime import date
@@ -10,7 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import money_sum
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.ranking import greatest_per_key
+from tallyhouse.sources.layout import whole_days
 from tallyhouse.sources.warehouse import Table, Warehouse, days_in
 
 CURRENT_PAYMENTS = Table(
@@ -20,7 +23,15 @@ CURRENT_PAYMENTS = Table(
     column_descriptions={"is_original": "The row is the payment as first delivered."},
 )
 
+DAILY_TOTALS = Table(
+    "daily_payment_totals",
+    "Number and sum of payments in their newest version, per day, currency and status.",
+    day_column="transaction_date",
+    layout=whole_days,
+)
+
 _PRECEDENCE = ("data_version", "is_original")
+_UNCOUNTED_DAYS = "uncounted_days"
 
 
 def as_versions(payments: DataFrame, original: bool) -> DataFrame:
@@ -40,35 +51,45 @@ def find_changes(warehouse: Warehouse, newest: DataFrame) -> DataFrame:
     can move a payment to any day, so ids and versions are looked up in the whole table.
     """
     warehouse.finish_rewrite(CURRENT_PAYMENTS)
-    # The semi join lets Spark broadcast a small batch, so that the table is scanned, not shuffled.
-    stored = (
-        warehouse.read(CURRENT_PAYMENTS)
-        .join(newest, "transaction_id", "left_semi")
-        .select(
-            "transaction_id",
-            F.col("transaction_date").alias("stored_date"),
-            F.struct(*_PRECEDENCE).alias("stored_rank"),
-        )
+    stored = rows_with_keys(warehouse.read(CURRENT_PAYMENTS), newest, "transaction_id").select(
+        "transaction_id",
+        F.col("transaction_date").alias("stored_date"),
+        F.struct(*_PRECEDENCE).alias("stored_rank"),
     )
     wins = F.isnull("stored_rank") | (F.struct(*_PRECEDENCE) > F.col("stored_rank"))
     return newest.join(stored, "transaction_id", "left").where(wins).drop("stored_rank")
 
 
-def days_changed(changes: DataFrame) -> list[date]:
-    """The days that changes add a payment to or take one from."""
-    return days_in(changes, "transaction_date", "stored_date")
-
+def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Rewrite the changed days and their totals. A payment that moved leaves no old row.
 
-def merged_days(warehouse: Warehouse, changes: DataFrame, days: list[date]) -> DataFrame:
-    """What the changed days hold once the changes are applied."""
+    Once the payments are merged, a restart finds no changes. So their days are noted first, and
+    stay noted until the totals have followed.
+    """
+    days = days_in(changes, "transaction_date", "stored_date")
+    noted = {*warehouse.note(_UNCOUNTED_DAYS, []), *map(str, days)}
+    warehouse.save_note(_UNCOUNTED_DAYS, sorted(noted))
     kept = warehouse.read(CURRENT_PAYMENTS, days).join(changes, "transaction_id", "left_anti")
-    return kept.unionByName(changes.drop("stored_date"))
+    warehouse.rewrite_days(CURRENT_PAYMENTS, kept.unionByName(changes.drop("stored_date")), days)
+    if warehouse.exists(DAILY_TOTALS):
+        update_totals(warehouse)
 
 
-def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rewrite the changed days. A payment that moved to another day leaves no old row."""
-    days = days_changed(changes)
-    warehouse.rewrite_days(CURRENT_PAYMENTS, merged_days(warehouse, changes, days), days)
+def update_totals(warehouse: Warehouse) -> None:
+    """Recount the days that merges have changed, or all days if there are no totals yet."""
+    warehouse.finish_rewrite(CURRENT_PAYMENTS)
+    days = [date.fromisoformat(day) for day in warehouse.note(_UNCOUNTED_DAYS, [])]
+    if not warehouse.exists(DAILY_TOTALS):
+        warehouse.replace(DAILY_TOTALS, _totals(warehouse.read(CURRENT_PAYMENTS)))
+    elif days:
+        warehouse.replace_days(DAILY_TOTALS, _totals(warehouse.read(CURRENT_PAYMENTS, days)), days)
+    warehouse.save_note(_UNCOUNTED_DAYS, [])
+
+
+def _totals(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("transaction_date", "currency", "status").agg(
+        F.count("*").alias("payments"), money_sum("amount").alias("total_amount")
+    )
 
 
 def with_merge_actions(payments: DataFrame, changes: DataFrame) -> DataFrame:

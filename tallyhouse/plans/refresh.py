@@ -15,9 +15,8 @@ from tallyhouse.functions.times import widen
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.marts import ROLLING_DAYS, customer_payment_health
 from tallyhouse.models.tables import CUSTOMER_HEALTH, MERCHANT_HEALTH, MONETIZATION
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import rows_with_keys, stack
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -67,7 +66,9 @@ def find_stale_days(
     ]
     if records:
         kinds = stack(records).groupBy("transaction_id").agg(F.collect_set("kind").alias("kinds"))
-        matched = lookup(payments, kinds, "transaction_id", "inner")
+        named = rows_with_keys(payments, stack(records), "transaction_id")
+        matched = named.select("transaction_id", "transaction_date").distinct()
+        matched = matched.join(kinds, "transaction_id")
         touched.append(matched.select("transaction_date", F.explode("kinds").alias("kind")))
     days = stack(touched).groupBy("kind").agg(F.collect_set("transaction_date"))
     return StaleDays(**{kind: frozenset(dates) for kind, dates in days.collect()})
@@ -78,8 +79,9 @@ def refresh_marts(
 ) -> None:
     """Bring tables of the mart layer up to date with ``models``, which include the new rows.
 
-    Only the payments of the stale days are read. A table that is not stored yet is built in full;
-    a dimension that is stored is left alone, since daily rows do not affect it.
+    Only the payments of the stale days are read, and only their refunds and disputes summed up. A
+    table that is not stored yet is built in full; a stored dimension is left alone, since daily
+    rows do not affect it.
     """
     run_concurrently(warehouse.spark, lambda mart: _refresh(models, warehouse, mart, stale), marts)
 
@@ -91,7 +93,7 @@ def _refresh(models: Models, warehouse: Warehouse, mart: Table, stale: StaleDays
     elif mart is CUSTOMER_HEALTH:
         _refresh_customer_health(models, warehouse, sorted(stale.payments), days)
     elif mart.day_column and days:
-        warehouse.replace_days(mart, models.on_days(days, TRANSACTIONS).named(mart.name), days)
+        warehouse.replace_days(mart, models.for_payments(days).named(mart.name), days)
 
 
 def _refresh_customer_health(
@@ -108,7 +110,7 @@ def _refresh_customer_health(
         successes.alias("daily_success_count"),
         failures.alias("daily_failure_count"),
     )
-    recounted_days = models.on_days(changed, TRANSACTIONS).int_transactions_customer_daily
+    recounted_days = models.for_payments(changed).int_transactions_customer_daily
     health = customer_payment_health(stored_days.unionByName(recounted_days))
     rows = health.where(F.col("transaction_date").isin(restated))
     warehouse.rewrite_days(CUSTOMER_HEALTH, rows, restated)

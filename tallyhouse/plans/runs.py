@@ -3,11 +3,10 @@
 Failed checks are recorded and logged, but do not stop these runs. Each can be started again after
 a stop at any step, and then leaves the same tables as an undisturbed run.
 
-Checks cover the whole history, which in a large warehouse costs far more than the load itself. With
-``quick_checks``, a daily run or backfill checks only the days that it loaded.
+Recorded check results always cover the whole history. A daily run or backfill checks only what it
+changed, unless another job, or a stopped run, has written to the tables since they were checked.
 """
 
-import json
 import logging
 from collections.abc import Collection, Iterable
 from dataclasses import asdict
@@ -23,18 +22,18 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.plans import layers
 from tallyhouse.plans.layers import INTERMEDIATE, MART, RAW, STAGING
 from tallyhouse.plans.loading import (
-    RAW_TABLES,
     load_batches,
     load_in_full,
     load_report,
-    read_raw,
     stored_day_counts,
     stored_models,
 )
+from tallyhouse.plans.rechecks import CHECKED_SOURCES, check_models, touched_by
 from tallyhouse.plans.refresh import StaleDays, find_stale_days, refresh_marts
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.raw_tables import RAW_TABLES, read_raw
 from tallyhouse.sources.schemas import (
     DAILY_SOURCES,
     DISPUTES,
@@ -43,11 +42,17 @@ from tallyhouse.sources.schemas import (
     WAREHOUSE_SOURCES,
     Source,
 )
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-_STALE_DAYS_FILE = "_stale_days.json"
+_STALE_DAYS = "stale_days"
+_CHECKED_TABLES = (
+    *RAW_TABLES.values(),
+    *MART_LAYER,
+    *(layer.findings_table for layer in layers.MODEL_LAYERS.values()),
+)
 
 
 def build_baseline(delivery: Delivery, lake: Lake, warehouse: Warehouse, today: date) -> DataFrame:
@@ -56,6 +61,7 @@ def build_baseline(delivery: Delivery, lake: Lake, warehouse: Warehouse, today:
     models = stored_models(warehouse)
     for layer in (RAW, STAGING, INTERMEDIATE, MART):
         layers.build_layer(layer, models, warehouse)
+    warehouse.watch(_CHECKED_TABLES)
 
     stored = run_concurrently(warehouse.spark, warehouse.read, MART_LAYER)
     built = [
@@ -75,12 +81,7 @@ def build_baseline(delivery: Delivery, lake: Lake, warehouse: Warehouse, today:
 
 
 def run_day(
-    delivery: Delivery,
-    lake: Lake,
-    warehouse: Warehouse,
-    day: date,
-    whole_delivery: bool = False,
-    quick_checks: bool = False,
+    delivery: Delivery, lake: Lake, warehouse: Warehouse, day: date, whole_delivery: bool = False
 ) -> DataFrame:
     """Land and load one day's batch, then update and check all models.
 
@@ -96,73 +97,68 @@ def run_day(
     tables = [*(RAW_TABLES[source] for source in DAILY_SOURCES), *MARTS, FACT_TRANSACTIONS]
     before = _row_counts(warehouse, tables)
     run_concurrently(warehouse.spark, land, DAILY_SOURCES)
-    _catch_up(lake, warehouse, [day], quick_checks)
+    _catch_up(lake, warehouse, [day])
     return warehouse.spark.createDataFrame(
         list(zip((table.name for table in tables), before, _row_counts(warehouse, tables))),
         "model string, rows_before bigint, rows_after bigint",
     )
 
 
-def backfill(
-    lake: Lake, warehouse: Warehouse, first: date, last: date, quick_checks: bool = False
-) -> DataFrame:
+def backfill(lake: Lake, warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Replace a range of days by their batches in the lake, then update and check all models.
 
     The range is loaded in one write per table, and the models follow once at the end, so checks
-    never see a half-loaded range. A day without a batch is cleared. Returns the stored rows before
-    and after per daily table, for every day of the range and every other day that has rows.
+    never see a half-loaded range. A day without a batch is cleared, but an unfinished landing fails
+    the run. Returns the stored rows before and after per daily table, for every day of the range
+    and every other day that has rows.
     """
     days = date_range(first, last)
+    lake.require_finished(DAILY_SOURCES, days)
     if missing := lake.missing(DAILY_SOURCES, days):
         log.warning("clearing the days that have no batch: %s", ", ".join(missing))
     before = stored_day_counts(warehouse)
-    _catch_up(lake, warehouse, days, quick_checks)
+    _catch_up(lake, warehouse, days)
     return load_report(warehouse, before, days)
 
 
-def _catch_up(lake: Lake, warehouse: Warehouse, days: Collection[date], quick_checks: bool) -> None:
+def _catch_up(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> None:
+    changed = {source: _old_and_new(lake, warehouse, source, days) for source in CHECKED_SOURCES}
     # A load may remove refunds and disputes, after which nothing tells which days they were
     # booked on. So the stale days are noted first, and stay noted until the marts have followed.
-    stale = _noted_stale_days(warehouse) | _days_affected_by_load(lake, warehouse, days)
+    stale = _noted_stale_days(warehouse) | StaleDays(payments=frozenset(days))
+    if warehouse.exists(RAW_TABLES[TRANSACTIONS]):
+        payments = stored_models(warehouse).stg_transactions
+        stale |= find_stale_days(payments, None, changed[REFUNDS], changed[DISPUTES])
     _note_stale_days(warehouse, stale)
-    load_batches(lake, warehouse, days)
-
-    models, checked_days = stored_models(warehouse), days if quick_checks else None
-    for layer in (STAGING, INTERMEDIATE):
-        layers.publish_views(layer, models)
-        layers.check_layer(layer, models, warehouse, checked_days)
-    refresh_marts(models, warehouse, MART_LAYER, stale)
-    _note_stale_days(warehouse, StaleDays())
-    layers.check_layer(MART, models, warehouse, checked_days)
-
-
-def _days_affected_by_load(lake: Lake, warehouse: Warehouse, days: Collection[date]) -> StaleDays:
-    def incoming_and_outgoing(source: Source) -> DataFrame:
-        batches = [lake.read(source, days)]
-        if warehouse.exists(RAW_TABLES[source]):
-            batches.append(read_raw(warehouse, source, days))
-        return stack(batches)
-
-    loaded = StaleDays(payments=frozenset(days))
-    if not warehouse.exists(RAW_TABLES[TRANSACTIONS]):
-        return loaded
-    return loaded | find_stale_days(
-        stored_models(warehouse).stg_transactions,
-        new_refunds=incoming_and_outgoing(REFUNDS),
-        new_disputes=incoming_and_outgoing(DISPUTES),
-    )
+
+    with Workspace(warehouse.spark) as scratch:
+        touched = scratch.keep(touched_by(changed)) if warehouse.is_unchanged() else None
+        load_batches(lake, warehouse, days)
+        models = stored_models(warehouse)
+        refresh_marts(models, warehouse, MART_LAYER, stale)
+        _note_stale_days(warehouse, StaleDays())
+        check_models(models, warehouse, touched, stale)
+    warehouse.watch(_CHECKED_TABLES)
+
+
+def _old_and_new(
+    lake: Lake, warehouse: Warehouse, source: Source, days: Collection[date]
+) -> DataFrame:
+    """The rows that loading some days adds to a table or takes from it."""
+    batches = [lake.read(source, days)]
+    if warehouse.exists(RAW_TABLES[source]):
+        batches.append(read_raw(warehouse, source, days))
+    return stack(map(source.as_declared, batches))
 
 
 def _noted_stale_days(warehouse: Warehouse) -> StaleDays:
-    if not warehouse.root.contains(_STALE_DAYS_FILE):
-        return StaleDays()
-    noted = json.loads(warehouse.root.read_text(_STALE_DAYS_FILE))
+    noted = warehouse.note(_STALE_DAYS, {})
     return StaleDays(**{kind: frozenset(map(date.fromisoformat, noted[kind])) for kind in noted})
 
 
 def _note_stale_days(warehouse: Warehouse, stale: StaleDays) -> None:
     noted = {kind: sorted(map(date.isoformat, days)) for kind, days in asdict(stale).items()}
-    warehouse.root.write_text(_STALE_DAYS_FILE, json.dumps(noted))
+    warehouse.save_note(_STALE_DAYS, noted)
 
 
 def _row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> list[int]:

@@ -25,6 +25,6 @@ FROM (
     FROM (SELECT 1 FROM int_transaction_disputes GROUP BY transaction_id HAVING count(*) > 1)
     UNION ALL SELECT 'int_transactions_failure', 'transaction_id', 'unique', count(*)
     FROM (SELECT 1 FROM int_transactions_failure GROUP BY transaction_id HAVING count(*) > 1)
-    UNION ALL SELECT 'int_transaction_disputes', 'transaction_id', 'relationships', count(*)
+    UNION ALL SELECT 'int_transaction_disputes', 'transaction_id', 'relationships', count(transaction_id)
     FROM int_transaction_disputes ANTI JOIN raw_transactions USING (transaction_id)
 ) AS checks(model, column_name, check_type, violations)

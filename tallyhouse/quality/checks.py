@@ -29,8 +29,8 @@ class Check(ABC):
     def violations(self, rows: DataFrame, read: TableReader) -> DataFrame:
         """One row per violation among the model's ``rows``. ``read`` finds other tables."""
 
-    def tally(self, rows: DataFrame, read: TableReader) -> tuple[DataFrame, Column]:
-        """Some rows, and the aggregate over them that gives the number of violations."""
+    def tally(self, rows: DataFrame, read: TableReader, *by: str) -> tuple[DataFrame, Column]:
+        """Some rows with the columns ``by``, and the aggregate that counts their violations."""
         return self.violations(rows, read), F.count("*")
 
 
@@ -51,8 +51,12 @@ class UniqueCheck(Check):
     keys: tuple[str, ...]
 
     def violations(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        return self.tally(rows, read)[0]
+
+    def tally(self, rows: DataFrame, read: TableReader, *by: str) -> tuple[DataFrame, Column]:
         keyed = rows.dropna(how="all", subset=list(self.keys))
-        return keyed.groupBy(*self.keys).count().where(F.col("count") > 1)
+        values = keyed.groupBy(*dict.fromkeys((*self.keys, *by))).count()
+        return values.where(F.col("count") > 1), F.count("*")
 
 
 @dataclass(frozen=True)
@@ -66,10 +70,10 @@ class ForeignKeyCheck(Check):
         key = self.column_name
         return lookup(rows.dropna(subset=key), self._known(read), key, "left_anti")
 
-    def tally(self, rows: DataFrame, read: TableReader) -> tuple[DataFrame, Column]:
+    def tally(self, rows: DataFrame, read: TableReader, *by: str) -> tuple[DataFrame, Column]:
         """Rows are counted per value first, so a frequent value reaches the join as one row."""
         key = self.column_name
-        values = rows.dropna(subset=key).groupBy(key).count()
+        values = rows.dropna(subset=key).groupBy(*dict.fromkeys((key, *by))).count()
         # The optimizer may move an anti join ahead of the counting, but not an outer join.
         known = self._known(read).withColumn("is_known", F.lit(True))
         orphans = values.join(known, key, "left").where(F.isnull("is_known"))
@@ -115,13 +119,10 @@ def foreign_key(model: str, column: str, parent: str, parent_column: str | None
     return ForeignKeyCheck(model, column, "relationships", parent, parent_column or column)
 
 
-def run_checks(
-    checks: Iterable[Check], read: TableReader, read_parent: TableReader | None = None
-) -> DataFrame:
+def run_checks(checks: Iterable[Check], read: TableReader) -> DataFrame:
     """One row per check: ``model, column_name, check_type, violations, passed``.
 
-    All row checks of a table share one scan of it, and only their counts are shuffled. If ``read``
-    gives just a part of each table, ``read_parent`` must give the whole for the foreign keys.
+    All row checks of a table share one scan of it, and only their counts are shuffled.
     """
 
     def result(check: Check, violations: Column) -> Column:
@@ -140,7 +141,7 @@ def run_checks(
         if isinstance(check, RowCheck):
             per_model[check.model].append(result(check, F.count_if(check.is_broken())))
         else:
-            rows, violations = check.tally(read(check.model), read_parent or read)
+            rows, violations = check.tally(read(check.model), read)
             reports.append(report(rows, [result(check, violations)]))
     reports += [report(read(model), results) for model, results in per_model.items()]
     return stack(reports).withColumn("passed", F.col("violations") == 0)

@@ -9,6 +9,7 @@ from tallyhouse.functions.times import date_range
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import FAILURE_OPPORTUNITY, MARTS, MERCHANT_HEALTH, MONETIZATION
+from tallyhouse.plans.loading import land_daily_tables
 from tallyhouse.quality import payment_audits, quarantine, source_audits, stored_marts
 from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.suites import RAW_CHECKS
@@ -63,7 +64,7 @@ def daily_batch_check(
     """
     lake = Lake(spark, lake_dir)
     if lake_dir is None:
-        lake.land_daily_tables(Delivery(spark, data_dir), date_range(first, last))
+        land_daily_tables(Delivery(spark, data_dir), lake, date_range(first, last))
     inventory = source_audits.batch_inventory(lake, first, last)
     if inventory.missing_folders:
         log.warning("missing batches: %s", ", ".join(inventory.missing_folders))

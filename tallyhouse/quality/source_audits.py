@@ -10,8 +10,8 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import date_range, day_of
 from tallyhouse.models.lineage import SourceReader
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.lake import BATCH_DATE, Lake
-from tallyhouse.sources.schemas import DAILY_SOURCES, FOREIGN_KEYS, RAW_SOURCES, Source
+from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.schemas import BATCH_DATE, DAILY_SOURCES, FOREIGN_KEYS, RAW_SOURCES, Source
 
 
 @dataclass(frozen=True)

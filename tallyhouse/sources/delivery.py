@@ -3,35 +3,40 @@
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import FAILURE_REASONS, Source
-
-MAX_BYTES_PER_BATCH = 64 * 1024**3
+from tallyhouse.sources.lake import Lake, all_batches, table_folder
+from tallyhouse.sources.raw_tables import RAW_TABLES, read_raw
+from tallyhouse.sources.schemas import BATCH_DATE, FAILURE_REASONS, TRANSACTIONS, Source
+from tallyhouse.sources.typed_files import MAX_BYTES_PER_BATCH, Feed, read_conformed
+from tallyhouse.sources.warehouse import Warehouse
 
 _LOOKUP_CSV = f"{FAILURE_REASONS.name}.csv"
 
 
 class Delivery:
-    """A folder with one Parquet file or folder for each source table.
+    """A folder with one Parquet file or folder for each source table, or a lake or a warehouse.
 
-    The table ``raw_refunds`` may be named ``raw_refunds.parquet``, ``refunds.parquet`` or, as in a
-    warehouse, ``raw_refunds``. The failure lookup may also be ``failure_reasons.csv``.
+    The table ``raw_refunds`` may be named ``raw_refunds.parquet``, ``refunds.parquet`` or
+    ``raw_refunds``. The failure lookup may also be ``failure_reasons.csv``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self._warehouse = Warehouse(spark, path)
+        self.folder = self._warehouse.root
 
     def _file_name(self, source: Source) -> str:
         """The name under which a table was delivered, or else its usual one."""
         names = [f"{source.name}.parquet", f"{source.dataset}.parquet", source.name]
-        if source is FAILURE_REASONS:
-            names.append(_LOOKUP_CSV)
+        names.append(_LOOKUP_CSV if source is FAILURE_REASONS else table_folder(source))
         return next(filter(self.folder.contains, names), names[0])
 
+    def _is_stored(self, source: Source, name: str) -> bool:
+        table = RAW_TABLES.get(source)
+        return name == source.name and table is not None and self._warehouse.exists(table)
+
     def require(self, sources: Iterable[Source]) -> None:
         """Fail, naming every table that has not been delivered."""
         names = map(self._file_name, sources)
@@ -40,30 +45,34 @@ class Delivery:
             raise FileNotFoundError(f"{self.folder.path} lacks the source files {missing}")
 
     def read(self, source: Source, days: Collection[date] | None = None) -> DataFrame:
-        """Read a table, or some days of a daily table, that has its declared types."""
-        rows = self._load(self.spark.read.schema(source.schema), source)
-        # A warehouse's day folders add a column.
-        if len(rows.columns) > len(source.columns):
-            rows = rows.select(*source.columns)
-        return rows if days is None else source.on_days(rows, days)
+        """Read a table, or some days of a daily table, with its declared columns and types."""
+        return source.as_declared(self.read_conformed(source, days))
 
     def read_conformed(self, source: Source, days: Collection[date] | None = None) -> DataFrame:
-        """Read a table as its producer typed it, check its columns and convert their types."""
-        rows = source.conform(self._load(self.spark.read, source))
+        """Like ``read``, with the columns that were delivered in place of the declared ones."""
+        name = self._file_name(source)
+        # Only payments are sure to lie in the folder of their own day.
+        folders = days if source is TRANSACTIONS else None
+        if self._is_stored(source, name):
+            rows = read_raw(self._warehouse, source, folders)
+        elif name == table_folder(source):
+            lake = Lake(self.spark, self.folder.path)
+            rows = lake.read(source, lake.days(source) if folders is None else folders)
+            rows = rows.drop(BATCH_DATE)
+        elif name == _LOOKUP_CSV:
+            rows = read_failure_lookup(self.spark, self.folder / name)
+        else:
+            rows = read_conformed(self.spark, source, [self.folder / name])
         return rows if days is None else source.on_days(rows, days)
 
-    def stream(self, source: Source, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-        """Read a table's files as a stream, with its declared schema."""
-        # A stream cannot start from a single file, but it can from a pattern that matches one.
-        pattern = self.folder / f"{{{self._file_name(source)}}}"
-        reader = self.spark.readStream.schema(source.schema)
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
-
-    def _load(self, reader: DataFrameReader, source: Source) -> DataFrame:
+    def stream(self, source: Source, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> Feed:
+        """Follow a table's files as a stream, with its declared columns and types."""
         name = self._file_name(source)
-        if name == _LOOKUP_CSV:
-            return read_failure_lookup(self.spark, self.folder / name)
-        return reader.parquet(self.folder / name)
+        if self._is_stored(source, name):
+            raise ValueError("a stream follows delivered files or a lake, not a warehouse's tables")
+        # A stream cannot start from a single file, but it can from a pattern that matches one.
+        pattern = all_batches(source) if name == table_folder(source) else f"{{{name}}}"
+        return Feed.of_rows(self.spark, source, self.folder / pattern, max_bytes_per_batch)
 
 
 def read_failure_lookup(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ They go through Hadoop's file system layer, so a path may name any store that Sp
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = self._files.getUri().getScheme() == "file"
+        # A local file's checksum is a second file, and two files cannot be replaced at one stroke.
+        self._small_files = self._files.getRawFileSystem() if self._is_local else self._files
         self._made: set[str] = set()
 
     def __truediv__(self, relative: str) -> str:
@@ -35,22 +39,31 @@ class Folder:
     def contains(self, relative: str) -> bool:
         return self._files.exists(self._at(relative))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted relative paths inside that fit a glob pattern."""
+        own = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._new_path(posixpath.join(own, pattern)))
+        if not found:
+            return []
+        # One joined text crosses over from the JVM much faster than many paths.
+        paths = self._hadoop.FileUtil.stat2Paths(found)
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(line.split("/")[-depth:]) for line in listing.split("\n"))
+
     def names_in(self, relative: str) -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
-        if not self.contains(relative):
-            return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._at(relative)))
-        return sorted(path.getName() for path in paths)
+        return [posixpath.basename(path) for path in self.matches(f"{relative}/*")]
 
     def read_text(self, relative: str) -> str:
-        stream = self._files.open(self._at(relative))
+        stream = self._small_files.open(self._at(relative))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_bytes(self, relative: str, content: bytes) -> None:
-        stream = self._files.create(self._at(relative))
+        stream = self._small_files.create(self._at(relative))
         try:
             stream.write(content)
         finally:
@@ -60,6 +73,8 @@ class Folder:
         """Write a small file so that readers find its old or its new content, never a part."""
         draft = f"{relative}.{uuid.uuid4().hex}"
         self.write_bytes(draft, text.encode())
+        if self._is_local and self._small_files.rename(self._at(draft), self._at(relative)):
+            return
         option = self._hadoop.Options.Rename
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
@@ -91,6 +106,15 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return name
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a hidden subfolder for a block of work and remove it, however the block ends."""
+        name = self.new_subfolder("_staging")
+        try:
+            yield name
+        finally:
+            self.discard(name)
+
     @contextmanager
     def staging_subfolder(self) -> Iterator[str]:
         """Create a hidden subfolder for a block of work and remove it if the block succeeds.

@@ -1,27 +1,52 @@
-"""The raw lake: unchanged source rows in one folder per table and day."""
+"""The raw lake: unchanged source rows in one folder per table and day.
 
-import posixpath
+A batch is written aside and moved in whole, and it counts only once its folder has a ``_SUCCESS``
+marker. A batch that is landed again is not destroyed, but kept under ``_replaced``.
+"""
+
+import json
+import uuid
 from collections.abc import Collection, Iterable
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.layout import by_size, in_order
-from tallyhouse.sources.schemas import DAILY_SOURCES, EVENTS, Source
+from tallyhouse.sources.schemas import BATCH_DATE, EVENTS, Source
 from tallyhouse.sources.scratch import scratch_dir
-
-BATCH_DATE = "batch_date"
+from tallyhouse.sources.typed_files import TypedPath, find_types, scans
 
 _EVENT_ORDER = ("event_created_at", "event_id")
+_MARKER, _REPLACED = "_SUCCESS", "_replaced"
+
+
+def table_folder(source: Source) -> str:
+    return f"raw/{source.dataset}"
 
 
 def batch_folder(source: Source, day: date) -> str:
     """Where a table's batch of one day lies, relative to the lake's root."""
-    return f"raw/{source.dataset}/{day:%Y/%m/%d}"
+    return f"{table_folder(source)}/{day:%Y/%m/%d}"
+
+
+def all_batches(source: Source) -> str:
+    """A pattern that matches every ``batch_folder`` of a table."""
+    return f"{table_folder(source)}/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+
+
+def batch_date_of(file_path: str) -> Column:
+    """The day of the folder in which a file lies."""
+    dated_path = F.regexp_extract(file_path, r"(\d{4}/\d\d/\d\d)/[^/]+$", 1)
+    return F.translate(dated_path, "/", "-").cast("date")
+
+
+class UnfinishedBatchError(OSError):
+    """A landing began and did not end, so nobody knows what the day holds."""
 
 
 class Lake:
@@ -47,14 +72,15 @@ class Lake:
         if source is EVENTS and not keep_order:
             dated = rows.withColumn(BATCH_DATE, F.lit(day))
             rows = in_order(dated, BATCH_DATE, _EVENT_ORDER).drop(BATCH_DATE)
-        rows.write.mode("overwrite").parquet(self.root / batch_folder(source, day))
+        with self.root.temporary_subfolder() as staging:
+            rows.write.parquet(self.root / f"{staging}/rows")
+            self._swap_in(f"{staging}/rows", batch_folder(source, day), rows.schema)
 
     def land_by_day(self, source: Source, rows: DataFrame) -> list[date]:
         """Land every row in the batch of its own UTC day, and return the days that had rows.
 
         All days are written in one pass. Spark names partition folders ``column=value``, so they
-        are written aside and then moved to their dated paths. A day that was landed before is
-        overwritten in place instead.
+        are written aside and then moved to their dated paths.
         """
         undated = F.raise_error(f"{source.name} has a row without {source.time_column}")
         dated = rows.withColumn(BATCH_DATE, F.coalesce(source.day(rows), undated))
@@ -64,43 +90,54 @@ class Lake:
             arranged = by_size(dated, BATCH_DATE)
         prefix = f"{BATCH_DATE}="
 
-        with self.root.staging_subfolder() as staging:
+        with self.root.temporary_subfolder() as staging:
             arranged.write.mode("append").partitionBy(BATCH_DATE).parquet(self.root / staging)
             days = [
                 date.fromisoformat(name.removeprefix(prefix))
                 for name in self.root.names_in(staging)
                 if name.startswith(prefix)
             ]
-            landed_before = set(self.present(source, days))
 
             def put_in_place(day: date) -> None:
-                staged = f"{staging}/{prefix}{day}"
-                if day in landed_before:
-                    batch = self.spark.read.schema(rows.schema).parquet(self.root / staged)
-                    self.land(source, day, batch)
-                else:
-                    self.root.move(staged, batch_folder(source, day))
+                self._swap_in(f"{staging}/{prefix}{day}", batch_folder(source, day), rows.schema)
 
             run_concurrently(self.spark, put_in_place, days)
         return days
 
-    def land_daily_tables(
-        self, delivery: Delivery, days: Collection[date] | None = None
-    ) -> dict[Source, list[date]]:
-        """Land the four daily tables, or some of their days, and return each table's days."""
-        delivery.require(DAILY_SOURCES)
+    def _swap_in(self, staged: str, folder: str, schema: StructType) -> None:
+        """The marker holds the schema, which saves readers a look into the files."""
+        self.root.write_bytes(f"{staged}/{_MARKER}", schema.toNullable().json().encode())
+        if self.root.contains(folder):
+            self.root.move(folder, f"{_REPLACED}/{folder}/{uuid.uuid4().hex}")
+        self.root.move(staged, folder)
 
-        def land(source: Source) -> list[date]:
-            return self.land_by_day(source, delivery.read_conformed(source, days))
+    def _days_matching(self, pattern: str) -> set[date]:
+        folders = (path.removesuffix(f"/{_MARKER}") for path in self.root.matches(pattern))
+        return {datetime.strptime(folder[-10:], "%Y/%m/%d").date() for folder in folders}
 
-        return dict(zip(DAILY_SOURCES, run_concurrently(self.spark, land, DAILY_SOURCES)))
+    def days(self, source: Source) -> list[date]:
+        """All days for which the table has a complete batch."""
+        return sorted(self._days_matching(f"{all_batches(source)}/{_MARKER}"))
+
+    def _having(self, source: Source, days: Iterable[date], pattern: str) -> set[date]:
+        """Those of ``days`` that have a path, in which ``{}`` stands for their batch's folder."""
+        days = set(days)
+        months = {pattern.format(f"{table_folder(source)}/{day:%Y/%m}/[0-9][0-9]") for day in days}
+        return {day for month in months for day in self._days_matching(month) & days}
 
     def present(self, source: Source, days: Iterable[date]) -> list[date]:
-        """Those of ``days`` for which the table has a batch."""
-        folders = {day: posixpath.split(batch_folder(source, day)) for day in days}
-        months = {month for month, _ in folders.values()}
-        names = {month: self.root.names_in(month) for month in months}
-        return [day for day, (month, name) in folders.items() if name in names[month]]
+        """Those of ``days`` for which the table has a complete batch."""
+        return sorted(self._having(source, days, f"{{}}/{_MARKER}"))
+
+    def require_finished(self, sources: Iterable[Source], days: Collection[date]) -> None:
+        """Fail, naming every batch whose landing began and left it incomplete or taken away."""
+        unfinished = []
+        for source in sources:
+            absent = set(days).difference(self.present(source, days))
+            begun = (self._having(source, absent, place) for place in ("{}", f"{_REPLACED}/{{}}"))
+            unfinished += [batch_folder(source, day) for day in sorted(set.union(*begun))]
+        if unfinished:
+            raise UnfinishedBatchError(f"land these batches of {self.root.path} again: {unfinished}")
 
     def missing(self, sources: Iterable[Source], days: Collection[date]) -> list[str]:
         """The folders of those batches of some tables and days that are not in the lake."""
@@ -118,14 +155,24 @@ class Lake:
     def read(self, source: Source, days: Iterable[date]) -> DataFrame:
         """Read the batches of some days, and only their folders, adding each row's ``batch_date``.
 
-        A day without a batch gives no rows.
+        A day without a complete batch gives no rows. Batches may differ in their columns and in
+        the types of their times.
         """
-        folders = [self.root / batch_folder(source, day) for day in self.present(source, days)]
+        folders = [batch_folder(source, day) for day in self.present(source, days)]
         if not folders:
             return self.spark.createDataFrame([], f"{source.schema}, {BATCH_DATE} date")
-        dated_path = F.regexp_extract("_metadata.file_path", r"(\d{4}/\d\d/\d\d)/[^/]+$", 1)
-        batches = self.spark.read.schema(source.schema).parquet(*folders)
-        return batches.withColumn(BATCH_DATE, F.translate(dated_path, "/", "-").cast("date"))
+        typed = run_concurrently(self.spark, self._types_in, folders)
+        return stack(
+            source.conform(scan).withColumn(BATCH_DATE, batch_date_of("_metadata.file_path"))
+            for scan in scans(self.spark, (path for own in typed for path in own))
+        )
+
+    def _types_in(self, folder: str) -> list[TypedPath]:
+        """Other writers leave a marker without a schema."""
+        marker = json.loads(self.root.read_text(f"{folder}/{_MARKER}") or "{}")
+        if "fields" in marker:
+            return [(self.root / folder, StructType.fromJson(marker))]
+        return find_types(self.spark, [self.root / folder])
 
     def folder_sizes(self, source: Source, days: Iterable[date]) -> DataFrame:
         """The ``folder`` and ``row_count`` of each of some days' batches that has rows."""

@@ -25,15 +25,18 @@ def whole_days(rows: DataFrame, day_column: str, order: Sequence[str] = ()) -> D
     return rows.repartition(cores, day_column).sortWithinPartitions(day_column, *order)
 
 
-def in_order(rows: DataFrame, day_column: str, order: Sequence[str]) -> DataFrame:
+def in_order(
+    rows: DataFrame, day_column: str, order: Sequence[str], files: int | None = None
+) -> DataFrame:
     """A day's files, taken by name, are in ``order`` from the first row to the last.
 
-    The tasks of a day get consecutive ranges, whose bounds cost a pass over the rows.
+    The tasks of a day get consecutive ranges, whose bounds cost a pass over the rows. Spark chooses
+    their number unless ``files`` does.
     """
     # The input partition breaks ties, so that even a mass of copies of one row is split.
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(day_column, *order, "_origin")
+        .repartitionByRange(*([files] if files else []), day_column, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(day_column, *order)
     )

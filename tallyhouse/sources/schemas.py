@@ -7,15 +7,26 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from tallyhouse.functions.times import day_of, epoch_nanos, midnight, timestamp_of
+from tallyhouse.functions.text import quoted
+from tallyhouse.functions.times import day_of, day_runs, epoch_nanos, midnight, timestamp_of
 
 log = logging.getLogger(__name__)
 
 # A time, delivered as a bigint of nanoseconds since 1970 UTC.
 NANOS = "nanos"
 
+# The columns in which the lake and the warehouse tell under which day they hold a row.
+BATCH_DATE, LOAD_DATE = "batch_date", "load_date"
+
+_ESSENTIAL = ("amount_minor", "currency", "event_type", "object_type", "data_version")
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced disjunction, since Spark recurses through a long chain."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
 
 @dataclass(frozen=True, eq=False)
 class Source:
@@ -41,9 +52,10 @@ class Source:
 
     @property
     def schema(self) -> str:
-        return ", ".join(
-            f"{name} {'bigint' if kind == NANOS else kind}" for name, kind in self.columns.items()
-        )
+        return ", ".join(f"{name} {self.stored_type(name)}" for name in self.columns)
+
+    def stored_type(self, column: str) -> str:
+        return "bigint" if self.columns[column] == NANOS else self.columns[column]
 
     def day(self, rows: DataFrame) -> Column:
         """The UTC day of each row of a daily table."""
@@ -53,34 +65,66 @@ class Source:
         """The rows of some UTC days, from a daily table with the declared types."""
         if not days:
             return rows.limit(0)
-        # Parquet can skip row groups by a plain range on the stored column, but not by its day.
-        start = midnight(min(days)) - timedelta(microseconds=1)
-        end = midnight(max(days)) + timedelta(days=1)
-        near = F.col(self.time_column).between(epoch_nanos(start), epoch_nanos(end))
-        return rows.where(near & self.day(rows).isin(list(days)))
+
+        def near(first: date, last: date) -> Column:
+            """Parquet can skip row groups by a range on the stored column, but not by its day."""
+            start = epoch_nanos(midnight(first) - timedelta(microseconds=1))
+            return F.col(self.time_column).between(start, epoch_nanos(midnight(last + timedelta(1))))
+
+        runs, day = day_runs(days), self.day(rows)
+        is_near = _any_of([near(*run) for run in runs])
+        return rows.where(is_near & _any_of([day.between(*run) for run in runs]))
+
+    def is_required(self, column: str) -> bool:
+        """A daily batch may lack descriptive columns, but no id, time, status or part of a sum."""
+        if not self.time_column or self.columns[column] == NANOS:
+            return True
+        return column.endswith(("_id", "status")) or column in _ESSENTIAL
 
     def conform(self, delivered: DataFrame) -> DataFrame:
-        """Bring a delivery to the declared columns and types; fail if it lacks a column.
+        """Bring delivered columns to their declared types; fail if a required one is missing.
 
-        Producers differ in how they write times, so timestamps and dates become nanoseconds here.
+        Producers differ in how they write times, so timestamps and dates become nanoseconds here,
+        and a time of any other type is an error. Undeclared columns follow, unchanged.
         """
-        missing = [name for name in self.columns if name not in delivered.columns]
-        if missing:
+        types = dict(delivered.dtypes)
+        missing = [name for name in self.columns if name not in types]
+        if required := [name for name in missing if self.is_required(name)]:
             raise ValueError(
-                f"{self.name} lacks the columns {missing}; available columns: {delivered.columns}"
+                f"{self.name} lacks the columns {required}; available columns: {delivered.columns}"
             )
-        if undeclared := [name for name in delivered.columns if name not in self.columns]:
-            log.warning("%s has undeclared columns, which are left out: %s", self.name, undeclared)
+        undeclared = [name for name in types if name not in self.columns]
+        if reserved := {BATCH_DATE, LOAD_DATE}.intersection(map(str.lower, undeclared)):
+            raise ValueError(f"{self.name} has columns with reserved names: {sorted(reserved)}")
+        if missing or undeclared:
+            log.warning("%s: missing %s, undeclared %s", self.name, missing, undeclared)
 
-        def declared(name: str, kind: str) -> Column | str:
-            actual = delivered.schema[name].dataType
+        def declared(name: str, kind: str) -> Column:
             if kind != NANOS:
-                return name if actual.simpleString() == kind else F.col(name).cast(kind)
-            if actual == LongType():
-                return name
-            return (F.unix_micros(timestamp_of(delivered, name)) * 1000).alias(name)
-
-        return delivered.select(*(declared(name, kind) for name, kind in self.columns.items()))
+                return F.col(name).cast(kind)
+            return F.unix_micros(timestamp_of(delivered, name)) * 1000
+
+        present = [name for name in self.columns if name in types]
+        other = [name for name in present if types[name] != self.stored_type(name)]
+        if not other and list(types) == present + undeclared:
+            return delivered
+        converted = delivered.withColumns({n: declared(n, self.columns[n]) for n in other})
+        return converted.select(*present, *map(quoted, undeclared))
+
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows with exactly the declared columns; those that they lack are null."""
+        if rows.columns == list(self.columns):
+            return rows
+        return self.with_all_columns(rows).select(*self.columns)
+
+    def with_all_columns(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows with a null column for each declared one that they lack."""
+        missing = [name for name in self.columns if name not in rows.columns]
+        if not missing:
+            return rows
+        filled = rows.withColumns({n: F.lit(None).cast(self.stored_type(n)) for n in missing})
+        others = (quoted(name) for name in rows.columns if name not in self.columns)
+        return filled.select(*self.columns, *others)
 
 
 _AUDIT_COLUMNS = {
@@ -264,13 +308,23 @@ FX_RATES = Source(
     },
 )
 
+RETRY_TRIALS = Source(
+    "retry_trials",
+    "Test retries of failed payments, each after a wait that was drawn at random.",
+    {
+        "trial_id": "bigint",
+        "transaction_id": "string",
+        "wait_minutes": "int",
+        "retry_at": NANOS,
+        "succeeded": "boolean",
+    },
+)
+
 DAILY_SOURCES = (TRANSACTIONS, REFUNDS, DISPUTES, EVENTS)
 RAW_SOURCES = (CUSTOMERS, MERCHANTS, PAYMENT_METHODS, *DAILY_SOURCES)
 WAREHOUSE_SOURCES = (*RAW_SOURCES, FAILURE_REASONS)
-SOURCES = {
-    source.name: source
-    for source in (*WAREHOUSE_SOURCES, TRANSACTION_UPDATES, MERCHANT_UPDATES, FX_RATES)
-}
+_FURTHER_SOURCES = (TRANSACTION_UPDATES, MERCHANT_UPDATES, FX_RATES, RETRY_TRIALS)
+SOURCES = {source.name: source for source in (*WAREHOUSE_SOURCES, *_FURTHER_SOURCES)}
 
 # Each parent table with the tables that hold its key in a column of the same name.
 FOREIGN_KEYS = {

@@ -1,12 +1,14 @@
 """The warehouse: described Parquet tables that are replaced whole or day by day.
 
 A table has one writer at a time. Every write can be repeated after a stop without losing or
-repeating rows.
+repeating rows. A table has two folders for its rows, and its descriptor names the one in force.
+A replacement fills the other and switches the descriptor last, so readers never find a part.
 """
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+import threading
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -22,6 +24,10 @@ from tallyhouse.sources.scratch import scratch_dir
 log = logging.getLogger(__name__)
 
 _DESCRIPTOR = "_table.json"
+_VERSIONS = ("version-a", "version-b")
+_WATCHED = "unchanged_tables"
+
+_watch_lock = threading.Lock()
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +61,7 @@ class Table:
 
 
 class MissingTableError(LookupError):
-    """A table has not been written, or its replacement was interrupted."""
+    """A table has never been written to its end."""
 
 
 class Warehouse:
@@ -77,27 +83,37 @@ class Warehouse:
             raise MissingTableError(f"table {table.name} is missing from {self.root.path}")
         return json.loads(self.root.read_text(f"{table.name}/{_DESCRIPTOR}"))
 
+    def location(self, table: Table) -> str:
+        """The folder that holds a table's rows at present, for tools that read files."""
+        return self.root / self._folder(table)
+
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """Read a table, or some of its days without listing the files of the others."""
-        schema = self._schema(table)
-        folders = [table.name] if days is None else self._day_folders(table, days)
+        descriptor = self.describe(table)
+        schema, folder = StructType.fromJson(descriptor["schema"]), descriptor["folder"]
+        folders = [folder] if days is None else self._day_folders(table, folder, days)
         if not folders:
             return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root / table.name)
+        reader = self.spark.read.schema(schema).option("basePath", self.root / folder)
         return reader.parquet(*(self.root / folder for folder in folders)).to(schema)
 
     def days(self, table: Table) -> list[date]:
         """The days that have a folder in a table, oldest first. A cleared day keeps its folder."""
-        prefix = f"{table.day_column}="
-        values = (name.removeprefix(prefix) for name in self.root.names_in(table.name))
-        return [date.fromisoformat(value) for value in values if value[0].isdigit()]
+        return self._days_in(table, self._folder(table)) if self.exists(table) else []
 
     def replace(self, table: Table, rows: DataFrame, change_id: str | None = None) -> None:
-        """Replace a table in full. The descriptor comes last and marks the table as complete."""
-        written = self._write(table, rows, "overwrite")
-        schema = written.toNullable().jsonValue()
-        descriptor = {"description": table.description, "schema": schema, "change_id": change_id}
-        self._save_descriptor(table, descriptor)
+        """Replace a table in full. If that fails, the old rows, schema and descriptions stay.
+
+        The next attempt overwrites what a failed one left. The replaced rows remain readable, for
+        queries that are under way, until the table is replaced once more.
+        """
+        old = self.describe(table) if self.exists(table) else {"folder": None, "databases": []}
+        folder = next(f for v in _VERSIONS if (f := f"{table.name}/{v}") != old["folder"])
+        schema = self._write(table, rows, folder, "overwrite").toNullable().jsonValue()
+        new = {"description": table.description, "schema": schema, "change_id": change_id}
+        self._save_descriptor(table, {**new, "folder": folder, "databases": old["databases"]})
+        for database in old["databases"]:
+            self.register(table, database)
         log.info("replaced %s", table.name)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -108,7 +124,8 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         if self.exists(table):
-            self._write(table, rows, "append")
+            self._add_new_columns(table, rows)
+            self._write(table, rows, self._folder(table), "append")
         else:
             self.replace(table, rows)
 
@@ -116,15 +133,18 @@ class Warehouse:
         """Make ``rows`` the whole content of ``days``; those of them without rows are cleared.
 
         Other days are not touched, and a table that does not exist yet is created. ``rows`` must
-        lie within ``days``. If they derive from the table itself, use ``rewrite_days``.
+        lie within ``days``. If they derive from the table itself, use ``rewrite_days``. A new
+        column is added to the table, and reads as null on the days that lack it.
         """
         if table.split_by:
             raise ValueError(f"the days of {table.name} are split, so it can only be appended to")
         if not self.exists(table):
             self.replace(table, rows)
             return
-        before = {folder: self.root.names_in(folder) for folder in self._day_folders(table, days)}
-        self._write(table, rows, "overwrite", partition_mode="dynamic")
+        version = self._folder(table)
+        before = {day: self.root.names_in(day) for day in self._day_folders(table, version, days)}
+        self._add_new_columns(table, rows)
+        self._write(table, rows, version, "overwrite", partition_mode="dynamic")
         # A dynamic overwrite skips a day for which it has no rows. Such a day has its old files.
         skipped = [folder for folder in before if self.root.names_in(folder) == before[folder]]
 
@@ -170,36 +190,82 @@ class Warehouse:
         return descriptor["change_id"]
 
     def register(self, table: Table, database: str) -> None:
-        """Show a table, with its descriptions, in the session's catalog for SQL and BI tools."""
-        name = f"{database}.{table.name}"
+        """Show a table, with its descriptions, in the session's catalog for SQL and BI tools.
+
+        The entry follows later replacements of the table.
+        """
+        name, descriptor = f"{database}.{table.name}", self.describe(table)
+        catalog = self.spark.catalog
+        if database not in descriptor["databases"]:
+            descriptor["databases"].append(database)
+            self._save_descriptor(table, descriptor)
+        elif catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        path = self.root.uri(descriptor["folder"])
         columns = self._schema(table).toDDL()
         folders = f"PARTITIONED BY ({', '.join(table.folder_columns)})" if table.day_column else ""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {folders} "
             "COMMENT :description LOCATION :path",
-            {"name": name, "description": table.description, "path": self.root.uri(table.name)},
+            {"name": name, "description": table.description, "path": path},
         )
         if table.day_column:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
         self.spark.catalog.refreshTable(name)
 
+    def note(self, name: str, default=None):
+        """A small JSON value that jobs keep between their runs."""
+        file = f"_{name}.json"
+        return json.loads(self.root.read_text(file)) if self.root.contains(file) else default
+
+    def save_note(self, name: str, value) -> None:
+        self.root.write_text(f"_{name}.json", json.dumps(value))
+
+    def watch(self, tables: Iterable[Table]) -> None:
+        """Start to watch these tables, in place of any others. The first write to one ends that."""
+        self.save_note(_WATCHED, [table.name for table in tables])
+
+    def is_unchanged(self) -> bool:
+        """Whether tables are being watched, so that none of them has been written to since."""
+        return bool(self.note(_WATCHED))
+
+    def _folder(self, table: Table) -> str:
+        return self.describe(table)["folder"]
+
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self.describe(table)["schema"])
 
+    def _add_new_columns(self, table: Table, rows: DataFrame) -> None:
+        descriptor = self.describe(table)
+        stored = StructType.fromJson(descriptor["schema"])
+        for name, kind in rows.dtypes:
+            if name in stored.names and (known := stored[name].dataType.simpleString()) != kind:
+                raise TypeError(f"{table.name}.{name} is stored as {known}, but arrives as {kind}")
+        if new := [field for field in rows.schema.toNullable() if field.name not in stored.names]:
+            widened = StructType([*stored, *new]).jsonValue()
+            self._save_descriptor(table, {**descriptor, "schema": widened})
+
     def _write(
-        self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static"
+        self, table: Table, rows: DataFrame, folder: str, mode: str, partition_mode: str = "static"
     ) -> StructType:
+        with _watch_lock:
+            if table.name in self.note(_WATCHED, []):
+                self.watch([])
         rows = table.with_comments(rows)
         if table.day_column:
             rows = table.layout(rows, table.day_column, (*table.split_by, *table.sort_by))
         writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
-        writer.partitionBy(*table.folder_columns).parquet(self.root / table.name)
+        writer.partitionBy(*table.folder_columns).parquet(self.root / folder)
         return rows.schema
 
-    def _day_folders(self, table: Table, days: Collection[date]) -> list[str]:
-        stored = set(days).intersection(self.days(table)) if days else ()
-        return [f"{table.name}/{table.day_column}={day}" for day in sorted(stored)]
+    def _days_in(self, table: Table, folder: str) -> list[date]:
+        found = self.root.matches(f"{folder}/{table.day_column}=[0-9]*")
+        return [date.fromisoformat(path.rpartition("=")[2]) for path in found]
+
+    def _day_folders(self, table: Table, folder: str, days: Collection[date]) -> list[str]:
+        stored = set(days).intersection(self._days_in(table, folder)) if days else ()
+        return [f"{folder}/{table.day_column}={day}" for day in sorted(stored)]
 
     def _save_descriptor(self, table: Table, descriptor: dict) -> None:
         self.root.write_text(f"{table.name}/{_DESCRIPTOR}", json.dumps(descriptor, indent=2))

@@ -3,6 +3,5 @@
 Events arrive days late and their copies arbitrarily far apart. A watermark would drop such rows,
 and without one Spark's state would grow forever. So each consumer keeps its state in warehouse
 tables stored by day, and a micro-batch reads and rewrites only the days that it touches. The
-results are exact, whatever the order and size of the batches. ``live`` has watermarked streams for
-monitors that prefer speed to completeness.
+results are exact, whatever the order and size of the batches.
 """

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.typed_files import Feed
 from tallyhouse.sources.warehouse import Table, Warehouse, days_in
 
 
@@ -30,32 +32,36 @@ class Consumer(ABC):
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Bring the tables up to date with one batch of narrowed rows."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def settle(self) -> None:
+        """Finish work that became due without a new file, once a stream has been drained."""
+
+    def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
         """Resume from the last checkpoint and run a batch ``every`` interval, such as "5 minutes".
 
         Without an interval, the query ends once it has consumed what is there.
         """
-        context = stream.sparkSession.sparkContext
+        context = self.warehouse.spark.sparkContext
 
-        def apply(batch: DataFrame, number: int) -> None:
+        def apply(files: DataFrame, number: int) -> None:
             # Batch numbers start over with a new checkpoint, but the query id does not repeat.
-            self.apply(batch, f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
+            batch_id = f"{context.getLocalProperty('sql.streaming.queryId')}/{number}"
+            self.apply(self.narrow(feed.read(files)), batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.narrow(stream)
-            .writeStream.foreachBatch(apply)
+            feed.files.writeStream.foreachBatch(apply)
             .option("checkpointLocation", self.warehouse.root / f"_checkpoints/{self.table.name}")
             .trigger(**trigger)
             .start()
         )
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+    def drain(self, feed: Feed) -> DataFrame:
         """Consume what has arrived since the last run, and return the consumer's table."""
-        self.start(stream).awaitTermination()
+        self.start(feed).awaitTermination()
         if not self.warehouse.exists(self.table):
-            nothing = stream.sparkSession.createDataFrame([], stream.schema)
-            self.apply(self.narrow(nothing), "no files yet")
+            nothing = self.warehouse.spark.createDataFrame([], feed.files.schema)
+            self.apply(self.narrow(feed.read(nothing)), "no files yet")
+        self.settle()
         return self.warehouse.read(self.table)
 
 
@@ -64,10 +70,12 @@ def append_unseen(warehouse: Warehouse, log: Table, events: DataFrame) -> list[d
 
     Copies of an event share its day, so only the ids stored for these days are consulted.
     """
+    events = once_per_key(events, "event_id")
     if not warehouse.exists(log):
-        warehouse.replace(log, events.distinct())
+        warehouse.replace(log, events)
         return warehouse.days(log)
-    with cached(events.distinct()) as once:
+    warehouse.finish_rewrite(log)
+    with cached(events) as once:
         days = days_in(once, log.day_column)
         warehouse.append(log, once.join(warehouse.read(log, days), "event_id", "left_anti"))
     return days

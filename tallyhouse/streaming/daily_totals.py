@@ -1,19 +1,16 @@
 """Daily totals over payments whose versions keep arriving."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money_sum
 from tallyhouse.plans.payment_versions import (
     CURRENT_PAYMENTS,
-    days_changed,
+    DAILY_TOTALS,
+    apply_changes,
     find_changes,
-    merged_days,
     newest_versions,
+    update_totals,
 )
-from tallyhouse.sources.layout import whole_days
-from tallyhouse.sources.scratch import materialized
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.streaming.consumer import Consumer
 
 
@@ -23,37 +20,18 @@ class DailyTotals(Consumer):
     A replaced version leaves no trace, also when the payment's day, status or amount changed.
     """
 
-    table = Table(
-        "daily_payment_totals",
-        "Number and sum of payments in their newest version, per day, currency and status.",
-        day_column="transaction_date",
-        layout=whole_days,
-    )
+    table = DAILY_TOTALS
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         warehouse = self.warehouse
-        is_first_batch = not warehouse.exists(CURRENT_PAYMENTS)
-        if is_first_batch:
+        if warehouse.exists(CURRENT_PAYMENTS):
+            with Workspace(warehouse.spark) as scratch:
+                newest = scratch.keep(newest_versions(batch))
+                apply_changes(warehouse, scratch.keep(find_changes(warehouse, newest)))
+        else:
             warehouse.replace(CURRENT_PAYMENTS, newest_versions(batch))
-        warehouse.finish_rewrite(CURRENT_PAYMENTS)
-        if not warehouse.exists(self.table):
-            warehouse.replace(self.table, _totals(warehouse.read(CURRENT_PAYMENTS)))
-        if not is_first_batch:
-            with (
-                materialized(newest_versions(batch)) as newest,
-                materialized(find_changes(warehouse, newest)) as changes,
-            ):
-                self._merge(changes)
-
-    def _merge(self, changes: DataFrame) -> None:
-        days = days_changed(changes)
-        payments = merged_days(self.warehouse, changes, days)
-        # Totals go first: once the payments are merged, a repeated batch finds no changes.
-        self.warehouse.replace_days(self.table, _totals(payments), days)
-        self.warehouse.rewrite_days(CURRENT_PAYMENTS, payments, days)
-
-
-def _totals(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("transaction_date", "currency", "status").agg(
-        F.count("*").alias("payments"), money_sum("amount").alias("total_amount")
-    )
+        update_totals(warehouse)
+
+    def settle(self) -> None:
+        """Another job's merge may have stopped before its totals."""
+        update_totals(self.warehouse)

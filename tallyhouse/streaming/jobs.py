@@ -1,25 +1,43 @@
 """Jobs that read source files as a stream, consume all that is there and return the stored result.
 
-With the same ``warehouse_dir``, a later run resumes with the files that have arrived since.
+``data_dir`` may be a lake. With the same ``warehouse_dir``, a later run resumes with the
+files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import utc_day
+from tallyhouse.models.lineage import Models
 from tallyhouse.models.staging import stage_events, stage_transactions
+from tallyhouse.operators.joins import stack
+from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.payment_versions import as_versions
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.sources.schemas import EVENTS, FAILURE_REASONS, TRANSACTION_UPDATES, TRANSACTIONS
+from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.schemas import (
+    DAILY_SOURCES,
+    EVENTS,
+    FAILURE_REASONS,
+    LOAD_DATE,
+    TRANSACTION_UPDATES,
+    TRANSACTIONS,
+    Source,
+)
+from tallyhouse.sources.typed_files import Feed
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.alerts import FailureSpikeAlerts
 from tallyhouse.streaming.daily_totals import DailyTotals
 from tallyhouse.streaming.event_log import DailyEventCounts, EventLog
+from tallyhouse.streaming.lake_follower import LakeFollower
 from tallyhouse.streaming.outcomes import PaymentOutcomes
 from tallyhouse.streaming.recovery_queue import RecoveryQueue
 from tallyhouse.streaming.sessions import CheckoutSessions
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_events(Delivery(spark, data_dir).stream(EVENTS))
+def _events(spark: SparkSession, data_dir: str) -> Feed:
+    return Delivery(spark, data_dir).stream(EVENTS).transform(stage_events)
 
 
 def stream_event_ingest(
@@ -41,9 +59,13 @@ def stream_daily_totals_upsert(
 ) -> DataFrame:
     """Upsert payments and their later versions, and keep daily totals by currency and status."""
     delivery = Delivery(spark, data_dir)
-    originals = as_versions(stage_transactions(delivery.stream(TRANSACTIONS)), original=True)
-    updates = as_versions(stage_transactions(delivery.stream(TRANSACTION_UPDATES)), original=False)
-    return DailyTotals(Warehouse(spark, warehouse_dir)).drain(originals.unionByName(updates))
+    originals, updates = (
+        delivery.stream(source)
+        .transform(stage_transactions)
+        .transform(as_versions, original=source is TRANSACTIONS)
+        for source in (TRANSACTIONS, TRANSACTION_UPDATES)
+    )
+    return DailyTotals(Warehouse(spark, warehouse_dir)).drain(originals.union(updates))
 
 
 def stream_payment_outcomes(
@@ -82,3 +104,51 @@ def stream_recovery_queue(
     failure_reasons = Delivery(spark, data_dir).read(FAILURE_REASONS)
     consumer = RecoveryQueue(Warehouse(spark, warehouse_dir), failure_reasons)
     return consumer.drain(_events(spark, data_dir)).drop(consumer.table.day_column)
+
+
+def stream_lake_load(spark: SparkSession, *, lake_dir: str, warehouse_dir: str) -> DataFrame:
+    """Load every day that has landed, or landed again, since the last run; count the stored days."""
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+
+    def follow(source: Source) -> DataFrame:
+        follower = LakeFollower(warehouse, lake, source)
+        stored = follower.drain(follower.feed())
+        return stored.groupBy(F.lit(source.name).alias("table_name"), LOAD_DATE).agg(
+            F.count("*").alias("row_count"), F.count_distinct(source.key).alias("distinct_ids")
+        )
+
+    return stack(run_concurrently(spark, follow, DAILY_SOURCES))
+
+
+def staged_daily_activity(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the daily tables and ingest the events without a load; report each day's time span."""
+    models = Models.from_files(spark, data_dir)
+    views = ("stg_transactions", "stg_refunds", "stg_disputes")
+    staged = {name: models.named(name) for name in views}
+    staged["event_log"] = stream_event_ingest(spark, data_dir, warehouse_dir=warehouse_dir)
+    return stack(
+        rows.groupBy(F.lit(name).alias("model"), utc_day(time).alias("activity_date")).agg(
+            F.count("*").alias("row_count"),
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+            F.max("record_created_at").alias("last_recorded_at"),
+        )
+        for (name, rows), time in zip(staged.items(), (s.time_column for s in DAILY_SOURCES))
+    )
+
+
+def event_log_compaction(
+    spark: SparkSession, *, warehouse_dir: str, target_mb: float = 128
+) -> DataFrame:
+    """Merge each day's small files in the event log; report its rows and files per day."""
+    warehouse, order = Warehouse(spark, warehouse_dir), ("event_created_at", "event_id")
+    files = compact(warehouse, EventLog.table, order, int(target_mb * 2**20))
+    days = warehouse.read(EventLog.table).groupBy("event_date")
+    arrival_days = F.collect_set(F.struct(utc_day("record_created_at")))
+    return days.agg(
+        F.size(arrival_days).cast("long").alias("deliveries"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_id").alias("distinct_events"),
+    ).join(files, "event_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events.stages import CANCELED, CREATED, FAILED, SUCCEEDED, at_stage, stage_of_event
 from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between, utc_day, widen
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, rows_with_keys
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, days_in
 from tallyhouse.streaming.consumer import Consumer, append_unseen
@@ -50,11 +50,8 @@ class PaymentOutcomes(Consumer):
         created_at = F.min(F.when(F.col("stage") == CREATED, F.col("at")))
         touched = batch.groupBy("transaction_id").agg(created_at.alias("created_at"))
         if self.warehouse.exists(self.table):
-            stored = (
-                self.warehouse.read(self.table)
-                .join(touched, "transaction_id", "left_semi")
-                .select("transaction_id", F.col("created_at").alias("stored_at"))
-            )
+            known = rows_with_keys(self.warehouse.read(self.table), batch, "transaction_id")
+            stored = known.select("transaction_id", F.col("created_at").alias("stored_at"))
             touched = touched.join(stored, "transaction_id", "left")
         else:
             touched = touched.withColumn("stored_at", F.lit(None).cast("timestamp"))

@@ -1,5 +1,7 @@
 """Checkout sessions: a customer's payment events with no gap of more than 30 minutes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tallyhouse.streaming.consumer import Consumer, append_unseen
 
 GAP_MINUTES = 30
 
+_FIRST_DAYS = "session_first_days"
+
 
 class CheckoutSessions(Consumer):
     """Extends and merges stored sessions with the events that a batch is the first to bring.
@@ -44,11 +48,24 @@ class CheckoutSessions(Consumer):
         if not warehouse.exists(self.table):
             warehouse.replace(self.table, _as_stored(_checkouts().merge(fresh)), batch_id)
         elif days:
-            earliest = min(widen(days, before=1))
-            within_reach = [day for day in warehouse.days(self.table) if day >= earliest]
+            near = widen(days, before=1, after=1)
+            spans = self._first_days().items()
+            within_reach = [end for end, first in spans if any(first <= d <= end for d in near)]
             with cached(fresh):
                 self._extend(warehouse.read(self.table, within_reach), fresh, batch_id)
 
+    def _first_days(self) -> dict[date, date]:
+        """For each stored day, the earliest day on which one of its sessions may have begun."""
+        if (noted := self.warehouse.note(_FIRST_DAYS)) is None:
+            return self._note_first_days(self.warehouse.read(self.table), {})
+        return {date.fromisoformat(end): date.fromisoformat(first) for end, first in noted.items()}
+
+    def _note_first_days(self, sessions: DataFrame, known: dict[date, date]) -> dict[date, date]:
+        found = sessions.groupBy("end_date").agg(F.min(utc_day("session_start"))).collect()
+        known = known | {end: min(first, known.get(end, first)) for end, first in found}
+        self.warehouse.save_note(_FIRST_DAYS, {str(end): str(day) for end, day in known.items()})
+        return known
+
     def _extend(self, sessions: DataFrame, fresh: DataFrame, batch_id: str) -> None:
         customers = fresh.select("customer_id").distinct()
         theirs = sessions.join(customers, "customer_id", "left_semi")
@@ -61,6 +78,7 @@ class CheckoutSessions(Consumer):
             changed = merged.where("is_changed").select("end_date", F.explode_outer("stored_dates"))
             days = days_in(changed, *changed.columns)
             rows = others.union(merged.select(*others.columns)).where(F.col("end_date").isin(days))
+            self._note_first_days(merged, self._first_days())
             self.warehouse.rewrite_days(self.table, rows, days, batch_id)
 
 

@@ -9,18 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse import plain_sql
-from tallyhouse.sources.schemas import SOURCES
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the source tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SOURCES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(query).to_arrow_table()
 
 

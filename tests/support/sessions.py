@@ -1,6 +1,7 @@
 """The tests' Spark session, and settings that make small data behave like large data."""
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -59,3 +60,24 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = rows.select("*", F.spark_partition_id().alias("_task")).toPandas()["_task"]
     return tasks.value_counts(normalize=True).max()
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], object], log_folder: Path) -> int:
+    """The rows that tasks write to shuffles while a job runs, by an event log in a new folder."""
+    log_folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    uncompressed = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "job", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), uncompressed
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = "".join(file.read_text() for file in log_folder.rglob("events_*"))
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events)))

@@ -6,6 +6,8 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -32,6 +34,13 @@ def stopping(should_stop: Callable[[Table], bool]) -> Iterator[None]:
         yield
 
 
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The same rows, and one more task that fails with ``midway`` while the others write."""
+    fails = F.raise_error(F.format_string("midway %d", "id")).cast("boolean")
+    last_task = rows.sparkSession.range(1, numPartitions=1).where(fails).select()
+    return rows.unionByName(last_task, allowMissingColumns=True)
+
+
 def run_through_stops(job: Callable[[], object]) -> int:
     """Restart a job until it ends, letting it take one more step each time; return the stops."""
     for allowed in count():

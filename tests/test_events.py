@@ -35,7 +35,7 @@ def test_derived_events_share_one_ordered_log_that_reruns_leave_alone(spark, war
     )
     with settings(spark, AS_IF_LARGE):
         run_through_stops(derive_all)
-    log = warehouse.root / DERIVED_EVENTS.name
+    log = warehouse.location(DERIVED_EVENTS)
     stored, files = read_in_file_order(log, "event_created_at", "event_id"), data_files(log)
     assert len(stored) == 17 and stored == sorted(set(stored)) and len(files) > 1
     assert values(warehouse.read(UNMATCHED_RECORDS)) == [("refund", "r2", "nothing")]

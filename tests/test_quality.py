@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import MARTS, MERCHANT_HEALTH, MONETIZATION
+from tallyhouse.plans.loading import land_daily_tables
 from tallyhouse.quality import checks, jobs, quarantine, source_audits, stored_marts
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.lake import Lake
@@ -101,7 +102,7 @@ def test_a_repaired_payment_moves_from_quarantine_to_the_clean_table(spark, ware
 
 def test_the_caller_learns_which_batches_are_missing(spark, tmp_path):
     lake, day = Lake(spark), date(2026, 9, 1)
-    lake.land_daily_tables(Delivery(spark, deliver(tmp_path, raw_transactions=[payment("t1")])))
+    land_daily_tables(Delivery(spark, deliver(tmp_path, raw_transactions=[payment("t1")])), lake)
     assert source_audits.batch_inventory(lake, day, day).missing_folders == [
         f"raw/{dataset}/2026/09/01" for dataset in ("refunds", "disputes", "events")
     ]

@@ -6,13 +6,15 @@ from os.path import relpath
 from pathlib import Path
 from shutil import copytree
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.models.tables import FACT_TRANSACTIONS, MARTS, MERCHANT_HEALTH
 from tallyhouse.plans import jobs, layers, loading, runs
-from tallyhouse.plans.loading import RAW_TABLES
+from tallyhouse.quality import findings
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.lake import Lake, UnfinishedBatchError
+from tallyhouse.sources.raw_tables import RAW_TABLES, read_raw
 from tallyhouse.sources.schemas import (
     DAILY_SOURCES,
     EVENTS,
@@ -76,7 +78,7 @@ class Site:
     def assert_built_from(self, data_dir: str) -> None:
         delivery = Delivery(self.warehouse.spark, data_dir)
         for source in WAREHOUSE_SOURCES:
-            assert_same_rows(loading.read_raw(self.warehouse, source), delivery.read(source))
+            assert_same_rows(read_raw(self.warehouse, source), delivery.read(source))
         for table in (*MARTS, FACT_TRANSACTIONS):
             assert_matches_statement(self.warehouse.read(table), table.name, data_dir)
         for name, layer in layers.MODEL_LAYERS.items():
@@ -116,7 +118,7 @@ class TestBaseline:
         def build():
             runs.build_baseline(Delivery(spark, corrected), site.lake, site.warehouse, RUN_DATE)
 
-        with pytest.raises(Stopped), stopping(lambda table: not site.warehouse.exists(table)):
+        with pytest.raises(Stopped), stopping(lambda table: table is RAW_TABLES[EVENTS]):
             build()
         build()
         site.assert_built_from(corrected)
@@ -135,6 +137,8 @@ class TestBaseline:
     def test_the_warehouse_can_stand_in_for_the_source_files(self, spark, baseline):
         stored, delivered = (Delivery(spark, baseline / name) for name in ("warehouse", "delivery"))
         assert_same_rows(stored.read(TRANSACTIONS), delivered.read(TRANSACTIONS))
+        (file,) = stored.read(TRANSACTIONS, [RUN_DATE]).inputFiles()
+        assert "load_date=2026-09-01" in file
 
 
 class TestDailyRun:
@@ -159,29 +163,25 @@ class TestDailyRun:
         batch = deliver(tmp_path / "batch", raw_events=[event("spilled", time=at("2026-09-02"))])
         delivery = Delivery(spark, batch)
         runs.run_day(delivery, site.lake, site.warehouse, RUN_DATE, whole_delivery=True)
-        assert values(loading.read_raw(site.warehouse, EVENTS), "event_id") == [("spilled",)]
-
-    def test_quick_checks_see_the_days_rows_but_every_parent(self, spark, site, tmp_path):
-        day, time = date(2026, 9, 2), at("2026-09-02")
-        batch = deliver(
-            tmp_path / "batch",
-            raw_transactions=[payment("t9", time, merchant_id="unknown")],
-            raw_refunds=[refund("r8", "june", time), refund("r9", "unknown", time)],
-        )
-        runs.run_day(Delivery(spark, batch), site.lake, site.warehouse, day, quick_checks=True)
-
-        def failed_checks(table):
-            return values(site.warehouse.read(table).where("NOT passed").drop("passed"))
-
-        assert failed_checks(layers.STAGING.partial_results_table) == [
-            ("stg_refunds", "transaction_id", "relationships", 1)
-        ]
-        assert failed_checks(layers.MART.partial_results_table) == [
-            ("fact_transactions", "merchant_id", "relationships", 1)
-        ]
-        assert failed_checks(layers.STAGING.results_table) == [
-            ("stg_transactions", "transaction_id", "unique", 1)
-        ]
+        assert values(read_raw(site.warehouse, EVENTS), "event_id") == [("spilled",)]
+
+    def test_checking_only_the_changes_gives_the_full_counts(self, spark, site, tmp_path, monkeypatch):
+        day, time = date(2026, 7, 1), at("2026-07-01")
+        # The day's new batch drops a refunded payment, and repeats ids of two other days.
+        payments = [p for p in FIRST_DELIVERY["raw_transactions"] if p["transaction_id"] != "july"]
+        changed = {
+            **FIRST_DELIVERY,
+            "raw_transactions": [*payments, failure("later", time, merchant_id="unknown")],
+            "raw_refunds": [refund("r1", "july"), refund("r1", "june", time, amount_minor=-1)],
+            "raw_disputes": [dispute("d1", None, time), dispute("d2", "unknown", time)],
+        }
+        monkeypatch.delattr(findings, "find_violations")
+        for name, tables in (("changed", changed), ("restored", FIRST_DELIVERY)):
+            sources = deliver(tmp_path / name, **tables)
+            runs.run_day(Delivery(spark, sources), site.lake, site.warehouse, day)
+            site.assert_built_from(sources)
+        loading.load_day(site.lake, site.warehouse, day)
+        assert not site.warehouse.is_unchanged()
 
     @pytest.mark.parametrize("table", [RAW_TABLES[EVENTS], MERCHANT_HEALTH], ids=["load", "marts"])
     def test_a_restart_completes_a_stopped_run(self, spark, site, corrected, table):
@@ -204,6 +204,23 @@ def test_a_backfill_replaces_its_range_and_clears_days_without_a_batch(site, tmp
     assert counts == [(2, 0), (0, 0), (0, 0), (0, 0), (0, 1)]
 
 
+def test_an_undeclared_column_survives_full_and_daily_loads(spark, site, tmp_path):
+    def delivery(name, note):
+        folder = deliver(tmp_path / name, **ACCOUNTS)
+        rows = as_arrow("raw_transactions", [payment("t1")]).append_column("x.note", [[note]])
+        pq.write_table(rows, f"{folder}/raw_transactions.parquet/part-0.parquet")
+        return folder
+
+    def notes():
+        return [row[-1] for row in read_raw(site.warehouse, TRANSACTIONS, [RUN_DATE]).collect()]
+
+    runs.run_day(Delivery(spark, delivery("daily", 1)), site.lake, site.warehouse, RUN_DATE)
+    assert notes() == [1]
+    report = jobs.raw_full_load(spark, delivery("full", 2), warehouse_dir=site.warehouse.root.path)
+    assert ("raw_transactions", 26) in values(report, "table_name", "column_count")
+    assert notes() == [2]
+
+
 class TestDailyLoad:
     @pytest.fixture
     def site(self, spark, warehouse) -> Site:
@@ -226,13 +243,25 @@ class TestDailyLoad:
         site.land(next_day, raw_events=[event("own", time=at("2026-09-02 10:00"))])
         for day in (RUN_DATE, next_day, RUN_DATE):
             self.load(site, day)
-        stored = loading.read_raw(site.warehouse, EVENTS)
+        stored = read_raw(site.warehouse, EVENTS)
         assert values(stored, "event_id") == [("own",), ("spilled",)]
 
     def test_a_missing_batch_fails_the_load(self, site):
         with pytest.raises(FileNotFoundError, match="raw/events/2026/09/01"):
             self.load(site)
 
+    def test_an_unfinished_landing_clears_no_stored_day(self, site):
+        site.land(RUN_DATE, raw_transactions=[payment("t1")])
+        self.load(site)
+        unfinished = Site(Lake(site.lake.spark), site.warehouse)
+        for source in DAILY_SOURCES:
+            Path(unfinished.lake.root / f"raw/{source.dataset}/2026/09/01").mkdir(parents=True)
+        with pytest.raises(FileNotFoundError):
+            self.load(unfinished)
+        with pytest.raises(UnfinishedBatchError):
+            runs.backfill(unfinished.lake, site.warehouse, RUN_DATE, RUN_DATE)
+        assert read_raw(site.warehouse, TRANSACTIONS).count() == 1
+
     def test_a_payment_in_the_wrong_batch_fails_the_load(self, site):
         site.land(RUN_DATE, raw_transactions=[payment("stray", at("2026-08-01"))])
         with pytest.raises(Exception, match="payment stray is in the batch of another day"):
@@ -262,7 +291,7 @@ class TestLookupLoad:
         load("old,soft_decline,high,wait,")
         with pytest.raises(ValueError, match=fault):
             load("a,x,y,z,", line)
-        assert values(loading.read_raw(warehouse, FAILURE_REASONS), "failure_code") == [("old",)]
+        assert values(read_raw(warehouse, FAILURE_REASONS), "failure_code") == [("old",)]
 
 
 def test_a_strict_build_stops_at_bad_data_and_restarts_there(spark, site, tmp_path):

@@ -8,17 +8,20 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import graphs
+from tallyhouse.plans.loading import land_daily_tables
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import layout, scratch
 from tallyhouse.sources.delivery import Delivery, read_failure_lookup
-from tallyhouse.sources.lake import BATCH_DATE, Lake
-from tallyhouse.sources.schemas import DISPUTES, EVENTS, FAILURE_REASONS, REFUNDS
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.lake import Lake, UnfinishedBatchError
+from tallyhouse.sources.schemas import BATCH_DATE, DISPUTES, EVENTS, FAILURE_REASONS, REFUNDS
 from tallyhouse.sources.warehouse import MissingTableError, Table
 from tests.support.comparing import assert_same_rows
 from tests.support.folders import data_files, read_in_file_order
 from tests.support.rows import NOON, as_arrow, at, deliver, refund, values
 from tests.support.sessions import AS_IF_LARGE, physical_plan, settings
-from tests.support.stops import Stopped, run_through_stops, stopping
+from tests.support.stops import Stopped, failing_midway, run_through_stops, stopping
 
 ONE, TWO, THREE = date(2026, 9, 1), date(2026, 9, 2), date(2026, 9, 3)
 CSV_HEADER = "failure_code,failure_category,failure_recoverability,recovery_action,notes\n"
@@ -39,6 +42,27 @@ class TestDelivery:
         assert conformed.columns == list(REFUNDS.columns)
         assert values(conformed, "refund_created_at") == [(NOON,)]
 
+    def test_files_of_one_table_may_differ_in_their_type_of_time(self, spark, tmp_path):
+        table = as_arrow("raw_refunds", [refund("r1", "t1")])
+        at_noon = table["refund_created_at"].cast(pa.timestamp("ns"))
+
+        def add(name, kind):
+            retyped = table.set_column(2, "refund_created_at", at_noon.cast(kind))
+            pq.write_table(retyped, tmp_path / f"raw_refunds/{name}.parquet")
+
+        (tmp_path / "raw_refunds").mkdir()
+        for name, kind in enumerate([pa.int64(), pa.timestamp("us"), pa.date32()]):
+            add(name, kind)
+        times = values(Delivery(spark, tmp_path).read(REFUNDS), "refund_created_at")
+        assert times == [(at("2026-09-01"),), (NOON,), (NOON,)]
+        add("text", pa.string())
+        with pytest.raises(TypeError, match="refund_created_at has type string"):
+            Delivery(spark, tmp_path).read(REFUNDS)
+
+    def test_each_run_of_days_is_pushed_into_the_scan_as_a_range(self, spark, empty_dir):
+        rows = Delivery(spark, empty_dir).read(REFUNDS, [date(2024, 12, 31), ONE, TWO])
+        assert physical_plan(rows).count("GreaterThanOrEqual(refund_created_at") == 2
+
     def test_a_missing_column_is_reported_with_the_available_ones(self, spark, tmp_path):
         table = as_arrow("raw_refunds", []).drop_columns("currency")
         pq.write_table(table, tmp_path / "raw_refunds.parquet")
@@ -72,7 +96,7 @@ class TestLake:
     def test_the_folders_of_a_table_hold_exactly_its_rows(self, spark, tmp_path, awkward_dir):
         lake, delivery = Lake(spark, tmp_path), Delivery(spark, awkward_dir)
         with settings(spark, AS_IF_LARGE):
-            landed = lake.land_daily_tables(delivery)
+            landed = land_daily_tables(delivery, lake)
         for source, days in landed.items():
             assert_same_rows(lake.read(source, days).drop(BATCH_DATE), delivery.read(source))
         assert [path.name for path in tmp_path.iterdir()] == ["raw"]
@@ -103,6 +127,32 @@ class TestLake:
         with pytest.raises(FileNotFoundError, match="raw/refunds/2026/09/03"):
             lake.require([REFUNDS], THREE)
 
+    def test_a_landing_that_fails_midway_leaves_the_old_batch(self, spark, tmp_path):
+        lake, rows = Lake(spark, tmp_path), as_arrow("raw_refunds", [refund("r1", "t1")])
+        lake.land(REFUNDS, ONE, spark.createDataFrame(rows))
+        before = data_files(tmp_path)
+        with pytest.raises(Exception, match="midway"):
+            lake.land(REFUNDS, ONE, failing_midway(spark.createDataFrame(rows)))
+        assert data_files(tmp_path / "raw") == before
+        assert values(lake.read(REFUNDS, [ONE]), "refund_id") == [("r1",)]
+
+    def test_an_unfinished_landing_is_missing_and_told_from_none(self, spark, tmp_path, monkeypatch):
+        def move_only_the_old_batch(folder, source, target):
+            if target.startswith("raw"):
+                raise Stopped
+            move(folder, source, target)
+
+        lake, move = Lake(spark, tmp_path), Folder.move
+        rows = spark.createDataFrame(as_arrow("raw_refunds", []))
+        lake.land(REFUNDS, ONE, rows)
+        monkeypatch.setattr(Folder, "move", move_only_the_old_batch)
+        with pytest.raises(Stopped):
+            lake.land(REFUNDS, ONE, rows)
+        (tmp_path / "raw/refunds/2026/09/02").mkdir()
+        assert len(lake.missing([REFUNDS], [ONE, TWO, THREE])) == 3
+        with pytest.raises(UnfinishedBatchError, match="09/01', 'raw/refunds/2026/09/02']"):
+            lake.require_finished([REFUNDS], [ONE, TWO, THREE])
+
 
 class TestWarehouse:
     NOTES = Table("notes", "The team's notes.", "day", column_descriptions={"note": "What's up."})
@@ -129,10 +179,10 @@ class TestWarehouse:
         assert "day=2026-09-02" in file
 
     def test_replacing_days_clears_those_without_rows_and_spares_others(self, warehouse, notes):
-        spared = data_files(warehouse.root / "notes/day=2026-09-03")
+        spared = data_files(warehouse.location(self.NOTES) + "/day=2026-09-03")
         warehouse.replace_days(self.NOTES, notes((ONE, "x")), [ONE, TWO])
         assert values(warehouse.read(self.NOTES)) == [(ONE, "x"), (THREE, "c")]
-        assert data_files(warehouse.root / "notes/day=2026-09-03") == spared
+        assert data_files(warehouse.location(self.NOTES) + "/day=2026-09-03") == spared
 
     def test_days_that_are_split_further_cannot_be_replaced(self, warehouse, notes):
         with pytest.raises(ValueError, match="only be appended to"):
@@ -153,14 +203,30 @@ class TestWarehouse:
         assert run_through_stops(move_a_day_on) > 1
         assert values(warehouse.read(self.NOTES)) == [(TWO, "a"), (THREE, "b")]
 
-    def test_a_half_replaced_table_does_not_pass_for_complete(self, warehouse, notes):
-        with pytest.raises(Stopped), stopping(lambda table: not warehouse.exists(table)):
+    def test_a_replacement_that_fails_or_stops_leaves_the_old_table(self, warehouse, notes):
+        described, old = warehouse.describe(self.NOTES), data_files(warehouse.root.path)
+        failing = replace(self.NOTES, layout=lambda rows, *_: failing_midway(rows))
+        with pytest.raises(Exception, match="midway"):
+            warehouse.replace(failing, notes((ONE, "x")).withColumn("more", F.lit(1)))
+        steps = iter([False, True])
+        with pytest.raises(Stopped), stopping(lambda table: next(steps)):
             warehouse.replace(self.NOTES, notes((ONE, "x")))
-        assert not warehouse.exists(self.NOTES)
+        assert warehouse.describe(self.NOTES) == described
+        assert values(warehouse.read(self.NOTES), "note") == [("a",), ("b",), ("c",)]
+
+        under_way = warehouse.read(self.NOTES)
+        assert values(warehouse.publish(self.NOTES, notes((TWO, "y")))) == [(TWO, "y")]
+        assert under_way.count() == 3 and len(data_files(warehouse.root.path) - old) == 1
+
+    def test_a_new_column_is_null_on_other_days_and_keeps_its_type(self, warehouse, notes):
+        warehouse.replace_days(self.NOTES, notes((ONE, "x")).withColumn("n", F.lit(1)), [ONE])
+        assert values(warehouse.read(self.NOTES), "note", "n") == [("b", None), ("c", None), ("x", 1)]
+        with pytest.raises(TypeError, match="notes.n is stored as int"):
+            warehouse.append(self.NOTES, notes().withColumn("n", F.lit("one")))
 
     def test_descriptions_are_stored_and_reach_the_catalog(self, spark, warehouse, notes):
         assert warehouse.describe(self.NOTES)["description"] == "The team's notes."
-        in_files = spark.read.parquet(warehouse.root / "notes").schema["note"]
+        in_files = spark.read.parquet(warehouse.location(self.NOTES)).schema["note"]
         assert in_files.metadata == {"comment": "What's up."}
 
         warehouse.register(self.NOTES, "office")
@@ -169,14 +235,16 @@ class TestWarehouse:
         assert spark.catalog.getTable("office.notes").description == "The team's notes."
         assert spark.catalog.listColumns("office.notes")[0].description == "What's up."
         assert spark.table("office.notes").count() == 4
+        warehouse.replace(self.NOTES, notes((ONE, "x")))
+        assert values(spark.table("office.notes"), "note") == [("x",)]
 
     def test_a_large_day_is_written_by_several_tasks(self, spark, warehouse):
         day = F.date_add(F.lit(ONE), (F.col("id") < 10).cast("int")).alias("day")
         rows = spark.range(20_000).select(day, F.sha1(F.col("id").cast("string")).alias("note"))
         with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
             warehouse.replace(Table("notes", "Many notes.", "day", layout=layout.by_size), rows)
-        assert len(data_files(warehouse.root / "notes/day=2026-09-01")) > 2
-        assert len(data_files(warehouse.root / "notes/day=2026-09-02")) == 1
+        assert len(data_files(warehouse.location(self.NOTES) + "/day=2026-09-01")) > 2
+        assert len(data_files(warehouse.location(self.NOTES) + "/day=2026-09-02")) == 1
 
 
 class TestScratch:
@@ -187,6 +255,19 @@ class TestScratch:
         assert values(rows) == [(0,), (1,), (2,)]
         assert all(file.startswith(Path(tmp_path).as_uri()) for file in rows.inputFiles())
 
+    def test_without_that_folder_they_lie_in_the_sql_warehouse(self, spark, monkeypatch):
+        monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "a.setting.that.is.unset")
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        assert scratch.scratch_dir(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+    def test_graph_jobs_free_all_but_their_result(self, spark):
+        shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+        chain = scratch.materialize(spark.range(40).selectExpr("id a", "id + 1 b", "1.0D weight"))
+        before = set(shared.iterdir())
+        assert graphs.connected_components(chain).select("label").distinct().count() == 1
+        graphs.personalized_page_rank(chain, spark.range(1).toDF("node"), 11, 0.85)
+        assert len(set(shared.iterdir()) - before) == 2
+
     def test_a_cluster_must_name_its_shared_folder(self, spark, monkeypatch):
         monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "a.setting.that.is.unset")
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -4,19 +4,27 @@ from datetime import date
 from random import Random
 from shutil import copytree, ignore_patterns
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.events.jobs import payment_lifecycle_events
 from tallyhouse.models.staging import stage_events
+from tallyhouse.plans.jobs import transaction_upsert
+from tallyhouse.plans.payment_versions import DAILY_TOTALS
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.sources.schemas import EVENTS, FAILURE_REASONS
-from tallyhouse.streaming import jobs, live
+from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.schemas import EVENTS, FAILURE_REASONS, REFUNDS
+from tallyhouse.streaming import jobs
 from tallyhouse.streaming.event_log import EventLog
+from tallyhouse.streaming.lake_follower import LakeFollower
 from tallyhouse.streaming.recovery_queue import RecoveryQueue
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_matches_statement
-from tests.support.folders import data_files
-from tests.support.rows import add_file, at, deliver, event, utc, values
-from tests.support.stops import run_through_stops
+from tests.support.folders import data_files, read_in_file_order
+from tests.support.rows import add_file, as_arrow, at, deliver, event, payment, refund, utc, values
+from tests.support.sessions import settings, shuffled_rows
+from tests.support.stops import Stopped, run_through_stops, stopping
 
 
 @pytest.fixture
@@ -67,7 +75,7 @@ def test_a_backlog_is_consumed_in_bounded_batches_that_only_append(spark, source
         for event_id in event_ids:
             add_file(sources, "raw_events", [event(event_id)])
         stream = Delivery(spark, sources).stream(EVENTS, max_bytes_per_batch=1)
-        return EventLog(warehouse).drain(stage_events(stream))
+        return EventLog(warehouse).drain(stream.transform(stage_events))
 
     drain("e1")
     written = data_files(warehouse.root / "event_log")
@@ -124,20 +132,111 @@ def test_an_outcome_follows_the_earliest_creation_known(after_events):
 def test_each_route_has_an_output_of_its_own(spark, warehouse, awkward_dir):
     delivery = Delivery(spark, awkward_dir)
     queue = RecoveryQueue(warehouse, delivery.read(FAILURE_REASONS))
-    queue.drain(stage_events(delivery.stream(EVENTS)))
+    queue.drain(delivery.stream(EVENTS).transform(stage_events))
     assert set(values(queue.output_of("recover"), "recovery_action")) == {("resend_now",)}
     folders = {file.parent.name for file in data_files(warehouse.root / "recovery_queue")}
     assert folders == {"route=recover", "route=drop", "route=review"}
 
 
-def test_live_counts_close_a_day_once_and_ignore_copies_and_stragglers(spark, sources, tmp_path):
-    def closed_after(*events):
-        add_file(sources, "raw_events", list(events))
-        counts = live.closed_day_counts(stage_events(Delivery(spark, sources).stream(EVENTS)))
-        writer = counts.writeStream.trigger(availableNow=True)
-        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
-        return values(spark.read.parquet(f"{tmp_path}/out"), "event_date", "events")
-
-    closing = event("e3", time=at("2026-09-05"))
-    assert closed_after(event("e1"), event("e1"), event("e2"), closing) == [(date(2026, 9, 1), 2)]
-    assert closed_after(event("straggler")) == [(date(2026, 9, 1), 2)]
+def test_a_later_file_may_have_another_type_of_time(spark, sources, warehouse, after_events):
+    after_events(jobs.stream_event_ingest, event("e0"))
+    for number, kind in enumerate([pa.timestamp("us"), pa.date32()], 1):
+        rows = as_arrow("raw_events", [event(f"e{number}")])
+        time = rows["event_created_at"].cast(pa.timestamp("ns")).cast(kind)
+        retyped = rows.drop_columns("event_created_at").append_column("event_created_at", time)
+        pq.write_table(retyped, f"{sources}/raw_events.parquet/retyped-{number}.parquet")
+    assert values(after_events(jobs.stream_event_ingest), "event_date") == [(date(2026, 9, 1),)] * 3
+
+
+def test_totals_follow_whichever_job_merges(spark, sources, warehouse):
+    def run(job):
+        return job(spark, sources, warehouse_dir=warehouse.root.path)
+
+    add_file(sources, "raw_transactions", [payment("t1", status="processing")])
+    run(jobs.stream_daily_totals_upsert)
+    add_file(sources, "transaction_updates", [payment("t1", data_version=2)])
+    run(transaction_upsert)
+    assert values(warehouse.read(DAILY_TOTALS), "status") == [("succeeded",)]
+
+    add_file(sources, "transaction_updates", [payment("t1", at("2026-09-03"), data_version=3)])
+    with pytest.raises(Stopped), stopping(lambda table: table is DAILY_TOTALS):
+        run(transaction_upsert)
+    totals = run(jobs.stream_daily_totals_upsert)
+    assert values(totals, "transaction_date", "payments") == [(date(2026, 9, 3), 1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_daily_totals_upsert,
+        jobs.stream_payment_outcomes,
+        jobs.stream_checkout_sessions,
+        payment_lifecycle_events,
+    ],
+)
+def test_a_late_batch_shuffles_no_more_after_a_longer_history(spark, tmp_path, job):
+    def cost_after(history):
+        def run(data_dir):
+            job(spark, data_dir, warehouse_dir=f"{tmp_path}/warehouse-{history}")
+
+        times = [at("2026-09-10", minutes=n) for n in range(history)]
+        sources = deliver(
+            tmp_path / f"sources-{history}",
+            raw_transactions=[payment(f"t{t}", t) for t in times],
+            raw_events=[event(f"e{t}", time=t, object_id=f"t{t}", customer_id=f"c{t}") for t in times],
+        )
+        run(sources)
+        late = sources if job.__name__.startswith("stream") else tmp_path / f"late-{history}"
+        late = deliver(late, raw_transactions=[payment("t1")], raw_events=[event("e1")])
+        return shuffled_rows(spark, lambda: run(late), tmp_path / f"log-{history}")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        assert 0 < cost_after(1000) <= cost_after(100) < 100
+
+
+def test_the_lake_is_followed_through_late_unfinished_and_corrected_days(spark, warehouse, tmp_path):
+    def land(day, *ids):
+        rows = as_arrow("raw_refunds", [refund(name, "t1") for name in ids])
+        lake.land(REFUNDS, date(2026, 9, day), spark.createDataFrame(rows).repartition(2))
+
+    def stored():
+        return "".join(name for (name,) in values(follower.drain(follower.feed(1)), "refund_id"))
+
+    lake = Lake(spark, tmp_path / "lake")
+    follower = LakeFollower(warehouse, lake, REFUNDS)
+    land(2, "a", "b")
+    unfinished = tmp_path / "lake/raw/refunds/2026/09/01"
+    unfinished.mkdir()
+    pq.write_table(as_arrow("raw_refunds", [refund("c", "t1")]), unfinished / "rows.parquet")
+    assert stored() == "ab"
+    (unfinished / "_SUCCESS").touch()
+    assert stored() == "abc"
+    land(2)
+    assert run_through_stops(stored) > 0 and stored() == "c"
+
+
+def test_compaction_merges_a_days_files_in_order_and_only_once(spark, warehouse, after_events):
+    def compact():
+        return jobs.event_log_compaction(spark, warehouse_dir=warehouse.root.path)
+
+    after_events(jobs.stream_event_ingest, event("e2"), event("e9", time=at("2026-09-02")))
+    after_events(jobs.stream_event_ingest, event("e3", time=at("2026-09-01")), event("e1"))
+    log = warehouse.location(EventLog.table)
+    single = data_files(f"{log}/event_date=2026-09-02")
+    assert run_through_stops(compact) > 0
+    merged = data_files(log)
+    assert len(merged) == 2 and single < merged
+    assert read_in_file_order(log, "event_id") == [("e3",), ("e1",), ("e2",), ("e9",)]
+    assert values(compact(), "files_before", "files_after") == [(1, 1)] * 2
+    assert data_files(log) == merged
+
+
+def test_a_large_day_is_compacted_to_several_ordered_files(spark, warehouse):
+    for part in range(6):
+        rows = as_arrow("raw_events", [event(f"e{n}") for n in range(part, 600, 6)])
+        warehouse.append(EventLog.table, stage_events(spark.createDataFrame(rows)))
+    log = warehouse.location(EventLog.table)
+    target_mb = 0.6 * sum(file.stat().st_size for file in data_files(log)) / 2**20
+    report = jobs.event_log_compaction(spark, warehouse_dir=warehouse.root.path, target_mb=target_mb)
+    assert values(report, "files_before", "files_after") == [(6, 2)]
+    assert read_in_file_order(log, "event_id") == sorted((f"e{n}",) for n in range(600))
