@@ -4,14 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from types import NoneType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.analysis import jobs as analysis
 from tallyhouse.dashboards import jobs as dashboards
+from tallyhouse.dashboards.selection import Selection
 from tallyhouse.events import jobs as events
 from tallyhouse.learning import jobs as learning
 from tallyhouse.models import jobs as models
@@ -38,6 +40,7 @@ _FAILURES = {
     "layer_status": "layer_status = 'failed'",
 }
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_FILTER = "only_"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,6 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    filters = {name: options.pop(name) for name in list(options) if name.startswith(_FILTER)}
+    if chosen := {name.removeprefix(_FILTER): value for name, value in filters.items() if value}:
+        options["only"] = Selection(**chosen)
 
     result = job(build_session(f"tallyhouse {job.__name__}"), **options)
     if output:
@@ -78,6 +84,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     from_text = _FROM_TEXT.get(kind, kind)
     if parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name, type=from_text)
+    elif kind is Selection:
+        _add_filters(command)
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif parameter.default is parameter.empty:
@@ -85,3 +93,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     else:
         default = parameter.default
         command.add_argument(option, type=from_text, default=default, help=f"default: {default}")
+
+
+def _add_filters(command: argparse.ArgumentParser) -> None:
+    for field in fields(Selection):
+        is_list = get_origin(field.type) is tuple
+        command.add_argument(
+            f"--{field.name.replace('_', '-')}",
+            dest=_FILTER + field.name,
+            type=(lambda text: tuple(text.split(","))) if is_list else date.fromisoformat,
+            metavar="A,B" if is_list else "DAY",
+        )

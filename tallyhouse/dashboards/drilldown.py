@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, ratio
-from tallyhouse.models.vocabulary import succeeded
+from tallyhouse.models.vocabulary import failed, recoverable, succeeded
 from tallyhouse.operators.joins import lookup
 
 _LEVELS = ("currency", "period", "processing_fee_band", "customer_segment")
+_PAYMENT_DIMENSIONS = (
+    "transaction_date",
+    "status",
+    "merchant_country",
+    "card_brand",
+    "payment_method_type",
+    "failure_code",
+)
 
 
 def drill_down(
@@ -51,13 +59,57 @@ def drill_down(
 def activity_calendar(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every calendar date with its attributes, attempts and authorization rate.
 
-    Days without payments keep their row, so gaps show and weekday means are not overstated.
+    Days without payments keep their row, so gaps show and weekday means are not overstated. A day
+    with payments outside the calendar has a row too, with null attributes.
     """
     days = facts.groupBy(F.col("transaction_date").alias("calendar_date")).agg(
         F.count("*").alias("attempts"), F.sum("is_successful").alias("successful_transactions")
     )
     return (
-        dim_date.join(days, "calendar_date", "left")
+        dim_date.join(days, "calendar_date", "full")
         .fillna(0, ["attempts", "successful_transactions"])
         .withColumn("authorization_rate", ratio("successful_transactions", "attempts"))
     )
+
+
+def figures_by_dimension(
+    payments: DataFrame,
+    refunds: DataFrame,
+    merchants: DataFrame,
+    customers: DataFrame,
+    failure_reasons: DataFrame,
+) -> DataFrame:
+    """Attempts, successes and values per currency for each ``segment`` of each ``dimension``.
+
+    ``refunds`` has one row per payment. All dimensions come from one pass over the payments.
+    """
+    described = payments
+    for side in (
+        refunds.select("transaction_id", "refunded_amount"),
+        merchants.select("merchant_id", "merchant_category"),
+        customers.select("customer_id", "customer_segment"),
+        failure_reasons.select("failure_code", "failure_recoverability"),
+    ):
+        described = lookup(described, side, side.columns[0], sizes_from=payments)
+    dimensions = [*_PAYMENT_DIMENSIONS, "merchant_category", "customer_segment"]
+    values = {
+        "successful_value": money_sum("amount", succeeded()),
+        "failed_value": money_sum("amount", failed()),
+        "recoverable_value": money_sum("amount", failed() & recoverable()),
+        "refund_volume": money_sum("refunded_amount"),
+    }
+    measures = {"attempts": F.count("*"), "successful": F.count_if(succeeded()), **values}
+    attempts, successful = F.sum("attempts"), F.sum("successful")
+    return (
+        described.groupBy("currency", *dimensions)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("transaction_date", F.col("transaction_date").cast("string"))
+        .unpivot(["currency", *measures], dimensions, "dimension", "segment")
+        .groupBy("currency", "dimension", "segment")
+        .agg(
+            attempts.alias("attempts"),
+            successful.alias("successful"),
+            ratio(successful, attempts).alias("success_rate"),
+            *(money_sum(name).alias(name) for name in values),
+        )
+    )

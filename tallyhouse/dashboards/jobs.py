@@ -2,13 +2,17 @@
 
 With ``warehouse_dir`` they read the stored marts. Without it they compute what they need of the
 marts from the source files in ``data_dir``, and Spark skips the columns and joins they don't use.
+Every job takes the same filters as ``only``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.dashboards import authorization, customers, drilldown, merchants, overview
+from tallyhouse.dashboards.selection import EVERYTHING, Selection, selected_marts
 from tallyhouse.models.lineage import Models
-from tallyhouse.models.storing import mart_reader
 from tallyhouse.models.tables import (
     CUSTOMER_HEALTH,
     DIM_CUSTOMER,
@@ -19,132 +23,241 @@ from tallyhouse.models.tables import (
     MERCHANT_HEALTH,
     MONETIZATION,
 )
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.sources.schemas import FX_RATES
+from tallyhouse.sources.schemas import FAILURE_REASONS, FX_RATES
+
+SAVED_SELECTIONS = {
+    "everything": EVERYTHING,
+    "last_week": Selection(date(2026, 9, 20), date(2026, 9, 26)),
+    "focus": Selection(
+        date(2026, 9, 1),
+        date(2026, 9, 30),
+        currencies=("EUR", "USD"),
+        tiers=("growth", "enterprise"),
+        risk_categories=("medium", "high"),
+    ),
+}
+
+
+def filtered_dashboard(
+    spark: SparkSession, data_dir: str, *, only: Selection | None = None
+) -> DataFrame:
+    """Counts and values by eight dimensions, for the saved selections or for a ``custom`` one."""
+    everything = Models.from_files(spark, data_dir)
+
+    def figures(name: str, selection: Selection) -> DataFrame:
+        models = selection.models(everything)
+        return drilldown.figures_by_dimension(
+            models.stg_transactions,
+            models.int_transaction_refunds,
+            everything.stg_merchants,
+            everything.stg_customers,
+            everything.source(FAILURE_REASONS),
+        ).select(F.lit(name).alias("selection"), "*")
+
+    selections = SAVED_SELECTIONS if only is None else {"custom": only}
+    return stack(figures(*named) for named in selections.items())
 
 
 def executive_kpis(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Attempts, success rate, successful and refunded volume per currency, by month and overall."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return overview.headline_figures(read(MONETIZATION))
 
 
 def payment_state_composition(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Each payment status's count and share per day, for a stacked chart."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return overview.status_composition(read(MONETIZATION))
 
 
-def daily_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_profile(
+    spark: SparkSession, data_dir: str, *, only: Selection = EVERYTHING
+) -> DataFrame:
     """Mean daily attempts and overall authorization rate, per merchant and for the platform."""
-    return overview.volume_profile(Models.from_files(spark, data_dir).stg_transactions)
+    return overview.volume_profile(only.models(Models.from_files(spark, data_dir)).stg_transactions)
 
 
 def eur_payment_volume(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Daily successful and refunded volume in euros, so that currencies can be added."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return overview.volume_in_euros(read(MONETIZATION), Delivery(spark, data_dir).read(FX_RATES))
 
 
 def auth_rate_by_segment(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """The authorization rate with its denominator by merchant country, card brand and method."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return authorization.rates_by_segment(read(FACT_TRANSACTIONS))
 
 
 def top_failure_codes(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, top: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
+    top: int = 5,
 ) -> DataFrame:
     """The failure codes that lose the most value in each currency, with Pareto shares."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return authorization.costliest_codes(read(FAILURE_OPPORTUNITY), top)
 
 
 def recoverability_distribution(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Failed payments and their value by recoverability, per currency."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return authorization.recoverability_split(read(FAILURE_OPPORTUNITY))
 
 
 def merchant_auth_rate_distribution(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """A histogram of daily merchant authorization rates, with the attempts behind each band."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return merchants.authorization_histogram(read(MERCHANT_HEALTH))
 
 
 def top_failed_value_merchants(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, top: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
+    top: int = 10,
 ) -> DataFrame:
     """The merchants with the highest failed payment value in each currency."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
-    return merchants.highest_failed_value(read(MERCHANT_HEALTH), top)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
+    return merchants.highest_failed_value(read(MERCHANT_HEALTH), read(DIM_MERCHANT), top)
 
 
 def merchant_scorecard(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Each merchant's rates beside its category's, with warnings where they are clearly worse."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return merchants.scorecard(read(MERCHANT_HEALTH))
 
 
+def merchant_health_trend(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
+) -> DataFrame:
+    """Weekly authorization, refund and dispute rates: overall, by tier, by risk and by merchant."""
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
+    return merchants.weekly_trend(read(MERCHANT_HEALTH))
+
+
 def refund_dispute_rates_by_class(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Refund, dispute and lost-dispute rates by merchant category and by merchant tier."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return merchants.aftermath_rates_by_class(read(MERCHANT_HEALTH))
 
 
 def repeat_failure_rate_daily(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Per day, the customers who fail repeatedly or lack a recent success, with the trend."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return customers.daily_friction(read(CUSTOMER_HEALTH))
 
 
 def rolling_failure_distribution(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """The distribution of trailing 30-day failure counts over customer days."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return customers.rolling_failure_histogram(read(CUSTOMER_HEALTH))
 
 
 def high_friction_segments(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Customer segments, ranked by the share of their customers with repeated failures."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return customers.friction_by_segment(read(CUSTOMER_HEALTH), read(DIM_CUSTOMER))
 
 
 def star_drilldown(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Totals by currency, month, merchant fee band and customer segment, with subtotals."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return drilldown.drill_down(
         read(FACT_TRANSACTIONS), read(DIM_DATE), read(DIM_MERCHANT), read(DIM_CUSTOMER)
     )
 
 
 def payment_calendar(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """The date dimension with each day's attempts and authorization rate, empty days included."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir, only)
     return drilldown.activity_calendar(read(FACT_TRANSACTIONS), read(DIM_DATE))

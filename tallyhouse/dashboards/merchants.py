@@ -1,6 +1,6 @@
 """The merchant health page."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, ratio, z_score
@@ -25,6 +25,11 @@ _SCORECARD_RATES = {
     "refund_rate": ("refunded", "successes"),
     "dispute_rate": ("disputed", "successes"),
 }
+_AFTERMATH_RATES = {
+    "refund_rate_pct": "refunded_transactions",
+    "dispute_rate_pct": "disputed_transactions",
+    "lost_dispute_rate_pct": "lost_dispute_transactions",
+}
 
 
 def authorization_histogram(merchant_mart: DataFrame) -> DataFrame:
@@ -37,11 +42,11 @@ def authorization_histogram(merchant_mart: DataFrame) -> DataFrame:
     )
 
 
-def highest_failed_value(merchant_mart: DataFrame, top: int) -> DataFrame:
+def highest_failed_value(merchant_mart: DataFrame, dim_merchant: DataFrame, top: int) -> DataFrame:
     """The ``top`` merchants by failed value in each currency, among those with a failure."""
     merchant = ["merchant_id", "merchant_name_token", "merchant_tier"]
     attempts = F.sum("eligible_payment_attempts")
-    totals = merchant_mart.groupBy("currency", *merchant).agg(
+    totals = merchant_mart.groupBy("currency", "merchant_id").agg(
         money_sum("failed_payment_value").alias("failed_payment_value"),
         F.sum("failed_transactions").alias("failed_transactions"),
         attempts.alias("eligible_payment_attempts"),
@@ -50,7 +55,8 @@ def highest_failed_value(merchant_mart: DataFrame, top: int) -> DataFrame:
     failing = totals.where(F.col("failed_transactions") > 0)
     order = [F.desc("failed_payment_value"), F.asc("merchant_id")]
     ranked = top_per_group(failing, ["currency"], order, top)
-    return ranked.select("currency", "position", *totals.columns[1:])
+    named = ranked.join(dim_merchant.select(*merchant), "merchant_id", "left")
+    return named.select("currency", "position", *merchant, *totals.columns[2:])
 
 
 def scorecard(merchant_mart: DataFrame) -> DataFrame:
@@ -89,18 +95,40 @@ def scorecard(merchant_mart: DataFrame) -> DataFrame:
 def aftermath_rates_by_class(merchant_mart: DataFrame) -> DataFrame:
     """Refund, dispute and lost-dispute rates by merchant category and by merchant tier."""
     classes = ["merchant_category", "merchant_tier"]
-    rates = {
-        "refund_rate_pct": "refunded_transactions",
-        "dispute_rate_pct": "disputed_transactions",
-        "lost_dispute_rate_pct": "lost_dispute_transactions",
-    }
-    counts = ["successful_transactions", *rates.values()]
+    counts = ["successful_transactions", *_AFTERMATH_RATES.values()]
     totals = (
         merchant_mart.unpivot(counts, classes, "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(*(F.sum(count).alias(count) for count in counts))
     )
+    return totals.withColumns(_aftermath_rates())
+
+
+def _aftermath_rates() -> dict[str, Column]:
     successes = F.col("successful_transactions")
-    return totals.withColumns(
-        {rate: ratio(100 * F.col(count), successes) for rate, count in rates.items()}
+    return {rate: ratio(100 * F.col(count), successes) for rate, count in _AFTERMATH_RATES.items()}
+
+
+def weekly_trend(merchant_mart: DataFrame) -> DataFrame:
+    """Counts, values and rates per currency and week from Sunday, beside the week before's rate.
+
+    There is a series for the platform and for each tier, risk category and merchant. Days are
+    summed to weeks before the series are formed, and the window sees one row per week.
+    """
+    counts = ["eligible_payment_attempts", "successful_transactions", *_AFTERMATH_RATES.values()]
+    values = ["successful_payment_value", "failed_payment_value"]
+    sums = [*(F.sum(n).alias(n) for n in counts), *(money_sum(n).alias(n) for n in values)]
+    dimensions, series = ["merchant_tier", "risk_category", "merchant_id"], ["dimension", "segment"]
+    sunday = F.date_sub("metric_date", F.dayofweek("metric_date") - 1).alias("week_start")
+    rate = ratio(100 * F.col("successful_transactions"), "eligible_payment_attempts")
+    weeks = Window.partitionBy(*series, "currency").orderBy("week_start")
+    follows = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
+    return (
+        merchant_mart.groupBy(*dimensions, "currency", sunday)
+        .agg(F.lit("all").alias("platform"), *sums)
+        .unpivot(["currency", "week_start", *counts, *values], ["platform", *dimensions], *series)
+        .groupBy(*series, "currency", "week_start")
+        .agg(*sums)
+        .withColumns({"authorization_rate_pct": rate, **_aftermath_rates()})
+        .withColumn("previous_authorization_rate_pct", F.when(follows, F.lag(rate).over(weeks)))
     )

@@ -1,0 +1,120 @@
+"""The filters of the dashboards, which act alike on every figure."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import upper_code
+from tallyhouse.functions.times import date_range
+from tallyhouse.models.lineage import Models
+from tallyhouse.models.marts import ROLLING_DAYS
+from tallyhouse.models.tables import (
+    CUSTOMER_HEALTH,
+    DIM_DATE,
+    DIM_MERCHANT,
+    FACT_TRANSACTIONS,
+    MERCHANT_HEALTH,
+)
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.warehouse import Table, Warehouse
+
+# The first and last whole day that nanoseconds since 1970 can name.
+_EARLIEST, _LATEST = date(1677, 9, 22), date(2262, 4, 10)
+
+
+def _among(value: Column, chosen: tuple[str, ...]) -> Column:
+    return value.isin(*chosen) if chosen else F.lit(True)
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The payments from day ``first`` to day ``last``, in some currencies, at some merchants.
+
+    A filter that is not set lets everything through, and null fails one that is. Tiers and risk
+    categories are the merchants' current ones.
+    """
+
+    first: date | None = None
+    last: date | None = None
+    currencies: tuple[str, ...] = ()
+    tiers: tuple[str, ...] = ()
+    risk_categories: tuple[str, ...] = ()
+
+    @property
+    def is_by_merchant(self) -> bool:
+        return bool(self.tiers or self.risk_categories)
+
+    def days(self, earlier: int = 0) -> list[date] | None:
+        """The selected days and so many ``earlier`` ones, or None for all."""
+        if self.first is None and self.last is None:
+            return None
+        first = self.first - timedelta(earlier) if self.first else _EARLIEST
+        return date_range(first, self.last or _LATEST)
+
+    def on_days(self, rows: DataFrame, day_column: str) -> DataFrame:
+        if self.first is None and self.last is None:
+            return rows
+        return rows.where(F.col(day_column).between(self.first or _EARLIEST, self.last or _LATEST))
+
+    def has_merchant(self) -> Column:
+        tier, risk = F.col("merchant_tier"), F.col("risk_category")
+        return _among(tier, self.tiers) & _among(risk, self.risk_categories)
+
+    def at_merchants(self, rows: DataFrame, merchants: DataFrame) -> DataFrame:
+        chosen = merchants.where(self.has_merchant()).select("merchant_id")
+        return lookup(rows, chosen, "merchant_id", "left_semi").select(*rows.columns)
+
+    def models(self, everything: Models, earlier_days: int = 0) -> Models:
+        """The models over the selected payments. Only their days are read."""
+
+        def choose(raw: DataFrame) -> DataFrame:
+            raw = raw.where(_among(upper_code("currency"), self.currencies))
+            return self.at_merchants(raw, everything.stg_merchants) if self.is_by_merchant else raw
+
+        if self == EVERYTHING:
+            return everything
+        return everything.for_payments(self.days(earlier_days), choose)
+
+
+EVERYTHING = Selection()
+
+
+def selected_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, selection: Selection
+) -> Callable[[Table], DataFrame]:
+    """Read mart-layer tables as they would be if built from the selected payments alone.
+
+    The 30-day counts of the customer mart still reach back before the first selected day. A stored
+    table is used if its grain allows the selection; any other is derived from ``data_dir``.
+    """
+    models = Models.from_files(spark, data_dir)
+
+    def can_use_stored(table: Table) -> bool:
+        if selection.is_by_merchant and table.day_column:
+            return table in (MERCHANT_HEALTH, FACT_TRANSACTIONS)
+        return not (selection.currencies and table is CUSTOMER_HEALTH)
+
+    def stored(table: Table) -> DataFrame:
+        warehouse = Warehouse(spark, warehouse_dir)
+        if not table.day_column:
+            return warehouse.read(table)
+        rows = warehouse.read(table, selection.days())
+        rows = rows.where(_among(F.col("currency"), selection.currencies))
+        if selection.is_by_merchant and table is FACT_TRANSACTIONS:
+            return selection.at_merchants(rows, warehouse.read(DIM_MERCHANT))
+        return rows.where(selection.has_merchant())
+
+    def derived(table: Table) -> DataFrame:
+        earlier_days = ROLLING_DAYS - 1 if table is CUSTOMER_HEALTH else 0
+        own = selection.models(models, earlier_days) if table.day_column else models
+        return own.named(table.name)
+
+    def read(table: Table) -> DataFrame:
+        rows = stored(table) if warehouse_dir and can_use_stored(table) else derived(table)
+        day_column = "calendar_date" if table is DIM_DATE else table.day_column
+        return selection.on_days(rows, day_column) if day_column else rows
+
+    return read
