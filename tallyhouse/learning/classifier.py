@@ -1,6 +1,7 @@
 """Training, saving and applying the probability models."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -32,8 +33,9 @@ class Classifier:
     features: tuple[str, ...]
     penalty: float
 
-    def train(self, examples: DataFrame, warehouse: Warehouse) -> PipelineModel:
-        """Fit the model, save it in the warehouse in place of an earlier one, and load it again."""
+    def train(self, examples: DataFrame, warehouse: Warehouse, before: date) -> PipelineModel:
+        """Fit the model to the days ``before`` a date, save it in place of any other, and load it."""
+        examples = examples.where(F.col("transaction_date") < before)
         hasher = FeatureHasher(
             inputCols=list(self.features), outputCol="features", numFeatures=HASHED_FEATURES
         )
@@ -49,10 +51,18 @@ class Classifier:
             )
             model = PipelineModel([hasher, regression.fit(training)])
         model.write().overwrite().save(self._path(warehouse))
+        warehouse.save_note(f"{self.name}_trained_before", before.isoformat())
         return self.load(warehouse)
 
+    def trained_before(self, warehouse: Warehouse) -> date:
+        """The first day that the saved model did not learn from."""
+        if (day := warehouse.note(f"{self.name}_trained_before")) is None:
+            raise FileNotFoundError(f"the model {self.name} is missing from {warehouse.root.path}")
+        return date.fromisoformat(day)
+
     def load(self, warehouse: Warehouse) -> PipelineModel:
         """The saved model, for scoring later batches."""
+        self.trained_before(warehouse)
         return PipelineModel.load(self._path(warehouse))
 
     def score(self, model: PipelineModel, examples: DataFrame) -> DataFrame:

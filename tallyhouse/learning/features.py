@@ -86,11 +86,11 @@ def with_pace(rows: DataFrame, payments: DataFrame) -> DataFrame:
 def failure_records(attempts: DataFrame, account: str, known_before: date) -> DataFrame:
     """Per ``account`` and day, how far its failure rate on earlier days lies from the usual.
 
-    ``attempts`` has ``is_failed``. Outcomes from ``known_before`` on are not used, just as a model
-    in service cannot count on outcomes that may be delivered days late. The result, in
-    ``<account>_record``, is a difference in log odds.
+    ``attempts`` has ``is_failed``, null if unresolved. Outcomes from ``known_before`` on are not
+    used, just as a model in service cannot count on outcomes that may be delivered days late. The
+    result, in ``<account>_record``, is a difference in log odds.
     """
-    is_known = F.col("transaction_date") < known_before
+    is_known = (F.col("transaction_date") < known_before) & F.col("is_failed").isNotNull()
     days = attempts.groupBy(account, "transaction_date").agg(
         F.count_if(is_known).alias("attempts"),
         F.count_if(is_known & (F.col("is_failed") == 1)).alias("failures"),

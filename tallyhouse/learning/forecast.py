@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import days_in
 
-HISTORY_DAYS = 112
 BASELINE_DAYS = 28
-SHARE_HALF_LIFE_DAYS = 42
+# Every past day counts, and half as much as one that is so many days younger.
+SHARE_HALF_LIFE_DAYS, TREND_HALF_LIFE_DAYS = 42, 84
+# History begins with the first payment day that has so many of them within so many days. Earlier
+# ones are stray dates, such as those of a reset clock.
+START_PAYMENT_DAYS, START_WITHIN_DAYS = 3, 14
 # A weekday's effect is damped as if this many further payments had shown none.
 WEEKDAY_PRIOR_PAYMENTS = 50
 
@@ -49,17 +53,27 @@ def _daily_series(payments: DataFrame, first_day: date, horizon_days: int) -> Da
             F.count_distinct("transaction_id").alias("actual")
         )
     )
+    past = counts.where(F.col("forecast_date") < first_day)
+    start = (_history_start(days_in(past, "forecast_date") or [first_day]) - first_day).days
+    offsets = F.sequence(F.lit(min(start, -BASELINE_DAYS)), F.lit(horizon_days - 1))
     return (
-        counts.where(F.col("forecast_date") < first_day)
-        .select("currency")
+        past.select("currency")
         .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(horizon_days - 1))))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("is_history", F.col("offset").between(start, -1))
         .withColumn("forecast_date", F.date_add(F.lit(first_day), "offset"))
         .join(counts, ["currency", "forecast_date"], "left")
         .fillna(0, ["actual"])
     )
 
 
+def _history_start(payment_days: list[date]) -> date:
+    """Empty days before the platform's start are not history, or it would pass for growth."""
+    spans = zip(payment_days, payment_days[START_PAYMENT_DAYS - 1 :])
+    starts = (first for first, last in spans if (last - first).days <= START_WITHIN_DAYS)
+    return next(starts, payment_days[0])
+
+
 def _learned(column: str) -> Column:
     """A column's value on the days that may be learned from; null on the others."""
     return F.when(F.col("is_history"), F.col(column))
@@ -69,20 +83,23 @@ def _with_platform_shape(series: DataFrame) -> DataFrame:
     """Add the platform's expected total as ``shape``. Each currency's rows span all the days."""
     all_days = Window.partitionBy("currency")
     same_weekday = Window.partitionBy("currency", F.weekday("forecast_date"))
-    # Days before the platform's first payment are not history, or its start would pass for growth.
-    has_started = F.sum("total").over(all_days.orderBy("offset")) > 0
+    weight = F.pow(2.0, _learned("offset") / TREND_HALF_LIFE_DAYS)
+    offset, total = F.col("offset"), F.col("total")
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(weight * value).over(all_days), F.sum(weight).over(all_days))
 
-    slope = F.coalesce(F.regr_slope(_learned("total"), "offset").over(all_days), F.lit(0.0))
-    from_middle = F.col("offset") - F.avg(_learned("offset")).over(all_days)
-    trend = F.avg(_learned("total")).over(all_days) + slope * from_middle
+    spread = mean(offset * offset) - mean(offset) ** 2
+    joint_spread = mean(offset * total) - mean(offset) * mean(total)
+    slope = F.when(spread > 1e-6, joint_spread / spread).otherwise(0.0)
+    trend = mean(total) + slope * (offset - mean(offset))
 
     def weekday_sum(column: str) -> Column:
-        return F.sum(_learned(column)).over(same_weekday) + WEEKDAY_PRIOR_PAYMENTS
+        return F.sum(weight * F.col(column)).over(same_weekday) + WEEKDAY_PRIOR_PAYMENTS
 
     weekday_effect = F.coalesce(weekday_sum("total") / weekday_sum("trend"), F.lit(1.0))
     return (
         series.withColumn("total", F.sum("actual").over(Window.partitionBy("offset")))
-        .withColumn("is_history", (F.col("offset") < 0) & has_started)
         .withColumn("trend", F.greatest(trend, F.lit(0.0)))
         .withColumn("shape", F.col("trend") * weekday_effect)
     )

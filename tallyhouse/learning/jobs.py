@@ -8,13 +8,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analysis.recovery import RECOVERY_HOURS
+from tallyhouse.dashboards.selection import Selection
 from tallyhouse.learning import forecast, retry_timing, risk_models
 from tallyhouse.learning.classifier import Classifier
 from tallyhouse.learning.segments import merchant_profiles, segment_merchants
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.storing import mart_reader
 from tallyhouse.models.tables import MERCHANT_HEALTH
+from tallyhouse.models.vocabulary import resolved
+from tallyhouse.sources.schemas import RETRY_TRIALS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -23,6 +25,21 @@ def _day() -> Column:
     return F.col("transaction_date")
 
 
+def _failure_examples(models: Models, known_before: date) -> DataFrame:
+    accounts = models.stg_customers, models.stg_merchants, models.stg_payment_methods
+    return risk_models.failure_examples(models.stg_transactions, *accounts, known_before)
+
+
+def _dispute_examples(models: Models) -> DataFrame:
+    accounts = models.stg_customers, models.stg_merchants
+    return risk_models.dispute_examples(models.stg_transactions, models.stg_disputes, *accounts)
+
+
+def _recovery_examples(models: Models) -> DataFrame:
+    failures = models.int_transactions_failure
+    return risk_models.recovery_examples(failures, models.stg_transactions, models.stg_customers)
+
+
 def _train_and_score(
     classifier: Classifier,
     examples: DataFrame,
@@ -34,7 +51,7 @@ def _train_and_score(
     reported = ("transaction_id", *shown, classifier.label)
     needed = dict.fromkeys((*reported, "transaction_date", *classifier.features))
     examples = materialize(examples.where((_day() < train_before) | is_scored).select(*needed))
-    model = classifier.train(examples.where(_day() < train_before), warehouse)
+    model = classifier.train(examples, warehouse, train_before)
     scored = classifier.score(model, examples.where(is_scored))
     return scored.select(*reported, classifier.probability)
 
@@ -47,14 +64,7 @@ def payment_failure_model(
     train_before: date = date(2026, 9, 1),
 ) -> DataFrame:
     """Learn how likely an attempt is to fail, and score the attempts after the training period."""
-    models = Models.from_files(spark, data_dir)
-    examples = risk_models.failure_examples(
-        models.stg_transactions,
-        models.stg_customers,
-        models.stg_merchants,
-        models.stg_payment_methods,
-        known_before=train_before,
-    )
+    examples = _failure_examples(Models.from_files(spark, data_dir), train_before).where(resolved())
     warehouse, is_scored = Warehouse(spark, warehouse_dir), _day() >= train_before
     return _train_and_score(risk_models.FAILURE_MODEL, examples, warehouse, train_before, is_scored)
 
@@ -68,10 +78,7 @@ def dispute_risk_model(
     score_until: date = date(2026, 8, 31),
 ) -> DataFrame:
     """Learn which successful card payments are disputed within 30 days, and score later ones."""
-    models = Models.from_files(spark, data_dir)
-    examples = risk_models.dispute_examples(
-        models.stg_transactions, models.stg_disputes, models.stg_customers, models.stg_merchants
-    )
+    examples = _dispute_examples(Models.from_files(spark, data_dir))
     warehouse = Warehouse(spark, warehouse_dir)
     is_scored = _day().between(train_before, score_until)
     return _train_and_score(risk_models.DISPUTE_MODEL, examples, warehouse, train_before, is_scored)
@@ -87,10 +94,7 @@ def failure_recovery_model(
     score_until: date = date(2026, 9, 23),
 ) -> DataFrame:
     """Learn how likely a failed payment is to be recovered within a week, and score later ones."""
-    models = Models.from_files(spark, data_dir)
-    examples = risk_models.recovery_examples(
-        models.int_transactions_failure, models.stg_transactions, models.stg_customers
-    )
+    examples = _recovery_examples(Models.from_files(spark, data_dir))
     return _train_and_score(
         risk_models.RECOVERY_MODEL,
         examples,
@@ -101,6 +105,28 @@ def failure_recovery_model(
     )
 
 
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str, score_from: date = date(2026, 9, 1)
+) -> DataFrame:
+    """Score every payment from a day on, pending ones too, with the three saved models.
+
+    Disputes are predicted for successful card payments, and recoveries for failed payments.
+    """
+    warehouse, history = Warehouse(spark, warehouse_dir), Models.from_files(spark, data_dir)
+    classifiers = risk_models.FAILURE_MODEL, risk_models.DISPUTE_MODEL, risk_models.RECOVERY_MODEL
+    saved = [classifier.load(warehouse) for classifier in classifiers]
+    batch = Selection(first=score_from).models(history)
+    known_before = risk_models.FAILURE_MODEL.trained_before(warehouse)
+    attempts = _failure_examples(history, known_before).where(_day() >= score_from)
+    examples = attempts, _dispute_examples(batch), _recovery_examples(batch)
+    failure, dispute, recovery = map(Classifier.score, classifiers, saved, examples)
+    return (
+        failure.select("transaction_id", "status", "failure_probability")
+        .join(dispute.select("transaction_id", "dispute_probability"), "transaction_id", "left")
+        .join(recovery.select("transaction_id", "recovery_probability"), "transaction_id", "left")
+    )
+
+
 def merchant_health_segments(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
@@ -121,6 +147,11 @@ def payment_volume_forecast(
     return forecast.forecast_attempts(payments, first_day, horizon_days)
 
 
+def _trials(models: Models) -> DataFrame:
+    trials = models.source(RETRY_TRIALS)
+    return materialize(retry_timing.answered_trials(trials, models.int_transactions_failure))
+
+
 def retry_timing_policy(
     spark: SparkSession,
     data_dir: str,
@@ -128,14 +159,22 @@ def retry_timing_policy(
     warehouse_dir: str | None = None,
     schedule_from: date = date(2026, 9, 1),
 ) -> DataFrame:
-    """Learn the best wait before a retry per failure code, and schedule later recoverable failures.
+    """Learn which wait recovers the most value per failure code, and schedule later failures.
 
-    Learning stops a week before ``schedule_from``, so that every retry it counts was known by then.
+    Only the trials that were answered before ``schedule_from`` are learned from.
     """
     models, warehouse = Models.from_files(spark, data_dir), Warehouse(spark, warehouse_dir)
-    failures = materialize(
-        retry_timing.observed_retries(models.int_transactions_failure, models.stg_transactions)
-    )
-    history = failures.where(_day() < schedule_from - timedelta(hours=RECOVERY_HOURS))
+    history = _trials(models).where(F.col("answered_on") < schedule_from)
     policy = warehouse.publish(retry_timing.RETRY_POLICY, retry_timing.learn_policy(history))
-    return retry_timing.schedule_retries(failures.where(_day() >= schedule_from), policy)
+    failures = Selection(first=schedule_from).models(models).int_transactions_failure
+    return retry_timing.schedule_retries(failures, policy)
+
+
+def retry_policy_gain(
+    spark: SparkSession, data_dir: str, *, held_out_from: date = date(2026, 9, 1)
+) -> DataFrame:
+    """Estimate on held-out trials how much more the learned waits recover than one fixed wait."""
+    trials = _trials(Models.from_files(spark, data_dir))
+    history = trials.where(F.col("answered_on") < held_out_from)
+    policy = materialize(retry_timing.learn_policy(history))
+    return retry_timing.gain_over_fixed_wait(trials.where(_day() >= held_out_from), policy)

@@ -1,122 +1,123 @@
-"""Learning from past retries how long to wait before retrying a recoverable failure.
+"""Learning how long to wait before retrying a recoverable failure, so that most value comes back.
 
-A payment's amount does not depend on when it is retried, so the wait that recovers the most value
-is the one most likely to succeed. Past waits were chosen by payers and merchants, not at random;
-the policy therefore recommends only waits that have been tried for a code, and it should be
-confirmed by an experiment before it takes over.
+The evidence is an experiment in which every wait was drawn with equal chances, whatever the
+payment. So waits can be compared without bias, and so can whole policies on later trials.
 """
 
-from datetime import timedelta
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analysis.recovery import RECOVERY_HOURS, with_next_attempt
-from tallyhouse.functions.numbers import AMOUNT
-from tallyhouse.functions.times import MICROS_PER_SECOND
-from tallyhouse.models.vocabulary import SUCCEEDED, recoverable, resolved
+from tallyhouse.functions.numbers import AMOUNT, ratio
+from tallyhouse.functions.times import day_of
+from tallyhouse.models.vocabulary import recoverable
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import greatest_per_key
+from tallyhouse.operators.ranking import greatest_per_key, once_per_key
 from tallyhouse.sources.warehouse import Table
 
-# The bounds of the waiting windows among which the policy chooses.
-WAITS = (
-    timedelta(0),
-    timedelta(minutes=1),
-    timedelta(minutes=10),
-    timedelta(hours=1),
-    timedelta(hours=6),
-    timedelta(days=1),
-    timedelta(days=3),
-    timedelta(hours=RECOVERY_HOURS),
-)
-# A window's success rate is blended with that of all windows, as if by this many retries.
-PRIOR_RETRIES = 10
-# The share of a payment's worth that is lost for each day that the money comes later.
-DAILY_DISCOUNT = 0.01
+# A code's result with a wait is blended with that of all codes, as if by this many trials.
+PRIOR_TRIALS = 10
+# The half-width of a 95% interval, in standard errors.
+INTERVAL_Z = 1.96
 
 RETRY_POLICY = Table(
-    "retry_policy",
-    "The best waiting window per failure code and, with a null code, per recoverability.",
+    "retry_policy", "The best wait per failure code and, with a null code, for all codes together."
 )
 
 
-def observed_retries(failures: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each recoverable failure once, with the ``window`` and outcome of its retry, if any."""
-    carried = ("transaction_date", "failure_code", "failure_recoverability")
-    retried = with_next_attempt(failures.where(recoverable()), payments.where(resolved()), *carried)
-    seconds = [int(wait.total_seconds()) for wait in WAITS]
-    window = F.coalesce(
-        *(
-            F.when(
-                F.col("wait_micros") <= end * MICROS_PER_SECOND,
-                F.struct(F.lit(start).alias("from_seconds"), F.lit(end).alias("to_seconds")),
-            )
-            for start, end in pairwise(seconds)
-        )
-    )
-    return retried.withColumns(
-        {"window": window, "retry_succeeded": F.col("next_status") == SUCCEEDED}
+def _worth_retrying(failures: DataFrame) -> DataFrame:
+    columns = "transaction_date", "transaction_created_at", "failure_code", "currency", "amount"
+    described = failures.where(recoverable()).select("transaction_id", *columns)
+    return once_per_key(described, "transaction_id")
+
+
+def answered_trials(trials: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each answered trial of a recoverable failure with a positive amount, once."""
+    answered = once_per_key(trials.dropna(subset="succeeded"), "trial_id")
+    return answered.withColumn("answered_on", day_of(answered, "retry_at")).join(
+        _worth_retrying(failures).where(F.col("amount") > 0), "transaction_id"
     )
 
 
-def learn_policy(retries: DataFrame) -> DataFrame:
-    """The best window per failure code, and per recoverability for codes never seen retried.
+def learn_policy(trials: DataFrame) -> DataFrame:
+    """The wait with the highest ``recovered_share`` of value, per code and for all codes.
 
-    Windows compete by their success rate less one standard error, so that a few lucky retries do
-    not beat a well-tried window, and that is discounted for the wait.
+    A trial weighs its amount over the mean amount in its currency, so no currencies are added. A
+    tie goes to the shorter wait.
     """
-    scope = ["failure_recoverability", "failure_code"]
-    own_and_pooled = F.explode(F.array("failure_code", F.lit(None)))
+    means = trials.groupBy("currency").agg(F.avg(F.col("amount").cast("double")).alias("mean"))
+    weight = F.col("amount") / F.col("mean")
     tried = (
-        retries.where(F.col("window").isNotNull())
-        .withColumn("failure_code", own_and_pooled)
-        .groupBy(*scope, "window")
-        .agg(F.count("*").alias("retries_seen"), F.count_if("retry_succeeded").alias("successes"))
+        lookup(trials, means, "currency")
+        .withColumn("failure_code", F.explode(F.array("failure_code", F.lit(None))))
+        .groupBy("failure_code", "wait_minutes")
+        .agg(
+            F.count("*").alias("trials_seen"),
+            ratio(F.sum(weight * F.col("succeeded").cast("int")), F.sum(weight)).alias("share"),
+            # A few large amounts make many trials worth fewer.
+            ratio(F.sum(weight) ** 2, F.sum(weight**2)).alias("evidence"),
+        )
     )
-    seen, all_windows = F.col("retries_seen"), Window.partitionBy(*scope)
-    usual = (F.sum("successes").over(all_windows) + 1) / (F.sum(seen).over(all_windows) + 2)
-    chance = F.col("success_probability")
-    cautious = F.greatest(chance - F.sqrt(chance * (1 - chance) / seen), F.lit(0.0))
-    days_waited = F.col("window.from_seconds") / timedelta(days=1).total_seconds()
-    rated = tried.withColumn(
-        "success_probability", (F.col("successes") + PRIOR_RETRIES * usual) / (seen + PRIOR_RETRIES)
-    ).withColumn("worth", cautious * F.pow(1 - DAILY_DISCOUNT, days_waited))
-    best = greatest_per_key(rated, scope, ["worth", "retries_seen", "window"])
-    return best.select(*scope, "window", "success_probability", "retries_seen")
-
-
-def schedule_retries(failures: DataFrame, policy: DataFrame) -> DataFrame:
-    """When to retry each of the ``observed_retries``' failures, and what that should bring in.
+    of_all_codes = F.max(F.when(F.isnull("failure_code"), F.col("share")))
+    usual, evidence = of_all_codes.over(Window.partitionBy("wait_minutes")), F.col("evidence")
+    blended = (evidence * F.col("share") + PRIOR_TRIALS * usual) / (evidence + PRIOR_TRIALS)
+    rated = tried.withColumns(
+        {"recovered_share": F.round(blended, 9), "haste": -F.col("wait_minutes")}
+    )
+    best = greatest_per_key(rated, ["failure_code"], ["recovered_share", "haste"])
+    return best.select("failure_code", "wait_minutes", "recovered_share", "trials_seen")
 
-    ``followed_policy`` and ``retry_succeeded`` tell what really happened, for judging the policy
-    on failures it did not learn from. The advice is null if no comparable retry has been seen.
-    """
 
-    def advice(rows: DataFrame, key: str, name: str) -> DataFrame:
-        advised = F.struct("window", "success_probability", "retries_seen")
-        return rows.select(key, advised.alias(name))
+def _with_advice(rows: DataFrame, policy: DataFrame) -> DataFrame:
+    """Add the policy's row for all codes as ``fixed``, and the code's own or that as ``advice``."""
+    advice = policy.select("failure_code", F.struct(*policy.columns[1:]).alias("advice"))
+    fixed = advice.where(F.isnull("failure_code")).select(F.first("advice")).scalar()
+    advised = lookup(rows, advice, "failure_code").withColumn("fixed", fixed)
+    return advised.withColumn("advice", F.coalesce("advice", "fixed"))
 
-    def after(seconds: Column) -> Column:
-        return F.col("transaction_created_at") + F.make_dt_interval(secs=seconds)
 
-    is_pooled = F.isnull("failure_code")
-    by_code = advice(policy.where(~is_pooled), "failure_code", "by_code")
-    by_class = advice(policy.where(is_pooled), "failure_recoverability", "by_class")
-    advised = lookup(lookup(failures, by_code, "failure_code"), by_class, "failure_recoverability")
-    best = F.coalesce("by_code", "by_class")
-    return advised.select(
+def schedule_retries(failures: DataFrame, policy: DataFrame) -> DataFrame:
+    """When to retry each recoverable failure, and what that should bring in; null without trials."""
+    wait = F.make_dt_interval(mins=F.col("advice.wait_minutes"))
+    value = F.greatest("amount", F.lit(0)) * F.col("advice.recovered_share")
+    return _with_advice(_worth_retrying(failures), policy).select(
         "transaction_id",
         "failure_code",
         "currency",
         "amount",
         F.col("transaction_created_at").alias("failed_at"),
-        after(best["window"]["from_seconds"]).alias("retry_after"),
-        after(best["window"]["to_seconds"]).alias("retry_by"),
-        best["success_probability"].alias("success_probability"),
-        (F.col("amount") * best["success_probability"]).cast(AMOUNT).alias("expected_value"),
-        best["retries_seen"].alias("retries_seen"),
-        (F.col("window") == best["window"]).alias("followed_policy"),
-        "retry_succeeded",
+        (F.col("transaction_created_at") + wait).alias("retry_at"),
+        "advice.*",
+        value.cast(AMOUNT).alias("expected_value"),
+    )
+
+
+def gain_over_fixed_wait(trials: DataFrame, policy: DataFrame) -> DataFrame:
+    """Per currency, the value recovered per failure by the policy and by the best single wait.
+
+    A trial speaks for a policy if it drew the wait that the policy asks for, and then stands for
+    as many trials as there are waits. ``gain_low`` to ``gain_high`` is a 95% interval for the
+    difference, over payments, since the trials of one payment share its amount.
+    """
+    waits = trials.select(F.count_distinct("wait_minutes")).first()[0]
+
+    def recovered(rule: str) -> Column:
+        counts = F.col("succeeded") & (F.col("wait_minutes") == F.col(f"{rule}.wait_minutes"))
+        return F.avg(F.when(counts, waits * F.col("amount").cast("double")).otherwise(0.0))
+
+    gain = F.col("by_policy") - F.col("by_fixed")
+    margin = INTERVAL_Z * F.stddev(gain) / F.sqrt(F.count("*"))
+    return (
+        _with_advice(trials, policy)
+        .withColumn("fixed_wait_minutes", F.col("fixed.wait_minutes"))
+        .groupBy("currency", "fixed_wait_minutes", "transaction_id")
+        .agg(recovered("advice").alias("by_policy"), recovered("fixed").alias("by_fixed"))
+        .groupBy("currency", "fixed_wait_minutes")
+        .agg(
+            F.count("*").alias("failures"),
+            F.avg("by_policy").alias("policy_value"),
+            F.avg("by_fixed").alias("fixed_wait_value"),
+            F.avg(gain).alias("gain"),
+            (F.avg(gain) - margin).alias("gain_low"),
+            (F.avg(gain) + margin).alias("gain_high"),
+        )
     )

@@ -63,11 +63,13 @@ def failure_examples(
     methods: DataFrame,
     known_before: date,
 ) -> DataFrame:
-    """Resolved payments with ``is_failed``. No feature uses an outcome from ``known_before`` on."""
-    described = features.describe_payments(payments.where(resolved()))
-    attempts = materialize(
-        features.with_pace(described.withColumn("is_failed", failed().cast("int")), payments)
-    )
+    """Payments with ``is_failed``, null if unresolved.
+
+    No feature uses an outcome from ``known_before`` on.
+    """
+    is_failed = F.when(resolved(), failed().cast("int"))
+    described = features.describe_payments(payments).withColumn("is_failed", is_failed)
+    attempts = materialize(features.with_pace(described, payments))
     states = methods.select("payment_method_id", "method_status")
     examples = lookup(attempts, states, "payment_method_id")
     for account, attributes in features.account_features(customers, merchants).items():

@@ -9,9 +9,11 @@ import pytest
 
 from tallyhouse.learning import jobs, risk_models
 from tallyhouse.models.lineage import Models
+from tallyhouse.sources.schemas import RETRY_TRIALS
 from tests.support.awkward import awkward_tables
 from tests.support.brute_force import area_under_curve, log_loss
 from tests.support.comparing import assert_same_rows, stated_rows
+from tests.support.folders import data_files
 from tests.support.rows import FAILED, at, deliver, failure, payment, utc, values
 
 SEPTEMBER = date(2026, 9, 1)
@@ -159,19 +161,64 @@ class TestForecast:
         assert_same_rows(calm.drop("actual"), surprised.drop("actual"))
         assert values(calm, "baseline", "forecast") == [(63 / 28, pytest.approx(3))] * 14
 
-
-def test_the_retry_policy_finds_each_codes_best_wait(spark, tmp_path):
-    payments = []
-    for code, best_wait in (("timeout", 5), ("no_funds", 2000)):
-        for wait in (5, 200, 2000) * 20:
-            buyer = {"customer_id": f"c{len(payments)}", "failure_code": code}
-            retry = payment if wait == best_wait else failure
-            payments.append(failure(f"t{len(payments)}", at("2026-08-01"), **buyer))
-            payments.append(retry(f"t{len(payments)}", at("2026-08-01", minutes=wait), **buyer))
-    new_failures = [failure(code, failure_code=code) for code in ("timeout", "no_funds", "blocked")]
-    sources = deliver(tmp_path, raw_transactions=payments + new_failures)
-    schedule = jobs.retry_timing_policy(spark, sources)
-    assert values(schedule, "transaction_id", "retry_after", "retry_by") == [
-        ("no_funds", utc("2026-09-02 12:00"), utc("2026-09-04 12:00")),
-        ("timeout", utc("2026-09-01 12:01"), utc("2026-09-01 12:10")),
-    ]
+    def test_days_of_a_year_ago_count_and_a_stray_date_does_not(self, spark, tmp_path):
+        def forecast(name, payments):
+            sources = deliver(tmp_path / name, raw_transactions=payments)
+            return [day for (day,) in values(jobs.payment_volume_forecast(spark, sources), "forecast")]
+
+        year = [payment(f"t{n}", at("2026-09-16", days=-n)) for n in range(365)]
+        old_rush = [payment(f"r{n}", at("2025-12-01")) for n in range(200)]
+        assert forecast("stray", [*year, payment("stray", at("2024-12-31"))]) == pytest.approx([1] * 14)
+        assert forecast("rush", year + old_rush) != pytest.approx([1] * 14, abs=0.05)
+
+
+class TestRetryPolicy:
+    @pytest.fixture
+    def sources(self, tmp_path):
+        """Many small timeouts recover at once, but the few large ones only after a day."""
+        payments, trials = [], []
+        kinds = [("timeout", 100, 5)] * 4 + [("timeout", 5000, 1440), ("no_funds", 9000, 5)]
+        for day in ("2026-08-01", "2026-09-05"):
+            for code, amount, best_wait in kinds * 20:
+                name = f"t{len(payments)}"
+                payments.append(failure(name, at(day), failure_code=code, amount_minor=amount))
+                for wait in (5, 1440):
+                    trial = len(trials), name, wait, at(day, minutes=wait), wait == best_wait
+                    trials.append(dict(zip(RETRY_TRIALS.columns, trial)))
+        new = [failure(code, failure_code=code) for code in ("timeout", "no_funds", "blocked")]
+        return deliver(tmp_path, raw_transactions=payments + new, retry_trials=trials + trials[:9])
+
+    def test_the_wait_is_best_by_value_not_by_count(self, spark, sources):
+        schedule = jobs.retry_timing_policy(spark, sources).where("transaction_id = failure_code")
+        assert values(schedule, "transaction_id", "retry_at") == [
+            ("no_funds", utc("2026-09-01 12:05")),
+            ("timeout", utc("2026-09-02 12:00")),
+        ]
+
+    def test_the_gain_over_a_fixed_wait_is_measured_on_later_trials(self, spark, sources):
+        (row,) = jobs.retry_policy_gain(spark, sources).collect()
+        assert (row.fixed_wait_minutes, row.failures) == (5, 120)
+        assert (row.policy_value, row.fixed_wait_value) == pytest.approx((140 / 6, 94 / 6))
+        assert 0 < row.gain_low < row.gain < row.gain_high
+
+
+def test_saved_models_score_a_batch_as_their_training_jobs_did(spark, awkward_dir, warehouse):
+    def run(job):
+        return by_payment(job(spark, awkward_dir, warehouse_dir=warehouse.root.path))
+
+    failures, recoveries = run(jobs.payment_failure_model), run(jobs.failure_recovery_model)
+    with pytest.raises(FileNotFoundError, match="dispute_risk"):
+        run(jobs.saved_model_scoring)
+    run(jobs.dispute_risk_model)
+    saved = data_files(warehouse.root.path)
+    scores, payments = run(jobs.saved_model_scoring), table("distinct_payments", awkward_dir)
+    batch = payments[payments.transaction_date >= SEPTEMBER]
+
+    assert scores.index.equals(batch.index) and "processing" in set(scores.status)
+    assert scores.failure_probability.between(0, 1).all()
+    paid_by_card = (batch.status == "succeeded") & (batch.payment_method_type == "card")
+    assert (scores.dispute_probability.notna() == paid_by_card).all()
+    assert (scores.recovery_probability.notna() == (batch.status == FAILED)).all()
+    for trained in (failures.failure_probability, recoveries.recovery_probability):
+        assert np.allclose(scores[trained.name][trained.index], trained)
+    assert data_files(warehouse.root.path) == saved
