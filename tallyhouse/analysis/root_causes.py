@@ -4,7 +4,8 @@ Payments are counted per cell: a day with one value of each of the four dimensio
 expected to fail as it did in the four weeks before. A cause is a combination of values in a
 subset of the dimensions; the empty one stands for a fall across the whole platform. The strongest
 cause is the one whose excess failures are least likely by chance. Its cells are then set aside and
-the search is repeated, so that causes never explain the same payments twice.
+the search is repeated, so that causes never explain the same payments twice. The day's baseline is
+the sum of its cells', so its causes and a remainder add up to its fall.
 """
 
 import operator
@@ -28,11 +29,13 @@ DIMENSIONS = ("merchant_id", *SEGMENT)
 
 # A day has fallen when it lies this many standard deviations below its baseline.
 FALL_Z_SCORE = -2.0
-# The log-likelihood ratio that a day's second and later causes need.
+# The log-likelihood ratio that a cause needs.
 MIN_EVIDENCE = 6.0
 # A short history is blended with that of the next wider group, as if by this many attempts.
 PRIOR_ATTEMPTS = 30
 
+REMAINDER = "remainder"
+
 _DAY = "transaction_date"
 # A merchant implies its country, so the two are never combined.
 _SUBSETS = [
@@ -54,6 +57,8 @@ def explain_falls(
     A row names the cause in ``dimensions`` and their columns; the other dimensions are null.
     ``lost_payments`` is its failures beyond the expected, ``share_of_fall`` their part in the day's
     shortfall against its baseline, and ``evidence`` the log-likelihood ratio. Copies count once.
+    Each day's last row is its ``remainder``: all payments that no named cause covers. Its evidence
+    is that of the next cause if ``max_causes`` left one unnamed, and else null.
     """
     cells = materialize(
         payments.where(resolved())
@@ -63,27 +68,30 @@ def explain_falls(
         .agg(F.count("*").alias("attempts"), F.count_if("is_failed").alias("failures"))
         .withColumn("day_number", F.unix_date(_DAY))
     )
-    falls = materialize(_fallen_days(cells, days))
-    unexplained = materialize(_with_expected_failures(cells, falls))
+    judged = materialize(_with_expected_failures(cells, materialize(_usual_rates(cells, days))))
+    falls = materialize(_fallen_days(judged, FALL_Z_SCORE if days is None else 0.0))
+    unexplained = lookup(judged, falls.select(_DAY), _DAY, "left_semi")
 
     causes = []
     for position in range(1, max_causes + 1):
-        strongest = materialize(_strongest_causes(unexplained, MIN_EVIDENCE if causes else 0.0))
+        strongest = materialize(_strongest_causes(unexplained))
         causes.append(strongest.withColumn("position", F.lit(position)))
         unexplained = (
-            lookup(unexplained, strongest.select(_DAY, "cause"), _DAY, "inner")
+            lookup(unexplained, strongest.select(_DAY, "cause"), _DAY, "inner", sizes_from=judged)
             .where(~_cause_covers_cell())
             .drop("cause")
         )
+    unnamed = _strongest_causes(unexplained).select(_DAY, "evidence")
+    parts = stack([*causes, _remainders(falls, stack(causes)).join(unnamed, _DAY, "left")])
 
     lost = F.col("failures") - F.col("expected")
-    named = stack(causes).select("*", "cause.merchant_id").join(merchants, "merchant_id", "left")
-    return named.join(falls, _DAY).select(
+    named = parts.select("*", "cause.merchant_id").join(merchants, "merchant_id", "left")
+    return named.join(falls.drop("attempts", "failures", "expected"), _DAY).select(
         _DAY,
         "day_rate",
         "day_baseline_rate",
         "position",
-        F.array_join("cause.dimensions", ", ").alias("dimensions"),
+        F.coalesce(F.array_join("cause.dimensions", ", "), F.lit(REMAINDER)).alias("dimensions"),
         "merchant_id",
         "merchant_name_token",
         *(f"cause.{name}" for name in SEGMENT),
@@ -110,32 +118,46 @@ def _with_history(totals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _fallen_days(cells: DataFrame, days: Collection[date] | None) -> DataFrame:
-    attempts, successes = F.col("attempts"), F.col("attempts") - F.col("failures")
+def _usual_rates(cells: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """The platform's ``usual`` failure rate before each wanted day that has enough history."""
     # Half a failure keeps the rate off 0 and 1, where any departure would be infinitely unlikely.
-    usual_failure_rate = (F.col("past_failures") + 0.5) / (F.col("past_attempts") + 1)
-    deviation = z_score(successes, attempts, 1 - usual_failure_rate)
-    wanted = deviation < FALL_Z_SCORE if days is None else F.col(_DAY).isin(list(days))
-    return (
-        _with_history(_totals(cells))
-        .where((F.col("past_attempts") >= MIN_BASELINE_ATTEMPTS) & (deviation < 0) & wanted)
-        .select(
-            _DAY,
-            ratio(successes, attempts).alias("day_rate"),
-            (1 - usual_failure_rate).alias("day_baseline_rate"),
-            (F.col("failures") - attempts * usual_failure_rate).alias("day_shortfall"),
-            usual_failure_rate.alias("usual"),
-        )
+    usual = (F.col("past_failures") + 0.5) / (F.col("past_attempts") + 1)
+    known = _with_history(_totals(cells)).where(F.col("past_attempts") >= MIN_BASELINE_ATTEMPTS)
+    wanted = known if days is None else known.where(F.col(_DAY).isin(list(days)))
+    return wanted.select(_DAY, usual.alias("usual"))
+
+
+def _sums() -> list[Column]:
+    expected = (F.sum("expected_millionths") / 1e6).alias("expected")
+    return [F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"), expected]
+
+
+def _fallen_days(judged: DataFrame, most_z_score: float) -> DataFrame:
+    attempts, successes = F.col("attempts"), F.col("attempts") - F.col("failures")
+    baseline = 1 - ratio("expected", attempts)
+    days = judged.groupBy(_DAY).agg(*_sums())
+    return days.where(z_score(successes, attempts, baseline) < most_z_score).select(
+        "*",
+        ratio(successes, attempts).alias("day_rate"),
+        baseline.alias("day_baseline_rate"),
+        (F.col("failures") - F.col("expected")).alias("day_shortfall"),
     )
 
 
-def _with_expected_failures(cells: DataFrame, falls: DataFrame) -> DataFrame:
-    """The fallen days' cells, each judged by its own past, its segment's and the platform's."""
+def _remainders(falls: DataFrame, causes: DataFrame) -> DataFrame:
+    counts = ("attempts", "failures", "expected")
+    taken = causes.select(_DAY, *((-F.col(count)).alias(count) for count in counts))
+    days = stack([falls, taken]).groupBy(_DAY)
+    return days.agg(F.count("*").cast("int").alias("position"), *(F.sum(n).alias(n) for n in counts))
+
+
+def _with_expected_failures(cells: DataFrame, usual_rates: DataFrame) -> DataFrame:
+    """The wanted days' cells, each judged by its own past, its segment's and the platform's."""
     blended = (F.col("past_failures") + PRIOR_ATTEMPTS * F.col("usual")) / (
         F.col("past_attempts") + PRIOR_ATTEMPTS
     )
     segment_day = F.struct(_DAY, *SEGMENT).alias("segment_day")
-    segments = _with_history(_totals(cells, *SEGMENT), *SEGMENT).join(falls, _DAY)
+    segments = _with_history(_totals(cells, *SEGMENT), *SEGMENT).join(usual_rates, _DAY)
     judged = lookup(
         _with_history(cells, *DIMENSIONS).select("*", segment_day),
         segments.select(segment_day, blended.alias("usual")),
@@ -157,7 +179,7 @@ def _cause_covers_cell() -> Column:
     return reduce(operator.and_, map(fits, DIMENSIONS))
 
 
-def _strongest_causes(cells: DataFrame, min_evidence: float) -> DataFrame:
+def _strongest_causes(cells: DataFrame) -> DataFrame:
     """Each day's best supported cause; of equally supported ones, that with fewest dimensions."""
 
     def surprise(observed: Column, expected: Column) -> Column:
@@ -165,12 +187,7 @@ def _strongest_causes(cells: DataFrame, min_evidence: float) -> DataFrame:
 
     used = F.array(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
     subsets = [[_DAY, *subset] for subset in _SUBSETS]
-    candidates = cells.groupingSets(subsets, _DAY, *DIMENSIONS).agg(
-        used.alias("used"),
-        F.sum("attempts").alias("attempts"),
-        F.sum("failures").alias("failures"),
-        (F.sum("expected_millionths") / 1e6).alias("expected"),
-    )
+    candidates = cells.groupingSets(subsets, _DAY, *DIMENSIONS).agg(used.alias("used"), *_sums())
     attempts, failures, expected = F.col("attempts"), F.col("failures"), F.col("expected")
     evidence = surprise(failures, expected) + surprise(attempts - failures, attempts - expected)
     dimensions = F.array_compact("used")
@@ -182,5 +199,5 @@ def _strongest_causes(cells: DataFrame, min_evidence: float) -> DataFrame:
         failures,
         expected,
         F.when(failures > expected, evidence).alias("evidence"),
-    ).where(F.col("evidence") >= min_evidence)
+    ).where(F.col("evidence") >= MIN_EVIDENCE)
     return greatest_per_key(supported, [_DAY], ["evidence", "cause"])

@@ -129,9 +129,16 @@ class TestRootCauses:
         assert [(c.dimensions, c.merchant_country, c.merchant_name_token) for c in causes] == [
             ("merchant_country, card_brand", "DE", None),
             ("merchant_id", None, "Shop Three"),
+            ("remainder", None, None),
         ]
-        assert [cause.lost_payments for cause in causes] == pytest.approx([36, 20], abs=0.1)
-        assert sum(cause.share_of_fall for cause in causes) == pytest.approx(1, abs=0.01)
+        assert [cause.lost_payments for cause in causes] == pytest.approx([36, 20, 0], abs=0.1)
+        assert sum(cause.share_of_fall for cause in causes) == pytest.approx(1)
+        assert causes[-1].evidence is None
+
+    def test_the_remainder_tells_of_causes_beyond_the_limit(self, spark, outages):
+        causes = jobs.auth_drop_root_causes(spark, outages, max_causes=1)
+        (remainder,) = causes.where("dimensions = 'remainder'").collect()
+        assert remainder.lost_payments == pytest.approx(20, abs=0.2) and remainder.evidence > 6
 
     def test_an_ordinary_day_has_no_causes(self, spark, outages):
         assert values(jobs.auth_drop_root_causes(spark, outages, day=date(2026, 9, 9))) == []
