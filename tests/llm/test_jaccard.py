@@ -10,9 +10,9 @@ from tests.llm.corpora import (
     edited,
     groups_by_brute_force,
     prose,
-    sample_rows,
     with_clashing_columns,
 )
+from tests.support.comparing import assert_matches_statement
 from tests.support.rows import values
 from tests.support.sessions import AS_IF_LARGE, settings
 
@@ -59,9 +59,9 @@ def test_links_are_exact_wherever_the_boundary_lies(spark, monkeypatch, width, p
     assert found == by_brute_force(dict(enumerate(texts)), width, percent)
 
 
-def test_the_samples_match_brute_force(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
-    assert values(jobs.similar_documents(spark, sample_dir)) == by_brute_force(texts, 4, 85)
+def test_the_samples_match_the_statement(spark, sample_dir):
+    found = jobs.similar_documents(spark, sample_dir)
+    assert_matches_statement(found, "similar_documents", sample_dir)
 
 
 def test_the_boundary_follows_the_cost(spark):
