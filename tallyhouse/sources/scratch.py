@@ -28,18 +28,18 @@ def scratch_dir(spark: SparkSession) -> str:
     return shared / shared.subfolder_until_exit("tallyhouse")
 
 
-def _through_files(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _through_files(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Write rows to scratch space and read them back. They are kept until the application ends.
 
     This cuts the lineage, freezes the rows against later changes to their sources, and tells the
-    optimizer their true size.
+    optimizer their true size. A limit on ``rows_per_file`` lets very wide rows be read apart.
     """
-    return _through_files(rows, scratch_dir(rows.sparkSession))
+    return _through_files(rows, scratch_dir(rows.sparkSession), rows_per_file)
 
 
 class Workspace:
@@ -56,11 +56,11 @@ class Workspace:
         for name in self._tables:
             self._shared.discard(name)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Like ``materialize``, for rows that nothing needs after the block."""
         name = self._shared.new_subfolder("tallyhouse")
         self._tables[name] = None
-        self._tables[name] = _through_files(rows, self._shared / name)
+        self._tables[name] = _through_files(rows, self._shared / name, rows_per_file)
         return self._tables[name]
 
     def free(self, *spent: DataFrame) -> None:
