@@ -9,12 +9,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.frames import ship_package
 from tallyhouse.llm.segmenter import SPACE, segmenter
 from tallyhouse.llm.words import text_slices
 
-_ID_BYTES = 4
 # Each byte that is not part of a character becomes the replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -69,13 +67,8 @@ class PieceCodec:
 
 
 def _encode(texts: pa.Array, model_file: bytes) -> pa.ListArray:
-    encode, content, sizes = segmenter(model_file).encode, bytearray(), []
-    for text in texts:
-        ids = encode(text.as_py() or "")
-        content += ids
-        sizes.append(len(ids) // _ID_BYTES)
-    offsets = pa.array(offsets_of(sizes), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(content, np.int32), mask=texts.is_null())
+    encode = segmenter(model_file).encode
+    return pa.concat_arrays([encode(texts[part]) for part in text_slices(texts)])
 
 
 def _decode(lists: pa.Array, model_file: bytes) -> pa.Array:

@@ -7,14 +7,16 @@ apart. Exactly one path obeys that rule, and it is the one that merging the whol
 """
 
 import math
-import re
-from array import array
 from collections import deque
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.words import Memo
+from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.caches import Memo, WordIds
+from tallyhouse.llm.words import utf8
 
 # The character that stands for a space in pieces.
 SPACE = "▁"
@@ -22,7 +24,7 @@ SPACE = "▁"
 # A character without a piece scores this much below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN = -1
-_REMEMBERED_WORDS, _REMEMBERED_PAIRS = 500_000, 600_000
+_REMEMBERED_PAIRS = 600_000
 
 
 def text_pieces(model: SentencePieceProcessor) -> dict[str, int]:
@@ -81,17 +83,32 @@ class Segmenter:
         self._is_unigram = _is_unigram(model)
 
         spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        word = f"{SPACE}*[^{SPACE}]+|{SPACE}+" if SPACE in self._ids and not spans_words else ".+"
-        self._split = re.compile(word, re.DOTALL).findall
-        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._splits_at_spaces = SPACE in self._ids and not spans_words
+        self._words = WordIds(self._encode_word)
         self._pairs = Memo(self._stay_apart, _REMEMBERED_PAIRS)
         self._histories = Memo(self._merge_history, len(self._scores))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as native 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, self._split(self.model.normalize(text))))
-
-    def _encode_word(self, word: str) -> bytes:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, or null for a null text."""
+        normalized = map(self.model.normalize, texts.fill_null("").to_pylist())
+        content, text_starts = utf8(pa.array(normalized, pa.string()))
+        bounds = self._word_bounds(content, text_starts)
+        ids, sizes = self._words.of(content, bounds[:-1], bounds[1:])
+        offsets = offsets_of(sizes)[np.searchsorted(bounds, text_starts)]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
+
+    def _word_bounds(self, content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The bytes that no piece reaches across: where a text or a run of spaces begins."""
+        is_bound = np.zeros(len(content) + 1, bool)
+        if self._splits_at_spaces:
+            a, b, c = SPACE.encode()
+            spaces = np.flatnonzero((content[:-2] == a) & (content[1:-1] == b) & (content[2:] == c))
+            is_bound[spaces] = True
+            is_bound[spaces + 3] = False
+        is_bound[text_starts] = True
+        return np.flatnonzero(is_bound)
+
+    def _encode_word(self, word: str) -> list[int]:
         last, ids, end = self._viterbi(word), [], len(word)
         while end:
             if last[end] != _UNKNOWN:
@@ -103,13 +120,13 @@ class Segmenter:
                 ids.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
             elif ids[-1:] != [self.model.unk_id()]:
                 ids.append(self.model.unk_id())
-        return array("i", ids[::-1]).tobytes()
+        return ids[::-1]
 
     def _viterbi(self, word: str) -> list[int]:
         """For each prefix of the word, by length, the last piece of its best segmentation."""
-        automaton, scores, pairs, size = self._automaton, self._scores, self._pairs, len(self._scores)
+        automaton, scores, pairs = self._automaton, self._scores, self._pairs
         moves, outputs, is_unigram = automaton.moves, automaton.outputs, self._is_unigram
-        best, last, state = [0.0], [_UNKNOWN], 0
+        best, last, state, size = [0.0], [_UNKNOWN], 0, len(scores)
         for character in word:
             state = moves[state].get(character) or automaton.step(state, character)
             top, chosen = best[-1] + self._unknown_score, _UNKNOWN

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.words import Memo
+from tallyhouse.llm.caches import Memo
 
 _REMEMBERED_WORDS = 600_000
 

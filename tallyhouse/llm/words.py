@@ -1,6 +1,6 @@
 """Splitting and hashing the words of many texts at once, straight from Arrow's buffers."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -59,6 +59,21 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole span of bytes, taken eight at a time. No span may be empty."""
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(content), "<u8", padded, strides=(1,))
+    places, left = starts, ends - starts
+    hashes = left.astype(np.uint64) * np.uint64(_BASE)
+    unfinished = np.arange(len(hashes))
+    while len(unfinished):
+        block = eight_bytes[places] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[unfinished] = _mix(hashes[unfinished] ^ block)
+        longer = np.flatnonzero(left > 8)
+        unfinished, places, left = unfinished[longer], places[longer] + 8, left[longer] - 8
+    return hashes
+
+
 class Words:
     """The runs between ASCII white space in some texts, numbered through all of them.
 
@@ -78,18 +93,7 @@ class Words:
         self.firsts, self.counts = bounds[:-1], np.diff(bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        padded = np.concatenate([self.content, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.content), "<u8", padded, strides=(1,))
-        places, left = self.starts, self.ends - self.starts
-        hashes = left.astype(np.uint64) * np.uint64(_BASE)
-        unfinished = np.arange(len(hashes))
-        while len(unfinished):
-            block = eight_bytes[places] & _FIRST_BYTES[np.minimum(left, 8)]
-            hashes[unfinished] = _mix(hashes[unfinished] ^ block)
-            longer = np.flatnonzero(left > 8)
-            unfinished, places, left = unfinished[longer], places[longer] + 8, left[longer] - 8
-        return hashes
+        return span_hashes(self.content, self.starts, self.ends)
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +107,3 @@ class Words:
         """A 64-bit digest of each word sequence ``first .. end - 1``, wherever it stands."""
         sums, inverses = self._polynomial
         return _mix((sums[end] - sums[first]) * inverses[first]).view(np.int64)
-
-
-class Memo(dict):
-    """The results of a function by argument. It starts over when it holds ``limit`` of them."""
-
-    def __init__(self, compute: Callable, limit: int):
-        super().__init__()
-        self._compute, self._limit = compute, limit
-
-    def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value

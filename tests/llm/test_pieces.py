@@ -1,7 +1,7 @@
 import struct
-from array import array
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as example_settings
@@ -44,7 +44,7 @@ def test_output_links_list_every_piece_that_ends_at_a_place():
 @given(st.text() | st.text("aeinrst .-=\n", max_size=60) | st.text(" =", max_size=80))
 def test_a_bpe_model_gives_the_librarys_ids(model_file, text):
     ours = segmenter(model_file)
-    assert list(array("i", ours.encode(text))) == ours.model.encode(text)
+    assert ours.encode(pa.array([text] * 2)).to_pylist() == [ours.model.encode(text)] * 2
 
 
 def test_a_unigram_model_gives_the_librarys_ids():
@@ -54,7 +54,7 @@ def test_a_unigram_model_gives_the_librarys_ids():
     ours = Segmenter(unigram_file(scores))
     for _ in range(500):
         text = "".join(random.choices("aabbcc xy?", k=random.randrange(30)))
-        assert list(array("i", ours.encode(text))) == ours.model.encode(text)
+        assert ours.encode(pa.array([text] * 2)).to_pylist() == [ours.model.encode(text)] * 2
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, model_file):
