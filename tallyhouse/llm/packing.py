@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import map_batches, one_row_per_id, ship_package
-from tallyhouse.llm.tokens import id_bytes, text_encoder
+from tallyhouse.llm.tokens import text_encoder
 from tallyhouse.llm.words import chunks
 from tallyhouse.sources.scratch import materialize
 
-_ID_BYTES = 4
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,14 +48,13 @@ def token_pieces(
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = text_encoder(definition.value), id_bytes([end_id])
     for chunk in chunks(batches):
-        pieces = []
-        for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-            ids = encoder.encode(text or "") + end
-            for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
-                part = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
-                pieces.append((doc_id, piece, start, len(part) // _ID_BYTES, part))
+        pieces, encoded = [], text_encoder(definition.value).encode(chunk["text"])
+        for doc_id, own in zip(chunk["doc_id"].to_pylist(), encoded):
+            ids = np.append(own.values.to_numpy(), end_id).astype("<u4")
+            for piece, start in enumerate(range(0, len(ids), capacity)):
+                part = ids[start : start + capacity]
+                pieces.append((doc_id, piece, start, len(part), part.tobytes()))
         yield pa.record_batch([list(column) for column in zip(*pieces)], schema=_PIECES)
 
 

@@ -2,31 +2,33 @@
 
 import re
 import string
-import struct
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.caches import Memo
-
-_REMEMBERED_WORDS = 600_000
+from tallyhouse.llm.arrays import as_lists, offsets_of
+from tallyhouse.llm.caches import WordIds
+from tallyhouse.llm.words import Words
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _STOPS = ".,!?;:"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
-
+_PLAIN_WORD = re.compile(f"[{_LETTERS.lower()}]+")
 
-def id_bytes(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+_LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_IS_LETTER, _IS_STOP = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_letters, _STOPS)
+)
 
 
 class TextEncoder:
-    """Gives the tokenizer's ids, without special tokens around them, as ``id_bytes``.
+    """Gives the tokenizer's ids, without special tokens around them.
 
     A word-level tokenizer (one that lower-cases, drops white space and splits off punctuation)
     encodes a word alike wherever it stands, which is many times faster to remember than to redo.
-    Whether this one does is tried on a probe text; any other is given whole texts.
+    Whether this one does is tried on probe texts; any other is given whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -36,29 +38,38 @@ class TextEncoder:
         self._merge = self._tokenizer.model.tokenize
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
-        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
-        probe = " \t\r\n".join(f"The {c} a{c}{stop} {c}1" for c in _LETTERS for stop in _STOPS)
-        self.is_word_level = self._by_words(probe) == self._whole(probe)
-
-    def encode(self, text: str) -> bytes:
-        return self._by_words(text) if self.is_word_level else self._whole(text)
-
-    def _whole(self, text: str) -> bytes:
-        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _by_words(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.encode().split()))
-
-    def _encode_word(self, content: bytes) -> bytes:
-        word = content.decode()
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        self._words = WordIds(self._encode_word)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        parts = *_LETTERS, *added
+        probes = pa.array(f"The {p} \t\r\na{p}{stop} {p}1" for p in parts for stop in _STOPS)
+        self.is_word_level = self._by_words(probes) == self._by_texts(probes)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A null text is empty."""
+        return self._by_words(texts) if self.is_word_level else self._by_texts(texts)
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _by_texts(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._whole, texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
+
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        """A capital at a word's start and a stop at its end would only multiply distinct words."""
+        words = Words(texts)
+        content, last = words.content.copy(), words.ends - 1
+        content[words.starts] = _LOWERED[content[words.starts]]
+        has_stop = (last > words.starts) & _IS_STOP[content[last]] & _IS_LETTER[content[last - 1]]
+        cut = np.flatnonzero(has_stop)
+        starts = np.insert(words.starts, cut + 1, last[cut])
+        ids, sizes = self._words.of(content, starts, np.insert(words.ends, cut, last[cut]))
+        return as_lists(ids, np.diff(offsets_of(sizes)[np.searchsorted(starts, words.text_starts)]))
+
+    def _encode_word(self, word: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(word):
             return self._whole(word)
-        letters = plain[1].lower()
-        if letters != word:
-            return self._words[letters.encode()] + self._words[plain[2].encode()]
         spelled = word if word.isascii() else word.translate(self._byte_spelling)
-        return id_bytes([token.id for token in self._merge(spelled)])
+        return [token.id for token in self._merge(spelled)]
 
 
 @lru_cache(maxsize=1)

@@ -3,15 +3,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import caches, jobs
 from tallyhouse.llm.packing import assemble_sequences, pack_pieces, sum_of_squares, token_pieces
-from tallyhouse.llm.tokens import TextEncoder, id_bytes
+from tallyhouse.llm.tokens import TextEncoder
 from tallyhouse.llm.vocabularies import WORD_BPE_FILE, read_vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, with_clashing_columns
 from tests.support.rows import values
@@ -36,7 +37,7 @@ def expected_pieces(definition, texts: dict, capacity):
         ids = [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
-            yield doc_id, piece, start, len(part), id_bytes(part)
+            yield doc_id, piece, start, len(part), np.array(part, "<u4").tobytes()
 
 
 def sequence_lengths(placed):
@@ -51,7 +52,18 @@ def sequence_lengths(placed):
 @given(st.text() | st.text("aeEÉßÿstT'.,!1 \n\x1c\xa0́", max_size=40))
 def test_the_ids_are_the_librarys(encoders, text):
     ours, library = encoders
-    assert ours.encode(text) == id_bytes(library.encode(text, add_special_tokens=False).ids)
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert ours.encode(pa.array([text, None, text])).to_pylist() == [ids, [], ids]
+
+
+def test_a_full_memory_of_words_starts_over_and_loses_none(monkeypatch):
+    monkeypatch.setattr(caches, "_SLOTS", 4)
+    monkeypatch.setattr(caches, "_MOST_IDS", 30)
+    memory, random = caches.WordIds(lambda word: list(word.encode())), np.random.default_rng(0)
+    bounds = np.arange(0, 21, 2)
+    for _ in range(20):
+        content = random.integers(97, 100, 20, np.uint8)
+        assert list(memory.of(content, bounds[:-1], bounds[1:])[0]) == list(content)
 
 
 def test_each_item_goes_where_the_sum_of_squares_is_smallest():
