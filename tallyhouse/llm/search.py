@@ -47,7 +47,8 @@ def build_index(docs: DataFrame) -> SearchIndex:
     other columns are ignored.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
-    shards = materialize(map_batches(texts, _invert, _SHARDS, SHARD_POSTINGS, SHARD_DOCS))
+    shards = map_batches(texts, _invert, _SHARDS, SHARD_POSTINGS, SHARD_DOCS)
+    shards = materialize(shards, rows_per_file=1)
     documents, length = shards.agg(F.sum("texts"), F.sum("length")).first()
     return SearchIndex(shards, documents or 0, length / documents if length else 1.0)
 
@@ -74,7 +75,7 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm2
                 .groupBy("batch")
                 .agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
             )
-            asking = scratch.keep(batches.join(floors, "batch", "left"))
+            asking = scratch.keep(batches.join(floors, "batch", "left"), rows_per_file=1)
             meetings = wave.select("content").join(asking.hint("shuffle_replicate_nl"))
             hits = map_batches(meetings, _search_shards, schema, *statistics, k, bm25)
             merged = top_per_group(hits.union(best.drop("position")), ["query_id"], order, k)
@@ -147,12 +148,14 @@ def _list_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search_shards(
     batches: Iterator[pa.RecordBatch], documents: int, mean_length: float, k: int, bm25: Bm25
 ) -> Iterator[pa.RecordBatch]:
+    def meet(meeting: pa.StructScalar) -> pa.RecordBatch:
+        shard, queries = (Postings(**unpack(meeting[c].as_py())) for c in ("content", "queries"))
+        rarity = bm25.rarity(meeting["holders"].values.to_numpy(), documents)
+        known = {row["query_id"]: row["score"] for row in meeting["floors"].as_py() or ()}
+        floors = np.array([known.get(query, 0.0) for query in queries.ids.tolist()])
+        hits = ShardSearch(shard, queries, rarity, mean_length, bm25).top(k, floors)
+        names = np.full(len(hits.score), meeting["batch"].as_py())
+        return pa.record_batch({"batch": names, **hits._asdict()})
+
     for batch in batches:
-        for meeting in batch.to_struct_array():
-            shard, queries = (Postings(**unpack(meeting[c].as_py())) for c in ("content", "queries"))
-            rarity = bm25.rarity(meeting["holders"].values.to_numpy(), documents)
-            known = {row["query_id"]: row["score"] for row in meeting["floors"].as_py() or ()}
-            floors = np.array([known.get(query, 0.0) for query in queries.ids.tolist()])
-            hits = ShardSearch(shard, queries, rarity, mean_length, bm25).top(k, floors)
-            names = np.full(len(hits.score), meeting["batch"].as_py())
-            yield pa.record_batch({"batch": names, **hits._asdict()})
+        yield from map(meet, batch.to_struct_array())
