@@ -76,6 +76,18 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.flatten().to_numpy(zero_copy_only=False), sizes
 
 
+def paired_products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The dot product of ``left[rows[i]]`` and ``right[columns[i]]`` for every ``i``."""
+    products = np.empty(len(rows), np.result_type(left, right))
+    step = _ITEMS_AT_ONCE // (left.shape[1] + 1) + 1
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        products[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]])
+    return products
+
+
 def union(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the nodes of each pair. ``roots`` and the result name each node's smallest relative."""
     while (apart := roots[left] != roots[right]).any():

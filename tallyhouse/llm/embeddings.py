@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import from_lists, pack, union, unpack
+from tallyhouse.llm.arrays import from_lists, pack, paired_products, union, unpack
 from tallyhouse.llm.frames import link_groups, map_batches, one_row_per_id, ship_package, with_copies
-from tallyhouse.llm.hnsw import Graph, paired_products
+from tallyhouse.llm.hnsw import Graph
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Workspace, materialize
 

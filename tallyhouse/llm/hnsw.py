@@ -7,7 +7,7 @@ that advance together, so that numpy does the work.
 
 import numpy as np
 
-from tallyhouse.llm.arrays import places_in_runs
+from tallyhouse.llm.arrays import paired_products, places_in_runs
 
 # A new node links to this many others, and a node keeps twice as many links.
 DEGREE = 16
@@ -165,14 +165,3 @@ class Graph:
             for start in range(0, len(crowded), self.batch):
                 part = crowded[start : start + self.batch]
                 layer[nodes[part]] = self._choose(nodes[part], links[part], 2 * DEGREE)
-
-
-def paired_products(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """The dot product of ``left[rows[i]]`` and ``right[columns[i]]`` for every ``i``."""
-    products, step = np.empty(len(rows), left.dtype), max(1, _GATHERED // (8 * left.shape[1]))
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        products[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]])
-    return products
