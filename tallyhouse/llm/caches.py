@@ -1,7 +1,9 @@
-"""Bounded memories that spare a Python worker from encoding the same word twice."""
+"""Bounded memories that spare a Python worker from doing the same work twice."""
 
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 
@@ -10,6 +12,14 @@ from tallyhouse.llm.words import span_hashes
 
 _SLOTS, _MOST_IDS = 1 << 21, 1 << 22
 
+Model = TypeVar("Model")
+
+
+@lru_cache(maxsize=1)
+def resident(load: Callable[[bytes], Model], content: bytes) -> Model:
+    """A loaded model that outlasts a task. A worker holds only the one that it used last."""
+    return load(content)
+
 
 class Memo(dict):
     """The results of a function by argument. It starts over when it holds ``limit`` of them."""

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import from_lists, pack, paired_products, union, unpack
-from tallyhouse.llm.frames import link_groups, map_batches, one_row_per_id, ship_package, with_copies
+from tallyhouse.llm.frames import (
+    link_groups,
+    map_batches,
+    one_row_per_id,
+    prepare_python_tasks,
+    with_copies,
+)
 from tallyhouse.llm.hnsw import Graph
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Workspace, materialize
@@ -48,7 +54,7 @@ def near_duplicate_vectors(vectors: DataFrame, rule: LinkRule = LinkRule()) -> D
     different lengths do not link. Null and repeated ids are treated as in ``one_row_per_id``;
     other columns are ignored.
     """
-    ship_package(vectors.sparkSession)
+    prepare_python_tasks(vectors.sparkSession)
     typed = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     vectors = one_row_per_id(vectors.select(*typed), "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))

@@ -23,11 +23,16 @@ log = logging.getLogger(__name__)
 BROADCAST_FACT_BYTES = 64 << 20
 _BYTES_PER_FACT_ROW, _BYTES_PER_ARRAY_ITEM = 64, 8
 
+# Spark's own limit of 64 MB costs each task several times that, in the JVM and again in Python.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 _contexts_with_package = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks, also where it is not installed."""
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Make this library importable in tasks, and bound their batches unless the session does."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     if spark.sparkContext in _contexts_with_package:
         return
     root, archive = Path(tallyhouse.__file__).parent, io.BytesIO()
@@ -45,7 +50,7 @@ def map_batches(
     rows: DataFrame, task: Callable[..., Iterator[pa.RecordBatch]], schema: str, *arguments
 ) -> DataFrame:
     """Run ``task(batches, *arguments)`` over the Arrow batches of every partition."""
-    ship_package(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     return rows.mapInArrow(lambda batches: task(batches, *arguments), schema)
 
 

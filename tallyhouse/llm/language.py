@@ -8,7 +8,6 @@ itself is never changed.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.frames import map_batches, ship_package
+from tallyhouse.llm.caches import resident
+from tallyhouse.llm.frames import map_batches, prepare_python_tasks
 from tallyhouse.llm.lattice import PieceLattice
 from tallyhouse.llm.segmenter import SPACE, text_pieces
 from tallyhouse.llm.words import chunks, terms_only, text_slices
@@ -41,7 +41,6 @@ class LanguageModel:
     probabilities: np.ndarray
 
 
-@lru_cache(maxsize=1)
 def _lattice(vocabulary: bytes) -> PieceLattice:
     pieces = text_pieces(SentencePieceProcessor(model_proto=vocabulary))
     return PieceLattice([p.replace(SPACE, " ").encode() for p in pieces if p == p.lower()])
@@ -69,7 +68,7 @@ def fit_languages(
     """
     labeled = labeled.select("lang", "text").dropna()
     sizes = dict(labeled.groupBy("lang").count().collect())
-    languages, pieces = tuple(sorted(sizes)), _lattice(vocabulary).size
+    languages, pieces = tuple(sorted(sizes)), resident(_lattice, vocabulary).size
     model = LanguageModel(vocabulary, languages, np.full((pieces, len(languages)), 1 / pieces))
     if not languages:
         return model
@@ -107,7 +106,7 @@ def _expect(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
             own = batch.filter(pc.equal(batch["language"], language))
-            expected[:, language] += _lattice(model.vocabulary).expected_counts(
+            expected[:, language] += resident(_lattice, model.vocabulary).expected_counts(
                 own["word"], own["count"].to_numpy(), model.probabilities[:, language].copy()
             )
     piece, language = np.nonzero(expected)
@@ -143,7 +142,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
 
 
 def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
@@ -170,7 +169,7 @@ def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
 
 def _word_evidence(words: pa.Array, model: LanguageModel) -> np.ndarray:
     """Each word's log likelihood, up to a constant, in every language and in the uniform model."""
-    lattice = _lattice(model.vocabulary)
+    lattice = resident(_lattice, model.vocabulary)
     models = np.column_stack([model.probabilities, np.full(lattice.size, 1 / lattice.size)])
     parts = text_slices(words, _WORDS_AT_ONCE // models.shape[1])
     logs = np.concatenate([lattice.log_likelihoods(words[part], models) for part in parts]).T.copy()

@@ -13,8 +13,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import map_batches, one_row_per_id, ship_package
-from tallyhouse.llm.tokens import text_encoder
+from tallyhouse.llm.caches import resident
+from tallyhouse.llm.frames import map_batches, one_row_per_id, prepare_python_tasks
+from tallyhouse.llm.tokens import TextEncoder
 from tallyhouse.llm.words import chunks
 from tallyhouse.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        pieces, encoded = [], text_encoder(definition.value).encode(chunk["text"])
+        pieces, encoded = [], resident(TextEncoder, definition.value).encode(chunk["text"])
         for doc_id, own in zip(chunk["doc_id"].to_pylist(), encoded):
             ids = np.append(own.values.to_numpy(), end_id).astype("<u4")
             for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -66,7 +67,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_
     Pieces are dealt by hash into shards of about ``shard_pieces``, which are packed apart: each has
     the same mix of lengths, so little is lost against a single packing.
     """
-    ship_package(pieces.sparkSession)
+    prepare_python_tasks(pieces.sparkSession)
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     fits = F.count_if(F.col("length").between(1, capacity))
     total, fitting = pieces.agg(F.count("*"), fits).first()

@@ -9,8 +9,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.frames import ship_package
-from tallyhouse.llm.segmenter import SPACE, segmenter
+from tallyhouse.llm.caches import resident
+from tallyhouse.llm.frames import prepare_python_tasks
+from tallyhouse.llm.segmenter import SPACE, Segmenter
 from tallyhouse.llm.words import text_slices
 
 # Each byte that is not part of a character becomes the replacement character.
@@ -27,7 +28,7 @@ class PieceCodec:
     """
 
     def __init__(self, spark: SparkSession, model_file: bytes):
-        ship_package(spark)
+        prepare_python_tasks(spark)
         self._model_file = spark.sparkContext.broadcast(model_file)
 
     def encode(self, text: Column | str) -> Column:
@@ -67,7 +68,7 @@ class PieceCodec:
 
 
 def _encode(texts: pa.Array, model_file: bytes) -> pa.ListArray:
-    encode = segmenter(model_file).encode
+    encode = resident(Segmenter, model_file).encode
     return pa.concat_arrays([encode(texts[part]) for part in text_slices(texts)])
 
 

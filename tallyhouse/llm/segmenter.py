@@ -8,7 +8,6 @@ apart. Exactly one path obeys that rule, and it is the one that merging the whol
 
 import math
 from collections import deque
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -184,9 +183,3 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
     except RuntimeError:
         return False
     return True
-
-
-@lru_cache(maxsize=1)
-def segmenter(model_file: bytes) -> Segmenter:
-    """One segmenter per Python worker, so that its memory of words outlasts a task."""
-    return Segmenter(model_file)

@@ -2,7 +2,6 @@
 
 import re
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,9 +69,3 @@ class TextEncoder:
             return self._whole(word)
         spelled = word if word.isascii() else word.translate(self._byte_spelling)
         return [token.id for token in self._merge(spelled)]
-
-
-@lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> TextEncoder:
-    """One encoder per Python worker, so that its memory of words outlasts a task."""
-    return TextEncoder(definition)

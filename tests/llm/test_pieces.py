@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import jobs
+from tallyhouse.llm.caches import resident
 from tallyhouse.llm.pieces import PieceCodec
-from tallyhouse.llm.segmenter import Automaton, Segmenter, segmenter
+from tallyhouse.llm.segmenter import Automaton, Segmenter
 from tallyhouse.llm.vocabularies import SENTENCEPIECE_FILE, read_vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, keyed, sample_rows, with_clashing_columns
 from tests.support.rows import values
@@ -43,7 +44,7 @@ def test_output_links_list_every_piece_that_ends_at_a_place():
 @example_settings(deadline=None, database=None, max_examples=400)
 @given(st.text() | st.text("aeinrst .-=\n", max_size=60) | st.text(" =", max_size=80))
 def test_a_bpe_model_gives_the_librarys_ids(model_file, text):
-    ours = segmenter(model_file)
+    ours = resident(Segmenter, model_file)
     assert ours.encode(pa.array([text] * 2)).to_pylist() == [ours.model.encode(text)] * 2
 
 
