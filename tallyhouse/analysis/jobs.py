@@ -21,7 +21,7 @@ from tallyhouse.analysis.merchant_history import (
 )
 from tallyhouse.functions.times import midnight
 from tallyhouse.models.lineage import Models
-from tallyhouse.models.storing import mart_reader
+from tallyhouse.models.selection import Selection, selected_marts
 from tallyhouse.models.tables import CARD_AUTH_RATES
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def merchant_deterioration(
     spark: SparkSession, data_dir: str, *, as_of: date = date(2026, 9, 30)
 ) -> DataFrame:
     """Compare each merchant's authorization rate of the last 30 days with its own history."""
-    payments = Models.from_files(spark, data_dir).stg_transactions
+    payments = Selection(last=as_of).models(Models.from_files(spark, data_dir)).stg_transactions
     return merchants.authorization_trends(payments, as_of)
 
 
@@ -71,7 +71,8 @@ def customer_watchlist(
 ) -> DataFrame:
     """List the customers at risk on a date, with their run of failures."""
     models = Models.from_files(spark, data_dir)
-    return customers.watchlist(models.stg_transactions, models.stg_customers, as_of)
+    payments = Selection(last=as_of).models(models).stg_transactions
+    return customers.watchlist(payments, models.stg_customers, as_of)
 
 
 def refundable_payments(
@@ -79,8 +80,8 @@ def refundable_payments(
 ) -> DataFrame:
     """List past successful payments with the amount that can still be refunded."""
     models = Models.from_files(spark, data_dir)
-    refunds = models.stg_refunds_with_minor_units
-    return aftermath.refundable(models.stg_transactions, refunds, run_date)
+    payments = Selection(last=run_date).models(models).stg_transactions
+    return aftermath.refundable(payments, models.stg_refunds_with_minor_units, run_date)
 
 
 def double_charge_candidates(
@@ -121,7 +122,7 @@ def auth_rate_anomalies(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Flag days on which a card segment's authorization rate is far below its last four weeks."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir)
     return authorization.card_segment_anomalies(read(CARD_AUTH_RATES))
 
 

@@ -147,8 +147,8 @@ def _fallen_days(judged: DataFrame, most_z_score: float) -> DataFrame:
 def _remainders(falls: DataFrame, causes: DataFrame) -> DataFrame:
     counts = ("attempts", "failures", "expected")
     taken = causes.select(_DAY, *((-F.col(count)).alias(count) for count in counts))
-    days = stack([falls, taken]).groupBy(_DAY)
-    return days.agg(F.count("*").cast("int").alias("position"), *(F.sum(n).alias(n) for n in counts))
+    position = F.count("*").cast("int").alias("position")
+    return stack([falls, taken]).groupBy(_DAY).agg(position, *(F.sum(n).alias(n) for n in counts))
 
 
 def _with_expected_failures(cells: DataFrame, usual_rates: DataFrame) -> DataFrame:

@@ -6,28 +6,36 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.analysis import jobs as analysis
 from tallyhouse.dashboards import jobs as dashboards
-from tallyhouse.dashboards.selection import Selection
 from tallyhouse.events import jobs as events
 from tallyhouse.learning import jobs as learning
 from tallyhouse.models import jobs as models
+from tallyhouse.models.selection import Selection
 from tallyhouse.plans import jobs as plans
 from tallyhouse.quality import jobs as quality
 from tallyhouse.session import build_session
 from tallyhouse.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (plans, models, quality, dashboards, events, streaming, analysis, learning)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(plans, models, quality, dashboards, events, streaming, analysis, learning)
 
 CHECKS_FAILED = 3
 
@@ -43,9 +51,9 @@ _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _FILTER = "only_"
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and return the exit status: ``CHECKS_FAILED`` if it reports a failed check."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -62,10 +70,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if all(result.where(failure).isEmpty() for failure in failures) else CHECKS_FAILED
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Payment analytics on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

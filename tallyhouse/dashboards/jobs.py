@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.dashboards import authorization, customers, drilldown, merchants, overview
-from tallyhouse.dashboards.selection import EVERYTHING, Selection, selected_marts
 from tallyhouse.models.lineage import Models
+from tallyhouse.models.selection import EVERYTHING, Selection, selected_marts
 from tallyhouse.models.tables import (
     CUSTOMER_HEALTH,
     DIM_CUSTOMER,

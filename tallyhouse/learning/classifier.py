@@ -34,7 +34,7 @@ class Classifier:
     penalty: float
 
     def train(self, examples: DataFrame, warehouse: Warehouse, before: date) -> PipelineModel:
-        """Fit the model to the days ``before`` a date, save it in place of any other, and load it."""
+        """Fit the model to the days ``before`` a date, save it over any other, and load it."""
         examples = examples.where(F.col("transaction_date") < before)
         hasher = FeatureHasher(
             inputCols=list(self.features), outputCol="features", numFeatures=HASHED_FEATURES

@@ -3,17 +3,16 @@
 Fitted models and policies are saved in ``warehouse_dir``.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.dashboards.selection import Selection
 from tallyhouse.learning import forecast, retry_timing, risk_models
 from tallyhouse.learning.classifier import Classifier
 from tallyhouse.learning.segments import merchant_profiles, segment_merchants
 from tallyhouse.models.lineage import Models
-from tallyhouse.models.storing import mart_reader
+from tallyhouse.models.selection import Selection, selected_marts
 from tallyhouse.models.tables import MERCHANT_HEALTH
 from tallyhouse.models.vocabulary import resolved
 from tallyhouse.sources.schemas import RETRY_TRIALS
@@ -131,7 +130,7 @@ def merchant_health_segments(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
     """Cluster merchants by volume and by authorization, refund and dispute rates."""
-    read = mart_reader(spark, data_dir, warehouse_dir)
+    read = selected_marts(spark, data_dir, warehouse_dir)
     return segment_merchants(merchant_profiles(read(MERCHANT_HEALTH)), segments)
 
 

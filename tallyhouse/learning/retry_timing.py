@@ -76,7 +76,7 @@ def _with_advice(rows: DataFrame, policy: DataFrame) -> DataFrame:
 
 
 def schedule_retries(failures: DataFrame, policy: DataFrame) -> DataFrame:
-    """When to retry each recoverable failure, and what that should bring in; null without trials."""
+    """When to retry each recoverable failure, and what it should bring; null without trials."""
     wait = F.make_dt_interval(mins=F.col("advice.wait_minutes"))
     value = F.greatest("amount", F.lit(0)) * F.col("advice.recovered_share")
     return _with_advice(_worth_retrying(failures), policy).select(

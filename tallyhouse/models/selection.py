@@ -1,4 +1,4 @@
-"""The filters of the dashboards, which act alike on every figure."""
+"""Selecting payments by day, currency and merchant, in the same way for every model and figure."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -83,7 +83,7 @@ EVERYTHING = Selection()
 
 
 def selected_marts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, selection: Selection
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, selection: Selection = EVERYTHING
 ) -> Callable[[Table], DataFrame]:
     """Read mart-layer tables as they would be if built from the selected payments alone.
 

@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         final = passes.pop()
         for labels in reversed(passes):
-            spent, final = final, scratch.keep(_sized_like(labels, _relabel(labels, final, "label")))
+            relabeled = _sized_like(labels, _relabel(labels, final, "label"))
+            spent, final = final, scratch.keep(relabeled)
             scratch.free(spent, labels)
         return materialize(final.select("node", "label"))
 
@@ -68,7 +69,7 @@ def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _sized_like(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Compute rows in no more tasks than their stored input needs, so that late passes are cheap."""
+    """Compute rows in no more tasks than their stored input needs, to keep late passes cheap."""
     return rows.coalesce(1 + size_in_bytes(stored) // _STORED_BYTES_PER_TASK)
 
 

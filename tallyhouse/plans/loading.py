@@ -29,7 +29,6 @@ from tallyhouse.sources.schemas import (
     FAILURE_REASONS,
     LOAD_DATE,
     TRANSACTIONS,
-    WAREHOUSE_SOURCES,
     Source,
 )
 from tallyhouse.sources.scratch import materialize
@@ -182,24 +181,17 @@ def reload_table(lake: Lake, warehouse: Warehouse, source: Source, daily_from: d
     load_batches(lake, warehouse, days[len(earlier) :], [source])
 
 
-def stored_day_counts(warehouse: Warehouse, days: Collection[date] | None = None) -> DayCounts:
-    """The number of stored rows per daily table on all or some days. Only footers are read."""
-
-    def count(source: Source) -> Counter[date]:
-        table = RAW_TABLES[source]
-        if not warehouse.exists(table):
-            return Counter()
-        return Counter(dict(warehouse.read(table, days).groupBy(LOAD_DATE).count().collect()))
-
-    return dict(zip(DAILY_SOURCES, run_concurrently(warehouse.spark, count, DAILY_SOURCES)))
+def stored_day_counts(warehouse: Warehouse) -> DayCounts:
+    """The number of stored rows per daily table and day."""
+    tables = [RAW_TABLES[source] for source in DAILY_SOURCES]
+    return dict(zip(DAILY_SOURCES, run_concurrently(warehouse.spark, warehouse.day_counts, tables)))
 
 
 def load_report(warehouse: Warehouse, before: DayCounts, days: Collection[date]) -> DataFrame:
     """Per daily table and day, its stored rows ``before`` the load of ``days`` and now."""
-    loaded = stored_day_counts(warehouse, days)
+    after = stored_day_counts(warehouse)
 
     def line(source: Source, day: date) -> tuple:
-        after = loaded if day in days else before
         return source.name, day, day in days, before[source][day], after[source][day]
 
     return warehouse.spark.createDataFrame(

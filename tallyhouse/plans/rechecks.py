@@ -61,7 +61,7 @@ def _changes(
     )
     payments = models.for_payments(payment_days)
     marts = {table.name: table for table in MART_LAYER if table.day_column}
-    of_payments = ("stg_transactions", "int_transactions_failure", "int_transactions_customer_daily")
+    of_payments = "stg_transactions", "int_transactions_failure", "int_transactions_customer_daily"
     days = {
         **dict.fromkeys(of_payments, payment_days),
         "stg_refunds": refund_days,

@@ -162,7 +162,5 @@ def _note_stale_days(warehouse: Warehouse, stale: StaleDays) -> None:
 
 
 def _row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> list[int]:
-    def count(table: Table) -> int:
-        return warehouse.read(table).count() if warehouse.exists(table) else 0
-
-    return run_concurrently(warehouse.spark, count, tables)
+    counts = run_concurrently(warehouse.spark, warehouse.day_counts, tables)
+    return [days.total() for days in counts]

@@ -137,7 +137,7 @@ class Lake:
             begun = (self._having(source, absent, place) for place in ("{}", f"{_REPLACED}/{{}}"))
             unfinished += [batch_folder(source, day) for day in sorted(set.union(*begun))]
         if unfinished:
-            raise UnfinishedBatchError(f"land these batches of {self.root.path} again: {unfinished}")
+            raise UnfinishedBatchError(f"unfinished landings in {self.root.path}: {unfinished}")
 
     def missing(self, sources: Iterable[Source], days: Collection[date]) -> list[str]:
         """The folders of those batches of some tables and days that are not in the lake."""

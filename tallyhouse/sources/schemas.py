@@ -69,7 +69,8 @@ class Source:
         def near(first: date, last: date) -> Column:
             """Parquet can skip row groups by a range on the stored column, but not by its day."""
             start = epoch_nanos(midnight(first) - timedelta(microseconds=1))
-            return F.col(self.time_column).between(start, epoch_nanos(midnight(last + timedelta(1))))
+            end = epoch_nanos(midnight(last) + timedelta(days=1))
+            return F.col(self.time_column).between(start, end)
 
         runs, day = day_runs(days), self.day(rows)
         is_near = _any_of([near(*run) for run in runs])

@@ -8,6 +8,7 @@ A replacement fills the other and switches the descriptor last, so readers never
 import json
 import logging
 import threading
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -101,6 +102,20 @@ class Warehouse:
         """The days that have a folder in a table, oldest first. A cleared day keeps its folder."""
         return self._days_in(table, self._folder(table)) if self.exists(table) else []
 
+    def day_counts(self, table: Table) -> Counter[date | None]:
+        """The rows on each day that has any. Only days written since the last call are counted."""
+        if not self.exists(table):
+            return Counter()
+        descriptor = self.describe(table)
+        counts = {day and date.fromisoformat(day): n for day, n in descriptor.get("counts", [])}
+        unknown = [day for day in self.days(table) if day not in counts]
+        if unknown or not counts:
+            found = self.read(table, unknown if counts else None).groupBy(table.day_column).count()
+            counts |= dict.fromkeys(unknown, 0) | dict(found.collect())
+            noted = [(day and day.isoformat(), count) for day, count in counts.items()]
+            self._save_descriptor(table, {**descriptor, "counts": noted})
+        return +Counter(counts)
+
     def replace(self, table: Table, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace a table in full. If that fails, the old rows, schema and descriptions stay.
 
@@ -124,7 +139,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         if self.exists(table):
-            self._add_new_columns(table, rows)
+            self._announce(table, rows, days=None)
             self._write(table, rows, self._folder(table), "append")
         else:
             self.replace(table, rows)
@@ -143,7 +158,7 @@ class Warehouse:
             return
         version = self._folder(table)
         before = {day: self.root.names_in(day) for day in self._day_folders(table, version, days)}
-        self._add_new_columns(table, rows)
+        self._announce(table, rows, days)
         self._write(table, rows, version, "overwrite", partition_mode="dynamic")
         # A dynamic overwrite skips a day for which it has no rows. Such a day has its old files.
         skipped = [folder for folder in before if self.root.names_in(folder) == before[folder]]
@@ -182,11 +197,11 @@ class Warehouse:
         if not self.exists(table):
             return None
         descriptor = self.describe(table)
-        if pending := descriptor.pop("pending", None):
+        if pending := descriptor.get("pending"):
             reader = self.spark.read.schema(self._schema(table))
             rows = reader.parquet(self.root / pending["folder"])
             self.replace_days(table, rows, [date.fromisoformat(day) for day in pending["days"]])
-            self._save_descriptor(table, descriptor)
+            self._save_descriptor(table, {**self.describe(table), "pending": None})
         return descriptor["change_id"]
 
     def register(self, table: Table, database: str) -> None:
@@ -236,15 +251,19 @@ class Warehouse:
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self.describe(table)["schema"])
 
-    def _add_new_columns(self, table: Table, rows: DataFrame) -> None:
+    def _announce(self, table: Table, rows: DataFrame, days: Collection[date] | None) -> None:
+        """Before rows go to some or any days, add their new columns and forget those counts."""
         descriptor = self.describe(table)
         stored = StructType.fromJson(descriptor["schema"])
         for name, kind in rows.dtypes:
             if name in stored.names and (known := stored[name].dataType.simpleString()) != kind:
                 raise TypeError(f"{table.name}.{name} is stored as {known}, but arrives as {kind}")
-        if new := [field for field in rows.schema.toNullable() if field.name not in stored.names]:
-            widened = StructType([*stored, *new]).jsonValue()
-            self._save_descriptor(table, {**descriptor, "schema": widened})
+        new = [field for field in rows.schema.toNullable() if field.name not in stored.names]
+        counts, written = descriptor.get("counts", []), set(map(str, days or ()))
+        valid = [] if days is None else [[day, n] for day, n in counts if day not in written]
+        if new or valid != counts:
+            schema = StructType([*stored, *new]).jsonValue()
+            self._save_descriptor(table, {**descriptor, "schema": schema, "counts": valid})
 
     def _write(
         self, table: Table, rows: DataFrame, folder: str, mode: str, partition_mode: str = "static"

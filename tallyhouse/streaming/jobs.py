@@ -107,7 +107,7 @@ def stream_recovery_queue(
 
 
 def stream_lake_load(spark: SparkSession, *, lake_dir: str, warehouse_dir: str) -> DataFrame:
-    """Load every day that has landed, or landed again, since the last run; count the stored days."""
+    """Load every day that has landed, or landed again, since the last run; count all days."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
 
     def follow(source: Source) -> DataFrame:

@@ -62,15 +62,16 @@ def test_a_recovery_comes_within_exactly_168_hours(run):
     payments = [failure(f"f{name}", customer_id=name) for name in waits]
     payments += [payment(name, NOON + wait, customer_id=name) for name, wait in waits.items()]
     columns = "failures recovered recovered_value mean_minutes"
-    assert run("failure_recovery_outcomes", columns, raw_transactions=payments) == [(3, 1, 10, 10080)]
+    found = run("failure_recovery_outcomes", columns, raw_transactions=payments)
+    assert found == [(3, 1, 10, 10080)]
 
 
 def test_of_two_updates_in_one_microsecond_the_higher_version_holds(run):
     tables = {
         "raw_merchants": [merchant("m1", record_last_updated=NOON - DAY)],
         "merchant_updates": [
-            merchant("m1", merchant_tier=tier, data_version=version, record_last_updated=NOON + nanos)
-            for tier, version, nanos in (("growth", 2, 999), ("enterprise", 3, 1))
+            merchant("m1", merchant_tier=tier, data_version=version, record_last_updated=time)
+            for tier, version, time in (("growth", 2, NOON + 999), ("enterprise", 3, NOON + 1))
         ],
         "raw_transactions": [payment("before", NOON - 1), payment("then")],
     }
@@ -124,7 +125,8 @@ def test_a_refund_after_exactly_a_week_belongs_to_the_second(run):
 def test_an_anomaly_is_measured_against_the_28_days_before(run):
     payments = [(payment if n < 16 else failure)(f"t{n}") for n in range(20)]
     payments += [failure(f"f{n}", NOON + (28 + n // 4) * DAY) for n in range(5)]
-    found = run("auth_rate_anomalies", "baseline_eligible z_score is_anomaly", raw_transactions=payments)
+    columns = "baseline_eligible z_score is_anomaly"
+    found = run("auth_rate_anomalies", columns, raw_transactions=payments)
     assert found == [(0, None, False), (4, None, False), (20, approx(-4), True)]
 
 
@@ -137,7 +139,10 @@ def test_tied_risk_scores_count_half(run):
 
 def test_accounts_and_methods_are_cleaned_before_they_are_judged(run):
     tables = {
-        "raw_customers": [customer("c1", account_status=" Active"), customer("c2", account_status=None)],
+        "raw_customers": [
+            customer("c1", account_status=" Active"),
+            customer("c2", account_status=None),
+        ],
         "raw_payment_methods": [method("k1", "c1", issuer_country="de\n"), method("k2", "c2")],
     }
     assert run("dim_customer", "customer_id is_active", **tables) == [("c1", True), ("c2", False)]

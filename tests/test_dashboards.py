@@ -9,8 +9,8 @@ from pytest import approx
 
 from tallyhouse import cli
 from tallyhouse.dashboards import jobs
-from tallyhouse.dashboards.selection import Selection, selected_marts
 from tallyhouse.models.lineage import Models
+from tallyhouse.models.selection import Selection, selected_marts
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import FACT_TRANSACTIONS, MARTS
 from tallyhouse.session import run_concurrently
@@ -205,7 +205,8 @@ def test_a_date_range_opens_only_its_days_and_keeps_rolling_counts(spark, source
     sunday = Selection(first=SUNDAY)
     (file,) = jobs.executive_kpis(spark, sources, warehouse_dir=stored, only=sunday).inputFiles()
     assert "metric_date=2026-09-06" in file
-    friction = jobs.repeat_failure_rate_daily(spark, sources, only=replace(sunday, tiers=("starter",)))
+    starters = replace(sunday, tiers=("starter",))
+    friction = jobs.repeat_failure_rate_daily(spark, sources, only=starters)
     assert values(friction, "transaction_date", "repeat_failure_rate") == [(SUNDAY, 1)]
 
 

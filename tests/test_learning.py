@@ -164,11 +164,12 @@ class TestForecast:
     def test_days_of_a_year_ago_count_and_a_stray_date_does_not(self, spark, tmp_path):
         def forecast(name, payments):
             sources = deliver(tmp_path / name, raw_transactions=payments)
-            return [day for (day,) in values(jobs.payment_volume_forecast(spark, sources), "forecast")]
+            return [day.forecast for day in jobs.payment_volume_forecast(spark, sources).collect()]
 
         year = [payment(f"t{n}", at("2026-09-16", days=-n)) for n in range(365)]
         old_rush = [payment(f"r{n}", at("2025-12-01")) for n in range(200)]
-        assert forecast("stray", [*year, payment("stray", at("2024-12-31"))]) == pytest.approx([1] * 14)
+        stray = payment("stray", at("2024-12-31"))
+        assert forecast("stray", [*year, stray]) == pytest.approx([1] * 14)
         assert forecast("rush", year + old_rush) != pytest.approx([1] * 14, abs=0.05)
 
 

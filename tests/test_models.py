@@ -153,7 +153,7 @@ class TestStoredTables:
         assert [column.name for column in stored.read(table).schema if not column.metadata] == []
 
     def test_a_day_of_the_merchant_mart_is_kept_together_by_merchant(self, stored):
-        day = stored.root / "mart_merchant_health/metric_date=2026-09-01"
+        day = stored.location(tables.MERCHANT_HEALTH) + "/metric_date=2026-09-01"
         merchants = read_in_file_order(day, "merchant_id")
         assert len(set(merchants)) > 1 and merchants == sorted(merchants)
 

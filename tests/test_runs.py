@@ -165,7 +165,7 @@ class TestDailyRun:
         runs.run_day(delivery, site.lake, site.warehouse, RUN_DATE, whole_delivery=True)
         assert values(read_raw(site.warehouse, EVENTS), "event_id") == [("spilled",)]
 
-    def test_checking_only_the_changes_gives_the_full_counts(self, spark, site, tmp_path, monkeypatch):
+    def test_checking_the_changes_gives_full_counts(self, spark, site, tmp_path, monkeypatch):
         day, time = date(2026, 7, 1), at("2026-07-01")
         # The day's new batch drops a refunded payment, and repeats ids of two other days.
         payments = [p for p in FIRST_DELIVERY["raw_transactions"] if p["transaction_id"] != "july"]

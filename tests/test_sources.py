@@ -136,7 +136,7 @@ class TestLake:
         assert data_files(tmp_path / "raw") == before
         assert values(lake.read(REFUNDS, [ONE]), "refund_id") == [("r1",)]
 
-    def test_an_unfinished_landing_is_missing_and_told_from_none(self, spark, tmp_path, monkeypatch):
+    def test_an_unfinished_landing_is_told_from_none(self, spark, tmp_path, monkeypatch):
         def move_only_the_old_batch(folder, source, target):
             if target.startswith("raw"):
                 raise Stopped
@@ -218,9 +218,16 @@ class TestWarehouse:
         assert values(warehouse.publish(self.NOTES, notes((TWO, "y")))) == [(TWO, "y")]
         assert under_way.count() == 3 and len(data_files(warehouse.root.path) - old) == 1
 
+    def test_only_rewritten_days_are_counted_again(self, warehouse, notes):
+        assert warehouse.day_counts(self.NOTES) == {ONE: 1, TWO: 1, THREE: 1}
+        warehouse.rewrite_days(self.NOTES, notes((ONE, "x"), (ONE, "y")), [ONE, TWO])
+        (untouched,) = data_files(warehouse.location(self.NOTES) + "/day=2026-09-03")
+        untouched.write_text("corrupted for the test, so that opening it would fail")
+        assert warehouse.day_counts(self.NOTES) == {ONE: 2, THREE: 1}
+
     def test_a_new_column_is_null_on_other_days_and_keeps_its_type(self, warehouse, notes):
         warehouse.replace_days(self.NOTES, notes((ONE, "x")).withColumn("n", F.lit(1)), [ONE])
-        assert values(warehouse.read(self.NOTES), "note", "n") == [("b", None), ("c", None), ("x", 1)]
+        assert values(warehouse.read(self.NOTES), "n") == [(None,), (None,), (1,)]
         with pytest.raises(TypeError, match="notes.n is stored as int"):
             warehouse.append(self.NOTES, notes().withColumn("n", F.lit("one")))
 

@@ -183,7 +183,9 @@ def test_a_late_batch_shuffles_no_more_after_a_longer_history(spark, tmp_path, j
         sources = deliver(
             tmp_path / f"sources-{history}",
             raw_transactions=[payment(f"t{t}", t) for t in times],
-            raw_events=[event(f"e{t}", time=t, object_id=f"t{t}", customer_id=f"c{t}") for t in times],
+            raw_events=[
+                event(f"e{t}", time=t, object_id=f"t{t}", customer_id=f"c{t}") for t in times
+            ],
         )
         run(sources)
         late = sources if job.__name__.startswith("stream") else tmp_path / f"late-{history}"
@@ -194,7 +196,7 @@ def test_a_late_batch_shuffles_no_more_after_a_longer_history(spark, tmp_path, j
         assert 0 < cost_after(1000) <= cost_after(100) < 100
 
 
-def test_the_lake_is_followed_through_late_unfinished_and_corrected_days(spark, warehouse, tmp_path):
+def test_late_unfinished_and_corrected_lake_days_are_followed(spark, warehouse, tmp_path):
     def land(day, *ids):
         rows = as_arrow("raw_refunds", [refund(name, "t1") for name in ids])
         lake.land(REFUNDS, date(2026, 9, day), spark.createDataFrame(rows).repartition(2))
@@ -236,7 +238,7 @@ def test_a_large_day_is_compacted_to_several_ordered_files(spark, warehouse):
         rows = as_arrow("raw_events", [event(f"e{n}") for n in range(part, 600, 6)])
         warehouse.append(EventLog.table, stage_events(spark.createDataFrame(rows)))
     log = warehouse.location(EventLog.table)
-    target_mb = 0.6 * sum(file.stat().st_size for file in data_files(log)) / 2**20
-    report = jobs.event_log_compaction(spark, warehouse_dir=warehouse.root.path, target_mb=target_mb)
+    size = 0.6 * sum(file.stat().st_size for file in data_files(log)) / 2**20
+    report = jobs.event_log_compaction(spark, warehouse_dir=warehouse.root.path, target_mb=size)
     assert values(report, "files_before", "files_after") == [(6, 2)]
     assert read_in_file_order(log, "event_id") == sorted((f"e{n}",) for n in range(600))
