@@ -84,8 +84,9 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     role and text.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("message_id"))
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    number = F.row_number().over(order)
+    links = {"message_id": number, "parent_id": number - 1, "score": F.lit(0.0)}
+    return turns.select("conv_id", "turn", "role", "text").withColumns(links).drop("turn")
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:

@@ -105,15 +105,13 @@ def _build_shard(rows: pa.Table) -> pa.Table:
 
 def _meetings(shards: DataFrame) -> DataFrame:
     """A row and a task for each shard with itself and with every later one of its vector length."""
-    asking = shards.selectExpr(
-        "length", "shard AS low", "explode(sequence(shard, shards - 1)) AS high", "content AS asking"
-    )
-    asked = shards.selectExpr(
-        "length", "explode(sequence(0L, shard)) AS low", "shard AS high", "content AS asked"
-    )
+    earlier, later = "explode(sequence(0L, shard))", "explode(sequence(shard, shards - 1))"
+    asking = shards.selectExpr("length", "shard AS low", f"{later} AS high", "content AS asking")
+    asked = shards.selectExpr("length", f"{earlier} AS low", "shard AS high", "content AS asked")
     keys = ["length", "low", "high"]
     tasks = 2 * (shards.agg(F.sum(F.col("shard") + 1)).first()[0] or 1)
-    return asking.repartition(tasks, *keys).join(asked.repartition(tasks, *keys).hint("merge"), keys)
+    asking, asked = asking.repartition(tasks, *keys), asked.repartition(tasks, *keys)
+    return asking.join(asked.hint("merge"), keys)
 
 
 class Shard:

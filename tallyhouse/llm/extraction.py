@@ -51,7 +51,8 @@ def extract_articles(pages: DataFrame, least_pages: int = 3, least_share: float
     or with null ``html``, has empty text. Ids play no part, and other columns are ignored.
     """
     name = F.regexp_extract(F.lower(F.trim("url")), _HOST, 1)
-    pages = pages.select("page_id", "url", "html", F.when(name != "", F.xxhash64(name)).alias("host"))
+    host = F.when(name != "", F.xxhash64(name)).alias("host")
+    pages = pages.select("page_id", "url", "html", host)
     templates = _frequent_tokens(pages, least_pages, least_share)
     result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
     return map_batches(lookup(pages, templates, "host"), _extract, result)

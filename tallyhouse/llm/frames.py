@@ -112,7 +112,7 @@ def link_groups(members: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def with_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Replace ``digest`` by the ``node`` and ``copies`` of its rows. A null digest has no copies."""
+    """Replace ``digest`` by the ``node`` and ``copies`` of its rows. A null digest stands alone."""
     repeated = (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")

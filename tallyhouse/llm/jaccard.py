@@ -107,7 +107,7 @@ def _profiles(
                 "doc_id": chunk["doc_id"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
-                "screened": as_lists(shingles[screened], np.diff(np.searchsorted(screened, offsets))),
+                "screened": as_lists(shingles[screened], np.diff(screened.searchsorted(offsets))),
             }
         )
 
@@ -210,7 +210,7 @@ def _leaders(sets: DataFrame, percent: int, boundary: int, scratch: Workspace) -
     )
     pairs = F.transform(
         F.slice(shingles, 1, prefix),
-        lambda a, at: F.transform(F.slice(shingles, at + 2, prefix - at), lambda b: F.xxhash64(a, b)),
+        lambda a, i: F.transform(F.slice(shingles, i + 2, prefix - i), lambda b: F.xxhash64(a, b)),
     )
     subsets = sets.where(~is_heavy(size)).select("node", F.explode(F.flatten(pairs)), F.lit(True))
     entries = scratch.keep(singles.union(subsets))

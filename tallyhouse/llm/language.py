@@ -54,7 +54,8 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     codes = encoded.indices.to_numpy()
     counted = has_letter[codes]
     owners = pc.list_parent_indices(lists).to_numpy()[counted]
-    return encoded.dictionary.filter(has_letter), (np.cumsum(has_letter) - 1)[codes[counted]], owners
+    renumbered = np.cumsum(has_letter) - 1
+    return encoded.dictionary.filter(has_letter), renumbered[codes[counted]], owners
 
 
 def fit_languages(
@@ -78,7 +79,8 @@ def fit_languages(
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     sample = labeled.where(draw < rate).select(number.alias("language"), "text").distinct()
     counted = map_batches(sample, _count_words, "language int, word string, count long")
-    with materialized(counted.groupBy("language", "word").agg(F.sum("count").alias("count"))) as words:
+    counted = counted.groupBy("language", "word").agg(F.sum("count").alias("count"))
+    with materialized(counted) as words:
         for _ in range(iterations):
             found = map_batches(words, _expect, "piece long, language long, count double", model)
             totals = found.groupBy("piece", "language").sum("count").toArrow()
@@ -110,7 +112,8 @@ def _expect(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
                 own["word"], own["count"].to_numpy(), model.probabilities[:, language].copy()
             )
     piece, language = np.nonzero(expected)
-    yield pa.record_batch({"piece": piece, "language": language, "count": expected[piece, language]})
+    count = expected[piece, language]
+    yield pa.record_batch({"piece": piece, "language": language, "count": count})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,12 +124,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     to the language that sorts first. A text that is null or has no letter is ``und`` with score 0,
     as is every text if the model knows no language. Columns of these two names are replaced.
     """
-    return _with_verdict(docs, model).select(
-        F.col("row")
-        .withField("lang_pred", F.col("verdict.lang_pred"))
-        .withField("score", F.col("verdict.score"))
-        .alias("row")
-    ).select("row.*")
+    row = F.col("row")
+    for name in ("lang_pred", "score"):
+        row = row.withField(name, F.col("verdict")[name])
+    return _with_verdict(docs, model).select(row.alias("row")).select("row.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
@@ -136,7 +137,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # A filter on the verdict alone is evaluated once; a second mention would score texts twice.
+    # A text without a language has the score 0, which must never be enough.
     is_kept = F.col("verdict.score") >= max(least_score, np.finfo(float).tiny)
     return _with_verdict(docs, model).where(is_kept).select("row.*")
 

@@ -42,10 +42,11 @@ def scan_licenses(
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
     rarity = _rarity(texts, {word for template in templates for word in _split(template.text)})
     rules = F.array(*(_rule(template, rarity) for template in templates))
+    words = F.col("words")
     return (
-        texts.withColumn("votes", _votes(F.col("words"), _postings(templates, rarity)))
+        texts.withColumn("votes", _votes(words, _postings(templates, rarity)))
         .withColumn("candidates", _agreed(F.col("votes"), rules))
-        .withColumn("scored", F.transform("candidates", lambda c: _verify(F.col("words"), c, rules)))
+        .withColumn("scored", F.transform("candidates", lambda c: _verify(words, c, rules)))
         .withColumn("found", F.filter("scored", lambda match: match["score"] >= least_score))
         .select(
             "doc_id",

@@ -118,7 +118,7 @@ class Page:
 
         parts = _MARKUP.split(html)
         self._add(parts[0])
-        for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closes, tag, attributes, text in zip(*(parts[first::5] for first in range(2, 6))):
             if closes:
                 self._end_tag(tag.lower())
             elif tag:

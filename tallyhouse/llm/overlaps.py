@@ -80,14 +80,16 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     def shared(column: str) -> np.ndarray:
         return overlap_counts(tile[column].take(ours), tile[column].take(theirs))
 
-    is_linked = (100 + percent) * shared("shingles") >= percent * (sizes[ours, None] + sizes[theirs])
+    both_sizes = sizes[ours, None] + sizes[theirs]
+    is_linked = (100 + percent) * shared("shingles") >= percent * both_sizes
     if low == high:
         is_linked = np.triu(is_linked, 1)
     if is_linked.any():
         is_linked &= shared("earlier") == 0
     rows, columns = np.nonzero(is_linked)
     left, right = ours[rows], theirs[columns]
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(left, copies[right], len(tile))
+    links += np.bincount(right, copies[left], len(tile))
     roots = union(np.arange(len(tile)), left, right)
     found = pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]})
     return found.filter(links > 0)

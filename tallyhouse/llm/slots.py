@@ -168,7 +168,7 @@ def _swallows_article(layout: Layout, fixed: set[int], weights: list[int]) -> bo
 
 
 def _is_menu(text: Text, slot: Element) -> bool:
-    """Links alone are a menu, unless they are a paragraph, a heading or part of a marked article."""
+    """Links alone are a menu, unless they are a paragraph, a heading or in a marked article."""
     is_prose = slot.is_article or text.element.tag == "p" or text.element.tag in HEADINGS
     return not is_prose and text.linked >= _MENU_LINK_SHARE * len(text.content)
 

@@ -62,7 +62,7 @@ def test_marked_furniture_is_left_out_of_a_single_page(name):
     "page, text",
     [
         ("plain &amp;amp; 1 < 2 &#x1F642;&nbsp;&eacute;", "plain &amp; 1 < 2 🙂 é"),
-        ("<P title='a>b'>un<B>bro</b>ken<br>line<br> <br>next<p>last", "unbroken line\n\nnext\n\nlast"),
+        ("<P title='a>b'>un<B>bro</b>ken<br>line<br> <br>c<p>d", "unbroken line\n\nc\n\nd"),
         ("<script>'</p><p>x'</script><!-- <p>y --><style>p{}</style><p>a<script>open", "a"),
         ("<p>a<span hidden>b<span>c</span>d</span>e<svg><title>f</title></svg>", "ae"),
         ("<pre>x = 1 <span class=comment># one</span></pre></div></p>", "x = 1 # one"),
@@ -95,15 +95,17 @@ def test_an_article_that_is_copied_is_no_template(spark):
     for name, layout in MARKED.items():
         for others in (0, 9):
             copied = make_page(random, layout, "fixed")
-            for page, text in [copied] * 10 + [make_page(random, layout, "fixed") for _ in range(others)]:
-                rows.append((len(rows), f"http://{name}{others}.example", f"{page}<!-- {len(rows)} -->"))
+            different = [make_page(random, layout, "fixed") for _ in range(others)]
+            for page, text in [copied] * 10 + different:
+                rows.append((len(rows), f"//{name}{others}.example", f"{page}<!-- {len(rows)} -->"))
                 expected.append((len(expected), text))
-    assert values(extract_articles(spark.createDataFrame(rows, PAGES)), "page_id", "text") == expected
+    articles = extract_articles(spark.createDataFrame(rows, PAGES))
+    assert values(articles, "page_id", "text") == expected
 
 
 def test_every_odd_row_gets_a_row(spark):
     long = "word " * 200_000
-    rows = [(None, None, "<p>a"), (1, "", None), (2, "no url", ""), (2, "no url", ""), (3, "//h", long)]
+    rows = [(None, None, "<p>a"), (1, "", None), *[(2, "no url", "")] * 2, (3, "//h", long)]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     assert [text for *_, text in values(extract_articles(pages))] == ["a", "", "", "", long.strip()]
     assert values(extract_articles(pages.limit(0))) == []

@@ -20,7 +20,8 @@ from tests.support.sessions import AS_IF_LARGE, settings
 def by_brute_force(texts: dict, width: int, percent: int) -> list[tuple]:
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[at : at + width]) for at in starts}
 
     def are_linked(a, b):
         shared = len(sets[a] & sets[b])
@@ -51,7 +52,9 @@ def tangled_corpus() -> list:
     "width, percent, boundary, tuning",
     [(4, 85, None, {}), (5, 80, 36, AS_IF_LARGE), (2, 50, 0, {}), (2, 50, 20, {})],
 )
-def test_links_are_exact_wherever_the_boundary_lies(spark, monkeypatch, width, percent, boundary, tuning):
+def test_links_are_exact_wherever_the_boundary_lies(
+    spark, monkeypatch, width, percent, boundary, tuning
+):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 40)
     texts = tangled_corpus()
     with settings(spark, tuning):

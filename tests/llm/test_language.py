@@ -52,7 +52,8 @@ def test_the_lattice_sums_and_counts_over_every_segmentation():
         for path, mass in zip(paths, masses[:, 0]):
             np.add.at(expected, path, count * mass / masses[:, 0].sum())
     assert np.allclose(lattice.log_likelihoods(pa.array(words), probabilities), np.log(likelihoods))
-    assert np.allclose(lattice.expected_counts(pa.array(words), counts, probabilities[:, 0]), expected)
+    found = lattice.expected_counts(pa.array(words), counts, probabilities[:, 0])
+    assert np.allclose(found, expected)
     assert np.isfinite(lattice.log_likelihoods(pa.array(["ab" * 2000]), probabilities)).all()
 
 

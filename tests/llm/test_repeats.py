@@ -39,7 +39,8 @@ def assert_matches_brute_force(found: dict, texts: dict, rule: UnitRule) -> None
             unit = kind, " ".join(words[first:end]).lower()
             lost.update(range(first, end) if unit in seen else ())
             seen.add(unit)
-        assert WORD.findall(row["text"] or "") == [w for at, w in enumerate(words) if at not in lost]
+        left = [word for at, word in enumerate(words) if at not in lost]
+        assert WORD.findall(row["text"] or "") == left
         for span in reversed(row["removed"]):
             text = text[: span["start"]] + text[span["end"] :]
         assert row["text"] == (text if lost else texts[doc_id])
