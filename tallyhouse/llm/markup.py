@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -15,7 +16,7 @@ _BLOCKS = (HEADINGS | CONTAINERS) - {"body"} | frozenset(
     "header hgroup legend li menu nav ol p pre summary tfoot th thead ul".split()
 )
 _UNREADABLE = "script|style|title|textarea|noscript|template|iframe"
-_WIDGETS = "svg|select|button|object|video|audio|canvas"
+_WIDGETS = frozenset("audio button canvas object select svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that an opening tag ends, and those behind which it does not look for them.
 _IMPLIED_ENDS = {
@@ -28,7 +29,7 @@ _IMPLIED_ENDS = {
 }
 
 # Elements, and words in classes, ids and roles, by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
@@ -36,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Words by which they mark the article. A header is furniture only outside such an element.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -47,7 +50,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_WIDGET_TAGS = frozenset(_WIDGETS.split("|"))
 # Like browsers, the reader nests elements no deeper than this. Their text is still read.
 _DEEPEST = 512
 
@@ -66,6 +68,7 @@ class Element:
     parent: "Element | None"
     is_furniture: bool
     is_article: bool
+    in_content: bool
     first: int
     end: int = 0
 
@@ -80,15 +83,24 @@ class Text:
     linked: int
 
 
+class _Marks(NamedTuple):
+    """An element's ``name`` in paths, and what its tag and attributes say it is."""
+
+    name: str
+    is_furniture: bool
+    is_header: bool
+    is_content: bool
+    is_article: bool
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's name in paths, whether it is marked as furniture, and whether as an article."""
+def _describe(tag: str, attributes: str) -> _Marks:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "role"))
     # The ids of headings and sections are made from their titles, which may hold any word.
     if tag not in HEADINGS and len(_NAME_WORD.findall(values.get("id", ""))) <= 2:
         names += " " + values.get("id", "")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {tag, *(word.lower() for word in _NAME_WORD.findall(names))}
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
@@ -97,7 +109,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     is_furniture = tag in _FURNITURE_TAGS or is_hidden or bool(words & _FURNITURE_WORDS)
     is_article = tag == "article" or values.get("itemprop") == "articleBody"
     first_name = "".join(_NAME_WORD.findall("".join(names.split()[:1])))
-    return f"<{tag} {first_name}", is_furniture, is_article
+    is_content = bool(words & _CONTENT_WORDS)
+    return _Marks(f"<{tag} {first_name}", is_furniture, "header" in words, is_content, is_article)
 
 
 class Page:
@@ -109,7 +122,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.elements = [Element("body", 0, None, False, False, 0)]
+        self.elements = [Element("body", 0, None, False, False, False, 0)]
         self.texts: list[Text] = []
         self._open = self.elements[:]
         self._run: list[str] = []
@@ -171,12 +184,12 @@ class Page:
             return
         elif self._muted_by:
             self._muted_by += [tag] * (tag == self._muted_by[0])
-        elif tag in _WIDGET_TAGS or attributes and self._is_inline_furniture(tag, attributes):
+        elif tag in _WIDGETS or attributes and self._is_inline_furniture(tag, attributes):
             self._muted_by.append(tag)
 
     def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
         """In listings of code, classes such as ``comment`` only choose a color."""
-        return self._open[-1].tag != "pre" and _describe(tag, attributes)[1]
+        return self._open[-1].tag != "pre" and _describe(tag, attributes).is_furniture
 
     def _start_block(self, tag: str, attributes: str) -> None:
         innermost = self._open[-1].tag
@@ -185,12 +198,12 @@ class Page:
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
         self._close(_DEEPEST)
-        name, is_furniture, is_article = _describe(tag, attributes)
-        if tag == "header" and any(e.is_article or e.tag == "main" for e in self._open):
-            is_furniture = False
-        parent = self._open[-1]
-        token = token_of(parent.token, name)
-        self._open.append(Element(tag, token, parent, is_furniture, is_article, len(self.texts)))
+        marks, parent = _describe(tag, attributes), self._open[-1]
+        in_content = parent.in_content or marks.is_content
+        is_furniture = marks.is_furniture or (marks.is_header and not in_content)
+        kind = is_furniture, marks.is_article, in_content
+        token = token_of(parent.token, marks.name)
+        self._open.append(Element(tag, token, parent, *kind, len(self.texts)))
         self.elements.append(self._open[-1])
 
     def _end_tag(self, tag: str) -> None:

@@ -23,6 +23,8 @@ MARKED = {
     "classes": "<div class=cookie-notice>{fixed}</div><div class='wrap has-sidebar'><div id=menu>"
     "{menu}</div><div class=post><h1>{title}</h1>{body}<div class=adSlot>{advert}</div></div>"
     "<div class=sidebar><p>{advert}</div></div><div class=comment-list>{comments}</div>",
+    "headers": "<div id=header><h1>Site</h1>{advert}</div><div class=story><header><h2>{title}</h2>"
+    "</header>{body}</div>",
     "in-a-form": "<form><div>{menu}</div><div><h1>{title}</h1>{body}</div></form>",
 }
 UNMARKED = {
