@@ -6,6 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.arrays import bounded_slices
 
@@ -16,6 +17,8 @@ CHUNK_BYTES = 1 << 20
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
 
+# Spans are hashed side by side, eight bytes a step. The few that need more steps go one by one.
+_VECTOR_STEPS = 6
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BLANK_ASCII_SYMBOLS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -60,17 +63,19 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each whole span of bytes, taken eight at a time. No span may be empty."""
+    """A 64-bit hash of each whole span of bytes. No span may be empty."""
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(content), "<u8", padded, strides=(1,))
     places, left = starts, ends - starts
     hashes = left.astype(np.uint64) * np.uint64(_BASE)
     unfinished = np.arange(len(hashes))
-    while len(unfinished):
+    for _ in range(_VECTOR_STEPS):
         block = eight_bytes[places] & _FIRST_BYTES[np.minimum(left, 8)]
         hashes[unfinished] = _mix(hashes[unfinished] ^ block)
         longer = np.flatnonzero(left > 8)
         unfinished, places, left = unfinished[longer], places[longer] + 8, left[longer] - 8
+    for span in unfinished.tolist():
+        hashes[span] = xxh3_64_intdigest(content[starts[span] : ends[span]])
     return hashes
 
 
