@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import count_sum
 from tallyhouse.functions.text import quoted
-from tallyhouse.functions.times import date_range
 from tallyhouse.models.lineage import Models
 from tallyhouse.models.vocabulary import FAILURE_CATEGORIES, RECOVERABILITIES
 from tallyhouse.operators.joins import stack
@@ -175,8 +174,6 @@ def reload_table(lake: Lake, warehouse: Warehouse, source: Source, daily_from: d
     """Replace a daily table by its batches before ``daily_from``, then add the later days."""
     days = lake.days(source)
     earlier = [day for day in days if day < daily_from]
-    if days:
-        lake.require_finished([source], date_range(days[0], days[-1]))
     warehouse.replace(RAW_TABLES[source], _as_loaded(lake, source, earlier))
     load_batches(lake, warehouse, days[len(earlier) :], [source])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.times import date_range
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.files import Folder
@@ -116,8 +117,11 @@ class Lake:
         return {datetime.strptime(folder[-10:], "%Y/%m/%d").date() for folder in folders}
 
     def days(self, source: Source) -> list[date]:
-        """All days for which the table has a complete batch."""
-        return sorted(self._days_matching(f"{all_batches(source)}/{_MARKER}"))
+        """All days with a complete batch. An unfinished landing between them is an error."""
+        days = sorted(self._days_matching(f"{all_batches(source)}/{_MARKER}"))
+        if days:
+            self.require_finished([source], set(date_range(days[0], days[-1])).difference(days))
+        return days
 
     def _having(self, source: Source, days: Iterable[date], pattern: str) -> set[date]:
         """Those of ``days`` that have a path, in which ``{}`` stands for their batch's folder."""
