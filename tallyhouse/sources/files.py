@@ -88,10 +88,14 @@ class Folder:
         if self._files.exists(destination) or not self._files.rename(self._at(source), destination):
             raise OSError(f"could not move {self / source} to {self / target}")
 
+    def make(self, relative: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._at(relative))
+
     def new_subfolder(self, prefix: str) -> str:
         """Create a subfolder with an unused name and return that name."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        self.make(name)
         self._made.add(name)
         return name
 

@@ -103,6 +103,8 @@ class Lake:
                 self._swap_in(f"{staging}/{prefix}{day}", batch_folder(source, day), rows.schema)
 
             run_concurrently(self.spark, put_in_place, days)
+        # A table without rows has no batch, but readers must not take it for missing.
+        self.root.make(table_folder(source))
         return days
 
     def _swap_in(self, staged: str, folder: str, schema: StructType) -> None:
