@@ -1,11 +1,14 @@
 """Bounded memories that spare a Python worker from doing the same work twice."""
 
+import ctypes
+import gc
+import sys
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm.arrays import ranges
 from tallyhouse.llm.words import span_hashes
@@ -14,11 +17,30 @@ _SLOTS, _MOST_IDS = 1 << 21, 1 << 22
 
 Model = TypeVar("Model")
 
+_resident: dict[tuple[Callable, bytes], object] = {}
+
 
-@lru_cache(maxsize=1)
 def resident(load: Callable[[bytes], Model], content: bytes) -> Model:
     """A loaded model that outlasts a task. A worker holds only the one that it used last."""
-    return load(content)
+    if (load, content) not in _resident:
+        drop_resident()
+        _resident[load, content] = load(content)
+        return_free_memory()
+    return _resident[load, content]
+
+
+def drop_resident() -> None:
+    if _resident:
+        _resident.clear()
+        gc.collect()
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Allocators keep what was freed, and a worker lives as long as its executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 class Memo(dict):
@@ -43,9 +65,6 @@ class WordIds:
 
     def __init__(self, encode: Callable[[str], list[int]]):
         self._encode = encode
-        self._start_over()
-
-    def _start_over(self) -> None:
         self._slots = np.zeros(_SLOTS, [("hash", "u8"), ("first", "i4"), ("size", "i4")])
         self._ids = array("i")
 
@@ -54,7 +73,8 @@ class WordIds:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words at some spans of UTF-8 bytes, and how many each word has."""
         if len(self._ids) > _MOST_IDS:
-            self._start_over()
+            self._slots["hash"] = 0
+            self._ids = array("i")
         hashes = span_hashes(content, starts, ends)
         places = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
         found = self._slots.take(places)

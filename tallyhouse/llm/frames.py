@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tallyhouse
+from tallyhouse.llm.caches import drop_resident, return_free_memory
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import Folder
@@ -47,11 +48,25 @@ def prepare_python_tasks(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, task: Callable[..., Iterator[pa.RecordBatch]], schema: str, *arguments
+    rows: DataFrame,
+    task: Callable[..., Iterator[pa.RecordBatch]],
+    schema: str,
+    *arguments,
+    uses_model: bool = False,
 ) -> DataFrame:
-    """Run ``task(batches, *arguments)`` over the Arrow batches of every partition."""
+    """Run ``task(batches, *arguments)`` over the Arrow batches of every partition.
+
+    Unless it ``uses_model``, the worker first lets go of the model that an earlier job left there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not uses_model:
+            drop_resident()
+        yield from task(batches, *arguments)
+        return_free_memory()
+
     prepare_python_tasks(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: task(batches, *arguments), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

@@ -29,7 +29,7 @@ _SMOOTHING = 0.01
 # The share of a text's words that may be of any kind, such as names, code and quotations.
 _STRAY_WORDS = 0.02
 # Bytes of text, and of distinct words, times the number of models that are scored at once.
-_TEXT_AT_ONCE, _WORDS_AT_ONCE = 32 << 20, 1 << 19
+_TEXT_AT_ONCE, _WORDS_AT_ONCE = 16 << 20, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,8 @@ def fit_languages(
     counted = counted.groupBy("language", "word").agg(F.sum("count").alias("count"))
     with materialized(counted) as words:
         for _ in range(iterations):
-            found = map_batches(words, _expect, "piece long, language long, count double", model)
+            schema = "piece long, language long, count double"
+            found = map_batches(words, _expect, schema, model, uses_model=True)
             totals = found.groupBy("piece", "language").sum("count").toArrow()
             piece, language, count = (column.to_numpy() for column in totals.columns)
             counts = np.full(model.probabilities.shape, _SMOOTHING)

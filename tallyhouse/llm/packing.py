@@ -43,7 +43,7 @@ def token_pieces(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(texts, _cut, schema, definition, capacity, end_id)
+    return map_batches(texts, _cut, schema, definition, capacity, end_id, uses_model=True)
 
 
 def _cut(
