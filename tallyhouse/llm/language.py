@@ -6,6 +6,7 @@ expectation maximization over the same sum (Kudo, "Subword regularization", 2018
 itself is never changed.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,10 @@ from tallyhouse.sources.scratch import materialized
 
 UNDETERMINED = "und"
 
+# A longer run of letters is read as several words, since the lattice takes a step per byte.
+_LONGEST_WORD = 1000
+_BOUNDED_WORD = re.compile(f"[^ ]{{1,{_LONGEST_WORD}}}")
+
 _SMOOTHING = 0.01
 # The share of a text's words that may be of any kind, such as names, code and quotations.
 _STRAY_WORDS = 0.02
@@ -49,6 +54,8 @@ def _lattice(vocabulary: bytes) -> PieceLattice:
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case words with a letter, and for each occurrence its word and text."""
     lists = pc.ascii_split_whitespace(terms_only(texts))
+    if (pc.max(pc.binary_length(lists.flatten())).as_py() or 0) > _LONGEST_WORD:
+        lists = pa.array(map(_BOUNDED_WORD.findall, terms_only(texts).to_pylist()), lists.type)
     encoded = lists.flatten().dictionary_encode()
     has_letter = pc.match_substring_regex(encoded.dictionary, r"\pL").to_numpy(False)
     codes = encoded.indices.to_numpy()

@@ -82,6 +82,11 @@ def test_odd_texts_and_whole_long_ones(spark, model):
     assert values(kept, "doc_id", "score") == [(4, "other")] * 2 + [(5, "other")] * 2
 
 
+def test_a_text_without_spaces_is_read_to_its_end(spark, model):
+    docs = documents(spark, ["ungheit" * 50_000 + "lamente" * 150_000])
+    assert values(identify_languages(docs, model), "lang_pred") == [("south",)]
+
+
 def test_without_labels_nothing_is_identified_and_no_prose_rejected(spark, vocabulary):
     docs = documents(spark, ["text", "123"], lang=pa.nulls(2, pa.string()))
     ignorant = fit_languages(docs, vocabulary)
