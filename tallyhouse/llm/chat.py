@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import greatest_per_key, top_per_group
 from tallyhouse.sources.scratch import Workspace, materialize
 
@@ -111,9 +111,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         messages = scratch.keep(
             greatest_per_key(messages, keys, ["score", "role", "text", "parent_id"])
         )
-        *jumps, rooted = _climb(messages, scratch)
+        jumps, rooted = _climb(messages, scratch)
         parents = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
-        leaves = rooted.where("ancestor IS NULL").join(parents, keys, "left_anti")
+        leaves = rooted.join(parents, keys, "left_anti")
         leaves = leaves.withColumn("branch_score", F.col("total") / F.col("length"))
         order = [F.desc("branch_score"), F.desc("length"), F.asc("message_id")]
         paths = top_per_group(leaves, ["conv_id"], order, branches).selectExpr(
@@ -127,32 +127,33 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         )
 
 
-def _climb(messages: DataFrame, scratch: Workspace) -> list[DataFrame]:
-    """For 1, 2, 4, ... steps, each message's ``ancestor`` so far up, or null beyond its root.
+def _climb(messages: DataFrame, scratch: Workspace) -> tuple[list[DataFrame], DataFrame]:
+    """For 1, 2, 4, ... steps, the messages with an ``ancestor`` so far up; and all with a root.
 
-    ``length`` and ``total`` count and score the messages below that ancestor. The last table has
-    ancestors only in cycles.
+    ``length`` and ``total`` count and score the messages below that ancestor, or up to the root.
+    Only those that have not reached their root go on, until no more do.
     """
     known = messages.selectExpr("conv_id", "message_id AS parent_id", "message_id AS ancestor")
     step = lookup(messages, known, ["conv_id", "parent_id"]).selectExpr(
         "conv_id", "message_id", "ancestor", "1L AS length", "score AS total"
     )
-    levels, climbing_before = [], None
+    jumps, rooted, left_before = [], [], None
     while True:
         level = scratch.keep(step)
-        levels.append(level)
-        climbing = level.where("ancestor IS NOT NULL").count()
-        if climbing in (0, climbing_before):
-            return levels
-        above = level.toDF("conv_id", "ancestor", "next", "more", "gain")
-        step = lookup(level, above, ["conv_id", "ancestor"]).selectExpr(
+        rooted.append(level.where("ancestor IS NULL"))
+        climbing = level.where("ancestor IS NOT NULL")
+        if (left := climbing.count()) in (0, left_before):
+            return jumps, stack(rooted)
+        jumps.append(climbing)
+        above = stack([climbing, *rooted]).toDF("conv_id", "ancestor", "next", "more", "gain")
+        step = lookup(climbing, above, ["conv_id", "ancestor"], "inner").selectExpr(
             "conv_id",
             "message_id",
             "next AS ancestor",
-            "length + coalesce(more, 0) AS length",
-            "total + coalesce(gain, 0) AS total",
+            "length + more AS length",
+            "total + gain AS total",
         )
-        climbing_before = climbing
+        left_before = left
 
 
 def _with_ancestors(paths: DataFrame, jump: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def _with_ancestors(paths: DataFrame, jump: DataFrame) -> DataFrame:
         F.col("ancestor").alias("message_id"), (F.col("turn") - F.col("length")).alias("turn")
     )
     return (
-        paths.join(jump, ["conv_id", "message_id"])
+        paths.join(jump, ["conv_id", "message_id"], "left")
         .select("conv_id", "branch", "branch_score", F.inline(F.array(own, above)))
         .where("message_id IS NOT NULL")
     )
