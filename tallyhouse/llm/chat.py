@@ -47,7 +47,9 @@ class ChatTemplate:
     @property
     def _first_characters(self) -> str:
         options = (rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in self._controls)
-        return f"({'|'.join(options)})"
+        # Trying one character class first is far cheaper than trying every option everywhere.
+        firsts = "".join(re.escape(control[0]) for control in self._controls)
+        return f"(?=[{firsts}])({'|'.join(options)})"
 
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._first_characters, r"$1\\")
