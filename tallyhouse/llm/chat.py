@@ -179,9 +179,10 @@ def format_branches(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     Nothing is cut, so a path has to fit in one row.
     """
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    path = ["conv_id", "branch", "branch_score"]
+    path = ["conv_id", "branch"]
     parts = turns.select(
         *path,
+        "branch_score",
         "turn",
         F.col("role").isin(*template.learned_roles).alias("is_learned"),
         F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)).alias("head"),
@@ -195,6 +196,7 @@ def format_branches(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
         parts.withColumn("end", (so_far - len(template.turn_end)).cast("int"))
         .groupBy(*path)
         .agg(
+            F.first("branch_score").alias("branch_score"),
             F.count("*").alias("n_turns"),
             F.array_join(in_order["written"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("is_learned"), span))).alias("loss_spans"),
