@@ -81,7 +81,7 @@ def test_broken_and_tricky_markup(page, text):
 def test_a_hosts_template_removes_what_no_markup_points_out(spark, tuning):
     random, rows, expected = Random(1), [], []
     for name, layout in (MARKED | UNMARKED).items():
-        fixed = prose(random, 150 if name in UNMARKED else 8)
+        fixed = prose(random, 400 if name in UNMARKED else 8)
         for _ in range(12):
             page, article = make_page(random, layout, fixed)
             assert name in MARKED or alone(page) != article
