@@ -1,6 +1,7 @@
 """Exact top-k search by BM25 over a sharded inverted index.
 
-Documents are indexed where they are read, in shards of bounded size. Every batch of queries then
+Documents are dealt by their commonest term into bounded shards, and ordered there by their length.
+That puts similar ones into a block, which makes its maxima tight. Every batch of queries then
 meets every shard, and all score with the statistics of the whole corpus, so merging their hits is
 exact. Shards are searched in waves of growing size. Each wave starts from the k-th scores found so
 far, which lets it prune from its first block and return only the hits that improve on them.
@@ -20,13 +21,17 @@ from tallyhouse.llm.wand import Bm25, Postings, ShardSearch
 from tallyhouse.llm.words import Words, chunks, terms_only
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.scratch import Workspace, materialize
+from tallyhouse.sources.scratch import Workspace, materialize, materialized
 
 # A shard is closed at this many postings or texts, and a batch of queries at this many texts.
 SHARD_POSTINGS, SHARD_DOCS, BATCH_QUERIES = 1_500_000, 30_000, 4000
 # Each wave has this many times the shards of all waves before it.
 _WAVE_GROWTH = 5
 
+# Ranges are chosen from a sample, so they aim below a full shard.
+_SHARD_FILL = 0.9
+
+_BAGS = "id long, commonest long, length long, postings long, terms binary, counts binary"
 _SHARDS = "shard long, texts long, length long, content binary"
 
 
@@ -47,8 +52,11 @@ def build_index(docs: DataFrame) -> SearchIndex:
     other columns are ignored.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
-    shards = map_batches(texts, _invert, _SHARDS, SHARD_POSTINGS, SHARD_DOCS)
-    shards = materialize(shards, rows_per_file=1)
+    with materialized(map_batches(texts, _count_terms, _BAGS)) as bags:
+        postings = bags.agg(F.sum("postings")).first()[0] or 0
+        count = int(postings / _SHARD_FILL / SHARD_POSTINGS) + 1
+        ranges = bags.repartitionByRange(count, "commonest", F.xxhash64("id"))
+        shards = materialize(_inverted(ranges, SHARD_DOCS), rows_per_file=1)
     documents, length = shards.agg(F.sum("texts"), F.sum("length")).first()
     return SearchIndex(shards, documents or 0, length / documents if length else 1.0)
 
@@ -99,8 +107,8 @@ def _batches(index: SearchIndex, queries: DataFrame, scratch: Workspace) -> Data
     """Queries as small indexes, each with the number of documents that hold each of its terms."""
     texts = queries.select(F.col("query_id").cast("long").alias("id"), "text")
     texts = one_row_per_id(texts, "id")
-    dealt = texts.repartition(texts.count() // BATCH_QUERIES + 1)
-    batches = scratch.keep(map_batches(dealt, _invert, _SHARDS, SHARD_POSTINGS, BATCH_QUERIES))
+    dealt = map_batches(texts, _count_terms, _BAGS).repartition(texts.count() // BATCH_QUERIES + 1)
+    batches = scratch.keep(_inverted(dealt, BATCH_QUERIES))
     lists = "shard long, term long, size long"
     asked = scratch.keep(map_batches(batches, _list_sizes, lists).drop("size"))
     totals = map_batches(index.shards, _list_sizes, lists).groupBy("term").sum("size")
@@ -114,19 +122,43 @@ def _batches(index: SearchIndex, queries: DataFrame, scratch: Workspace) -> Data
     return scratch.keep(described.selectExpr("shard AS batch", "content AS queries", "holders"))
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        words = Words(terms_only(chunk["text"]))
+        terms, counts, sizes = distinct_per_list(words.hashes().view(np.int64), words.counts)
+        bounds = np.cumsum(sizes)[:-1]
+        bags = list(zip(np.split(terms, bounds), np.split(counts.astype(np.int32), bounds)))
+        yield pa.record_batch(
+            {
+                "id": chunk["id"],
+                "commonest": [int(own[often.argmax()]) if len(own) else 0 for own, often in bags],
+                "length": words.counts,
+                "postings": sizes,
+                "terms": [own.tobytes() for own, _ in bags],
+                "counts": [often.tobytes() for _, often in bags],
+            }
+        )
+
+
+def _inverted(bags: DataFrame, most_texts: int) -> DataFrame:
+    ordered = bags.sortWithinPartitions("commonest", "length")
+    return map_batches(ordered, _invert, _SHARDS, SHARD_POSTINGS, most_texts)
+
+
 def _invert(
     batches: Iterator[pa.RecordBatch], most_postings: int, most_texts: int
 ) -> Iterator[pa.RecordBatch]:
     parts, postings, texts = [], 0, 0
-    small = (b[at : at + most_texts] for b in batches for at in range(0, len(b), most_texts))
-    for chunk in chunks(small):
-        words = Words(terms_only(chunk["text"]))
-        terms, counts, sizes = distinct_per_list(words.hashes().view(np.int64), words.counts)
-        parts.append((chunk["id"].to_numpy().copy(), terms, counts.astype(np.int32), sizes))
-        postings, texts = postings + len(terms), texts + len(chunk)
-        if postings >= most_postings or texts >= most_texts:
-            yield _shard_row(parts)
-            parts, postings, texts = [], 0, 0
+    for batch in batches:
+        for start in range(0, len(batch), most_texts):
+            bags = batch[start : start + most_texts]
+            ids, sizes = bags["id"].to_numpy(), bags["postings"].to_numpy()
+            terms, counts = (b"".join(bags[name].to_pylist()) for name in ("terms", "counts"))
+            parts.append((ids, np.frombuffer(terms, "i8"), np.frombuffer(counts, "i4"), sizes))
+            postings, texts = postings + sizes.sum(), texts + len(bags)
+            if postings >= most_postings or texts >= most_texts:
+                yield _shard_row(parts)
+                parts, postings, texts = [], 0, 0
     if parts:
         yield _shard_row(parts)
 

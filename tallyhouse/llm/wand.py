@@ -5,6 +5,7 @@ ranges of documents that all lists share, so that a whole batch of queries advan
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from tallyhouse.llm.arrays import (
     bounded_slices,
     offsets_of,
     owners_of,
+    paired_products,
     places_in_runs,
     ranges,
     runs_of,
@@ -20,11 +22,13 @@ from tallyhouse.llm.arrays import (
 
 BLOCK_DOCS = 256
 # So many of the costliest lists are skipped by their block maxima. The others are always read.
-LONG_LISTS = 512
+LONG_LISTS = 1024
 
 # Each term's score is a multiple of this. Sums of such doubles are exact in any order, so equal
-# documents tie exactly in whichever shard they lie, and no bound is missed by rounding.
+# documents tie exactly in whichever shard they lie.
 SCORE_STEP = 2.0**-30
+# A sum over the long lists in single precision is off by less than this factor.
+_ROUNDING = 1 + LONG_LISTS * 2.0**-22
 _PENDING_HITS = 1 << 19
 
 
@@ -62,25 +66,15 @@ class Postings(NamedTuple):
     def invert(
         cls, ids: np.ndarray, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray
     ) -> "Postings":
-        """Index texts that are given by their ``sizes`` distinct ``terms`` and their ``counts``.
-
-        Texts are numbered by their commonest term and their length. That puts similar ones in the
-        same block, which makes its maxima tight.
-        """
-        owners = owners_of(sizes)
+        """Index texts that are given by their ``sizes`` distinct ``terms`` and their ``counts``."""
+        owners = owners_of(sizes).astype(np.min_scalar_type(len(ids)))
         lengths = np.bincount(owners, counts, len(ids)).astype(np.int64)
-        most, commonest = np.zeros(len(ids), counts.dtype), np.zeros(len(ids), np.int64)
-        np.maximum.at(most, owners, counts)
-        is_commonest = counts == most[owners]
-        commonest[owners[is_commonest]] = terms[is_commonest]
-        order = np.lexsort((-lengths, commonest))
-        numbers = np.argsort(order).astype(np.min_scalar_type(len(ids)))
         by_term = np.argsort(terms)
         terms = terms[by_term]
-        starts, list_sizes = runs_of(terms)
+        starts, holders = runs_of(terms)
         counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))[by_term]
-        lists = terms[starts], list_sizes.astype(numbers.dtype), numbers[owners][by_term], counts
-        return cls(ids[order], lengths[order], *lists)
+        holders = holders.astype(owners.dtype)
+        return cls(ids, lengths, terms[starts], holders, owners[by_term], counts)
 
     def entries(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sizes of some lists, and the texts and counts in them."""
@@ -101,18 +95,23 @@ class _Ranking:
     def __init__(self, query_ids: np.ndarray, floors: np.ndarray, k: int):
         self.threshold = np.maximum(floors, SCORE_STEP)
         self._query_ids, self._k = query_ids, k
-        self._best_scores = np.zeros((len(floors), k))
+        self._best_scores = np.zeros((len(floors), k), np.float32)
         self._hits = [Hits(query_ids[:0], query_ids[:0], floors[:0])]
 
-    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        improved = scores.max(axis=1) >= self.threshold[queries]
-        queries, scores = queries[improved], scores[improved]
-        merged = np.hstack([self._best_scores[queries], scores])
+    def contenders(self, queries: np.ndarray, estimates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Raise the thresholds by a block's estimates; return the pairs that may reach them."""
+        improved = estimates.max(axis=1) * _ROUNDING >= self.threshold[queries]
+        queries, estimates = queries[improved], estimates[improved]
+        merged = np.hstack([self._best_scores[queries], estimates / _ROUNDING])
         merged.partition(-self._k, axis=1)
         self._best_scores[queries] = merged[:, -self._k :]
         self.threshold[queries] = np.maximum(self.threshold[queries], merged[:, -self._k])
-        rows, docs = np.nonzero(scores >= self.threshold[queries, None])
-        self._hits.append(Hits(self._query_ids[queries[rows]], doc_ids[docs], scores[rows, docs]))
+        rows, docs = np.nonzero(estimates * _ROUNDING >= self.threshold[queries, None])
+        return queries[rows], docs
+
+    def add(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        is_in = scores >= self.threshold[queries]
+        self._hits.append(Hits(self._query_ids[queries[is_in]], doc_ids[is_in], scores[is_in]))
         if sum(len(hits.score) for hits in self._hits[1:]) > _PENDING_HITS:
             self._hits = [self.best()]
 
@@ -145,19 +144,24 @@ class ShardSearch:
         self._lists = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by_doc]
         self._docs, self._counts = docs[by_doc], counts[by_doc]
 
-        self._askers, self._queries, self._repeats = batch.entries(theirs)
-        self._asker_starts = offsets_of(self._askers)
-        in_long = slice(self._asker_starts[self._long])
-        self._long_repeats = np.zeros((len(batch.ids), self._long))
-        long_lists = owners_of(self._askers[: self._long])
-        self._long_repeats[self._queries[in_long], long_lists] = self._repeats[in_long]
+        self._askers, queries, repeats = batch.entries(theirs)
+        starts = offsets_of(self._askers)
+        in_long, long_lists = slice(starts[self._long]), owners_of(self._askers[: self._long])
+        self._long_repeats = np.zeros((len(batch.ids), self._long), np.float32)
+        self._long_repeats[queries[in_long], long_lists] = repeats[in_long]
+        # Joining each list's askers as bytes is faster than gathering them one by one.
+        askers = np.column_stack([queries, repeats])
+        content, bounds = askers.tobytes(), (starts * 2 * askers.itemsize).tolist()
+        self._asker_bytes = np.array([content[a:b] for a, b in pairwise(bounds)], object)
+        self._asker_type = askers.dtype
 
     def top(self, k: int, floors: np.ndarray) -> Hits:
         """Each query's ``k`` best documents among those that score at least its floor.
 
         A block's short lists are read. A document is a pivot if its score from them, plus the
         block maxima of the query's long lists, reaches the threshold. Without a pivot, the query
-        skips the block's part of the long lists.
+        skips the block's part of the long lists. Otherwise it adds that part in single precision,
+        and only the documents that may then reach the threshold are scored exactly.
         """
         ranking = _Ranking(self._batch.ids, floors, k)
         firsts = np.arange(0, len(self._shard.ids), BLOCK_DOCS)
@@ -168,15 +172,18 @@ class ShardSearch:
             doc_ids = self._shard.ids[first : first + BLOCK_DOCS]
             lists, docs = self._lists[entries], self._docs[entries].astype(np.int64) - first
             impacts, is_long = self._impacts(entries), lists < self._long
-            long_impacts = np.zeros((self._long, len(doc_ids)))
-            long_impacts[lists[is_long], docs[is_long]] = impacts[is_long]
+            long_impacts = np.zeros((len(doc_ids), self._long))
+            long_impacts[docs[is_long], lists[is_long]] = impacts[is_long]
             known = self._scan(lists[~is_long], docs[~is_long], impacts[~is_long], len(doc_ids))
 
-            ceiling = self._long_repeats @ long_impacts.max(axis=1)
-            live = np.flatnonzero(known.max(axis=0) + ceiling >= ranking.threshold)
-            scores = self._long_repeats[live] @ long_impacts
-            scores += known.take(live, axis=1).T
-            ranking.offer(live, doc_ids, scores)
+            rough = long_impacts.astype(np.float32)
+            ceiling = known.max(axis=0) + self._long_repeats @ rough.max(axis=0) * _ROUNDING
+            live = np.flatnonzero(ceiling >= ranking.threshold)
+            estimates = rough @ self._long_repeats[live].T
+            estimates += known.take(live, axis=1)
+            queries, docs = ranking.contenders(live, estimates.T)
+            from_long = paired_products(long_impacts, docs, self._long_repeats, queries)
+            ranking.add(queries, doc_ids[docs], known[docs, queries] + from_long)
             self.visited += len(live)
             self.skipped += len(ceiling) - len(live)
         return ranking.best()
@@ -193,10 +200,10 @@ class ShardSearch:
         width = len(self._batch.ids)
         scores, askers = np.zeros(block_docs * width), self._askers[lists]
         for part in bounded_slices(askers, 1 << 15):
-            places = ranges(self._asker_starts[lists[part]], askers[part])
+            joined = np.frombuffer(b"".join(self._asker_bytes[lists[part]]), self._asker_type)
             cells = np.repeat(docs[part] * width, askers[part])
-            cells += self._queries.take(places)
+            cells += joined[::2]
             gains = np.repeat(impacts[part], askers[part])
-            gains *= self._repeats.take(places)
+            gains *= joined[1::2]
             np.add.at(scores, cells, gains)
         return scores.reshape(block_docs, width)
