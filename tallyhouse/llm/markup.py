@@ -50,6 +50,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands as a number.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Like browsers, the reader nests elements no deeper than this. Their text is still read.
 _DEEPEST = 512
 
@@ -142,7 +144,8 @@ class Page:
 
     def _add(self, text: str) -> None:
         if text and not self._muted_by:
-            text = unescape(text)
+            if "&" in text:
+                text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             self._run.append(text)
             self._after_break = self._after_break and text.isspace()
             if self._in_link:

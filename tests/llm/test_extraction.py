@@ -70,8 +70,9 @@ def test_marked_furniture_is_left_out_of_a_single_page(name):
         ("<pre>x = 1 <span class=comment># one</span></pre></div></p>", "x = 1 # one"),
         ("<article><h1>a</h1><ul><li>b<li><a href=c>c</a></ul></article>", "a\n\nb\n\nc"),
         ("<div>" * 5000 + "deep" + "<a href='", "deep"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};&#x{'f' * 5000};", "\ufffdA\ufffd\ufffd"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_broken_and_tricky_markup(page, text):
     assert alone(page) == text
