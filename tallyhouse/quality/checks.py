@@ -3,10 +3,12 @@
 Nulls violate only ``not_null``.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,16 @@ from tallyhouse.operators.joins import lookup, stack
 TableReader = Callable[[str], DataFrame]
 
 
+def _value_counts(rows: DataFrame, keys: Sequence[str], *by: str) -> DataFrame:
+    """The ``count`` of each key that is not wholly null.
+
+    All checks count keys by this one plan, so Spark scans and shuffles a table's ids once for its
+    uniqueness and for all the foreign keys that point to it.
+    """
+    is_filled = reduce(operator.or_, map(F.isnotnull, keys))
+    return rows.where(is_filled).groupBy(*dict.fromkeys((*keys, *by))).count()
+
+
 @dataclass(frozen=True)
 class Check(ABC):
     """What names a check in a report."""
@@ -54,9 +66,7 @@ class UniqueCheck(Check):
         return self.tally(rows, read)[0]
 
     def tally(self, rows: DataFrame, read: TableReader, *by: str) -> tuple[DataFrame, Column]:
-        keyed = rows.dropna(how="all", subset=list(self.keys))
-        values = keyed.groupBy(*dict.fromkeys((*self.keys, *by))).count()
-        return values.where(F.col("count") > 1), F.count("*")
+        return _value_counts(rows, self.keys, *by).where(F.col("count") > 1), F.count("*")
 
 
 @dataclass(frozen=True)
@@ -73,14 +83,14 @@ class ForeignKeyCheck(Check):
     def tally(self, rows: DataFrame, read: TableReader, *by: str) -> tuple[DataFrame, Column]:
         """Rows are counted per value first, so a frequent value reaches the join as one row."""
         key = self.column_name
-        values = rows.dropna(subset=key).groupBy(*dict.fromkeys((key, *by))).count()
+        values = _value_counts(rows, [key], *by)
         # The optimizer may move an anti join ahead of the counting, but not an outer join.
-        known = self._known(read).withColumn("is_known", F.lit(True))
-        orphans = values.join(known, key, "left").where(F.isnull("is_known"))
+        orphans = values.join(self._known(read), key, "left").where(F.isnull("_parents"))
         return orphans, F.coalesce(F.sum("count"), F.lit(0))
 
     def _known(self, read: TableReader) -> DataFrame:
-        return read(self.parent).select(self.parent_column).toDF(self.column_name).distinct()
+        parents = _value_counts(read(self.parent), [self.parent_column])
+        return parents.toDF(self.column_name, "_parents")
 
 
 def not_null(model: str, *columns: str) -> list[Check]:

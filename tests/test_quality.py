@@ -9,11 +9,13 @@ from tallyhouse.models.lineage import Models
 from tallyhouse.models.storing import store_tables
 from tallyhouse.models.tables import MARTS, MERCHANT_HEALTH, MONETIZATION
 from tallyhouse.plans.loading import land_daily_tables
-from tallyhouse.quality import checks, jobs, quarantine, source_audits, stored_marts
+from tallyhouse.quality import checks, findings, jobs, quarantine, source_audits, stored_marts
+from tallyhouse.quality.suites import STAGING_CHECKS
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.lake import Lake
 from tests.support.folders import data_files
 from tests.support.rows import customer, deliver, failure, merchant, payment, values
+from tests.support.sessions import AS_IF_LARGE, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -42,6 +44,15 @@ def test_nulls_fail_only_not_null_and_counts_agree_with_the_violating_rows(spark
         assert check.violations(tables["child"], tables.get).count() == violations
 
 
+def test_payment_ids_are_shuffled_once_for_all_checks_on_them(spark, sample_dir, tmp_path):
+    models = Models.from_files(spark, sample_dir)
+    on_ids = [check for check in STAGING_CHECKS if check.column_name == "transaction_id"]
+    with settings(spark, AS_IF_LARGE):
+        found = findings.find_violations(on_ids, models.named)
+        shuffled = shuffled_rows(spark, found.collect, tmp_path / "log")
+    assert shuffled < 1.5 * models.stg_transactions.count()
+
+
 def test_broken_invariants_are_counted_and_their_rows_kept(warehouse, models):
     mart = models.mart_merchant_health
     damage = {
