@@ -67,7 +67,7 @@ def near_duplicate_vectors(vectors: DataFrame, rule: LinkRule = LinkRule()) -> D
         shards = scratch.keep(_build_shards(scratch.keep(distinct.drop("vec_id")), scratch))
         schema = "node long, links long, root long"
         findings = scratch.keep(map_batches(_meetings(shards), _link_shards, schema, rule))
-        groups = link_groups(members, findings)
+        groups = link_groups(members, findings, "vec_id")
         return materialize(
             groups.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept")
         )

@@ -15,6 +15,7 @@ import tallyhouse
 from tallyhouse.llm.caches import drop_resident, return_free_memory
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import shuffle_partitions
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_dir
 
@@ -107,7 +108,19 @@ def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return docs.join(facts, "doc_id", how)
 
 
-def link_groups(members: DataFrame, findings: DataFrame) -> DataFrame:
+def join_group_facts(members: DataFrame, facts: DataFrame, group: str, key: str) -> DataFrame:
+    """Left-join one row of ``facts`` per ``group`` to stored members with a unique ``key``.
+
+    Members are salted by their key, and a group's facts are repeated for just the salts that it
+    has. So every group is spread over all tasks, and none needs to be found out as large first.
+    """
+    salts = F.lit(shuffle_partitions(members.sparkSession))
+    salted = members.withColumn("_salt", F.pmod(F.xxhash64(key), salts))
+    repeated = salted.select(group, "_salt").distinct().join(facts, group)
+    return salted.join(repeated, [group, "_salt"], "left").drop("_salt")
+
+
+def link_groups(members: DataFrame, findings: DataFrame, key: str) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to rows whose copies were compared only once.
 
     ``members`` has for each row a ``node``, the smallest id among its ``copies``. ``findings`` has
@@ -117,8 +130,8 @@ def link_groups(members: DataFrame, findings: DataFrame) -> DataFrame:
     labels = connected_components(findings.selectExpr("node AS a", "root AS b"))
     smallest = labels.groupBy("label").agg(F.min("node").alias("component_id"))
     totals = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = lookup(labels, smallest, "label").join(totals, "node")
-    return lookup(members, linked, "node").withColumns(
+    linked = join_group_facts(labels, smallest, "label", "node").join(totals, "node")
+    return join_group_facts(members, linked, "node", key).withColumns(
         {
             "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
             "component_id": F.coalesce("component_id", "node"),
@@ -135,4 +148,4 @@ def with_copies(rows: DataFrame, key: str) -> DataFrame:
         .where("copies > 1")
     )
     alone = {"node": F.coalesce("node", key), "copies": F.coalesce("copies", F.lit(1))}
-    return lookup(rows, repeated, "digest").withColumns(alone).drop("digest")
+    return join_group_facts(rows, repeated, "digest", key).withColumns(alone).drop("digest")

@@ -69,7 +69,7 @@ def jaccard_join(
             .applyInArrow(lambda tile: link_tile(tile, percent), "node long, links long, root long")
         )
         scratch.free(grouped)
-        groups = link_groups(members, findings)
+        groups = link_groups(members, findings, "doc_id")
         return materialize(groups.select("doc_id", "n_shingles", "component_id", "n_links"))
 
 

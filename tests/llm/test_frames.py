@@ -1,11 +1,13 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.llm import frames
 from tallyhouse.llm.__main__ import COMMANDS
+from tallyhouse.operators.skew import HOT_KEY_SETTING
 from tests.llm.corpora import documents
 from tests.support.rows import values
-from tests.support.sessions import physical_plan, settings
+from tests.support.sessions import AS_IF_LARGE, largest_task_share, physical_plan, settings
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (1000, False)])
@@ -18,6 +20,18 @@ def test_facts_are_broadcast_only_within_their_limit(spark, monkeypatch, limit,
         assert values(joined) == [(1, "b")]
 
 
+def test_a_group_of_copies_is_spread_even_if_it_is_too_small_to_count_as_hot(spark):
+    third = F.col("id") % 3
+    digest = F.when(third == 0, -1).when(third == 1, F.col("id"))
+    rows = spark.range(9000, numPartitions=1).withColumn("digest", digest)
+    tuning = {**AS_IF_LARGE, HOT_KEY_SETTING: "100000", "spark.sql.shuffle.partitions": "48"}
+    with settings(spark, tuning):
+        members = frames.with_copies(rows, "id")
+        assert largest_task_share(members) < 0.1
+        expected = [(n, n, 1) if n % 3 else (n, 0, 3000) for n in range(9000)]
+        assert values(members, "id", "node", "copies") == expected
+
+
 def test_a_corpus_job_runs_as_a_command(spark, tmp_path):
     documents(spark, ["a b c"]).write.parquet(f"{tmp_path}/documents.parquet")
     arguments = ["packed_documents", str(tmp_path), "--capacity=3", f"--output={tmp_path}/packed"]
