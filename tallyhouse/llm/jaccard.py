@@ -12,6 +12,8 @@ After Deng, Tao and Li, "Overlap set similarity joins with theoretical guarantee
    the estimated cost is lowest.
 4. Lists with the same first member form one group, so that near copies are sent to a few groups
    and not once per shingle. Groups are cut into tiles of bounded size and verified exactly.
+5. If links need not be counted, the sets that are found connected with the first member of a large
+   group are not compared with each other, which makes a mass of near copies cost linear time.
 
 Shingles are compared by 64-bit digests.
 """
@@ -43,7 +45,11 @@ _SUBSET_COST = 100
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, boundary: int | None = None
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents if ``100 * intersection >= percent * union`` holds for their shingle sets.
 
@@ -52,7 +58,7 @@ def jaccard_join(
     to Z in lower case. A text with fewer than ``shingle_words`` words is one shingle; one that is
     null or has no word links with nothing. Null and repeated ids are treated as in
     ``one_row_per_id``; other columns are ignored. ``boundary`` overrides the largest light size,
-    which never changes the result.
+    which never changes the result. Without ``count_links``, only ``n_links`` is left out.
     """
     if shingle_words < 1 or not 1 <= percent <= 100:
         raise ValueError("shingles need a word, and percent must lie from 1 to 100")
@@ -63,20 +69,17 @@ def jaccard_join(
         boundary = _cheapest_boundary(sets) if boundary is None else boundary
         grouped = scratch.keep(sets.join(_leaders(sets, percent, boundary, scratch), "node"))
         scratch.free(sets)
-        findings = scratch.keep(
-            _tiles(grouped, scratch)
-            .groupBy("leader", "low", "high")
-            .applyInArrow(lambda tile: link_tile(tile, percent), "node long, links long, root long")
-        )
+        findings = (_all_links if count_links else _connecting_links)(grouped, percent, scratch)
         scratch.free(grouped)
         groups = link_groups(members, findings, "doc_id")
-        return materialize(groups.select("doc_id", "n_shingles", "component_id", "n_links"))
+        counts = ["n_links"] if count_links else []
+        return materialize(groups.select("doc_id", "n_shingles", "component_id", *counts))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The unchanged row with the smallest id in each component of ``jaccard_join``."""
     docs = one_row_per_id(docs)
-    groups = jaccard_join(docs, shingle_words, percent)
+    groups = jaccard_join(docs, shingle_words, percent, count_links=False)
     surplus = groups.where("doc_id != component_id").select("doc_id")
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     return join_facts(packed, surplus, "left_anti").select("row.*")
@@ -223,25 +226,76 @@ def _leaders(sets: DataFrame, percent: int, boundary: int, scratch: Workspace) -
     return met.groupBy("node").agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
 
 
-def _tiles(grouped: DataFrame, scratch: Workspace) -> DataFrame:
-    """Deal each group into blocks, and repeat a set for every tile ``(low, high)`` of its block."""
-    members = grouped.select("*", F.posexplode("leaders").alias("at", "leader"))
-    needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    large = members.groupBy("leader").agg(F.ceil(needed).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+def _all_links(grouped: DataFrame, percent: int, scratch: Workspace) -> DataFrame:
+    members = _memberships(grouped).withColumn("is_settled", F.lit(False))
+    return scratch.keep(_verified(_tiles(members, scratch), percent))
+
+
+def _connecting_links(grouped: DataFrame, percent: int, scratch: Workspace) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    Each block of a large group is first compared within itself and with the group's leader. That
+    settles the sets which it connects with the leader: a link between two of them adds nothing.
+    """
+    members = _memberships(grouped)
+    sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True)).alias("blocks"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    blocks = (
+        lookup(members, scratch.keep(sizes.where("blocks > 1")), "leader", "inner")
+        .withColumn("block", F.explode(F.when(F.expr("node = leader"), every).otherwise(own)))
+        .withColumns({"low": F.col("block"), "high": F.col("block")})
+        .withColumn("earlier", F.array().cast("array<long>"))
+    )
+    first = scratch.keep(_verified(blocks, percent))
+    settled = first.selectExpr("node", "root AS leader", "true AS is_settled").distinct()
+    members = members.join(scratch.keep(settled), ["node", "leader"], "left")
+    tiles = _tiles(members.fillna(False, ["is_settled"]), scratch)
+    return first.union(scratch.keep(_verified(tiles, percent)))
+
+
+def _memberships(grouped: DataFrame) -> DataFrame:
+    """A row for each set in each of its groups, with the leaders of its ``earlier`` groups."""
+    return grouped.select("*", F.posexplode("leaders").alias("at", "leader")).selectExpr(
+        "leader", "node", "n_shingles", "copies", "shingles", "slice(leaders, 1, at) AS earlier"
+    )
+
+
+def _blocks_for(is_counted: Column) -> Column:
+    """The number of blocks that some of a group's sets fill."""
+    shingles = F.sum(F.when(is_counted, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(is_counted) / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+
+
+def _tiles(members: DataFrame, scratch: Workspace) -> DataFrame:
+    """Deal each group into blocks, and repeat a set for every tile ``(low, high)`` of its block.
+
+    The ``open`` blocks come first and meet all blocks. Those of settled sets meet only open ones.
+    """
+    is_settled, blocks, open_blocks = F.col("is_settled"), F.col("blocks"), F.col("open")
+    needed = _blocks_for(~is_settled)
+    unusual = (
+        members.groupBy("leader")
+        .agg(needed.alias("open"), (needed + _blocks_for(is_settled)).alias("blocks"))
+        .where("blocks > 1 OR open = 0")
+    )
+    draw = F.xxhash64("node")
+    settled_block = open_blocks + F.pmod(draw, blocks - open_blocks)
+    partners = F.when(is_settled, open_blocks).otherwise(blocks)
     return (
-        lookup(members, scratch.keep(large), "leader")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .selectExpr(
-            "leader",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
-            "block",
-            "node",
-            "n_shingles",
-            "copies",
-            "shingles",
-            "slice(leaders, 1, at) AS earlier",
-        )
+        lookup(members, scratch.keep(unusual), "leader")
+        .fillna(1, ["open", "blocks"])
+        .where("open > 0")
+        .withColumn("block", F.when(is_settled, settled_block).otherwise(F.pmod(draw, open_blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+
+def _verified(tiles: DataFrame, percent: int) -> DataFrame:
+    tile = ["leader", "low", "high"]
+    return (
+        tiles.select(*tile, "block", "node", "n_shingles", "copies", "shingles", "earlier")
+        .groupBy(*tile)
+        .applyInArrow(lambda sets: link_tile(sets, percent), "node long, links long, root long")
     )

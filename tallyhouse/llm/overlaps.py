@@ -69,7 +69,8 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Link the sets of a tile's ``low`` block with those of its ``high`` block, or with each other.
 
     A pair that also meets in an ``earlier`` group is left to that group, so each link is counted
-    once. Returns a row ``(node, links, root)`` for each linked set, never the pairs.
+    once. Returns a row ``(node, links, root)`` for each linked set, never the pairs. The root is
+    the smallest node that the tile connects it with.
     """
     block, nodes, sizes, copies = (
         tile[name].to_numpy() for name in ("block", "node", "n_shingles", "copies")
@@ -91,5 +92,7 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     links = np.bincount(left, copies[right], len(tile))
     links += np.bincount(right, copies[left], len(tile))
     roots = union(np.arange(len(tile)), left, right)
-    found = pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]})
+    smallest = nodes.copy()
+    np.minimum.at(smallest, roots, nodes)
+    found = pa.table({"node": nodes, "links": links.astype(np.int64), "root": smallest[roots]})
     return found.filter(links > 0)

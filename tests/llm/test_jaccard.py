@@ -62,6 +62,28 @@ def test_links_are_exact_wherever_the_boundary_lies(
     assert found == by_brute_force(dict(enumerate(texts)), width, percent)
 
 
+@pytest.mark.parametrize("width, percent, tuning", [(5, 80, AS_IF_LARGE), (2, 50, {})])
+def test_components_are_exact_without_counting_links(spark, monkeypatch, width, percent, tuning):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 10)
+    texts = tangled_corpus()
+    with settings(spark, tuning):
+        found = values(jaccard_join(documents(spark, texts), width, percent, count_links=False))
+    assert found == [row[:3] for row in by_brute_force(dict(enumerate(texts)), width, percent)]
+
+
+def test_dropping_a_mass_of_near_copies_compares_each_in_one_block(spark, monkeypatch):
+    def counting(tiles, percent):
+        compared.append(tiles.count())
+        return verified(tiles, percent)
+
+    compared, verified, text = [], jaccard._verified, prose(Random(0), 100)
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 20)
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    docs = documents(spark, [f"{text} {number}" for number in range(1000)])
+    assert values(drop_near_duplicates(docs), "doc_id") == [(0,)]
+    assert sum(compared) < 1100
+
+
 def test_the_samples_match_the_statement(spark, sample_dir):
     found = jobs.similar_documents(spark, sample_dir)
     assert_matches_statement(found, "similar_documents", sample_dir)
