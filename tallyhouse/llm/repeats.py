@@ -31,7 +31,7 @@ _CUT = pa.struct(
 def remove_repeats(
     docs: DataFrame, rule: UnitRule = UnitRule(), rank: Column | None = None
 ) -> DataFrame:
-    """Cut from ``text`` every unit that occurs earlier in the corpus, or in the text itself.
+    """Cut from ``text`` all but the first occurrence of each unit that ``rule`` finds repeated.
 
     Documents are ordered by the number ``rank`` (lowest first, null last) and then by ``doc_id``.
     Every document is returned with its other columns, with ``removed``, the ``(start, end)`` of
@@ -72,10 +72,11 @@ def remove_repeats(
 
 
 def _repeated_probes(texts: DataFrame, rule: UnitRule, scratch: Workspace) -> DataFrame:
-    """For each document that has any, the slots of the ``probes`` that occur more than once."""
-    schema = "doc_id long, slot long, digest long"
+    """For each document that has any, the slots of the ``probes`` that are repeated."""
+    schema = "doc_id long, slot long, digest long, evidence int"
     probes = scratch.keep(map_batches(texts, _probe_digests, schema, rule))
-    repeated = scratch.keep(probes.groupBy("digest").count().where("count > 1").select("digest"))
+    totals = probes.groupBy("digest").agg(F.sum("evidence").alias("evidence"))
+    repeated = scratch.keep(totals.where(F.col("evidence") >= rule.least_docs).select("digest"))
     suspects = scratch.keep(
         lookup(probes, repeated, "digest", "left_semi")
         .groupBy("doc_id")
@@ -106,7 +107,8 @@ def _probe_digests(batches: Iterator[pa.RecordBatch], rule: UnitRule) -> Iterato
         units = Units(chunk["text"], rule)
         probes = units.probes()
         doc_id, digest = chunk["doc_id"].take(probes.text), units.digests(probes)
-        yield pa.record_batch({"doc_id": doc_id, "slot": probes.slot, "digest": digest})
+        found = {"doc_id": doc_id, "slot": probes.slot, "digest": digest}
+        yield pa.record_batch({**found, "evidence": units.evidence(probes)})
 
 
 def _suspect_units(chunk: pa.RecordBatch, rule: UnitRule) -> tuple[Units, Spans]:

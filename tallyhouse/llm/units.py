@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import owners_of, ranges, runs_of
+from tallyhouse.llm.arrays import offsets_of, owners_of, ranges, runs_of
 from tallyhouse.llm.words import Words
 
 _LINE_BREAK = 10
@@ -18,14 +18,24 @@ _LOW_HALF = (1 << 32) - 1
 class UnitRule:
     """What counts as a unit. Units are compared by their words, in lower case.
 
-    A line is a unit if it has ``least_words``; shorter ones repeat by chance. With ``paragraphs``,
-    the text between blank lines takes the place of the line. Every run of ``passage_words`` words
-    is a unit too, unless that is None: a passage pasted into a line is no line of its own.
+    Every line with a word is a unit. With ``paragraphs``, the text between blank lines takes the
+    place of the line. Every run of ``passage_words`` words is a unit too, unless that is None: a
+    passage pasted into a line is no line of its own.
+
+    A unit is repeated if it occurs twice. A short line can do so by chance, so it has to stand in
+    ``least_docs`` documents. A line is short if it has neither ``least_words`` nor ``least_bytes``
+    of UTF-8 in its words; the bytes speak for scripts that are written without spaces.
     """
 
     least_words: int = 5
     paragraphs: bool = False
     passage_words: int | None = 50
+    least_bytes: int = 20
+    least_docs: int = 3
+
+    def __post_init__(self):
+        if self.least_docs < 2:
+            raise ValueError("least_docs must be at least 2")
 
 
 class Spans(NamedTuple):
@@ -55,7 +65,7 @@ class Units:
 
     def __init__(self, texts: pa.Array, rule: UnitRule):
         self.words = Words(pc.utf8_lower(texts))
-        self._text_of = owners_of(self.words.counts)
+        self._rule, self._text_of = rule, owners_of(self.words.counts)
         self._lines = self._find_lines(rule)
         self._width = rule.passage_words or 0
         self._core = max(1, self._width // 3)
@@ -71,8 +81,7 @@ class Units:
         opens = np.bincount(after_break, minlength=len(words.starts) + 1) > rule.paragraphs
         opens[words.firsts] = opens[-1] = True
         bounds = np.flatnonzero(opens)
-        is_long = np.diff(bounds) >= rule.least_words
-        return self._spans(bounds[:-1][is_long], bounds[1:][is_long], True)
+        return self._spans(bounds[:-1], bounds[1:], True)
 
     def _find_passages(self) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every passage, and that of its probe."""
@@ -100,6 +109,23 @@ class Units:
     def probes(self) -> Spans:
         return Spans(*map(np.concatenate, zip(self._lines, self._core_spans()[0])))
 
+    def evidence(self, probes: Spans) -> np.ndarray:
+        """What each probe adds to its digest's total, which marks a repeat from ``least_docs`` on.
+
+        A short line adds one for each text that has it. Any other probe gets there in two steps.
+        """
+        rule, offsets = self._rule, offsets_of(self.words.ends - self.words.starts)
+        short = np.flatnonzero(
+            (probes.slot & 1 == 1)
+            & (probes.end - probes.first < rule.least_words)
+            & (offsets[probes.end] - offsets[probes.first] < rule.least_bytes)
+        )
+        lines = np.column_stack([probes.text[short], self.digests(probes.where(short))])
+        evidence = np.full(len(probes.slot), rule.least_docs - 1, np.int32)
+        evidence[short] = 0
+        evidence[short[np.unique(lines, axis=0, return_index=True)[1]]] = 1
+        return evidence
+
     def behind(self, probe_keys: np.ndarray) -> Spans:
         """The units whose probes have one of these ``slot_keys``."""
         cores, sizes = self._core_spans()

@@ -47,6 +47,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, docs, texts):
         assert (row["text"], row["n_chars"]) == (left[doc_id], len(left[doc_id]))
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark):
+    docs = documents(spark, [f"text {n}\nRead more" for n in range(3)])
+    cut = corpus_pipeline.cut_repeated_text(spark, docs, "unused")
+    assert values(cut, "doc_id", "text") == [(0, "text 0\nRead more"), (1, "text 1"), (2, "text 2")]
+
+
 @pytest.mark.parametrize("rows, packed", [(12, [0, 1, 2, 3]), (0, [])])
 def test_a_run_packs_the_documents_that_are_left(spark, docs, tmp_path, rows, packed):
     docs.limit(rows).write.parquet(f"{tmp_path}/documents.parquet")

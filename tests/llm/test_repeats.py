@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -22,17 +23,29 @@ from tests.support.sessions import AS_IF_LARGE, settings
 WORD = re.compile(r"\S+", re.ASCII)
 
 
+def lines_of(text: str | None, rule: UnitRule) -> list[str]:
+    lines = re.split(r"\n\s*\n" if rule.paragraphs else "\n", text or "", flags=re.ASCII)
+    return [" ".join(words) for words in map(WORD.findall, lines) if words]
+
+
 def assert_matches_brute_force(found: dict, texts: dict, rule: UnitRule) -> None:
     """Walk through the corpus in order, remembering every unit."""
     assert found.keys() == texts.keys()
-    seen = set()
+    seen, holders = set(), Counter()
+    for text in texts.values():
+        holders.update({line.lower() for line in lines_of(text, rule)})
     for doc_id in sorted(texts):
         text, row = texts[doc_id] or "", found[doc_id]
         words, units, lost = [], [], set()
-        for line in re.split(r"\n\s*\n" if rule.paragraphs else "\n", text, flags=re.ASCII):
+        for line in lines_of(text, rule):
             first = len(words)
             words += WORD.findall(line)
-            units += [("line", first, len(words))] * (len(words) - first >= rule.least_words)
+            if (
+                len(words) - first >= rule.least_words
+                or len(line.lower().replace(" ", "").encode()) >= rule.least_bytes
+                or holders[line.lower()] >= rule.least_docs
+            ):
+                units.append(("line", first, len(words)))
         if width := rule.passage_words:
             units += [("passage", at, at + width) for at in range(len(words) - width + 1)]
         for kind, first, end in units:
@@ -71,6 +84,22 @@ def test_the_samples_match_brute_force(spark, sample_dir):
     assert_matches_brute_force(found, texts, UnitRule())
 
 
+@pytest.mark.parametrize(
+    "line, copies", [("All rights reserved.", 3), ("Share", 3), ("本站内容未经许可不得转载。", 2)]
+)
+def test_boilerplate_of_few_words_is_cut(spark, line, copies):
+    # The footers are made up for the test.
+    texts = [f"text {n}\n{line}" for n in range(copies)]
+    cleaned = values(remove_repeats(documents(spark, texts)), "doc_id", "text")
+    assert cleaned == [(0, texts[0]), *((n, f"text {n}") for n in range(1, copies))]
+
+
+def test_a_short_line_that_two_texts_share_by_chance_stays(spark):
+    texts = ["Yes.\none\nYes.\nYes.", "two\nYes."]
+    cleaned = remove_repeats(documents(spark, texts))
+    assert values(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_the_best_ranked_document_keeps_a_line_and_other_columns_stay(spark):
     line = "this line is in all of them"
     texts = [f"é\n{line}\nend", f"{line}\nrest", line, line, line, line]
