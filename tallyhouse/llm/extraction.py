@@ -5,9 +5,13 @@ occurrence vector says how often it stands on each page of its host. Tokens that
 template writes have the same vector, and content almost never does. A vector is held as a 64-bit
 fingerprint to which each page adds its part, so it is an ordinary aggregate, and no task ever
 needs a host's pages together.
+
+A page's outline is the set of its element tokens. It tells which classes the page has, so each
+outline gets just its part of the template, and no row holds more tokens than one page does.
 """
 
 import json
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +27,7 @@ from tallyhouse.llm.markup import Page
 from tallyhouse.llm.slots import NO_TEMPLATE, Layout, Template, article_texts
 from tallyhouse.llm.words import text_slices
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize, materialized
+from tallyhouse.sources.scratch import Workspace, materialize
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _OCCURRENCES = pa.schema(
@@ -37,32 +41,37 @@ _OCCURRENCES = pa.schema(
         "place": pa.int32(),
         "count": pa.int32(),
         "chars": pa.int64(),
+        "elements": pa.list_(pa.int64()),
     }
 )
 
 
-def extract_articles(pages: DataFrame, least_pages: int = 3, least_share: float = 0.1) -> DataFrame:
+def extract_articles(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """Return ``page_id``, ``url`` and the article's ``text`` for every row, from its ``html``.
 
     The text is what the host's template leaves in its main slot, without the menus, adverts, forms
     and comments that the markup points out, as blocks joined by an empty line. A token can be
-    template if it is on ``least_pages`` pages and on ``least_share`` of its host's. A page without
+    template if it is on ``least_pages`` pages of its host, however many that has. A page without
     such a host, or with a null ``url``, is judged by its own structure. A page without an article,
     or with null ``html``, has empty text. Ids play no part, and other columns are ignored.
     """
     name = F.regexp_extract(F.lower(F.trim("url")), _HOST, 1)
     host = F.when(name != "", F.xxhash64(name)).alias("host")
     pages = pages.select("page_id", "url", "html", host)
-    templates = _frequent_tokens(pages, least_pages, least_share)
-    result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return map_batches(lookup(pages, templates, "host"), _extract, result)
+    with Workspace(pages.sparkSession) as scratch:
+        templates = materialize(_templates(scratch.keep(_vectors(pages, least_pages)), scratch))
+
+    @F.arrow_udf("long")
+    def outline(htmls: pa.Array) -> pa.Array:
+        return pa.array([_outline(Page(html.as_py() or ""))[0] for html in htmls], pa.int64())
 
+    result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
+    outlined = pages.withColumn("outline", outline("html"))
+    return map_batches(lookup(outlined, templates, ["host", "outline"]), _extract, result)
 
-def _frequent_tokens(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """For each host, as JSON, the tokens from which ``Template`` is nested.
 
-    They number at most the tokens of a mean page divided by ``least_share``, however large a host.
-    """
+def _vectors(pages: DataFrame, least_pages: int) -> DataFrame:
+    """Each host's frequent tokens, and its outlines, which are the rows that have ``elements``."""
 
     def fingerprint(*columns: str) -> Column:
         return F.xxhash64(*(F.sum(F.hash(F.lit(half), *columns)) for half in range(2)))
@@ -72,29 +81,52 @@ def _frequent_tokens(pages: DataFrame, least_pages: int, least_share: float) ->
     vector = F.when(is_steady, fingerprint("page")).otherwise(fingerprint("page", "count"))
     schema = (
         "host long, page long, token long, parent long, depth int, is_text boolean, place int, "
-        "count int, chars long"
+        "count int, chars long, elements array<long>"
     )
-    vectors = (
+    return (
         map_batches(pages.select("host", "html").dropna(), _occurrences, schema)
-        .groupBy("host", "token", "parent", "depth", "is_text")
+        .groupBy("host", "token", "parent", "depth", "is_text", "elements")
         .agg(
             F.count("*").alias("pages"),
             vector.alias("vector"),
             F.avg("place").alias("place"),
             F.sum("chars").alias("chars"),
         )
-        .where(F.col("pages") >= least_pages)
+        .where((F.col("pages") >= least_pages) | F.col("elements").isNotNull())
     )
-    with materialized(vectors) as tokens:
-        sizes = tokens.where("depth = 0").selectExpr("host", "pages AS host_pages")
-        row = F.struct("place", *tokens.drop("host", "place").columns)
-        return materialize(
-            lookup(tokens, sizes, "host")
-            .where(F.col("pages") >= least_share * F.col("host_pages"))
-            .groupBy("host")
-            .agg(F.to_json(F.sort_array(F.collect_list(row))).alias("tokens"))
+
+
+def _templates(vectors: DataFrame, scratch: Workspace) -> DataFrame:
+    """For each outline of each host, as JSON, the tokens from which ``Template`` is nested.
+
+    An element that several outlines share may hold other fixed text in each. So the templates are
+    nested once beforehand, to total that text over the host.
+    """
+    keys = ["host", "token"]
+    elements = vectors.selectExpr("host", "token AS outline", "explode(elements) AS token")
+
+    def per_outline(tokens: DataFrame) -> DataFrame:
+        # A page has a class whole or not at all, so any one element can stand for its class.
+        classes = tokens.groupBy("host", "vector").agg(
+            F.min(F.when(~F.col("is_text"), F.col("token"))).alias("token"),
+            F.collect_list(F.struct("place", *tokens.drop("host", "place").columns)).alias("rows"),
+        )
+        return (
+            lookup(elements, scratch.keep(classes.dropna(subset="token")), keys, "inner")
+            .groupBy("host", "outline")
+            .agg(F.to_json(F.sort_array(F.flatten(F.collect_list("rows")))).alias("tokens"))
         )
 
+    tokens = vectors.where("elements IS NULL").drop("elements")
+    schema = "host long, vector long, token long, chars long"
+    fixed = scratch.keep(
+        map_batches(per_outline(tokens), _fixed_chars, schema)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.sum("chars").alias("fixed_chars"))
+    )
+    return per_outline(tokens.join(fixed, keys, "left"))
+
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -109,7 +141,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _page_tokens(page: Page) -> Iterator[tuple]:
-    """Each distinct token with its parent, depth, kind, first place, count and weight."""
+    """Each distinct token with its parent, depth, kind, first place, count and weight.
+
+    The page's outline follows as one more token, the only one with a list of elements.
+    """
     totals = list(accumulate(Layout(page).weights, initial=0))
     described, counts, chars = {0: (0, 0, False, 0)}, Counter([0]), Counter({0: totals[-1]})
     spans = [(e.token, e.parent.token, False, e.first, e.end) for e in page.elements[1:]]
@@ -119,7 +154,28 @@ def _page_tokens(page: Page) -> Iterator[tuple]:
             described[token] = parent, described[parent][1] + 1, is_text, first
         counts[token] += 1
         chars[token] += totals[end] - totals[first]
-    return ((token, *facts, counts[token], chars[token]) for token, facts in described.items())
+    for token, facts in described.items():
+        yield token, *facts, counts[token], chars[token], None
+    outline, elements = _outline(page)
+    yield outline, *described[0], 1, 0, elements
+
+
+def _outline(page: Page) -> tuple[int, list[int]]:
+    """A digest of the page's distinct element tokens, and these tokens."""
+    elements = sorted({element.token for element in page.elements})
+    return xxh3_64_intdigest(array("q", elements)) >> 1, elements
+
+
+def _fixed_chars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["tokens"]):
+            rows = [
+                {"host": outline["host"], "vector": vector, "token": token, "chars": chars}
+                for outline in batch[part].to_pylist()
+                for (vector, token), chars in _template(outline["tokens"]).fixed_chars().items()
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
 
 
 @lru_cache(maxsize=256)

@@ -14,11 +14,11 @@ _MENU_LINK_SHARE = 0.7
 
 
 class Template:
-    """The valid equivalence classes of one host.
+    """The valid equivalence classes of one host that some of its pages have.
 
-    ``tokens`` are its frequent tokens in their usual order on a page, each with its ``parent``
+    ``tokens`` are their tokens in their usual order on a page, each with its ``parent``
     element, its ``vector``, the ``pages`` that have it and the ``chars`` of text in it on all of
-    them.
+    them. An element with template text in it, of whichever class, has that as ``fixed_chars``.
 
     Tokens with one vector form a class. A class is valid if it has markup, so that copied articles
     form none. It must also nest: a token leaves its class unless it lies in an element of that
@@ -26,7 +26,7 @@ class Template:
     """
 
     def __init__(self, tokens: Iterable[Mapping]):
-        tokens = {row["token"]: row for row in tokens}
+        self._tokens = tokens = {row["token"]: row for row in tokens}
         self._element_classes: dict[int, int] = {}
         around: dict[int, int] = {}
         elements = (row for row in tokens.values() if not row["is_text"])
@@ -37,23 +37,37 @@ class Template:
                 self._element_classes[row["token"]] = own
 
         self._texts_by_class: dict[int, list[int]] = defaultdict(list)
-        fixed_chars: Counter[int] = Counter()
+        # All texts of each class, with those that too few pages have to be template.
+        self.shared_texts: dict[int, set[int]] = defaultdict(set)
         for row in tokens.values():
-            if row["vector"] in around and self._is_fixed_text(row):
-                self._texts_by_class[row["vector"]].append(row["token"])
-                holder = row
-                while holder["depth"]:
-                    holder = tokens[holder["parent"]]
-                    fixed_chars[holder["token"]] += row["chars"]
+            if row["vector"] in around and row["is_text"]:
+                self.shared_texts[row["vector"]].add(row["token"])
+                if self._is_fixed_text(row):
+                    self._texts_by_class[row["vector"]].append(row["token"])
 
         # What each element of the template holds on a typical page, beyond the template's own text.
         self.slot_chars = {
-            token: (tokens[token]["chars"] - fixed_chars[token]) / tokens[token]["pages"]
-            for token in self._element_classes
+            row["token"]: (row["chars"] - row.get("fixed_chars", 0)) / row["pages"]
+            for row in map(tokens.get, self._element_classes)
         }
 
+    def fixed_chars(self) -> Counter[tuple[int, int]]:
+        """For each class and element, the class's fixed text in that element on all pages."""
+        chars = Counter()
+        for vector, texts in self._texts_by_class.items():
+            for token in texts:
+                holder = text = self._tokens[token]
+                while holder["depth"]:
+                    holder = self._tokens[holder["parent"]]
+                    chars[vector, holder["token"]] += text["chars"]
+        return chars
+
+    def without(self, vector: int) -> "Template":
+        """The template without one class and those nested in it."""
+        return Template(row for row in self._tokens.values() if row["vector"] != vector)
+
     def _is_fixed_text(self, row: Mapping) -> bool:
-        if not row["is_text"] or row["parent"] not in self._element_classes:
+        if row["parent"] not in self._element_classes:
             return False
         has_fixed_place = self._element_classes[row["parent"]] == row["vector"]
         return has_fixed_place or row["pages"] >= _PAGES_FOR_LOOSE_TEXT
@@ -138,14 +152,18 @@ def article_texts(layout: Layout, template: Template) -> list[Text]:
     """The texts in the template's main slot, with the title if that stands just before it.
 
     If the template's own text outweighs what it leaves of the page's article, it was deduced from
-    copies of that article, and the page is read without it.
+    copies of that article, and the page is read without it. If one class does so alone, as when
+    the article has markup of its own, the rest of the template still holds.
     """
     page, fixed = layout.page, template.fixed_texts(layout.page)
-    weights = [0 if text.token in fixed else n for text, n in zip(page.texts, layout.weights)]
-    if fixed and _swallows_article(layout, fixed, weights):
+    headlines = {text.token for text in page.texts if text.element.tag == "h1"}
+    for vector, shared in template.shared_texts.items():
+        if shared & headlines and _swallows_article(layout, shared, beside=fixed - shared):
+            return article_texts(layout, template.without(vector))
+    if fixed and _swallows_article(layout, fixed, beside=set()):
         return article_texts(layout, NO_TEMPLATE)
 
-    slot = _main_slot(layout, weights, template)
+    slot = _main_slot(layout, _weights_without(layout, fixed), template)
     kept = [
         at
         for at, text in enumerate(page.texts[: slot.end])
@@ -157,13 +175,19 @@ def article_texts(layout: Layout, template: Template) -> list[Text]:
     return [page.texts[at] for at in kept if at >= slot.first or at in titles[-1:]]
 
 
-def _swallows_article(layout: Layout, fixed: set[int], weights: list[int]) -> bool:
-    slot = _main_slot(layout, layout.weights, NO_TEMPLATE)
+def _weights_without(layout: Layout, fixed: set[int]) -> list[int]:
+    return [0 if text.token in fixed else n for text, n in zip(layout.page.texts, layout.weights)]
+
+
+def _swallows_article(layout: Layout, fixed: set[int], beside: set[int]) -> bool:
+    """Whether the ``fixed`` texts are the article of a page that lacks the texts ``beside``."""
+    whole, weights = _weights_without(layout, beside), _weights_without(layout, fixed | beside)
+    slot = _main_slot(layout, whole, NO_TEMPLATE)
     inside = slice(slot.first, slot.end)
     has_fixed_title = any(
         text.element.tag == "h1" and text.token in fixed for text in layout.page.texts[inside]
     )
-    is_mostly_fixed = 2 * sum(weights[inside]) < sum(layout.weights[inside])
+    is_mostly_fixed = 2 * sum(weights[inside]) < sum(whole[inside])
     return not any(weights) or (has_fixed_title and is_mostly_fixed and slot.parent is not None)
 
 

@@ -93,6 +93,42 @@ def test_a_hosts_template_removes_what_no_markup_points_out(spark, tuning):
         assert values(articles, "page_id", "text") == expected
 
 
+def assert_articles_of_one_host(spark, pages):
+    rows = [(n, f"//big.example/{n}", page) for n, (page, _) in enumerate(pages)]
+    articles = extract_articles(spark.createDataFrame(rows, PAGES))
+    assert values(articles, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(pages)]
+
+
+@pytest.mark.parametrize("tuning", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_rare_layouts_of_a_large_host_get_their_templates(spark, tuning):
+    random = Random(3)
+    pages = [make_page(random, MARKED["semantic"], "fixed") for _ in range(400)]
+    for name in ("boxes", "table"):
+        fixed = prose(random, 400)
+        pages += [make_page(random, UNMARKED[name], fixed) for _ in range(12)]
+    with settings(spark, tuning):
+        assert_articles_of_one_host(spark, pages)
+
+
+def test_fixed_text_of_one_layout_adds_no_weight_to_a_box_in_another(spark):
+    random = Random(4)
+    plain = "<div class=c><h1>{title}</h1>{body}</div><div class=f>{advert}"
+    layouts, fixed = [plain, plain + "<div class=e>{fixed}"] * 12, prose(random, 2000)
+    assert_articles_of_one_host(spark, [make_page(random, layout, fixed) for layout in layouts])
+
+
+@pytest.mark.parametrize("name", ["semantic", "boxes"])
+def test_a_copied_article_with_markup_of_its_own_stays_whole(spark, name):
+    random, layout = Random(5), (MARKED | UNMARKED)[name]
+    fixed = prose(random, 400)
+    pages = [make_page(random, layout, fixed) for _ in range(150)]
+    for tag, copies in [("blockquote", 3), ("figure", 10)]:
+        own = layout.replace("{body}", f"<{tag}>{{body}}</{tag}>").replace("{advert}", "ADVERT")
+        page, text = make_page(random, own, fixed)
+        pages += [(page.replace("ADVERT", prose(random, 12)), text) for _ in range(copies)]
+    assert_articles_of_one_host(spark, pages)
+
+
 def test_an_article_that_is_copied_is_no_template(spark):
     random, rows, expected = Random(2), [], []
     for name, layout in MARKED.items():
