@@ -1,18 +1,22 @@
 """Finding licenses through a positional index of rare words, with DataFrame functions alone.
 
-The index holds, for every template, its few words that are rarest in the corpus and where they
-stand in it. Where a document has such a word, each of its postings votes for the place at which
-that template would start. Places on which several postings agree are candidates, and only these
-are verified against the template's key phrases and scored.
+The index holds words of every template and where they stand in it: of an exact phrase the two that
+are rarest in the corpus, and of a notice all, since an edit may take any away. Where a document has
+such a word, each of its postings votes for the place at which that template would start. Places on
+which several postings agree are candidates, and only these are verified against the template's key
+phrases and scored. A notice is looked up only in documents that have its key phrases, as no other
+could pass.
 
 The index is as small as the catalog and is part of the plan, so texts are never shuffled.
 """
 
 import math
+import operator
 import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ from tallyhouse.llm.license_catalog import CATALOG, Template
 # After A to Z are put in lower case, a word is a run of digits, letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_INDEXED_WORDS_PER_PHRASE, _INDEXED_WORDS_PER_NOTICE = 2, 6
+_INDEXED_WORDS_PER_PHRASE = 2
 _AGREEING_POSTINGS = 2
 # How many words the parts of a notice may be shifted by, such as by an inserted name.
 _SLACK = 8
@@ -44,7 +48,8 @@ def scan_licenses(
     rules = F.array(*(_rule(template, rarity) for template in templates))
     words = F.col("words")
     return (
-        texts.withColumn("votes", _votes(words, _postings(templates, rarity)))
+        texts.withColumn("spaced", _spaced(words))
+        .withColumn("votes", _all_votes(words, F.col("spaced"), templates, rarity))
         .withColumn("candidates", _agreed(F.col("votes"), rules))
         .withColumn("scored", F.transform("candidates", lambda c: _verify(words, c, rules)))
         .withColumn("found", F.filter("scored", lambda match: match["score"] >= least_score))
@@ -68,6 +73,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _phrases(template: Template) -> list[str]:
+    """What the spaced words of a match must contain."""
+    return [f" {' '.join(_split(phrase))} " for phrase in template.key_phrases or [template.text]]
+
+
 def _rarity(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The inverse document frequency of each catalog word over all documents."""
     present = F.array_distinct(F.filter("words", lambda word: word.isin(*sorted(vocabulary))))
@@ -78,13 +92,13 @@ def _rarity(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
 
 
 def _postings(
-    templates: Sequence[Template], rarity: Mapping[str, float]
+    templates: Mapping[int, Template], rarity: Mapping[str, float]
 ) -> dict[str, list[tuple[int, int]]]:
-    """The index: for each rare word, the templates that have it and its place there."""
+    """The index of some numbered templates: for each word, those that have it and its place."""
     postings = defaultdict(list)
-    for number, template in enumerate(templates):
+    for number, template in templates.items():
         by_rarity = sorted(enumerate(_split(template.text)), key=lambda at: -rarity[at[1]])
-        indexed = _INDEXED_WORDS_PER_NOTICE if template.key_phrases else _INDEXED_WORDS_PER_PHRASE
+        indexed = len(by_rarity) if template.key_phrases else _INDEXED_WORDS_PER_PHRASE
         for place, word in by_rarity[:indexed]:
             postings[word].append((number, place))
     return postings
@@ -94,21 +108,34 @@ def _rule(template: Template, rarity: Mapping[str, float]) -> Column:
     """What verifying a candidate needs to know of its template."""
     words = _split(template.text)
     pairs = [words[start : start + 2] for start in range(max(len(words) - 1, 1))]
-    phrases = map(_split, template.key_phrases or [template.text])
     fields = {
         "label": template.label,
         "length": len(words),
         "slack": _SLACK if template.key_phrases else 0,
         "votes": min(_AGREEING_POSTINGS, len(words)),
-        "phrases": [f" {' '.join(phrase)} " for phrase in phrases],
+        "phrases": _phrases(template),
+        "words": words,
         "pairs": [f" {' '.join(pair)} " for pair in pairs],
         "weights": [math.ceil(100 * sum(rarity[word] for word in pair)) for pair in pairs],
     }
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def _all_votes(
+    words: Column, spaced: Column, templates: Sequence[Template], rarity: Mapping[str, float]
+) -> Column:
+    """The sorted votes for all exact phrases, and for the notices that a document may hold."""
+    exact = {n: template for n, template in enumerate(templates) if not template.key_phrases}
+    parts = [_votes(words, _postings(exact, rarity))] if exact else []
+    for number, template in enumerate(templates):
+        if template.key_phrases:
+            may_hold = reduce(operator.and_, map(spaced.contains, _phrases(template)))
+            parts.append(F.when(may_hold, _votes(words, _postings({number: template}, rarity))))
+    return F.sort_array(F.flatten(F.array_compact(F.array(*parts))))
+
+
 def _votes(words: Column, postings: Mapping[str, list[tuple[int, int]]]) -> Column:
-    """The sorted ``(template, start)`` that the postings of a document's words vote for."""
+    """The ``(template, start)`` that the postings of a document's words vote for."""
     index = F.map_from_arrays(
         F.lit(list(postings)), F.lit([[list(entry) for entry in p] for p in postings.values()])
     )
@@ -120,7 +147,7 @@ def _votes(words: Column, postings: Mapping[str, list[tuple[int, int]]]) -> Colu
             lambda entry: F.struct(entry[0].alias("template"), (place - entry[1]).alias("start")),
         )
 
-    return F.sort_array(F.flatten(F.transform(F.array_compact(places), votes_at)))
+    return F.flatten(F.transform(F.array_compact(places), votes_at))
 
 
 def _agreed(votes: Column, rules: Column) -> Column:
@@ -138,7 +165,8 @@ def _verify(words: Column, candidate: Column, rules: Column) -> Column:
     rule, start = rules[candidate["template"]], candidate["start"]
     first = F.greatest(start - rule["slack"], F.lit(0))
     nearby = F.slice(words, first + 1, start + rule["length"] + rule["slack"] - first)
-    window = F.concat(F.lit(" "), F.array_join(nearby, " "), F.lit(" "))
+    window = _spaced(nearby)
+    in_place = F.filter(rule["words"], lambda word, at: F.get(words, start + at) == word)
     found = F.zip_with(
         rule["pairs"],
         rule["weights"],
@@ -153,15 +181,28 @@ def _verify(words: Column, candidate: Column, rules: Column) -> Column:
         rule["label"].alias("label"),
         start.cast("long").alias("start"),
         F.when(is_verified, earned / possible).alias("score"),
+        F.size(in_place).alias("in_place"),
     )
 
 
 def _without_echoes(matches: Column, rules: Column) -> Column:
-    """Words inserted into a notice make its parts vote for nearby places. Keep the first."""
+    """Words inserted into a notice, or repeated in it, make its parts vote for nearby places.
+
+    Keep the one with the best score, then with the most words in place, then the first.
+    """
 
-    def is_new(match: Column, at: Column) -> Column:
+    def place_if_new(match: Column, at: Column) -> Column:
         before = F.get(matches, at - 1)
         is_near = match["start"] - before["start"] <= rules[match["template"]]["slack"]
-        return ~(before["template"].eqNullSafe(match["template"]) & is_near)
+        return F.when(~(before["template"].eqNullSafe(match["template"]) & is_near), at)
+
+    def ranked(match: Column) -> Column:
+        kept = match.dropFields("in_place").alias("match")
+        return F.struct(match["score"], match["in_place"], -match["start"], kept)
+
+    def best(first: Column, end: Column) -> Column:
+        places = F.sequence(first, F.coalesce(end, F.size(matches)) - 1)
+        return F.array_max(F.transform(places, lambda at: ranked(matches[at])))["match"]
 
-    return F.filter(matches, is_new)
+    firsts = F.array_compact(F.transform(matches, place_if_new))
+    return F.zip_with(firsts, F.slice(firsts, 2, F.size(matches)), best)

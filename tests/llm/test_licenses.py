@@ -55,6 +55,16 @@ def test_notices_are_found_despite_edits_but_not_without_a_key_phrase(spark):
         assert rows[number + 2]["matches"] == [found]
 
 
+def test_a_notice_is_found_without_its_rarest_words(spark):
+    # The edits are made up for the test. They take away words that no other document has.
+    notice = next(template.text for template in NOTICES if template.label == "mit")
+    text = notice.replace("any person", "anyone").replace("and associated documentation files", "")
+    docs = documents(spark, [text, "this and that"])
+    for templates in (CATALOG, NOTICES):
+        (match,) = keyed(scan_licenses(docs, templates))[0]["matches"]
+        assert match["label"] == "mit" and 0.6 < match["score"] < 1
+
+
 def test_overlapping_places_null_ids_and_repeated_rows_all_count(spark):
     docs = documents(spark, ["la la la"] * 3, [None, 1, 1])
     found = scan_licenses(docs, [Template("two", "la la"), Template("one", "LA")])
