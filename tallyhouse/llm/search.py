@@ -1,7 +1,8 @@
 """Exact top-k search by BM25 over a sharded inverted index.
 
 Documents are dealt by their commonest term into bounded shards, and ordered there by their length.
-That puts similar ones into a block, which makes its maxima tight. Every batch of queries then
+That puts similar ones into a block, which makes its maxima tight. Queries are dealt into batches
+likewise, so a batch has little to read in the shards of another language. Every batch of queries
 meets every shard, and all score with the statistics of the whole corpus, so merging their hits is
 exact. Shards are searched in waves of growing size. Each wave starts from the k-th scores found so
 far, which lets it prune from its first block and return only the hits that improve on them.
@@ -55,8 +56,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
     with materialized(map_batches(texts, _count_terms, _BAGS)) as bags:
         postings = bags.agg(F.sum("postings")).first()[0] or 0
         count = int(postings / _SHARD_FILL / SHARD_POSTINGS) + 1
-        ranges = bags.repartitionByRange(count, "commonest", F.xxhash64("id"))
-        shards = materialize(_inverted(ranges, SHARD_DOCS), rows_per_file=1)
+        shards = materialize(_inverted(bags, count, SHARD_DOCS), rows_per_file=1)
     documents, length = shards.agg(F.sum("texts"), F.sum("length")).first()
     return SearchIndex(shards, documents or 0, length / documents if length else 1.0)
 
@@ -107,8 +107,10 @@ def _batches(index: SearchIndex, queries: DataFrame, scratch: Workspace) -> Data
     """Queries as small indexes, each with the number of documents that hold each of its terms."""
     texts = queries.select(F.col("query_id").cast("long").alias("id"), "text")
     texts = one_row_per_id(texts, "id")
-    dealt = map_batches(texts, _count_terms, _BAGS).repartition(texts.count() // BATCH_QUERIES + 1)
-    batches = scratch.keep(_inverted(dealt, BATCH_QUERIES))
+    bags = scratch.keep(map_batches(texts, _count_terms, _BAGS))
+    count = int(bags.count() / _SHARD_FILL / BATCH_QUERIES) + 1
+    batches = scratch.keep(_inverted(bags, count, BATCH_QUERIES))
+    scratch.free(bags)
     lists = "shard long, term long, size long"
     asked = scratch.keep(map_batches(batches, _list_sizes, lists).drop("size"))
     totals = map_batches(index.shards, _list_sizes, lists).groupBy("term").sum("size")
@@ -140,8 +142,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _inverted(bags: DataFrame, most_texts: int) -> DataFrame:
-    ordered = bags.sortWithinPartitions("commonest", "length")
+def _inverted(bags: DataFrame, count: int, most_texts: int) -> DataFrame:
+    ranges = bags.repartitionByRange(count, "commonest", F.xxhash64("id"))
+    ordered = ranges.sortWithinPartitions("commonest", "length")
     return map_batches(ordered, _invert, _SHARDS, SHARD_POSTINGS, most_texts)
 
 

@@ -1,9 +1,10 @@
 """One shard's inverted index, and block-max WAND over it for a batch of queries.
 
 After Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011. Blocks are
-ranges of documents that all lists share, so that a whole batch of queries advances together.
+ranges of documents that all lists share, so that many queries advance together.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,8 +22,15 @@ from tallyhouse.llm.arrays import (
 )
 
 BLOCK_DOCS = 256
-# So many of the costliest lists are skipped by their block maxima. The others are always read.
+# At most so many of the costliest lists are long: they are skipped by their block maxima, or else
+# added up by a matrix product.
 LONG_LISTS = 1024
+# That product is the cheaper way for a term that this share of all pairs have in common.
+_LONG_SHARE = 1 / 256
+# A shard of very many documents gets fewer long lists, to keep their matrix within this size.
+_LONG_CELLS = 3 << 20
+# Queries advance in groups that make about this many pairs with a shard's documents.
+_PAIRS_AT_ONCE = 1 << 21
 
 # Each term's score is a multiple of this. Sums of such doubles are exact in any order, so equal
 # documents tie exactly in whichever shard they lie.
@@ -122,88 +130,138 @@ class _Ranking:
         return Hits(query_ids[order], doc_ids[order], scores[order])
 
 
+class _Weighted(NamedTuple):
+    """A ``part`` of some lists: their ``sizes``, and each entry's document and impact."""
+
+    part: slice
+    sizes: np.ndarray
+    docs: np.ndarray
+    impacts: np.ndarray
+
+
+def _weighted(
+    shard: Postings, lists: np.ndarray, rarity: np.ndarray, mean_length: float, bm25: Bm25
+) -> Iterator[_Weighted]:
+    """Weigh some lists in parts, so that temporary arrays stay small."""
+    starts, sizes = offsets_of(shard.sizes)[lists], shard.sizes[lists].astype(np.int64)
+    relative_lengths = shard.lengths / mean_length
+    for part in bounded_slices(sizes, 1 << 15):
+        places = ranges(starts[part], sizes[part])
+        docs = shard.texts.take(places).astype(np.int64)
+        weights = bm25.saturation(shard.counts.take(places).astype(float), relative_lengths[docs])
+        impacts = np.ceil(np.repeat(rarity[part], sizes[part]) * weights / SCORE_STEP) * SCORE_STEP
+        yield _Weighted(part, sizes[part], docs, impacts)
+
+
+class _ShortLists:
+    """Weighted lists that each query reads whole, into one row of scores that stays in the cache.
+
+    An entry is one integer: its impact in steps, followed by the bits of its document.
+    """
+
+    def __init__(self, weighted: Iterable[_Weighted], docs: int, batch: Postings, own: np.ndarray):
+        self._doc_bits = docs.bit_length()
+        # Joining lists as bytes is faster than gathering their entries one by one.
+        self._entries = np.empty(len(own), object)
+        self._sizes, maxima = np.empty(len(own), np.int64), np.empty(len(own))
+        for part, sizes, holders, impacts in weighted:
+            steps, starts = (impacts / SCORE_STEP).astype(np.int64), offsets_of(sizes)
+            content = (steps << self._doc_bits | holders).tobytes()
+            self._entries[part] = [content[a:b] for a, b in pairwise((starts * 8).tolist())]
+            self._sizes[part], maxima[part] = sizes, np.maximum.reduceat(impacts, starts[:-1])
+
+        askers, queries, repeats = batch.entries(own)
+        lists, runs = np.repeat(np.arange(len(own), dtype=np.int32), askers), 2 * len(batch.ids)
+        self.ceilings = np.bincount(queries, np.repeat(maxima, askers) * repeats, len(batch.ids))
+        # Each query has a run of the terms that it repeats, and then a run of the others.
+        run = queries.astype(np.min_scalar_type(runs)) * 2 + (repeats == 1)
+        order = np.argsort(run, kind="stable")
+        self._lists, self._repeats = lists[order], repeats[order]
+        self._runs = offsets_of(np.bincount(run, minlength=runs)).tolist()
+
+    def scan(self, query: int, steps: np.ndarray) -> None:
+        """Set ``steps`` to the score that these lists give each document for a query."""
+        start, single, end = self._runs[2 * query : 2 * query + 3]
+        lists = self._lists[start:end]
+        entries = np.frombuffer(b"".join(self._entries.take(lists).tolist()), np.int64)
+        gains = entries >> self._doc_bits
+        repeats = self._repeats[start:single].repeat(self._sizes.take(lists[: single - start]))
+        gains[: len(repeats)] *= repeats
+        steps.fill(0)
+        np.add.at(steps, entries & ((1 << self._doc_bits) - 1), gains)
+
+
 class ShardSearch:
     """The lists that a shard and a batch of queries share. ``rarity`` is per term of the batch.
 
-    ``visited`` and ``skipped`` count the pairs of a query and a block.
+    ``visited`` and ``skipped`` count the pairs of a query and a block, and ``scanned`` the queries
+    that read their short lists.
     """
 
     def __init__(
         self, shard: Postings, batch: Postings, rarity: np.ndarray, mean_length: float, bm25: Bm25
     ):
-        self._shard, self._batch, self._bm25 = shard, batch, bm25
-        self._relative_lengths = shard.lengths / mean_length
-        self.visited = self.skipped = 0
+        self._doc_ids, self._query_ids = shard.ids, batch.ids
+        self._firsts = np.arange(0, len(shard.ids), BLOCK_DOCS)
+        self.visited = self.skipped = self.scanned = 0
         _, ours, theirs = np.intersect1d(shard.terms, batch.terms, True, return_indices=True)
-        costliest = np.argsort(-(shard.sizes[ours].astype(np.int64) * batch.sizes[theirs]))
-        ours, theirs = ours[costliest], theirs[costliest]
-        self._rarity, self._long = rarity[theirs], min(LONG_LISTS, len(ours))
-
-        sizes, docs, counts = shard.entries(ours)
-        by_doc = np.argsort(docs, kind="stable")
-        self._lists = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by_doc]
-        self._docs, self._counts = docs[by_doc], counts[by_doc]
-
-        self._askers, queries, repeats = batch.entries(theirs)
-        starts = offsets_of(self._askers)
-        in_long, long_lists = slice(starts[self._long]), owners_of(self._askers[: self._long])
-        self._long_repeats = np.zeros((len(batch.ids), self._long), np.float32)
-        self._long_repeats[queries[in_long], long_lists] = repeats[in_long]
-        # Joining each list's askers as bytes is faster than gathering them one by one.
-        askers = np.column_stack([queries, repeats])
-        content, bounds = askers.tobytes(), (starts * 2 * askers.itemsize).tolist()
-        self._asker_bytes = np.array([content[a:b] for a, b in pairwise(bounds)], object)
-        self._asker_type = askers.dtype
+        shares = shard.sizes[ours] / len(shard.ids) * batch.sizes[theirs] / len(batch.ids)
+        long = np.flatnonzero(shares >= _LONG_SHARE)
+        long = long[np.argsort(-shares[long])[: min(LONG_LISTS, _LONG_CELLS // len(shard.ids))]]
+        short = np.delete(np.arange(len(ours)), long)
+
+        def weighted(chosen: np.ndarray) -> Iterator[_Weighted]:
+            return _weighted(shard, ours[chosen], rarity[theirs[chosen]], mean_length, bm25)
+
+        self._short = _ShortLists(weighted(short), len(shard.ids), batch, theirs[short])
+        self._long_impacts = np.zeros((len(shard.ids), len(long)))
+        for part, sizes, docs, impacts in weighted(long):
+            self._long_impacts[docs, owners_of(sizes) + part.start] = impacts
+        self._rough = np.split(self._long_impacts.astype(np.float32), self._firsts[1:])
+        self._maxima = np.column_stack([block.max(axis=0) for block in self._rough])
+        askers, queries, repeats = batch.entries(theirs[long])
+        self._long_repeats = np.zeros((len(batch.ids), len(long)), np.float32)
+        self._long_repeats[queries, owners_of(askers)] = repeats
 
     def top(self, k: int, floors: np.ndarray) -> Hits:
         """Each query's ``k`` best documents among those that score at least its floor.
 
-        A block's short lists are read. A document is a pivot if its score from them, plus the
-        block maxima of the query's long lists, reaches the threshold. Without a pivot, the query
-        skips the block's part of the long lists. Otherwise it adds that part in single precision,
-        and only the documents that may then reach the threshold are scored exactly.
+        A query skips the shard if the maxima of all its lists do not reach that floor. Otherwise
+        its short lists are read. A document is a pivot if its score from them, plus the block
+        maxima of the query's long lists, reaches the threshold. Without a pivot, the query skips
+        the block's part of the long lists. Otherwise it adds that part in single precision, and
+        only the documents that may then reach the threshold are scored exactly.
         """
-        ranking = _Ranking(self._batch.ids, floors, k)
-        firsts = np.arange(0, len(self._shard.ids), BLOCK_DOCS)
-        bounds = [*np.searchsorted(self._docs, firsts), len(self._docs)]
-        # In the order of their lengths, the best documents for some queries would all come last.
-        for block in np.random.default_rng(0).permutation(len(firsts)):
-            first, entries = firsts[block], slice(bounds[block], bounds[block + 1])
-            doc_ids = self._shard.ids[first : first + BLOCK_DOCS]
-            lists, docs = self._lists[entries], self._docs[entries].astype(np.int64) - first
-            impacts, is_long = self._impacts(entries), lists < self._long
-            long_impacts = np.zeros((len(doc_ids), self._long))
-            long_impacts[docs[is_long], lists[is_long]] = impacts[is_long]
-            known = self._scan(lists[~is_long], docs[~is_long], impacts[~is_long], len(doc_ids))
-
-            rough = long_impacts.astype(np.float32)
-            ceiling = known.max(axis=0) + self._long_repeats @ rough.max(axis=0) * _ROUNDING
-            live = np.flatnonzero(ceiling >= ranking.threshold)
-            estimates = rough @ self._long_repeats[live].T
-            estimates += known.take(live, axis=1)
-            queries, docs = ranking.contenders(live, estimates.T)
-            from_long = paired_products(long_impacts, docs, self._long_repeats, queries)
-            ranking.add(queries, doc_ids[docs], known[docs, queries] + from_long)
-            self.visited += len(live)
-            self.skipped += len(ceiling) - len(live)
+        ranking = _Ranking(self._query_ids, floors, k)
+        ceilings = self._short.ceilings + self._long_repeats @ self._maxima.max(axis=1) * _ROUNDING
+        hopeful = np.flatnonzero(ceilings >= ranking.threshold)
+        self.scanned += len(hopeful)
+        self.skipped += (len(floors) - len(hopeful)) * len(self._firsts)
+        group = _PAIRS_AT_ONCE // len(self._doc_ids) + 1
+        known = np.empty((min(group, len(hopeful)), len(self._doc_ids)), np.int64)
+        for start in range(0, len(hopeful), group):
+            queries = hopeful[start : start + group]
+            for query, steps in zip(queries.tolist(), known):
+                self._short.scan(query, steps)
+            self._add_long_lists(ranking, queries, known[: len(queries)])
         return ranking.best()
 
-    def _impacts(self, entries: slice) -> np.ndarray:
-        lengths = self._relative_lengths[self._docs[entries]]
-        weights = self._bm25.saturation(self._counts[entries].astype(float), lengths)
-        return np.ceil(self._rarity[self._lists[entries]] * weights / SCORE_STEP) * SCORE_STEP
-
-    def _scan(
-        self, lists: np.ndarray, docs: np.ndarray, impacts: np.ndarray, block_docs: int
-    ) -> np.ndarray:
-        """What some entries add to the score of each document of a block for each query."""
-        width = len(self._batch.ids)
-        scores, askers = np.zeros(block_docs * width), self._askers[lists]
-        for part in bounded_slices(askers, 1 << 15):
-            joined = np.frombuffer(b"".join(self._asker_bytes[lists[part]]), self._asker_type)
-            cells = np.repeat(docs[part] * width, askers[part])
-            cells += joined[::2]
-            gains = np.repeat(impacts[part], askers[part])
-            gains *= joined[1::2]
-            np.add.at(scores, cells, gains)
-        return scores.reshape(block_docs, width)
+    def _add_long_lists(self, ranking: _Ranking, queries: np.ndarray, known: np.ndarray) -> None:
+        """Rank the documents for ascending ``queries``, given their steps from the short lists."""
+        repeats = self._long_repeats[queries]
+        ceilings = np.maximum.reduceat(known, self._firsts, axis=1) * SCORE_STEP
+        ceilings += repeats @ self._maxima * _ROUNDING
+        # In the order of their lengths, the best documents for some queries would all come last.
+        for block in np.random.default_rng(0).permutation(len(self._firsts)):
+            live = np.flatnonzero(ceilings[:, block] >= ranking.threshold[queries])
+            self.visited += len(live)
+            self.skipped += len(queries) - len(live)
+            first, rows = self._firsts[block], live if len(live) < len(queries) else slice(None)
+            estimates = repeats[rows] @ self._rough[block].T
+            estimates += known[rows, first : first + BLOCK_DOCS].astype(np.float32) * SCORE_STEP
+            askers, docs = ranking.contenders(queries[live], estimates)
+            if len(askers):
+                docs += first
+                scores = paired_products(self._long_impacts, docs, self._long_repeats, askers)
+                scores += known[np.searchsorted(queries, askers), docs] * SCORE_STEP
+                ranking.add(askers, self._doc_ids[docs], scores)

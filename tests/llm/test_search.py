@@ -8,6 +8,7 @@ import regex
 
 from tallyhouse.llm import jobs, search
 from tallyhouse.llm.wand import Bm25, Postings, ShardSearch
+from tallyhouse.sources.scratch import Workspace
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support.rows import values
 from tests.support.sessions import AS_IF_LARGE, settings
@@ -60,13 +61,33 @@ def test_the_samples_match_brute_force(spark, sample_dir):
     assert values(jobs.related_documents(spark, sample_dir)) == by_brute_force(texts, queries, 10)
 
 
-def test_short_queries_skip_most_blocks_and_lose_nothing():
-    def indexed(texts):
-        bags = [np.unique(text, return_counts=True) for text in texts]
-        terms, counts = map(np.concatenate, zip(*bags))
-        sizes = np.array([len(own) for own, _ in bags])
-        return Postings.invert(np.arange(len(bags)), terms, counts, sizes)
+def indexed(texts):
+    bags = [np.unique(text, return_counts=True) for text in texts]
+    terms, counts = map(np.concatenate, zip(*bags))
+    sizes = np.array([len(own) for own, _ in bags])
+    return Postings.invert(np.arange(len(bags)), terms, counts, sizes)
+
+
+def test_a_query_skips_a_shard_that_cannot_reach_its_floor():
+    shard = indexed([1, 10 + n] for n in range(600))
+    batch = indexed([[1, 20], [1, *[30] * 300], [5]])
+    searching = ShardSearch(shard, batch, np.ones(len(batch.terms)), 2, Bm25())
+    hits = searching.top(1, np.array([2.5, 301.0, 0.0]))
+    assert list(zip(*hits)) == [(1, 20, pytest.approx(301))]
+    assert searching.scanned == 1
 
+
+def test_queries_of_one_language_share_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(search, "BATCH_QUERIES", 25)
+    docs = documents(spark, ["the the cat", "der der hund"] * 50)
+    queries = docs.withColumnRenamed("doc_id", "query_id")
+    with Workspace(spark) as scratch:
+        batches = search._batches(search.build_index(docs), queries, scratch).collect()
+    assert len(batches) > 3
+    assert sum(len(batch.holders) > 2 for batch in batches) <= 1
+
+
+def test_short_queries_skip_most_blocks_and_lose_nothing():
     random = np.random.default_rng(0)
     shard = indexed(random.zipf(1.3, n) % 3000 for n in random.integers(20, 300, 6000))
     batch = indexed([1, 2, rare] for rare in random.integers(500, 3000, 40))
