@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.layout import Layout, in_order, whole_days
+from tallyhouse.sources.layout import Layout, in_order, task_per_day
 from tallyhouse.sources.typed_files import file_listing
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -20,8 +20,8 @@ def compact(
     """Rewrite, in ``order``, the days that have more files than their size needs.
 
     A day's rows are saved aside before its files are replaced, so a stop loses nothing. A day that
-    has not changed since it was compacted is left alone. Returns each day with its
-    ``files_before`` and ``files_after``.
+    has not changed since it was compacted is left alone. A task sorts the rows of one new file, so
+    ``target_bytes`` bounds its memory. Returns each day with ``files_before`` and ``files_after``.
     """
     table, note = replace(table, sort_by=tuple(order)), f"compacted_{table.name}"
     warehouse.finish_rewrite(table)
@@ -35,7 +35,8 @@ def compact(
     def rewrite(days: list[date], layout: Layout) -> None:
         warehouse.rewrite_days(replace(table, layout=layout), warehouse.read(table, days), days)
 
-    rewrite([day for day, files in needed.items() if files == 1], whole_days)
+    small = [day for day, files in needed.items() if files == 1]
+    rewrite(small, partial(task_per_day, days=small))
     for day, files in needed.items():
         if files > 1:
             rewrite([day], partial(in_order, files=files))

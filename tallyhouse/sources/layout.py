@@ -4,6 +4,7 @@ Each takes the rows, their day column and the columns by which a day's files are
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def whole_days(rows: DataFrame, day_column: str, order: Sequence[str] = ()) -> D
     return rows.repartition(cores, day_column).sortWithinPartitions(day_column, *order)
 
 
+def task_per_day(
+    rows: DataFrame, day_column: str, order: Sequence[str], days: Sequence[date]
+) -> DataFrame:
+    """One task and one file for each of the ``days``, so that no task sorts more than a day."""
+    place = F.array_position(F.lit(list(days)), F.col(day_column)).cast("int") - 1
+    return rows.repartitionById(len(days), place).sortWithinPartitions(day_column, *order)
+
+
 def in_order(
     rows: DataFrame, day_column: str, order: Sequence[str], files: int | None = None
 ) -> DataFrame:

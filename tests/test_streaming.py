@@ -242,3 +242,15 @@ def test_a_large_day_is_compacted_to_several_ordered_files(spark, warehouse):
     report = jobs.event_log_compaction(spark, warehouse_dir=warehouse.root.path, target_mb=size)
     assert values(report, "files_before", "files_after") == [(6, 2)]
     assert read_in_file_order(log, "event_id") == sorted((f"e{n}",) for n in range(600))
+
+
+def test_no_task_compacts_more_than_one_day(spark, warehouse):
+    days = spark.sparkContext.defaultParallelism + 4
+    for part in range(2):
+        times = (at("2026-06-01") + day * 86_400 * 10**9 for day in range(days))
+        rows = as_arrow("raw_events", [event(f"e{part}-{time}", time=time) for time in times])
+        warehouse.append(EventLog.table, stage_events(spark.createDataFrame(rows)))
+    report = jobs.event_log_compaction(spark, warehouse_dir=warehouse.root.path)
+    assert values(report, "row_count", "files_before", "files_after") == [(2, 2, 1)] * days
+    tasks = {file.name.split("-")[1] for file in data_files(warehouse.location(EventLog.table))}
+    assert len(tasks) == days
