@@ -1,5 +1,6 @@
 """Training, saving and applying the probability models."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,8 @@ from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Warehouse
 
 HASHED_FEATURES = 2**12
+# A fit passes over the examples hundreds of times, so its tasks must be worth starting.
+_EXAMPLES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +46,15 @@ class Classifier:
         anchors = examples.sparkSession.range(2, numPartitions=1).toDF(self.label)
         training = hasher.transform(stack([examples, anchors])).select("features", self.label)
         with cached(training):
+            count, cores = training.count(), examples.sparkSession.sparkContext.defaultParallelism
+            tasks = cores * math.ceil(count / cores / _EXAMPLES_PER_TASK)
             regression = LogisticRegression(
                 labelCol=self.label,
-                regParam=self.penalty / training.count(),
+                regParam=self.penalty / count,
                 standardization=False,
                 tol=1e-5,
             )
-            model = PipelineModel([hasher, regression.fit(training)])
+            model = PipelineModel([hasher, regression.fit(training.coalesce(tasks))])
         model.write().overwrite().save(self._path(warehouse))
         warehouse.save_note(f"{self.name}_trained_before", before.isoformat())
         return self.load(warehouse)

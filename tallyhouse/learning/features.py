@@ -1,12 +1,13 @@
 """Features of a payment that are known before its outcome."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_SECOND, micros_between
 from tallyhouse.operators.as_of import as_of_join
+from tallyhouse.operators.ranking import greatest_per_key
 
 PAYMENT_ATTRIBUTES = (
     "currency",
@@ -22,6 +23,8 @@ PAYMENT_FEATURES = (*PAYMENT_ATTRIBUTES, "risk_log_odds", "log_amount", "amount_
 CUSTOMER_FEATURES = ("customer_segment", "customer_value_segment", "risk_level")
 MERCHANT_FEATURES = ("merchant_category", "merchant_tier", "risk_category")
 
+_ATTEMPT = ("transaction_created_at", "merchant_id", "amount_minor")
+
 # A short record is blended with this failure rate, as if by this many attempts.
 _PRIOR_FAILURE_RATE = 0.1
 _PRIOR_ATTEMPTS = 20
@@ -71,7 +74,7 @@ def with_pace(rows: DataFrame, payments: DataFrame) -> DataFrame:
     roughly how long ago it was. This tells retries and bursts apart without using any outcome.
     """
     time = "transaction_created_at"
-    attempts = payments.select("customer_id", time, "merchant_id", "amount_minor")
+    attempts = payments.select("customer_id", *_ATTEMPT)
     matched = as_of_join(rows, attempts, ["customer_id"], time, "before", "last", drop_copies=True)
     seconds = micros_between(f"last.{time}", time) / MICROS_PER_SECOND
     pace = F.concat_ws(
@@ -83,15 +86,33 @@ def with_pace(rows: DataFrame, payments: DataFrame) -> DataFrame:
     return matched.withColumn("pace", pace).drop("last")
 
 
-def failure_records(attempts: DataFrame, account: str, known_before: date) -> DataFrame:
+def last_attempts(payments: DataFrame) -> DataFrame:
+    """Of each customer's payments, the only one that ``with_pace`` can match with later rows."""
+    attempts = payments.select("customer_id", *_ATTEMPT)
+    return greatest_per_key(attempts, ["customer_id"], _ATTEMPT)
+
+
+def outcomes(attempts: DataFrame) -> DataFrame:
+    """What ``failure_records`` needs of each distinct row, with a digest in place of the rest."""
+    kept = "transaction_id", "customer_id", "merchant_id", "transaction_date", "is_failed"
+    return attempts.select(*kept, F.xxhash64("*").alias("digest")).distinct().drop("digest")
+
+
+def failure_records(
+    attempts: DataFrame, account: str, known_before: date, since: date | None = None
+) -> DataFrame:
     """Per ``account`` and day, how far its failure rate on earlier days lies from the usual.
 
     ``attempts`` has ``is_failed``, null if unresolved. Outcomes from ``known_before`` on are not
     used, just as a model in service cannot count on outcomes that may be delivered days late. The
-    result, in ``<account>_record``, is a difference in log odds.
+    result, in ``<account>_record``, is a difference in log odds. The days before ``since`` count
+    as one, which leaves the records of the later days as they are.
     """
     is_known = (F.col("transaction_date") < known_before) & F.col("is_failed").isNotNull()
-    days = attempts.groupBy(account, "transaction_date").agg(
+    day = F.col("transaction_date")
+    if since:
+        day = F.greatest(day, F.lit(since - timedelta(1))).alias("transaction_date")
+    days = attempts.groupBy(account, day).agg(
         F.count_if(is_known).alias("attempts"),
         F.count_if(is_known & (F.col("is_failed") == 1)).alias("failures"),
     )

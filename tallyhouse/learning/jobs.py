@@ -24,9 +24,9 @@ def _day() -> Column:
     return F.col("transaction_date")
 
 
-def _failure_examples(models: Models, known_before: date) -> DataFrame:
+def _failure_examples(models: Models, known_before: date, since: date | None = None) -> DataFrame:
     accounts = models.stg_customers, models.stg_merchants, models.stg_payment_methods
-    return risk_models.failure_examples(models.stg_transactions, *accounts, known_before)
+    return risk_models.failure_examples(models.stg_transactions, *accounts, known_before, since)
 
 
 def _dispute_examples(models: Models) -> DataFrame:
@@ -116,7 +116,7 @@ def saved_model_scoring(
     saved = [classifier.load(warehouse) for classifier in classifiers]
     batch = Selection(first=score_from).models(history)
     known_before = risk_models.FAILURE_MODEL.trained_before(warehouse)
-    attempts = _failure_examples(history, known_before).where(_day() >= score_from)
+    attempts = _failure_examples(history, known_before, score_from)
     examples = attempts, _dispute_examples(batch), _recovery_examples(batch)
     failure, dispute, recovery = map(Classifier.score, classifiers, saved, examples)
     return (

@@ -14,7 +14,7 @@ from tallyhouse.learning import features
 from tallyhouse.learning.classifier import Classifier
 from tallyhouse.learning.features import CUSTOMER_FEATURES, MERCHANT_FEATURES, PAYMENT_FEATURES
 from tallyhouse.models.vocabulary import by_card, failed, resolved, succeeded
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ranking import once_per_key
 from tallyhouse.sources.scratch import materialize
 
@@ -62,18 +62,27 @@ def failure_examples(
     merchants: DataFrame,
     methods: DataFrame,
     known_before: date,
+    since: date | None = None,
 ) -> DataFrame:
     """Payments with ``is_failed``, null if unresolved.
 
-    No feature uses an outcome from ``known_before`` on.
+    No feature uses an outcome from ``known_before`` on. Payments before ``since`` are no examples,
+    but are summed up for the features of the later ones, which come out the same.
     """
     is_failed = F.when(resolved(), failed().cast("int"))
     described = features.describe_payments(payments).withColumn("is_failed", is_failed)
-    attempts = materialize(features.with_pace(described, payments))
+    if since is None:
+        history = attempts = materialize(features.with_pace(described, payments))
+    else:
+        is_recent = F.col("transaction_date") >= since
+        recent, earlier = described.where(is_recent), described.where(~is_recent.eqNullSafe(True))
+        previous = stack([recent, materialize(features.last_attempts(earlier))])
+        attempts = materialize(features.with_pace(recent, previous))
+        history = stack([attempts, materialize(features.outcomes(earlier).drop("transaction_id"))])
     states = methods.select("payment_method_id", "method_status")
     examples = lookup(attempts, states, "payment_method_id")
     for account, attributes in features.account_features(customers, merchants).items():
-        records = features.failure_records(attempts, account, known_before)
+        records = features.failure_records(history, account, known_before, since)
         days = records.join(attributes, account, "left")
         examples = lookup(examples, days, [account, "transaction_date"], sizes_from=attempts)
     return examples

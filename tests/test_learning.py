@@ -15,6 +15,7 @@ from tests.support.brute_force import area_under_curve, log_loss
 from tests.support.comparing import assert_same_rows, stated_rows
 from tests.support.folders import data_files
 from tests.support.rows import FAILED, at, deliver, failure, payment, utc, values
+from tests.support.sessions import shuffled_rows
 
 SEPTEMBER = date(2026, 9, 1)
 
@@ -223,3 +224,24 @@ def test_saved_models_score_a_batch_as_their_training_jobs_did(spark, awkward_di
     for trained in (failures.failure_probability, recoveries.recovery_probability):
         assert np.allclose(scores[trained.name][trained.index], trained)
     assert data_files(warehouse.root.path) == saved
+
+
+def test_a_batch_gets_the_features_of_the_whole_history_for_less_work(spark, tmp_path):
+    def attempt(n, day):
+        accounts = {"customer_id": f"c{n % 7}", "merchant_id": f"m{n % 3}"}
+        return (payment if n % 5 else failure)(f"{day}/{n}", at(day), **accounts)
+
+    days = [f"2026-08-{day}" for day in range(10, 32)] + ["2026-09-01", "2026-09-02"]
+    payments = [attempt(n, day) for day in days for n in range(30)]
+    models = Models.from_files(spark, deliver(tmp_path, raw_transactions=payments + payments[::4]))
+    found = {}
+
+    def shuffled(since):
+        def describe():
+            examples = jobs._failure_examples(models, date(2026, 8, 25), since)
+            found[since] = values(examples.where(examples.transaction_date >= SEPTEMBER))
+
+        return shuffled_rows(spark, describe, tmp_path / f"log-{since}")
+
+    assert shuffled(SEPTEMBER) < 0.7 * shuffled(None)
+    assert found[SEPTEMBER] == found[None] and len(found[None]) == 60
