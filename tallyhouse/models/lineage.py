@@ -59,13 +59,17 @@ class Models:
         self,
         days: Collection[date] | None,
         choose: Callable[[DataFrame], DataFrame] = lambda payments: payments,
+        own_aftermath: bool = True,
     ) -> "Models":
-        """The models over the chosen raw payments of some days, and their refunds and disputes."""
+        """The models over the chosen raw payments of some days, and their refunds and disputes.
+
+        Without ``own_aftermath``, the refunds and disputes of all other payments stay as well.
+        """
         payments = choose(self._read(schemas.TRANSACTIONS, days))
 
         def read(source: Source, among: Collection[date] | None = None) -> DataFrame:
             rows = payments if source is schemas.TRANSACTIONS else self.source(source)
-            if source in (schemas.REFUNDS, schemas.DISPUTES):
+            if own_aftermath and source in (schemas.REFUNDS, schemas.DISPUTES):
                 rows = rows_with_keys(rows, payments, "transaction_id")
             return rows if among is None else source.on_days(rows, among)
 

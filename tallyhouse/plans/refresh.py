@@ -19,6 +19,10 @@ from tallyhouse.operators.joins import rows_with_keys, stack
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+# Beyond this share of a mart's days, picking out their refunds and disputes costs more than summing
+# up all of them, since it takes further passes over the far more numerous payments.
+_FEW_DAYS_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class StaleDays:
@@ -79,9 +83,9 @@ def refresh_marts(
 ) -> None:
     """Bring tables of the mart layer up to date with ``models``, which include the new rows.
 
-    Only the payments of the stale days are read, and only their refunds and disputes summed up. A
-    table that is not stored yet is built in full; a stored dimension is left alone, since daily
-    rows do not affect it.
+    Only the payments of the stale days are read, and if those days are few, only their refunds and
+    disputes are summed up. A table that is not stored yet is built in full; a stored dimension is
+    left alone, since daily rows do not affect it.
     """
     run_concurrently(warehouse.spark, lambda mart: _refresh(models, warehouse, mart, stale), marts)
 
@@ -93,7 +97,9 @@ def _refresh(models: Models, warehouse: Warehouse, mart: Table, stale: StaleDays
     elif mart is CUSTOMER_HEALTH:
         _refresh_customer_health(models, warehouse, sorted(stale.payments), days)
     elif mart.day_column and days:
-        warehouse.replace_days(mart, models.for_payments(days).named(mart.name), days)
+        are_few = len(days) <= _FEW_DAYS_SHARE * len(warehouse.days(mart))
+        rows = models.for_payments(days, own_aftermath=are_few).named(mart.name)
+        warehouse.replace_days(mart, rows, days)
 
 
 def _refresh_customer_health(
