@@ -26,10 +26,12 @@ def trimmed(column: str) -> Column:
     """Strip all Unicode white space from both ends; Spark's ``trim`` strips only spaces.
 
     Trimming by a character set is slow, so values that begin and end with a visible ASCII
-    character, which nearly all do, pass through untouched.
+    character, which nearly all do, pass through untouched. The end is told by the last byte, since
+    finding the last character would take two passes over the value.
     """
     value = f"`{column}`"
-    is_bare = f"{value} BETWEEN '!' AND '~' AND substring({value}, -1) BETWEEN '!' AND '~'"
+    last_byte = f"substring(binary({value}), -1)"
+    is_bare = f"{value} >= '!' AND {value} <= '~' AND {last_byte} BETWEEN X'21' AND X'7E'"
     return F.expr(f"if({is_bare}, {value}, btrim({value}, '{WHITE_SPACE}'))")
 
 

@@ -81,8 +81,14 @@ class ForeignKeyCheck(Check):
         return lookup(rows.dropna(subset=key), self._known(read), key, "left_anti")
 
     def tally(self, rows: DataFrame, read: TableReader, *by: str) -> tuple[DataFrame, Column]:
-        """Rows are counted per value first, so a frequent value reaches the join as one row."""
+        """Rows are counted per value first, so a frequent value reaches the join as one row.
+
+        Counting per value and day would take a shuffle of its own and merge few rows. Such rows go
+        straight to the join instead, which spreads their frequent values.
+        """
         key = self.column_name
+        if set(by) - {key}:
+            return super().tally(rows, read, *by)
         values = _value_counts(rows, [key], *by)
         # The optimizer may move an anti join ahead of the counting, but not an outer join.
         orphans = values.join(self._known(read), key, "left").where(F.isnull("_parents"))
